@@ -120,14 +120,16 @@ class AvroFormat:
         fields = [] if self.schema is None else json.loads(self.schema)["fields"]
         return [field["name"] for field in fields if not (isinstance(field["type"], list) and "null" in field["type"])]
 
-    def columns(self, rows: DataFrame) -> list[Column]:
-        """The columns that the schema names. Each of its fields needs one of the same type."""
-        fields = rows.dtypes if self.schema is None else self.load(rows.sparkSession, []).dtypes
+    def check(self, rows: DataFrame) -> None:
+        """Refuse ``rows`` unless each field of the schema has a column of the same name and type."""
         available = dict(rows.dtypes)
-        for name, wanted in fields:
+        for name, wanted in self._fields(rows):
             if wanted != available.get(name):
                 raise ValueError(f"the Avro field {name} needs a {wanted} column, but found {available.get(name)}")
-        return [F.col(name) for name, _ in fields]
+
+    def columns(self, rows: DataFrame) -> list[Column]:
+        self.check(rows)
+        return [F.col(name) for name, _ in self._fields(rows)]
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         options = {**self._schema_option(), "compression": self.codec, "avro.mapred.sync.interval": self.block_bytes}
@@ -139,6 +141,10 @@ class AvroFormat:
     def load(self, spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
         return spark.read.options(**self._schema_option(), **options).load(paths, format=AVRO_SOURCE)
 
+    def _fields(self, rows: DataFrame) -> list[tuple[str, str]]:
+        # A scan of no files is the public way to have Spark translate an Avro schema.
+        return rows.dtypes if self.schema is None else self.load(rows.sparkSession, []).dtypes
+
     def _schema_option(self) -> dict[str, str]:
         return {} if self.schema is None else {"avroSchema": self.schema}
 

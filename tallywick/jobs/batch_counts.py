@@ -15,7 +15,9 @@ from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
 from tallywick.operators.running import running_total
 from tallywick.operators.tokens import tokenize
+from tallywick.session import shuffle_width
 from tallywick.sinks.files import DEFAULT_FILE_BYTES, FileSink
+from tallywick.sinks.routing import caching
 from tallywick.sources.lines import LineSource
 from tallywick.sources.tables import LINE_ORDER
 from tallywick.sources.text import read_lines
@@ -71,8 +73,8 @@ def lines_to_buckets(
 ) -> None:
     """Write ``(word,n)`` for every token into the ``yyyy-MM-dd--HH`` folder of ``clock`` or the wall clock."""
     counts = running_word_counts(source.read(spark), LINE_ORDER, [clock_bucket(clock).alias("bucket")])
-    with cached(counts.select("bucket", *TOKEN_ORDER, "rendered")) as lines:
-        FileSink(output, TextFormat(), TOKEN_ORDER, "bucket", max_file_bytes, monitor=monitor)(lines)
+    files = FileSink(output, TextFormat(), TOKEN_ORDER, "bucket", max_file_bytes, monitor=monitor)
+    caching(files)(counts.select("bucket", *TOKEN_ORDER, "rendered"))
 
 
 def files_to_text(
@@ -90,9 +92,10 @@ def files_to_text(
     across them. Returns the output location, which by default is new for each run.
     """
     output = output or new_location(spark, "text")
-    sink = FileSink(output, TextFormat(), ["file", "line_no", "pos"], monitor=monitor)
-    # Opening many files is the costly part of reading them, so it is done once.
-    with cached(read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")) as lines:
-        with cached(running_word_counts(lines, ["file", "line_no"]).select(*sink.order, "rendered")) as counts:
-            (sink.as_single_file() if single_file else sink)(counts)
+    files = FileSink(output, TextFormat(), ["file", "line_no", "pos"], monitor=monitor)
+    sink = caching(files.as_single_file() if single_file else files)
+    numbered = read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")
+    # Files are many and of uneven size, so they are opened once and their lines are evened out.
+    with cached(numbered.repartition(shuffle_width(spark), "file", "line_no")) as lines:
+        sink(running_word_counts(lines, ["file", "line_no"]).select(*files.order, "rendered"))
     return output

@@ -22,6 +22,7 @@ def write_avro(rows: DataFrame, output: str, avro: AvroFormat = AvroFormat()) ->
 
 def export_avro(rows: DataFrame, output: str, avro: AvroFormat = AvroFormat()) -> None:
     """``write_avro`` for rows that may have nulls where the schema allows none."""
+    avro.check(rows)
     reason = _forbidden_nulls(avro)
     write_avro(rows.where(reason.isNull()), output, avro)
     set_aside(rows, reason, quarantine_of(rows.sparkSession, output))
@@ -41,11 +42,11 @@ def export_avro_by_time(
     batch_id: int = 0,
 ) -> Delivery:
     """Write each row into the folder of its own event time, keeping ``order`` inside every folder."""
+    avro.check(rows)
     instant = event_time(rows, time)
-    reason = F.coalesce(_forbidden_nulls(avro), F.when(instant.isNull(), "time out of range"))
-    accepted = set_aside(rows, reason, quarantine_of(rows.sparkSession, output), batch_id)
     sink = FileSink(output, avro, order, time_bucket(instant, pattern), max_file_bytes, prefix=prefix, suffix=suffix)
-    return sink(accepted, batch_id)
+    reason = F.coalesce(_forbidden_nulls(avro), F.when(instant.isNull(), "time out of range"))
+    return sink(set_aside(rows, reason, quarantine_of(rows.sparkSession, output), batch_id), batch_id)
 
 
 def _forbidden_nulls(avro: AvroFormat) -> Column:

@@ -23,7 +23,7 @@ from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Tumbling
 from tallywick.sinks import Sink
 from tallywick.sinks.files import DEFAULT_FILE_BYTES, MIB, FileSink
-from tallywick.sinks.routing import fan_out, previewed, quarantine_of, through
+from tallywick.sinks.routing import caching, fan_out, previewed, quarantine_of, through
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_in_order
 from tallywick.sources.lines import LineSource
@@ -68,7 +68,7 @@ def named_records(
     """
     output = output or new_location(spark, "text")
     text = TextFormat(render_record("word", "n", name=COUNT_RECORD))
-    sink = fan_out(FileSink(output, text, TOKEN_ORDER, monitor=monitor))
+    sink = caching(FileSink(output, text, TOKEN_ORDER, monitor=monitor))
     words = tokenize(source.stream(spark), "line", LINE_ORDER)
     stream_running_total(words, ["word"], TOKEN_ORDER, sink, run or StreamRun.inside(output), into="n")
     if single_file_at is not None:
@@ -147,7 +147,7 @@ def event_hour_avro(
     instant = F.timestamp_seconds("time")
     files = FileSink(output, avro, ["time", "word", "count"], time_bucket(instant), max_file_bytes, monitor=monitor)
     fields = {"count": F.col("running_count").cast("int"), "dt": format_iso(instant)}
-    sink = fan_out(through(lambda counts: counts.withColumns(fields), files))
+    sink = caching(through(lambda counts: counts.withColumns(fields), files))
     lines = source.stream(spark)
     words = timed_words(lines).withColumnRenamed("time_s", "time")
     run = run or StreamRun.inside(output)

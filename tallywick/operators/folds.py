@@ -56,7 +56,7 @@ def fold_in_order(
     longest = numbered.agg(F.max("_place")).first()[0] or 1
     for done in range(0, longest, chunk_records):
         chunk = numbered.where(F.col("_place").between(done + 1, done + chunk_records))
-        states, _ = cut_lineage(_advance(chunk, keys, fold, states))
+        states = cut_lineage(_advance(chunk, keys, fold, states)).rows
     return states
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.records import approximate_bytes
 from tallywick.operators.counts import with_key_total
 from tallywick.workspace import broadcast_if_small, cached, cut_lineage, fits_broadcast, materialize
 
@@ -19,35 +16,39 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     a source, if need be with a null target. Nodes without outgoing edges share their score among
     all nodes, so the scores always add up to 1.
 
-    Scores are measured each time they are stored, and broadcast only while they are small.
-    Otherwise both sides of the join are plain shuffles, whose hot keys adaptive execution splits.
+    The scores are broadcast only if the nodes measure small. Otherwise both sides of the join are
+    plain shuffles, whose hot keys adaptive execution splits.
     """
-    spark = edges.sparkSession
-    weight = F.when(F.col("target").isNotNull(), F.col("weight"))
-    weighed = with_key_total(materialize(edges), "source", "target", weight, into="outgoing")
-    # A link to itself that carries nothing keeps a node in the result even if no edge leads to it.
-    anchors = weighed.select("source", F.col("source").alias("target"), F.col("outgoing").isNull().alias("dead_end"))
-    shares = weighed.dropna(subset="target").select("source", "target", (weight / F.col("outgoing")).alias("share"))
-
-    with cached(shares.unionByName(anchors.distinct(), allowMissingColumns=True)) as links:
-        nodes = links.dropna(subset="dead_end").select(F.col("source").alias("node"), "dead_end")
-        node_count, dead_ends, size = nodes.agg(
-            F.count("*"), F.count_if("dead_end"), F.sum(approximate_bytes(nodes.schema))
-        ).first()
-        even_share = 1 / max(node_count, 1)
-        scores, stranded = nodes.select("node", F.lit(even_share).alias("score")), dead_ends * even_share
+    inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)).alias("inflow")
+    dead_end = F.max("dead_end").alias("dead_end")
+    dead_end_inflow = F.sum(F.when(F.col("dead_end"), F.col("inflow")))
+
+    with cached(_links(materialize(edges))) as links:
+        nodes = cut_lineage(links.dropna(subset="dead_end").drop("target"), dead_ends=F.count_if("dead_end"))
+        is_small = fits_broadcast(edges.sparkSession, nodes.size)
+        even_share = 1 / max(nodes.count, 1)
+        scores = nodes.rows.select("source", F.lit(even_share).alias("score"))
+        stranded = nodes.figures["dead_ends"] * even_share
         for _ in range(iterations):
-            sources = F.broadcast(scores) if fits_broadcast(spark, size) else scores
-            flows = links.join(sources, F.col("source") == F.col("node")).groupBy("target")
-            inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
-            inflows, measured = cut_lineage(
-                flows.agg(inflow.alias("inflow"), F.max("dead_end").alias("dead_end")),
-                stranded=F.sum(F.when(F.col("dead_end"), F.col("inflow"))),
-            )
+            flows = links.join(F.broadcast(scores) if is_small else scores, "source")
+            inflows = cut_lineage(flows.groupBy("target").agg(inflow, dead_end), stranded=dead_end_inflow)
             base = (1 - damping + damping * stranded) * even_share
-            scores = inflows.select(F.col("target").alias("node"), (base + damping * F.col("inflow")).alias("score"))
-            stranded = dead_ends * base + damping * (measured["stranded"] or 0.0)
-    return scores
+            scores = inflows.rows.select("target", base + damping * F.col("inflow")).toDF("source", "score")
+            stranded = nodes.figures["dead_ends"] * base + damping * (inflows.figures["stranded"] or 0.0)
+    return scores.toDF("node", "score")
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Each edge with its ``share`` of its source's weight, and one anchor per node.
+
+    An anchor links a node to itself without a share. It keeps the node in the result even if no
+    edge leads to it, and says whether the node is a ``dead_end``.
+    """
+    weight = F.when(F.col("target").isNotNull(), F.col("weight"))
+    nodes = edges.groupBy("source").agg(F.sum(weight).isNull().alias("dead_end"))
+    weighed = with_key_total(edges.dropna(subset="target"), "source", "target", "weight", into="outgoing")
+    shares = weighed.select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+    return shares.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,12 +60,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     merges = []
-    links, measured = cut_lineage(links.select("source", "target"))
-    for step in count():
-        merges.append(broadcast_if_small(_merge_into_neighbours(links, step)))
-        links, measured = cut_lineage(_relabel_links(links, merges[-1]))
-        if measured["rows"] == 0:
-            break
+    remaining = cut_lineage(links.select("source", "target"))
+    while remaining.count > 0 or not merges:
+        merges.append(broadcast_if_small(_merge_into_neighbours(remaining.rows, step=len(merges))))
+        remaining = cut_lineage(_relabel_links(remaining.rows, merges[-1]))
 
     labels = merges.pop()
     while merges:

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import sort_key
-from tallywick.functions.records import approximate_bytes
 from tallywick.operators.running import running_aggregate
 from tallywick.operators.windows import Tumbling
-from tallywick.workspace import cut_lineage, fits_broadcast
+from tallywick.workspace import broadcast_if_small, cut_lineage
 
 
 def with_greatest_earlier_time(
@@ -38,8 +37,8 @@ def watermark_advances(
     rows: DataFrame, time: str, order: Sequence[str], delay: int, watermark: int | None = None
 ) -> DataFrame:
     """The ``order`` columns of each record that raises the watermark, and the new ``watermark_s``."""
-    firsts, measured = cut_lineage(_first_of_each_second(rows, time, order))
-    compared = with_greatest_earlier_time(firsts, time, order, row_count=measured["rows"])
+    firsts = cut_lineage(_first_of_each_second(rows, time, order))
+    compared = with_greatest_earlier_time(firsts.rows, time, order, row_count=firsts.count)
     before = F.greatest(F.col("seen_s") - delay, F.lit(watermark).cast("long"))
     after = F.col(time) - delay
     return compared.where(before.isNull() | (after > before)).select(*order, after.alias("watermark_s"))
@@ -67,8 +66,8 @@ def late_records(
     """The rows that ``flag_late`` marked, each with the ``watermark_s`` that it arrived behind."""
     # Only the first record of a second can raise the watermark, so the others need not be sorted.
     progress = _first_of_each_second(flagged, time, order)
-    merged, measured = cut_lineage(flagged.where("late").unionByName(progress, allowMissingColumns=True))
-    compared = with_greatest_earlier_time(merged, time, order, row_count=measured["rows"])
+    merged = cut_lineage(flagged.where("late").unionByName(progress, allowMissingColumns=True))
+    compared = with_greatest_earlier_time(merged.rows, time, order, row_count=merged.count)
     reached = F.greatest(F.col("seen_s") - delay, F.lit(watermark).cast("long"))
     return compared.where("late").withColumn("watermark_s", reached).drop("late", "seen_s")
 
@@ -86,10 +85,9 @@ def _closing_arrivals(rows: DataFrame, time: str, order: Sequence[str], window:
     # Every window with records gets a row, even if no arrival closed exactly that one.
     marks = firsts.select(F.explode(F.array("own", "closed")).alias("_window"), "closed", "arrival")
     closing = F.min(F.when(F.col("_window") == F.col("closed"), F.col("arrival")))
-    direct = marks.groupBy("_window").agg(closing.alias("_closed_by"))
-    stored, measured = cut_lineage(direct, size=F.sum(approximate_bytes(direct.schema)))
+    direct = cut_lineage(marks.groupBy("_window").agg(closing.alias("_closed_by")))
     # What closes a window also closes all windows before it.
     closings = running_aggregate(
-        stored, [], [-F.col("_window")], {"_closed_by": F.col("_closed_by")}, F.min, row_count=measured["rows"]
+        direct.rows, [], [-F.col("_window")], {"_closed_by": F.col("_closed_by")}, F.min, row_count=direct.count
     )
-    return F.broadcast(closings) if fits_broadcast(rows.sparkSession, measured["size"]) else cut_lineage(closings)[0]
+    return broadcast_if_small(closings, direct.size)

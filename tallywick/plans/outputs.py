@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import replace
@@ -11,57 +12,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNTS, AvroFormat, ParquetFormat, TextFormat
-from tallywick.functions.buckets import DAYS, bucket_of, clock_bucket, is_committed, time_bucket
+from tallywick.functions.buckets import DAYS, FLAT_HOURS, bucket_of, clock_bucket, is_committed, time_bucket
 from tallywick.functions.records import TIMED_COUNT_RECORD, render_record
-from tallywick.functions.text import token_count
 from tallywick.functions.times import format_iso
 from tallywick.jobs.exports import export_avro, export_avro_by_time, write_avro
 from tallywick.jobs.timed_lines import timed_words
 from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
-from tallywick.plans.common import (
-    AVRO_NAMES,
-    FEED_TOKENS,
-    TABLE_NAMES,
-    sql_hour_bucket,
-    sql_instant,
-    sql_iso,
-    sql_tokens,
-    sql_utc,
-)
+from tallywick.operators.tokens import tokenize
+from tallywick.plans.common import AVRO_NAMES, FEED_TOKENS, TABLE_NAMES, sql_hour_bucket, sql_instant, sql_iso, sql_utc
 from tallywick.session import side_by_side
 from tallywick.sinks.delimited import Delimited
 from tallywick.sinks.files import FileSink
-from tallywick.sinks.routing import Figure, Tap, fan_out, through
+from tallywick.sinks.routing import Figure, Tap, caching, fan_out, through
 from tallywick.sinks.table import Table
 from tallywick.sources.avro import avro_layouts
 from tallywick.sources.buckets import read_buckets, read_in_order
 from tallywick.sources.files import list_files
 from tallywick.sources.positions import ROW_ADDRESS, number_records, with_row_address
-from tallywick.sources.tables import LINE_ORDER, read_table, read_texts, stream_table, stream_texts
+from tallywick.sources.tables import LINE_ORDER, read_table, read_texts, stream_table
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
 
-_FEED_TOTALS = f"(SELECT word, count(*) AS total FROM {FEED_TOKENS} GROUP BY word)"
+_ARCHIVED_LINE = json.dumps(
+    {
+        "type": "record",
+        "name": "Line",
+        "fields": [{"name": "line_id", "type": "long"}, {"name": "line", "type": ["null", "string"]}],
+    }
+)
 
-_LINE_SIZES = f"""(
-    SELECT {sql_utc("received_at")} AS received_at,
-        '(' || line_id || ',' || coalesce(len({sql_tokens("line")}), 0) || ')' AS rendered
-    FROM feed_lines
-)"""
+_FEED_TOTALS = f"(SELECT word, count(*) AS total FROM {FEED_TOKENS} GROUP BY word)"
 
 _COMPLETE_EXPORTS = """(
     SELECT * FROM export_records WHERE word IS NOT NULL AND cnt IS NOT NULL AND time_s IS NOT NULL AND dt IS NOT NULL
 )"""
 
 
-def _line_sizes(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_ORDER, render_record("line_id", token_count("line")).alias("rendered"))
-
-
 def _write_feed_totals(spark: SparkSession, data_dir: str) -> str:
     sink = FileSink(new_location(spark, "text"), TextFormat(render_record("word", "total")), [-F.col("total"), "word"])
-    fan_out(sink)(word_totals(read_texts(spark, data_dir, "feed_lines"), "line"), 0)
+    caching(sink)(word_totals(read_texts(spark, data_dir, "feed_lines"), "line"))
     return sink.root
 
 
@@ -84,57 +74,68 @@ FROM {_FEED_TOTALS}
 """
 
 
+def _write_clock_totals(spark: SparkSession, data_dir: str, pattern: str, **naming: str) -> DataFrame:
+    """Write each word's total per period of receipt into that period's folder, and scan the result."""
+    bucket = clock_bucket("received_at", pattern).alias("bucket")
+    totals = tokenize(read_texts(spark, data_dir, "feed_lines"), "line", [bucket]).groupBy("bucket", "word").count()
+    text = TextFormat(render_record("word", "count"))
+    sink = FileSink(new_location(spark, "periods"), text, ["word"], "bucket", **naming)
+    caching(sink)(totals)
+    return read_buckets(spark, sink.root, text, depth=len(pattern.split("/")))
+
+
+def _sql_clock_totals(strftime_pattern: str) -> str:
+    return f"""
+SELECT strftime(received_at, '{strftime_pattern}') AS bucket, '(' || word || ',' || count(*) || ')' AS rendered
+FROM {FEED_TOKENS}
+GROUP BY bucket, word
+"""
+
+
 def sink_bucketed_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's id and number of words, written into the default folder for its time of receipt."""
-    sink = FileSink(new_location(spark, "hours"), TextFormat(), LINE_ORDER, clock_bucket("received_at"))
-    sink(_line_sizes(read_texts(spark, data_dir, "feed_lines")))
-    return read_buckets(spark, sink.root, sink.file_format, depth=1)
+    """Word totals per hour of receipt, as found in the default ``yyyy-MM-dd--HH`` folders."""
+    return _write_clock_totals(spark, data_dir, FLAT_HOURS)
 
 
-LINE_SIZES_BY_FLAT_HOUR_SQL = f"SELECT strftime(received_at, '%Y-%m-%d--%H') AS bucket, rendered FROM {_LINE_SIZES}"
+TOTALS_BY_FLAT_HOUR_SQL = _sql_clock_totals("%Y-%m-%d--%H")
 
 
 def sink_bucketed_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same records in folders of a chosen pattern, here one per day."""
-    sink = FileSink(new_location(spark, "days"), TextFormat(), LINE_ORDER, clock_bucket("received_at", DAYS))
-    sink(_line_sizes(read_texts(spark, data_dir, "feed_lines")))
-    return read_buckets(spark, sink.root, sink.file_format, depth=3)
+    """Word totals per day of receipt, as found in folders of the chosen pattern ``yyyy/MM/dd``."""
+    return _write_clock_totals(spark, data_dir, DAYS)
 
 
-LINE_SIZES_BY_DAY_SQL = f"SELECT strftime(received_at, '%Y/%m/%d') AS bucket, rendered FROM {_LINE_SIZES}"
+TOTALS_BY_DAY_SQL = _sql_clock_totals("%Y/%m/%d")
 
 
 def sink_named_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day folder, how its part files begin and end when a prefix and suffix are chosen."""
-    days = clock_bucket("received_at", DAYS)
-    sink = FileSink(new_location(spark, "days"), TextFormat(), LINE_ORDER, days, prefix="sizes-", suffix=".log")
-    sink(_line_sizes(read_texts(spark, data_dir, "feed_lines")))
-    name_pattern = F.regexp_replace("_metadata.file_name", r"\d+", "N").alias("name_pattern")
-    lines = read_buckets(spark, sink.root, sink.file_format, depth=3)
-    return lines.groupBy("bucket", name_pattern).agg(F.count("*").alias("records"))
+    """The daily totals with the name of their part file, its numbers as N, under a chosen prefix and suffix."""
+    lines = _write_clock_totals(spark, data_dir, DAYS, prefix="totals-", suffix=".log")
+    return lines.select("bucket", "rendered", F.regexp_replace("_metadata.file_name", r"\d+", "N").alias("part_name"))
 
 
-PART_NAMES_SQL = f"""
-SELECT bucket, 'sizes-part-N-N.log' AS name_pattern, count(*) AS records FROM ({LINE_SIZES_BY_DAY_SQL}) GROUP BY bucket
-"""
+TOTALS_WITH_PART_NAME_SQL = f"SELECT *, 'totals-part-N-N.log' AS part_name FROM ({TOTALS_BY_DAY_SQL})"
 
 
 def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stream, computed once and written to day folders both as text and as Parquet."""
+    """The line stream, read once and archived in day folders both as Avro and as Parquet."""
     root = new_location(spark, "sinks")
-    sizes = _line_sizes(stream_texts(spark, data_dir, "feed_lines"))
-    formats = {"text": TextFormat(), "parquet": ParquetFormat(sizes.select("rendered").schema)}
+    lines = stream_table(spark, data_dir, "feed_lines")
+    formats = {"avro": AvroFormat(_ARCHIVED_LINE), "parquet": ParquetFormat(lines.select("line_id", "line").schema)}
     days = clock_bucket("received_at", DAYS)
     sinks = (FileSink(f"{root}/{name}", file_format, LINE_ORDER, days) for name, file_format in formats.items())
-    StreamRun.inside(root).process(sizes, fan_out(*sinks))
-    text, parquet = (
+    StreamRun.inside(root).process(lines.select(*LINE_ORDER, "line"), fan_out(*sinks))
+    avro, parquet = (
         read_buckets(spark, f"{root}/{name}", file_format, depth=3).select(F.lit(name).alias("sink"), "*")
         for name, file_format in formats.items()
     )
-    return text.unionByName(parquet)
+    return avro.unionByName(parquet)
 
 
-LINE_SIZES_IN_BOTH_FORMATS_SQL = f"SELECT unnest(['text', 'parquet']) AS sink, * FROM ({LINE_SIZES_BY_DAY_SQL})"
+LINES_IN_BOTH_FORMATS_SQL = f"""
+SELECT unnest(['avro', 'parquet']) AS sink, strftime({sql_utc("received_at")}, '%Y/%m/%d') AS bucket, line_id, line
+FROM feed_lines
+"""
 
 
 def sink_bucketed_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,12 +123,12 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     hour = floor_to(epoch_seconds("received_at"), HOUR).alias("hour")
     uses = tokenize(read_texts(spark, data_dir, "feed_lines"), "line", [hour]).groupBy("hour", "word").count()
     marked = uses.withColumn("is_new", F.col("hour") == F.min("hour").over(Window.partitionBy("word")))
-    hours, measured = cut_lineage(
+    hours = cut_lineage(
         marked.groupBy(F.timestamp_seconds("hour").alias("window_start")).agg(
             F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if("is_new").alias("new_words")
         )
     )
-    return running_total(hours, [], ["window_start"], "new_words", into="vocabulary", row_count=measured["rows"])
+    return running_total(hours.rows, [], ["window_start"], "new_words", into="vocabulary", row_count=hours.count)
 
 
 VOCABULARY_BY_HOUR_SQL = f"""
@@ -149,10 +149,10 @@ SELECT *, sum(new_words) OVER (ORDER BY window_start)::BIGINT AS vocabulary FROM
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words of the stored files by frequency, with the share of tokens covered up to each rank."""
     files = read_texts(spark, data_dir, "text_files")
-    totals, measured = cut_lineage(word_totals(files, "body"), tokens=F.sum("total"))
+    totals = cut_lineage(word_totals(files, "body"), tokens=F.sum("total"))
     sums = {"word_rank": F.lit(1).cast("long"), "covered": F.col("total")}
-    ranked = running_aggregate(totals, [], [-F.col("total"), "word"], sums, row_count=measured["rows"])
-    return ranked.withColumn("coverage", F.col("covered") / (measured["tokens"] or 1)).drop("covered")
+    ranked = running_aggregate(totals.rows, [], [-F.col("total"), "word"], sums, row_count=totals.count)
+    return ranked.withColumn("coverage", F.col("covered") / (totals.figures["tokens"] or 1)).drop("covered")
 
 
 RANKED_VOCABULARY_SQL = f"""

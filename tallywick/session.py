@@ -17,7 +17,12 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def build_session(name: str = "tallywick", options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC without the web UI. Cluster sizing is left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression costs several calls into the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
 
 

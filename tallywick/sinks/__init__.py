@@ -1,9 +1,15 @@
 """Writers for bucketed files, exports and tables."""
 
-from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-# A sink takes rows and the number of their batch. Given the same number again, as happens when a
-# stream restarts, it must leave its output as if it had been called once.
-Sink = Callable[[DataFrame, int], object]
+
+class Sink(Protocol):
+    """Takes rows and the number of their batch.
+
+    Given the same number again, as happens when a stream restarts, a sink must leave its output as
+    if it had been called once.
+    """
+
+    def __call__(self, rows: DataFrame, batch_id: int = 0, /) -> object: ...

@@ -57,8 +57,10 @@ class FileSink:
     ``fill_files`` spends a second shuffle on making all but a folder's last file full instead.
 
     A batch is staged, recorded under ``_commits`` and then renamed into place, so no file is ever
-    visible half-written and none stays open between batches. A batch that was recorded before is
-    not written again; only its renames are completed. Nothing that was published is ever replaced.
+    visible half-written, and an idle folder never has an unfinished one. A batch that was recorded
+    before is not written again; only its renames are completed. No published file is ever replaced.
+
+    The rows are read up to three times, so costly ones should be cached; see ``routing.caching``.
     """
 
     root: str
@@ -155,23 +157,19 @@ class FileSink:
 
     def _final_names(self, folder: Folder, staging: str, batch_id: int) -> dict[str, str]:
         """Number the staged files of each bucket from 0, in the order of their parts."""
-        targets = sorted((*_parse_target(name), f"{staging}/{name}") for name in folder.names(staging))
-        with ThreadPoolExecutor(RENAME_THREADS) as pool:
-            contents = list(pool.map(folder.names, (staged for _, _, staged in targets)))
         suffix = self.file_format.suffix if self.suffix is None else self.suffix
         used: Counter[str] = Counter()
         files = {}
-        for (bucket, _, staged), names in zip(targets, contents):
-            for name in names:
-                final = f"{bucket}/{self.prefix}part-{batch_id:010d}-{used[bucket]:07d}{suffix}"
-                files[final.lstrip("/")] = f"{staged}/{name}"
-                used[bucket] += 1
+        for bucket, _, staged in sorted((*_parse_target(name), name) for name in folder.names(staging, depth=2)):
+            final = f"{bucket}/{self.prefix}part-{batch_id:010d}-{used[bucket]:07d}{suffix}"
+            files[final.lstrip("/")] = f"{staging}/{staged}"
+            used[bucket] += 1
         return files
 
 
-def _parse_target(staged_folder: str) -> tuple[str, int]:
-    """The bucket and part in a staged folder's name. Buckets come from data, so they are checked."""
-    bucket, _, part = unquote(staged_folder.partition("=")[2]).rpartition("/")
+def _parse_target(staged: str) -> tuple[str, int]:
+    """The bucket and part that a staged file's folder names. Buckets come from data, so they are checked."""
+    bucket, _, part = unquote(staged.partition("/")[0].removeprefix(f"{_TARGET}=")).rpartition("/")
     if bucket and any(not name or name.startswith(("_", ".")) or ":" in name for name in bucket.split("/")):
         raise ValueError(f"the bucket {bucket!r} is not a visible folder inside the output")
     return bucket, int(part)

@@ -17,6 +17,16 @@ from tallywick.sinks.table import Table
 from tallywick.workspace import cached, observed
 
 
+def caching(sink: Sink) -> Sink:
+    """A sink that computes each batch once, however often ``sink`` reads it."""
+
+    def write(rows: DataFrame, batch_id: int = 0) -> object:
+        with cached(rows):
+            return sink(rows, batch_id)
+
+    return write
+
+
 def fan_out(*sinks: Sink) -> Sink:
     """A sink that computes each batch once and writes it to all ``sinks``.
 
@@ -24,10 +34,9 @@ def fan_out(*sinks: Sink) -> Sink:
     """
 
     def write(rows: DataFrame, batch_id: int = 0) -> None:
-        with cached(rows):
-            side_by_side(rows.sparkSession, [partial(sink, rows, batch_id) for sink in sinks])
+        side_by_side(rows.sparkSession, [partial(sink, rows, batch_id) for sink in sinks])
 
-    return write
+    return caching(write)
 
 
 def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.workspace import broadcast_if_small, materialize
+from tallywick.operators.running import running_total
+from tallywick.workspace import broadcast_if_small, cut_lineage, materialize
 
 ROW_ADDRESS = ("source_file_hash", "source_row")
 
@@ -37,8 +38,8 @@ def number_records(scan: DataFrame, groups: Sequence[str], *, into: str, first:
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    sizes = located.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
-    rows_through = F.sum("rows").over(Window.partitionBy(*groups).orderBy("_file", "_split"))
-    shifts = sizes.select(*split, (rows_through - F.col("rows") - F.col("first_row") + first).alias("_shift"))
-    numbered = located.join(broadcast_if_small(shifts), split)
+    splits = cut_lineage(located.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row")))
+    summed = running_total(splits.rows, groups, ["_file", "_split"], "rows", into="through", row_count=splits.count)
+    shifts = summed.select(*split, (F.col("through") - F.col("rows") - F.col("first_row") + first).alias("_shift"))
+    numbered = located.join(broadcast_if_small(shifts, splits.size), split)
     return numbered.select(*scan.columns, (F.col("_row") + F.col("_shift")).alias(into))

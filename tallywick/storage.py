@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from typing import Any
 from urllib.parse import quote
@@ -40,15 +41,14 @@ class Folder:
         """The size of everything below this location, or None if it names nothing, as with a glob."""
         return self._fs.getContentSummary(self._path("")).getLength() if self.exists() else None
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder, without hidden ones. A missing folder has none."""
-        if not self.exists(name):
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(name)))
+    def names(self, name: str = "", depth: int = 1) -> list[str]:
+        """The sorted, visible entries ``depth`` levels below a subfolder. A missing folder has none."""
+        pattern = glob_escape(self.child(name)) + "/[^_.]*" * depth
+        found = self._fs.globStatus(self._new_path(pattern))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         # One joined string crosses from the JVM far faster than a call per entry.
         joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        entries = (path.rpartition("/")[2] for path in joined.split("\0") if path)
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0") if path)
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._path(name))
@@ -99,6 +99,11 @@ class Folder:
         return getattr(self._jvm, class_name)
 
 
+def glob_escape(path: str) -> str:
+    """``path`` as a Hadoop glob pattern that matches nothing else."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a qualified location, for use inside Python tasks."""
     scheme, _, rest = uri.partition(":")

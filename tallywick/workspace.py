@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,26 +53,40 @@ def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
 
 
-def cut_lineage(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` reliably. Also return their number, as ``rows``, and the given aggregates."""
+@dataclass(frozen=True)
+class Stored:
+    """Checkpointed ``rows``, with their ``count``, their ``size`` in bytes and any further ``figures``."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    figures: dict[str, Any]
+
+
+def cut_lineage(rows: DataFrame, **figures: Column) -> Stored:
+    """Checkpoint ``rows`` in the shared folder, and measure them in the same pass."""
     shared_folder(rows.sparkSession)
-    watched, observation = observed(rows, rows=F.count("*"), **figures)
-    return watched.checkpoint(), observation.get
+    watched, observation = observed(rows, count=F.count("*"), size=F.sum(approximate_bytes(rows.schema)), **figures)
+    checkpointed = watched.checkpoint()
+    measured = dict(observation.get)
+    return Stored(checkpointed, measured.pop("count"), measured.pop("size") or 0, measured)
 
 
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a join side of ``size`` measured bytes may be sent to every executor."""
-    return (size or 0) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store and measure a join side, and mark it for broadcast only if it is small.
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast only if it is small. Without a known ``size``, it is measured.
 
-    A larger side is joined by shuffle. Being stored, it is then a plain shuffle input, which
-    adaptive execution needs in order to split the partitions of hot keys.
+    A larger side is stored and joined by shuffle. It is then a plain shuffle input, which adaptive
+    execution needs in order to split the partitions of hot keys.
     """
-    stored, measured = cut_lineage(rows, size=F.sum(approximate_bytes(rows.schema)))
-    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, measured["size"]) else stored
+    if size is not None and fits_broadcast(rows.sparkSession, size):
+        return F.broadcast(rows)
+    stored = cut_lineage(rows)
+    return F.broadcast(stored.rows) if fits_broadcast(rows.sparkSession, stored.size) else stored.rows
 
 
 @contextmanager
