@@ -66,7 +66,7 @@ class TextFormat:
     suffix: ClassVar[str] = ".txt"
 
     def columns(self, rows: DataFrame) -> list[Column]:
-        return [column(self.line).alias("rendered")]
+        return [column(self.line).cast("string").alias("rendered")]
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         writer.text(path, lineSep="\n")

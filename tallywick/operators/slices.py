@@ -102,8 +102,10 @@ def plan_slices(
     probes = positions.sample(fraction=stride * slices / row_count, seed=0)
     ordered = probes.agg(F.sort_array(F.collect_list("position")).alias("probes"))
 
-    def ends_stride_within_one_key(probe: Column, place: Column) -> Column:
-        return (F.pmod(place + 1, F.lit(stride)) == 0) & (F.get("probes", place + 1 - stride)["c0"] == probe["c0"])
+    def is_cut(probe: Column, place: Column) -> Column:
+        # A key is worth cutting only if it also holds the stride before or the stride after.
+        before, after = (F.get("probes", place + step)["c0"] for step in (1 - stride, stride))
+        return (F.pmod(place + 1, F.lit(stride)) == 0) & probe["c0"].isin(before, after)
 
-    cuts = ordered.select(F.to_json(F.filter("probes", ends_stride_within_one_key), _EXACT_TIMES)).first()[0]
+    cuts = ordered.select(F.to_json(F.filter("probes", is_cut), _EXACT_TIMES)).first()[0]
     return Slicing(position, position_type, json.loads(cuts))

@@ -38,7 +38,7 @@ def source_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lines, taken from a watched folder as a stream and appended to a table."""
     lines = stream_lines(spark, unpack_text_files(spark, data_dir)).select(unpacked_file_id(), "line_no", "line")
     output = new_location(spark, "lines")
-    table = Table(spark, output)
+    table = Table(spark, output, schema=lines.schema)
     StreamRun.inside(output).process(lines, table)
     return table.read()
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUOTE = '"'
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
@@ -24,30 +26,38 @@ class Delimited:
     max_rows_per_file: int = 5_000_000
 
     def __post_init__(self) -> None:
-        # With a longer row separator, Spark's CSV writer rewrites the line feeds inside values.
-        if len(self.row_separator) != 1:
-            raise ValueError("the row separator must be a single character")
-        if not self.field_separator or self.row_separator in self.field_separator:
-            raise ValueError("the field separator must be non-empty and free of the row separator")
+        if len(self.row_separator) != 1 and self.row_separator != "\r\n":
+            raise ValueError("the row separator must be a single character or CRLF")
+        if not self.field_separator or set(self.row_separator) & set(self.field_separator):
+            raise ValueError("the field separator must be non-empty and share no character with the row separator")
         if QUOTE in self.field_separator + self.row_separator:
             raise ValueError("a separator cannot hold the quote character")
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` into the new folder ``path``."""
-        rows.write.options(**self._options(), maxRecordsPerFile=self.max_rows_per_file).csv(path)
+        # Spark's CSV writer turns an LF inside a value into the row separator CRLF, and leaves a
+        # value unquoted that holds part of a longer field separator. So the lines are built here.
+        line = F.concat_ws(self.field_separator, *(self._field(name) for name in rows.columns))
+        writer = rows.select(line).write.option("maxRecordsPerFile", self.max_rows_per_file)
+        writer.text(path, lineSep=self.row_separator)
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-        # Spark turns the text of nullValue into null even if it was quoted, so that must not be "".
-        absent = uuid.uuid4().hex
-        return spark.read.schema(schema).options(**self._options()).csv(
-            path, multiLine=True, nullValue=absent, mode="FAILFAST"
+        return spark.read.csv(
+            path,
+            schema,
+            sep=self.field_separator,
+            lineSep=self.row_separator,
+            escape=QUOTE,
+            charToEscapeQuoteEscaping=QUOTE,
+            multiLine=True,
+            mode="FAILFAST",
+            # Spark turns the text of nullValue into null even if it was quoted, so it must not be "".
+            nullValue=uuid.uuid4().hex,
         )
 
-    def _options(self) -> dict[str, object]:
-        return {
-            "sep": self.field_separator,
-            "lineSep": self.row_separator,
-            "escape": QUOTE,
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-        }
+    def _field(self, name: str) -> Column:
+        text = F.col(name).cast("string")
+        special = f"{self.field_separator}{self.row_separator}{QUOTE}\r\n{BYTE_ORDER_MARK}"
+        needs_quotes = text.rlike(r"\A\z|[" + "".join(rf"\x{{{ord(character):x}}}" for character in special) + "]")
+        quoted = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+        return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(""))
