@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "output": {"nargs": "?", "help": "the folder to write (default: a new one under spark.checkpoint.dir)"},
     "--format": {"choices": LINE_FORMATS, "default": "parquet", "help": "the input's format (default: parquet)"},
     "--clock": {"metavar": "COLUMN", "help": "a column that stands in for the wall clock, such as received_at"},
+    "--batch-id": {"type": int, "default": 0, "metavar": "N", "help": "tells apart runs that share an output"},
     "--mirror": {"action": "append", "default": [], "metavar": "FOLDER", "help": "a further copy of the output"},
     "--suffix": {"help": "the end of the file names (default: that of the format)"},
     "--single-file": {"action": "store_true", "help": "write one file, with one task"},
@@ -57,7 +58,7 @@ def _lines_to_text(spark: SparkSession, args: Namespace) -> None:
 
 def _lines_to_buckets(spark: SparkSession, args: Namespace) -> None:
     """every token's running count as text in hour folders"""
-    batch_counts.lines_to_buckets(spark, _source(args), args.output, clock=args.clock)
+    batch_counts.lines_to_buckets(spark, _source(args), args.output, clock=args.clock, batch_id=args.batch_id)
 
 
 def _files_to_text(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +133,7 @@ def _manifest(spark: SparkSession, args: Namespace) -> None:
 _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
     "count-words": (_count_words, ["--format"]),
     "lines-to-text": (_lines_to_text, ["--format"]),
-    "lines-to-buckets": (_lines_to_buckets, ["--format", "--clock"]),
+    "lines-to-buckets": (_lines_to_buckets, ["--format", "--clock", "--batch-id"]),
     "files-to-text": (_files_to_text, ["--single-file"]),
     "stream-word-counts": (_stream_word_counts, _STREAM),
     "named-records": (_named_records, [*_STREAM, "--single-file-at"]),

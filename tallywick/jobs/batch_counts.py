@@ -55,10 +55,10 @@ def count_words(
 def lines_to_text(
     spark: SparkSession, source: LineSource, output: str | None = None, *, monitor: Monitor = Monitor("lines-to-text")
 ) -> WrittenCounts:
-    """Write ``(word,n)`` for every token, by default to a location that is new for each run."""
+    """Write ``(word,n)`` for every token, in any order, by default to a location that is new for each run."""
     output = output or new_location(spark, "text")
     counts = materialize(running_word_counts(source.read(spark), LINE_ORDER))
-    FileSink(output, TextFormat(), TOKEN_ORDER, monitor=monitor)(counts)
+    FileSink(output, TextFormat(), monitor=monitor)(counts)
     return WrittenCounts(output, counts)
 
 
@@ -69,12 +69,16 @@ def lines_to_buckets(
     *,
     clock: ColumnOrName | None = None,
     max_file_bytes: int = DEFAULT_FILE_BYTES,
+    batch_id: int = 0,
     monitor: Monitor = Monitor("lines-to-buckets"),
 ) -> None:
-    """Write ``(word,n)`` for every token into the ``yyyy-MM-dd--HH`` folder of ``clock`` or the wall clock."""
+    """Write ``(word,n)`` for every token into the ``yyyy-MM-dd--HH`` folder of ``clock`` or the wall clock.
+
+    Runs that share an output each need a ``batch_id`` of their own.
+    """
     counts = running_word_counts(source.read(spark), LINE_ORDER, [clock_bucket(clock).alias("bucket")])
     files = FileSink(output, TextFormat(), TOKEN_ORDER, "bucket", max_file_bytes, monitor=monitor)
-    caching(files)(counts.select("bucket", *TOKEN_ORDER, "rendered"))
+    caching(files)(counts.select("bucket", *TOKEN_ORDER, "rendered"), batch_id)
 
 
 def files_to_text(

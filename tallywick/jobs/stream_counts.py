@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNTS, AvroFormat, TextFormat
@@ -126,8 +126,9 @@ def second_windows(
     )
     seconds = epoch_seconds(F.current_timestamp() if clock is None else clock)
     words = tokenize(source.stream(spark), "line", [seconds.alias("clock_s")]).drop("pos")
+    closing = ByClock(wall_clock=clock is None)
     run = run or StreamRun.inside(output)
-    emit_closed_windows(words, window, "clock_s", ["word"], ByClock(), sink, run, end_of_input=end_of_input)
+    emit_closed_windows(words, window, "clock_s", ["word"], closing, sink, run, end_of_input=end_of_input)
 
 
 def event_hour_avro(

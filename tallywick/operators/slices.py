@@ -27,7 +27,7 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
 PROBES_PER_SLICE = 32
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_TASK = 4
 
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -55,23 +55,21 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: 0 for keys that stay whole, and from 1 upwards along a hot key's order."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return rows
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), _EXACT_TIMES)
-        rows = rows.withColumns({"_cuts": F.sort_array(cuts), "_position": self.position})
-        # A binary search for the number of cuts before the row, one bit per projection.
+            return rows.withColumn(SLICE, F.lit(0))
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), _EXACT_TIMES))
+        rows = rows.withColumns({"_cuts": cuts, "_position": self.position, SLICE: F.when(self.is_hot, 0)})
+        # A binary search for the number of cuts before a hot key's row, one bit per projection.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) < F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.withColumn(SLICE, F.when(self.is_hot, F.col(SLICE) + 1).otherwise(0)).drop("_cuts", "_position")
+            further = f"{SLICE} + {1 << bit}"
+            rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})"))
+        return rows.withColumn(SLICE, F.coalesce(F.col(SLICE) + 1, F.lit(0))).drop("_cuts", "_position")
 
 
-def worthwhile_slices(spark: SparkSession, row_count: int, wanted: int) -> int:
-    """``wanted``, or fewer where the slices would be too small to pay for a task of their own."""
+def worthwhile_slices(spark: SparkSession, row_count: int, tasks: int) -> int:
+    """Enough slices to even out ``tasks``, or fewer where they would be too small to pay off."""
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return min(wanted, row_count // smallest)
+    return min(SLICES_PER_TASK * tasks, row_count // smallest)
 
 
 def plan_slices(
@@ -93,7 +91,7 @@ def plan_slices(
     position_type = positions.schema[0].dataType
     row_count = rows.count() if row_count is None else row_count
     if slices is None:
-        slices = worthwhile_slices(spark, row_count, SLICES_PER_PARTITION * shuffle_width(spark))
+        slices = worthwhile_slices(spark, row_count, shuffle_width(spark))
     slices = min(slices, MAX_SLICES, row_count // 2)
     if slices < 2:
         return Slicing(position, position_type, [])

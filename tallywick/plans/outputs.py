@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNTS, AvroFormat, ParquetFormat, TextFormat
 from tallywick.functions.buckets import DAYS, FLAT_HOURS, bucket_of, clock_bucket, is_committed, time_bucket
+from tallywick.functions.columns import ColumnOrName
 from tallywick.functions.records import TIMED_COUNT_RECORD, render_record
 from tallywick.functions.times import format_iso
 from tallywick.jobs.exports import export_avro, export_avro_by_time, write_avro
@@ -49,8 +50,8 @@ _COMPLETE_EXPORTS = """(
 )"""
 
 
-def _write_feed_totals(spark: SparkSession, data_dir: str) -> str:
-    sink = FileSink(new_location(spark, "text"), TextFormat(render_record("word", "total")), [-F.col("total"), "word"])
+def _write_feed_totals(spark: SparkSession, data_dir: str, *order: ColumnOrName) -> str:
+    sink = FileSink(new_location(spark, "text"), TextFormat(render_record("word", "total")), order)
     caching(sink)(word_totals(read_texts(spark, data_dir, "feed_lines"), "line"))
     return sink.root
 
@@ -65,7 +66,7 @@ RENDERED_TOTALS_SQL = f"SELECT '(' || word || ',' || total || ')' AS rendered FR
 
 def sink_text_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same text with each line's place in the output, which runs from the most frequent word down."""
-    return read_in_order(spark, _write_feed_totals(spark, data_dir), TextFormat())
+    return read_in_order(spark, _write_feed_totals(spark, data_dir, -F.col("total"), "word"), TextFormat())
 
 
 RENDERED_TOTALS_IN_ORDER_SQL = f"""
@@ -187,9 +188,8 @@ def encode_tallies(tallies: DataFrame) -> DataFrame:
 
 def sink_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of tallies after it went through a caller's own encoding and sink."""
-    files = FileSink(new_location(spark, "encoded"), TextFormat(), ["seq", *ROW_ADDRESS])
-    tallies = with_row_address(stream_table(spark, data_dir, "word_tallies"))
-    StreamRun.inside(files.root).process(tallies, through(encode_tallies, files))
+    files = FileSink(new_location(spark, "encoded"), TextFormat())
+    StreamRun.inside(files.root).process(stream_table(spark, data_dir, "word_tallies"), through(encode_tallies, files))
     return files.file_format.load(spark, files.root).toDF("encoded")
 
 

@@ -80,7 +80,8 @@ WITH marked AS (
 ), spells AS (
     SELECT *, count(*) FILTER (restarts) OVER (PARTITION BY word ORDER BY received_at, record_id) AS spell FROM marked
 )
-SELECT record_id, word, sum(cnt) OVER (PARTITION BY word, spell ORDER BY received_at, record_id)::BIGINT AS running_total
+SELECT record_id, word,
+    sum(cnt) OVER (PARTITION BY word, spell ORDER BY received_at, record_id)::BIGINT AS running_total
 FROM spells
 """
 

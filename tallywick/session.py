@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,6 +52,12 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """During a block, list many paths with one task per slot instead of Spark's one task per path."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return settings(spark, {key: spark.conf.get(key, None) or str(task_slots(spark))})
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group, and wait for all of them."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -10,18 +10,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tallywick.formats import FileFormat
 from tallywick.functions.buckets import COMMITTED_PREFIX
 from tallywick.functions.columns import ColumnOrName, column
 from tallywick.functions.records import approximate_bytes
-from tallywick.monitor import Monitor, logger
+from tallywick.monitor import Monitor
 from tallywick.operators.running import running_total
 from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
 from tallywick.session import task_slots
-from tallywick.storage import Folder
+from tallywick.storage import Folder, glob_escape
 
 MIB = 1024 * 1024
 DEFAULT_FILE_BYTES = 400 * MIB
@@ -44,28 +44,41 @@ class Delivery:
     files: dict[str, str]
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Measured ``records``, with the names of their ``order`` and ``stored`` columns and the ``size`` of each."""
+
+    records: DataFrame
+    order: list[str]
+    stored: list[str]
+    size: Column
+    count: int
+    total_bytes: int
+
+
 @dataclass(frozen=True)
 class FileSink:
     """Writes batches as ``root/<bucket>/<prefix>part-<batch>-<number><suffix>``.
 
     ``bucket`` is any text expression, in which a slash starts a subfolder. Without one, files go
     straight into ``root``. A folder's files, read in name order, hold its records by batch and
-    then by ``order``. ``order`` should be unique, since rows that tie in it stay in one task.
+    then by ``order``. ``order`` should be unique, since rows that tie in it stay in one task. With
+    neither a bucket nor an order, rows are written as they are partitioned, without a shuffle.
 
-    A new file starts with the first record past ``max_file_bytes``, counted before compression. A
-    bucket that is too large for one task is shared among several, each ending with a short file.
+    A new file starts once one has reached ``max_file_bytes``, counted before compression. A bucket
+    that is too large for one task is shared among several, each ending with a short file.
     ``fill_files`` spends a second shuffle on making all but a folder's last file full instead.
 
     A batch is staged, recorded under ``_commits`` and then renamed into place, so no file is ever
     visible half-written, and an idle folder never has an unfinished one. A batch that was recorded
     before is not written again; only its renames are completed. No published file is ever replaced.
 
-    The rows are read up to three times, so costly ones should be cached; see ``routing.caching``.
+    The rows are read more than once, so costly ones should be cached; see ``routing.caching``.
     """
 
     root: str
     file_format: FileFormat
-    order: Sequence[ColumnOrName]
+    order: Sequence[ColumnOrName] = ()
     bucket: ColumnOrName | None = None
     max_file_bytes: int = DEFAULT_FILE_BYTES
     fill_files: bool = False
@@ -76,8 +89,8 @@ class FileSink:
     def __post_init__(self) -> None:
         if self.max_file_bytes < 1:
             raise ValueError(f"the file size limit must be positive, not {self.max_file_bytes}")
-        if not self.order:
-            raise ValueError("a file sink needs at least one order column")
+        if not self.order and (self.bucket is not None or self.fill_files):
+            raise ValueError("dividing rows into buckets or full files needs an order")
         if self.prefix.startswith(("_", ".")) or "/" in self.prefix + (self.suffix or ""):
             raise ValueError("the prefix and suffix must give a plain, visible file name")
 
@@ -86,42 +99,39 @@ class FileSink:
         return replace(self, max_file_bytes=sys.maxsize, fill_files=True)
 
     def __call__(self, rows: DataFrame, batch_id: int = 0) -> Delivery:
+        batch = self._measure(rows)
         folder = Folder(rows.sparkSession, self.root)
         receipt = f"_commits/{batch_id}.json"
         if folder.exists(receipt):
-            logger.warning("batch %s is already in %s and is not written again", batch_id, self.root)
             delivery = Delivery(**folder.read_json(receipt))
+            if (delivery.records, delivery.record_bytes) != (batch.count, batch.total_bytes):
+                raise FileExistsError(f"{self.root} already holds other records as batch {batch_id}")
             waiting = {final: staged for final, staged in delivery.files.items() if not folder.exists(final)}
             _publish(folder, {final: staged for final, staged in waiting.items() if folder.exists(staged)})
             return delivery
 
         staging = folder.fresh_name("_staging-")
-        delivery = self._stage(rows, batch_id, folder, staging)
+        if batch.count > 0:
+            self.file_format.save(rows.sparkSession, self._writer(batch), folder.child(staging))
+        delivery = Delivery(batch.count, batch.total_bytes, self._final_names(folder, staging, batch_id))
         folder.create_json(receipt, asdict(delivery))
         _publish(folder, delivery.files)
         folder.discard(staging)
         if self.monitor is not None:
             self.monitor.progress(batch_id, records=delivery.records, files=len(delivery.files), output=self.root)
             if delivery.files:
-                self.monitor.preview(self.file_format.load(rows.sparkSession, folder.child(min(delivery.files))))
+                first_file = glob_escape(folder.child(min(delivery.files)))
+                self.monitor.preview(self.file_format.load(rows.sparkSession, first_file))
         return delivery
 
-    def _stage(self, rows: DataFrame, batch_id: int, folder: Folder, staging: str) -> Delivery:
+    def _measure(self, rows: DataFrame) -> _Batch:
         payload = self.file_format.columns(rows)
         stored = rows.select(*payload).schema
         order = {f"_order{place}": column(value) for place, value in enumerate(self.order)}
         records = rows.select(self._bucket(), *(value.alias(name) for name, value in order.items()), *payload)
         size = approximate_bytes(stored)
         count, total_bytes = records.agg(F.count("*"), F.sum(size)).first()
-        if count == 0:
-            return Delivery(0, 0, {})
-
-        assign = self._assign_full_parts if self.fill_files else self._assign_balanced_parts
-        parts = assign(records, list(order), size, count, total_bytes)
-        in_order = parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART)).sortWithinPartitions(_TARGET, *order)
-        writer = in_order.select(_TARGET, *stored.names).write.partitionBy(_TARGET).option("maxRecordsPerFile", 0)
-        self.file_format.save(rows.sparkSession, writer, folder.child(staging))
-        return Delivery(count, total_bytes, self._final_names(folder, staging, batch_id))
+        return _Batch(records, list(order), stored.names, size, count, total_bytes or 0)
 
     def _bucket(self) -> Column:
         if self.bucket is None:
@@ -129,28 +139,37 @@ class FileSink:
         missing = F.raise_error("a record has no bucket; set records without a time aside before writing")
         return F.coalesce(column(self.bucket), missing).alias(_BUCKET)
 
-    def _assign_balanced_parts(
-        self, records: DataFrame, order: list[str], size: Column, count: int, total_bytes: int
-    ) -> DataFrame:
-        spark = records.sparkSession
-        by_size = math.ceil(total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
-        slices = max(by_size, worthwhile_slices(spark, count, 2 * task_slots(spark)))
-        sliced = plan_slices(records, [_BUCKET], order, row_count=count, slices=slices).assign(records)
+    def _writer(self, batch: _Batch) -> DataFrameWriter:
+        """A writer that stages the files of each bucket and part in a folder of their own."""
+        if batch.order:
+            parts = self._full_parts(batch) if self.fill_files else self._balanced_parts(batch)
+            targets = parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART))
+            targets, records_per_file = targets.sortWithinPartitions(_TARGET, *batch.order), 0
+        else:
+            targets = batch.records.withColumn(_TARGET, F.lit("/0"))
+            records_per_file = math.ceil(self.max_file_bytes * batch.count / batch.total_bytes)
+        writer = targets.select(_TARGET, *batch.stored).write
+        return writer.partitionBy(_TARGET).option("maxRecordsPerFile", records_per_file)
+
+    def _balanced_parts(self, batch: _Batch) -> DataFrame:
+        spark = batch.records.sparkSession
+        by_size = math.ceil(batch.total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
+        slices = max(by_size, worthwhile_slices(spark, batch.count, task_slots(spark)))
+        slicing = plan_slices(batch.records, [_BUCKET], batch.order, row_count=batch.count, slices=slices)
         part = F.shiftleft(F.col(SLICE).cast("long"), 32)
-        if total_bytes > self.max_file_bytes:
-            so_far = Window.partitionBy(_BUCKET, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-            part += self._file_number(F.sum(size).over(so_far) - size)
-        return sliced.repartition(max(by_size, task_slots(spark)), _BUCKET, SLICE).withColumn(_PART, part)
-
-    def _assign_full_parts(
-        self, records: DataFrame, order: list[str], size: Column, count: int, total_bytes: int
-    ) -> DataFrame:
-        part = F.lit(0)
-        if total_bytes > self.max_file_bytes:
-            records = running_total(records, [_BUCKET], order, size, into="_bytes", row_count=count)
-            part = self._file_number(F.col("_bytes") - size)
-        tasks = max(task_slots(records.sparkSession), total_bytes // max(self.max_file_bytes, DEFAULT_FILE_BYTES))
-        return records.withColumn(_PART, part).repartition(tasks, _BUCKET, _PART)
+        if batch.total_bytes > self.max_file_bytes:
+            so_far = Window.partitionBy(_BUCKET, SLICE).orderBy(*batch.order).rowsBetween(Window.unboundedPreceding, 0)
+            part += self._file_number(F.sum(batch.size).over(so_far) - batch.size)
+        tasks = max(by_size, task_slots(spark))
+        return slicing.assign(batch.records).repartition(tasks, _BUCKET, SLICE).withColumn(_PART, part)
+
+    def _full_parts(self, batch: _Batch) -> DataFrame:
+        parts = batch.records.withColumn(_PART, F.lit(0))
+        if batch.total_bytes > self.max_file_bytes:
+            summed = running_total(parts, [_BUCKET], batch.order, batch.size, into="_bytes", row_count=batch.count)
+            parts = summed.withColumn(_PART, self._file_number(F.col("_bytes") - batch.size))
+        by_size = batch.total_bytes // max(self.max_file_bytes, DEFAULT_FILE_BYTES)
+        return parts.repartition(max(by_size, task_slots(parts.sparkSession)), _BUCKET, _PART)
 
     def _file_number(self, bytes_before: Column) -> Column:
         return F.call_function("div", bytes_before, F.lit(self.max_file_bytes))

@@ -30,16 +30,14 @@ class Table:
     may have one writer at a time. With a ``schema``, it reads as empty before its first commit.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, *, schema: T.StructType | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, schema: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._last_used: dict[str, int] = {}
         commits = self._folder.names("_commits")
         empty = {"version": -1, "partition_by": partition_by, "schema": None, "folders": [], "notes": {}}
         self._commit = self._folder.read_json(f"_commits/{commits[-1]}") if commits else empty
-        self._schema = self._commit["schema"] or (schema and schema.jsonValue())
+        self._schema = self._commit["schema"] or (schema and T.StructType.fromDDL(schema).jsonValue())
         self._partition_by = self._commit["partition_by"]
 
     @property

@@ -42,6 +42,6 @@ def unpack_files(files: DataFrame, root: str, path: ColumnOrName = "file_path",
                 write_file(name.as_py(), content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents = files.select(column(path).alias("path"), F.coalesce(column(body).cast("binary"), F.lit(b"")).alias("body"))
+    contents = files.select(path, F.coalesce(column(body).cast("binary"), F.lit(b""))).toDF("path", "body")
     contents.mapInArrow(write_all, "files bigint").write.format("noop").mode("append").save()
     return root

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.formats import FileFormat
 from tallywick.functions.buckets import bucket_of, scanned_path
+from tallywick.session import few_listing_tasks
 from tallywick.sources.positions import number_records
 from tallywick.storage import Folder
 
 
 def read_buckets(spark: SparkSession, root: str, file_format: FileFormat, depth: int = 4) -> DataFrame:
     """The records below ``root``, each with the ``bucket`` of ``depth`` folders that it lies in."""
-    records = file_format.load(spark, root, recursiveFileLookup=True)
+    with few_listing_tasks(spark):
+        records = file_format.load(spark, root, recursiveFileLookup=True)
     return records.select(bucket_of(scanned_path(), depth).alias("bucket"), "*")
 
 

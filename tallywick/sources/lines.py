@@ -18,7 +18,7 @@ class LineSource:
     """Lines at a location on any file system, with ``line_id``, ``received_at``, ``sent_iso`` and ``line``.
 
     Parquet and JSON files hold the ``feed_lines`` schema. Plain text files have no event time, and
-    their lines are identified by file and line number. ``files_per_batch`` bounds the micro-batches
+    their lines are identified by file and place in it. ``files_per_batch`` bounds the micro-batches
     of a stream, and then requires that older files hold earlier lines.
     """
 
@@ -33,7 +33,7 @@ class LineSource:
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines that are there now. Text files all count as received at once, in path order."""
         if self.file_format == "text":
-            lines = _as_feed_lines(read_lines(spark, self.path), F.timestamp_seconds(F.lit(0)))
+            lines = _as_feed_lines(read_lines(spark, self.path), "line_no", F.timestamp_seconds(F.lit(0)))
         else:
             lines = spark.read.schema(SCHEMAS["feed_lines"]).load(self.path, format=self.file_format)
         return spread(lines, self.path, "line_id")
@@ -42,15 +42,15 @@ class LineSource:
         """The lines as their files arrive."""
         limit = self.files_per_batch
         if self.file_format == "text":
-            lines = _as_feed_lines(stream_lines(spark, self.path, files_per_batch=limit), F.col("ingested_at"))
+            lines = _as_feed_lines(stream_lines(spark, self.path, files_per_batch=limit), "place", F.col("ingested_at"))
         else:
             lines = stream_files(spark, self.path, SCHEMAS["feed_lines"], self.file_format, files_per_batch=limit)
         return spread(lines, self.path, "line_id")
 
 
-def _as_feed_lines(lines: DataFrame, received_at: Column) -> DataFrame:
+def _as_feed_lines(lines: DataFrame, place: str, received_at: Column) -> DataFrame:
     return lines.select(
-        F.struct("file_path", "line_no").alias("line_id"),
+        F.struct("file_path", place).alias("line_id"),
         received_at.alias("received_at"),
         F.lit(None).cast("string").alias("sent_iso"),
         "line",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def with_row_address(scan: DataFrame) -> DataFrame:
     return scan.withColumns(dict(zip(ROW_ADDRESS, address)))
 
 
+def place_in_file() -> Column:
+    """A value that rises with a scanned row's place in its file, even on a stream.
+
+    Streams refuse ``monotonically_increasing_id``, so each task counts its rows in Python.
+    """
+
+    def count_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for batch in batches:
+            yield pa.array(np.arange(seen, seen + len(batch)))
+            seen += len(batch)
+
+    split = F.col("_metadata.file_block_start")
+    return F.struct(split.alias("split"), F.arrow_udf(count_rows, "bigint").asNondeterministic()(split).alias("row"))
+
+
 def number_records(scan: DataFrame, groups: Sequence[str], *, into: str, first: int = 1) -> DataFrame:
     """Number the rows of a file scan per group, by file name and then by their place in the file.
 

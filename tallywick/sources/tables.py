@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.session import task_slots
-from tallywick.storage import Folder
+from tallywick.storage import Folder, glob_escape
 from tallywick.workspace import fits_broadcast
 
 SPLIT_BYTES = 128 * 1024 * 1024
@@ -85,7 +85,7 @@ def stream_files(
     if Folder(spark, path).is_file():
         # A file stream needs a folder or a pattern, so name the one file with a pattern.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
+        path = f"{parent}{slash}{{{glob_escape(name)}}}"
     return reader.load(path, format=file_format)
 
 

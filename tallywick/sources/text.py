@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.buckets import scanned_path
 from tallywick.functions.text import without_final_cr
 from tallywick.operators.tokens import explode_lines
-from tallywick.sources.positions import number_records
+from tallywick.sources.positions import number_records, place_in_file
 from tallywick.sources.tables import stream_files
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
@@ -35,13 +35,15 @@ def read_lines(spark: SparkSession, path: str, *, whole_file_bytes: int = WHOLE_
 
 
 def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """Text files as they arrive: ``file_path``, ``ingested_at``, ``line_no`` and ``line``.
+    """Text files of any size as they arrive: ``file_path``, ``ingested_at``, ``place`` and ``line``.
 
-    The ingestion time is the file's modification time, so a replay gives the same stamps. Each
-    arriving file is read by one task and must fit in its memory.
+    ``place`` puts the lines of a file in order. The ingestion time is the file's modification
+    time, so a replay gives the same stamps. A byte order mark is skipped.
     """
-    files = stream_files(
-        spark, path, "value string", "text", files_per_batch=files_per_batch, wholetext=True, recursiveFileLookup=True
+    options = {"files_per_batch": files_per_batch, "lineSep": "\n", "recursiveFileLookup": True}
+    return stream_files(spark, path, "value string", "text", **options).select(
+        scanned_path().alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        place_in_file().alias("place"),
+        without_final_cr("value").alias("line"),
     )
-    origin = [scanned_path().alias("file_path"), F.col("_metadata.file_modification_time").alias("ingested_at")]
-    return explode_lines(files, "value", origin).drop("ended").withColumn("line", without_final_cr("line"))

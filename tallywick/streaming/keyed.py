@@ -80,7 +80,8 @@ def stream_first_arrivals(
         is_new = _total_before() == 0
         earliest = F.min_by(record, F.when(F.col(_STEP).isNotNull(), sort_key(order)))
         repeats = F.sum(_STEP) - is_new.cast("long")
-        keyed = batch.where(identified).groupBy(*keys).agg(F.when(is_new, earliest).alias("first"), repeats.alias("repeats"))
+        by_key = batch.where(identified).groupBy(*keys)
+        keyed = by_key.agg(F.when(is_new, earliest).alias("first"), repeats.alias("repeats"))
         anonymous = batch.where(~identified).select(record.alias("first"), F.lit(0).cast("long").alias("repeats"))
         sink(keyed.select("first", "repeats").unionByName(anonymous), batch_id)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.session import SHUFFLE_PARTITIONS, settings, shuffle_width
+from tallywick.session import SHUFFLE_PARTITIONS, few_listing_tasks, settings, shuffle_width
 from tallywick.sinks import Sink
 from tallywick.sinks.table import Table
 from tallywick.workspace import cached
@@ -42,9 +43,13 @@ class StreamRun:
         """A run whose checkpoint lies hidden in its output, so that the two cannot drift apart."""
         return cls(f"{output.rstrip('/')}/_checkpoint", every)
 
-    def process(self, stream: DataFrame, sink: Sink) -> None:
-        """Hand each micro-batch of a stream without aggregates to ``sink``."""
-        _wait_for(self._start(_MAIN, stream, sink))
+    def process(self, stream: DataFrame, sink: Sink, when_idle: Callable[[float], None] | None = None) -> None:
+        """Hand each micro-batch of a stream without aggregates to ``sink``.
+
+        About once a second between batches, ``when_idle`` is called with an epoch time that no
+        further batch starts before.
+        """
+        self._run(stream, sink, "append", when_idle)
 
     def process_stateful(self, stream: DataFrame, sink: Sink, output_mode: str = "update") -> None:
         """Hand each micro-batch of an aggregated stream to ``sink``.
@@ -58,7 +63,7 @@ class StreamRun:
                 batch.write.format("noop").mode("append").save()
                 sink(batch, batch_id)
 
-        _wait_for(self._start(_MAIN, stream, computed_once, output_mode))
+        self._run(stream, computed_once, output_mode)
 
     @contextmanager
     def alongside(self, name: str, stream: DataFrame, sink: Sink) -> Iterator[None]:
@@ -77,6 +82,19 @@ class StreamRun:
     def location(self, name: str = _MAIN) -> str:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
+    def _run(
+        self, stream: DataFrame, sink: Sink, output_mode: str, when_idle: Callable[[float], None] | None = None
+    ) -> None:
+        with few_listing_tasks(stream.sparkSession):
+            query = self._start(_MAIN, stream, sink, output_mode)
+            try:
+                while not query.awaitTermination(1):
+                    now = time.time()
+                    if when_idle is not None and query.lastProgress and not query.status["isTriggerActive"]:
+                        when_idle(now)
+            finally:
+                query.stop()
+
     def _start(self, name: str, stream: DataFrame, sink: Sink, output_mode: str = "append") -> StreamingQuery:
         spark = stream.sparkSession
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
@@ -91,10 +109,3 @@ class StreamRun:
         state = {} if spark.conf.get(_STATE_PROVIDER, None) else _OFF_HEAP_STATE
         with settings(spark, {**state, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             return writer.start(checkpointLocation=self.location(name))
-
-
-def _wait_for(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,12 @@ class ByWatermark:
 
 @dataclass(frozen=True)
 class ByClock:
-    """Close a window when the clock passes its end. The clock never runs back, so nothing is late."""
+    """Close a window when the clock passes its end. The clock never runs back, so nothing is late.
+
+    If the times are those of the ``wall_clock``, windows also close while no records come.
+    """
+
+    wall_clock: bool = False
 
     def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
         return rows.withColumn(time, F.greatest(time, F.lit(watermark).cast("long")))
@@ -110,21 +116,30 @@ def emit_closed_windows(
 
     ``time`` holds non-null epoch seconds, and the default ``value`` counts records. When the run
     stops, open windows wait for the next run, unless ``end_of_input`` says that none will follow.
-    Spark's own append mode can do neither that nor judge lateness per record.
+    Spark's own append mode can do neither that nor decide lateness per record.
     """
     stream, keys = with_keys(stream, keys)
     increments = stream.withColumn("total", (F.lit(1) if value is None else column(value)).cast("long"))
     windows = _OpenWindows(run.state_table(stream.sparkSession, "open-windows"), window, time, keys, closing, sink)
+    turn = Lock()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        windows.emit()
-        windows.add(batch, batch_id)
-        # A run that drains its input emits once for its last batch and the end of input together.
-        if run.every is not None:
+        with turn:
             windows.emit()
-
-    run.process(increments, take)
-    windows.emit(everything=end_of_input)
+            windows.add(batch, batch_id)
+            # A run that drains its input emits once for its last batch and the end of input together.
+            if run.every is not None:
+                windows.emit()
+
+    def follow_clock(now: float) -> None:
+        with turn:
+            windows.emit(until=int(now))
+
+    run.process(increments, take, follow_clock if closing == ByClock(wall_clock=True) else None)
+    if end_of_input:
+        windows.emit_all()
+    else:
+        windows.emit()
 
 
 @dataclass(frozen=True)
@@ -161,17 +176,25 @@ class _OpenWindows:
             last_end=_extreme(max, notes.get("last_end"), seen["last"]),
         )
 
-    def emit(self, everything: bool = False) -> None:
+    def emit(self, until: int | None = None) -> None:
+        """Emit the windows that end at or before the watermark, which ``until`` may move on."""
         if self.table.notes.get("emitting"):
             self._finish_emitting()
         notes = self.table.notes
-        watermark = _extreme(max, notes.get("watermark"), notes.get("last_end") if everything else None)
-        is_due = None not in (watermark, notes.get("first_end")) and notes["first_end"] <= watermark
-        is_first_output = everything and self.table.version >= 0 and "emitting" not in notes
-        if is_due or is_first_output:
-            # Noting the intent first makes a restart repeat the same rows under the same batch number.
-            self.table.commit(self.table.folders, watermark=watermark, emitting=True)
-            self._finish_emitting()
+        watermark, first_end = _extreme(max, notes.get("watermark"), until), notes.get("first_end")
+        if watermark is not None and first_end is not None and first_end <= watermark:
+            self._start_emitting(watermark)
+
+    def emit_all(self) -> None:
+        self.emit(until=self.table.notes.get("last_end"))
+        # Input without any record still gives the sink one batch, so that its output exists.
+        if self.table.version >= 0 and "emitting" not in self.table.notes:
+            self._start_emitting(None)
+
+    def _start_emitting(self, watermark: int | None) -> None:
+        # Noting the intent first makes a restart repeat the same rows under the same batch number.
+        self.table.commit(self.table.folders, watermark=watermark, emitting=True)
+        self._finish_emitting()
 
     def _finish_emitting(self) -> None:
         notes = self.table.notes
@@ -191,5 +214,5 @@ class _OpenWindows:
             self.table.commit(self.table.stage(still_open), emitting=False, first_end=observation.get["first"])
 
 
-def _extreme(choose, *values: int | None) -> int | None:
+def _extreme(choose: Callable[..., int | None], *values: int | None) -> int | None:
     return choose((value for value in values if value is not None), default=None)

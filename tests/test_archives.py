@@ -26,8 +26,8 @@ def committed_records(data_dir):
 
 
 def records_below(root):
-    files = visible_files(root)
-    return Counter((name[:13], *record) for name in files for record in avro_files.records_in((root / name).read_bytes()))
+    files = {name: avro_files.records_in((root / name).read_bytes()) for name in visible_files(root)}
+    return Counter((name.rpartition("/")[0], *record) for name, records in files.items() for record in records)
 
 
 @pytest.fixture

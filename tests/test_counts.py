@@ -36,7 +36,8 @@ def test_lines_say_whether_they_were_ended(spark):
 
 
 def test_merging_keeps_the_first_records_fields_even_if_null(spark):
-    rows = spark.createDataFrame([(2, "a", 2**31 - 1, "later"), (1, "a", 5, None)], "seq int, k string, v int, dt string")
+    records = [(2, "a", 2**31 - 1, "later"), (1, "a", 5, None)]
+    rows = spark.createDataFrame(records, "seq int, k string, v int, dt string")
     assert merge_records(rows, ["k"], ["seq"], "v", ["dt"]).collect() == [("a", 2**31 + 4, None)]
 
 
@@ -64,8 +65,8 @@ def test_running_totals_equal_a_plain_loop(spark, tiny_slices, increments, parti
     for seq, (key, value) in enumerate(increments):
         totals[key] += value
         expected[seq, key, value, totals[key]] += 1
-    rows = spark.createDataFrame([row[:3] for row in expected], "seq int, key string, value int").repartition(partitions)
-    assert bag(running_total(rows, ["key"], ["seq"], "value", openings=openings)) == expected
+    rows = spark.createDataFrame([row[:3] for row in expected], "seq int, key string, value int")
+    assert bag(running_total(rows.repartition(partitions), ["key"], ["seq"], "value", openings=openings)) == expected
 
 
 def test_running_totals_take_computed_keys(spark, tiny_slices):

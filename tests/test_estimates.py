@@ -60,7 +60,8 @@ def test_frequent_keys_keep_their_bound_across_restarts(spark, tmp_path):
 def test_word_frequencies_are_never_too_low_and_hardly_too_high(spark, data_dir):
     counts = word_counts(data_dir, "feed_lines", "line") + word_counts(data_dir, "text_files", "body")
     rows = estimates.approx_word_frequency(spark, data_dir).collect()
-    assert sorted(row.word for row in rows) == sorted({row["word"] for row in table_rows(data_dir, "watch_words")} - {None})
+    watched = {row["word"] for row in table_rows(data_dir, "watch_words")} - {None}
+    assert sorted(row.word for row in rows) == sorted(watched)
     for word, estimate, tokens in rows:
         assert tokens == counts.total() and 0 <= estimate - counts[word] <= math.ceil(0.0001 * tokens)
 
@@ -84,7 +85,8 @@ def test_daytime_clusters_are_settled_and_the_same_on_every_run(spark, data_dir)
         if None not in (row["word"], row["cnt"], row["time_s"]) and 0 <= row["time_s"] < 10**10:
             by_hour[row["word"]][row["time_s"] // 3600 % 24] += 1
     rows = sorted(estimates.word_daytime_clusters(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == sorted((word, hours.sum()) for word, hours in by_hour.items() if hours.sum() >= 20)
+    frequent = [(word, hours.sum()) for word, hours in by_hour.items() if hours.sum() >= 20]
+    assert [row[:2] for row in rows] == sorted(frequent)
 
     profiles = np.array([by_hour[row.word] / row.records for row in rows])
     numbers = np.array([row.cluster_no for row in rows])

@@ -1,6 +1,6 @@
 import json
-from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 import pytest
@@ -43,16 +43,17 @@ def test_a_derived_schema_allows_nulls(spark, tmp_path):
     assert bag(AvroFormat().load(spark, f"{tmp_path}/out")) == bag(rows)
 
 
-@pytest.mark.parametrize("export", [export_avro, lambda rows, out, avro: export_avro_by_time(rows, out, ["word"], avro)])
+@pytest.mark.parametrize("export", [export_avro, partial(export_avro_by_time, order=["word"])])
 @pytest.mark.parametrize("schema", ["word string, count int, time bigint", RECORD.replace("count int", "count bigint")])
 def test_a_schema_that_does_not_fit_is_refused_before_writing(spark, tmp_path, export, schema):
     with pytest.raises(ValueError, match="Avro field"):
-        export(spark.createDataFrame([], schema), f"{tmp_path}/out", TIMED_COUNTS)
+        export(spark.createDataFrame([], schema), f"{tmp_path}/out", avro=TIMED_COUNTS)
     assert list(tmp_path.iterdir()) == []
 
 
 @pytest.mark.parametrize(
-    "options", [{"codec": "rar"}, {"codec": "deflate", "level": 10}, {"codec": "snappy", "level": 1}, {"block_bytes": 31}]
+    "options",
+    [{"codec": "rar"}, {"codec": "deflate", "level": 10}, {"codec": "snappy", "level": 1}, {"block_bytes": 31}],
 )
 def test_bad_avro_settings_are_refused(options):
     with pytest.raises(ValueError):
@@ -72,7 +73,8 @@ def test_records_go_to_their_event_hour_in_arrival_order(spark, tmp_path):
         "2017/04/27/01/file-part-0000000000-0000000.avro": [a1, b2],
         "2017/04/27/02/file-part-0000000000-0000000.avro": [d1, c2],
     }
-    assert quarantine_of(spark, str(tmp_path)).read().select("word", "reason").collect() == [("in ms", "time out of range")]
+    rejected = quarantine_of(spark, str(tmp_path)).read()
+    assert rejected.select("word", "reason").collect() == [("in ms", "time out of range")]
 
 
 def test_prefix_suffix_and_pattern_are_parameters(spark, tmp_path):

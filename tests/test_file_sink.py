@@ -38,6 +38,20 @@ def test_a_hot_bucket_is_shared_among_tasks_and_the_others_get_one_file(spark, t
     assert written_lines(tmp_path) == numbers(0, 200_000)
 
 
+def test_without_an_order_each_partition_is_rolled_by_its_mean_record_size(spark, tmp_path):
+    FileSink(str(tmp_path), NUMBERS, max_file_bytes=100)(spark.range(100, 220, 1, 2))
+    assert [(tmp_path / name).stat().st_size for name in visible_files(tmp_path)] == [100, 100, 40] * 2
+    assert sorted(written_lines(tmp_path)) == numbers(100, 220)
+
+
+def test_other_records_under_a_used_batch_number_are_refused(spark, tmp_path):
+    sink = FileSink(str(tmp_path), NUMBERS, ["id"])
+    sink(spark.range(3))
+    with pytest.raises(FileExistsError, match="other records"):
+        sink(spark.range(4))
+    assert written_lines(tmp_path) == numbers(0, 3)
+
+
 def test_one_file_on_request(spark, tiny_slices, tmp_path):
     FileSink(str(tmp_path), NUMBERS, ["id"], prefix="all-", suffix=".log").as_single_file()(spark.range(300))
     assert visible_files(tmp_path) == ["all-part-0000000000-0000000.log"]
@@ -70,7 +84,7 @@ def test_the_default_bucket_is_the_hour_of_the_wall_clock(spark, tmp_path):
 
 
 def test_bucket_names_may_hold_awkward_characters(spark, tmp_path):
-    FileSink(str(tmp_path), NUMBERS, ["id"], F.lit("a b/100%/k=v/[x]"))(spark.range(1))
+    FileSink(str(tmp_path), NUMBERS, ["id"], F.lit("a b/100%/k=v/[x]"), monitor=Monitor("job"))(spark.range(1))
     assert visible_files(tmp_path) == ["a b/100%/k=v/[x]/file-part-0000000000-0000000.txt"]
 
 
@@ -81,10 +95,10 @@ def test_a_bucket_that_readers_would_not_find_is_refused(spark, tmp_path, bucket
     assert visible_files(tmp_path) == []
 
 
-@pytest.mark.parametrize("options", [{"max_file_bytes": 0}, {"prefix": "_"}, {"suffix": "/x"}])
+@pytest.mark.parametrize("options", [{"max_file_bytes": 0}, {"prefix": "_"}, {"suffix": "/x"}, {"bucket": "unordered"}])
 def test_impossible_settings_are_refused(options):
     with pytest.raises(ValueError):
-        FileSink("anywhere", NUMBERS, ["id"], **options)
+        FileSink("anywhere", NUMBERS, **options)
 
 
 @pytest.mark.parametrize("failing_target", ["_commits/", "b1/"])

@@ -58,7 +58,8 @@ def test_bucket_paths_use_the_calendar_year(spark, any_zone):
 
 
 def test_iso_weeks_use_the_week_based_year(spark, any_zone):
-    check(spark, times.iso_week(F.timestamp_seconds("value")), {1735516800: "2025-W01", 1735516799: "2024-W52"}, "bigint")
+    cases = {1735516800: "2025-W01", 1735516799: "2024-W52"}
+    check(spark, times.iso_week(F.timestamp_seconds("value")), cases, "bigint")
 
 
 @pytest.mark.parametrize(

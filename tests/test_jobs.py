@@ -59,7 +59,8 @@ def test_the_batch_count_keeps_the_empty_word_and_shows_a_preview(spark, command
 
 def test_each_run_gets_a_new_default_output(command, inbox):
     first, second = (command("lines-to-text", inbox / "1.txt", "--format", "text") for _ in range(2))
-    assert first != second and written_lines(first) == written_lines(second) == SENTENCE_COUNTS
+    assert first != second
+    assert sorted(written_lines(first)) == sorted(written_lines(second)) == sorted(SENTENCE_COUNTS)
 
 
 def test_counts_run_on_across_files_into_a_single_file(command, inbox, tiny_slices):

@@ -35,7 +35,7 @@ STATEMENTS = {
     counts.key_by: counts.COMPOSITE_KEY_TOTALS_SQL,
     counts.totals_upsert: counts.LOADED_TOTALS_SQL,
     text.source_text_file: text.FILE_LINES_SQL,
-    text.source_line_stream: text.FILE_LINES_SQL,
+    text.source_line_stream: text.STREAMED_FILE_LINES_SQL,
     text.text_lower: text.LOWERED_LINES_SQL,
     text.text_split: text.LINE_PIECES_SQL,
     text.tokenize_raw: text.RAW_TOKENS_SQL,

@@ -40,8 +40,19 @@ def test_arriving_files_are_stamped_and_taken_once(spark, tmp_path):
         (tmp_path / "in" / name).write_text(f"{name}\n")
         os.utime(tmp_path / "in" / name, (modified, modified))
         table = Table(spark, f"{tmp_path}/out")
-        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/in").drop("file_path"), table)
-    assert bag(table.read()) == Counter([(at(1_700_000_000), 1, "a"), (at(1_700_000_060), 1, "b")])
+        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/in"), table)
+    stamped = table.read().select("ingested_at", "line")
+    assert bag(stamped) == Counter([(at(1_700_000_000), "a"), (at(1_700_000_060), "b")])
+
+
+def test_a_large_arriving_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = [str(number) for number in range(60_000)]
+    (tmp_path / "large.txt").write_text("\n".join(lines))
+    table = Table(spark, f"{tmp_path}/out")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/large.txt"), table)
+    assert table.read().select("place.split").distinct().count() == 4
+    assert table.read().orderBy("place").toArrow()["line"].to_pylist() == lines
 
 
 def test_lines_come_from_json_too(spark, tmp_path):

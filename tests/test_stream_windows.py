@@ -93,20 +93,23 @@ def test_a_crash_at_any_commit_loses_and_repeats_no_window(spark, tmp_path, monk
     assert feed.close_windows(closing, end_of_input=True) == [(0, 2), (10, 2), (20, 1)]
 
 
-def test_a_running_stream_emits_a_window_without_waiting_for_more_input(spark, tmp_path):
-    feed = Feed(spark, tmp_path, every="200 milliseconds")
-    feed.deliver(1)
+@pytest.mark.parametrize(
+    ("closing", "closed"),
+    [(ByWatermark(RECORD_ORDER, delay=0), [(0, 2)]), (ByClock(wall_clock=True), [(0, 2), (10, 1)])],
+)
+def test_a_running_stream_emits_windows_without_waiting_for_more_input(spark, tmp_path, closing, closed):
+    feed = Feed(spark, tmp_path, every="700 milliseconds")
+    feed.deliver(1, 2, 11)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(feed.close_windows, ByWatermark(RECORD_ORDER, delay=0))
-        feed.deliver(2, 11)
+        running = pool.submit(feed.close_windows, closing)
         deadline = time.monotonic() + 120
-        while not feed.emitted() and not running.done() and time.monotonic() < deadline:
+        while feed.emitted() != closed and not running.done() and time.monotonic() < deadline:
             time.sleep(0.3)
         emitted_while_running = feed.emitted()
         for query in feed.spark.streams.active:
             query.processAllAvailable()
             query.stop()
-    assert emitted_while_running == running.result() == [(0, 2)]
+    assert emitted_while_running == running.result() == closed
 
 
 def test_current_windows_can_forget_old_ones(spark, tmp_path):

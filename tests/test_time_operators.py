@@ -43,7 +43,9 @@ def test_impossible_windows_are_refused(build):
 )
 def test_lateness_equals_a_record_by_record_loop(spark, tiny_slices, window, delay, carried):
     chance = random.Random(delay)
-    times = [seq + chance.choice([0, 0, -3, -20, -60, 9]) + 500 * (seq > 150) * chance.randint(0, 1) for seq in range(200)]
+    times = [seq + chance.choice([0, 0, -3, -20, -60, 9]) for seq in range(200)]
+    # One clock jumps far ahead, across windows that have no records.
+    times[170] += 500
     watermark, late, advances = carried, Counter(), Counter()
     for seq, time in enumerate(times):
         end = time - (time - window.offset) % window.size + window.size
@@ -64,7 +66,8 @@ def test_lateness_equals_a_record_by_record_loop(spark, tiny_slices, window, del
 def pauses(spark):
     """Rows with a pause of exactly ten seconds, and then one of a microsecond more."""
     clocks = [at(5), at(5), at(15), at(25, 1), at(26)]
-    return spark.createDataFrame([("a", clock, i, 2) for i, clock in enumerate(clocks)], "k string, t timestamp, i int, v int")
+    rows = [("a", clock, i, 2) for i, clock in enumerate(clocks)]
+    return spark.createDataFrame(rows, "k string, t timestamp, i int, v int")
 
 
 def test_only_a_silence_longer_than_the_gap_ends_a_spell(pauses):
