@@ -15,7 +15,7 @@ from tallywick.sinks.table import KeyedTable, Table
 from tallywick.sources.tables import LINE_ORDER
 from tallywick.streaming.keyed import first_records, stream_first_arrivals, stream_running_total
 from tallywick.streaming.run import StreamRun
-from tallywick.workspace import broadcast_if_small, cached
+from tallywick.workspace import broadcast_if_small
 
 
 def resume_counts(history: DataFrame, lines: DataFrame, output: str, run: StreamRun) -> KeyedTable:
@@ -47,10 +47,9 @@ def count_distinct_messages(
     def count(arrivals: DataFrame, batch_id: int) -> None:
         if totals.changes.has_batch(batch_id):
             return
-        with cached(arrivals):
-            repeats = arrivals.agg(F.sum("repeats")).first()[0] or 0
-            so_far = totals.changes.notes.get("repeats", 0) + repeats
-            totals.apply(word_totals(first_records(arrivals), "line"), batch_id=batch_id, repeats=so_far)
+        repeats = arrivals.agg(F.sum("repeats")).first()[0] or 0
+        so_far = totals.changes.notes.get("repeats", 0) + repeats
+        totals.apply(word_totals(first_records(arrivals), "line"), batch_id=batch_id, repeats=so_far)
         monitor.progress(batch_id, repeats=repeats, repeats_so_far=so_far)
 
     message = ["feed_id", "msg_id"]

@@ -31,6 +31,15 @@ class Fold:
     step: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column] | None = None
 
+    @classmethod
+    def reducing(cls, record: Column, record_type: str, combine: Callable[[Column, Column], Column]) -> Fold:
+        """The fold that starts from a key's first record and adds each further one with ``combine``."""
+
+        def step(state: Column, following: Column) -> Column:
+            return F.when(state.isNull(), following).otherwise(combine(state, following))
+
+        return cls(record.cast(record_type), F.lit(None).cast(record_type), step, combine)
+
 
 def fold_in_order(
     rows: DataFrame,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.counts import with_key_total
-from tallywick.workspace import broadcast_if_small, cached, cut_lineage, fits_broadcast, materialize
+from tallywick.operators.slices import worthwhile_slices
+from tallywick.session import shuffle_width
+from tallywick.workspace import broadcast_if_small, cached, cut_lineage
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -16,39 +17,48 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     a source, if need be with a null target. Nodes without outgoing edges share their score among
     all nodes, so the scores always add up to 1.
 
-    The scores are broadcast only if the nodes measure small. Otherwise both sides of the join are
-    plain shuffles, whose hot keys adaptive execution splits.
+    The edges are partitioned once, those of a hub under several salts. An iteration then moves
+    only the scores, one copy per salt, and the partial sums of what flows into each node.
     """
+    spark = edges.sparkSession
+    stored = cut_lineage(edges)
+    slices = max(1, worthwhile_slices(spark, stored.count, shuffle_width(spark)))
+    outgoing = F.sum(F.when(F.col("target").isNotNull(), F.col("weight"))).alias("outgoing")
+    salts = F.ceil(F.count("*") * slices / max(stored.count, 1)).alias("salts")
+    is_dead_end = F.col("outgoing").isNull()
+    nodes = cut_lineage(stored.rows.groupBy("source").agg(outgoing, salts), dead_ends=F.count_if(is_dead_end))
+
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)).alias("inflow")
-    dead_end = F.max("dead_end").alias("dead_end")
-    dead_end_inflow = F.sum(F.when(F.col("dead_end"), F.col("inflow")))
-
-    with cached(_links(materialize(edges))) as links:
-        nodes = cut_lineage(links.dropna(subset="dead_end").drop("target"), dead_ends=F.count_if("dead_end"))
-        is_small = fits_broadcast(edges.sparkSession, nodes.size)
-        even_share = 1 / max(nodes.count, 1)
-        scores = nodes.rows.select("source", F.lit(even_share).alias("score"))
-        stranded = nodes.figures["dead_ends"] * even_share
+    carried = [F.max(name).alias(name) for name in ("outgoing", "salts")]
+    dead_end_inflow = F.sum(F.when(is_dead_end, F.col("inflow")))
+
+    even_share = 1 / max(nodes.count, 1)
+    scores = nodes.rows.withColumn("score", F.lit(even_share))
+    stranded = nodes.figures["dead_ends"] * even_share
+    salted = _salted_links(stored.rows, nodes.rows, nodes.size)
+    with cached(salted.repartition(min(slices, shuffle_width(spark)), "source", "salt")) as links:
         for _ in range(iterations):
-            flows = links.join(F.broadcast(scores) if is_small else scores, "source")
-            inflows = cut_lineage(flows.groupBy("target").agg(inflow, dead_end), stranded=dead_end_inflow)
+            flows = links.join(scores.select("source", each_salt, "score").hint("shuffle_hash"), ["source", "salt"])
+            summed = flows.groupBy(F.col("target").alias("source")).agg(inflow, *carried)
+            inflows = cut_lineage(summed, stranded=dead_end_inflow)
             base = (1 - damping + damping * stranded) * even_share
-            scores = inflows.rows.select("target", base + damping * F.col("inflow")).toDF("source", "score")
+            scores = inflows.rows.withColumn("score", base + damping * F.col("inflow"))
             stranded = nodes.figures["dead_ends"] * base + damping * (inflows.figures["stranded"] or 0.0)
-    return scores.toDF("node", "score")
+    return scores.select(F.col("source").alias("node"), "score")
 
 
-def _links(edges: DataFrame) -> DataFrame:
-    """Each edge with its ``share`` of its source's weight, and one anchor per node.
+def _salted_links(edges: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
+    """Each edge with its ``salt`` and its ``share`` of its source's weight, and one anchor per node.
 
-    An anchor links a node to itself without a share. It keeps the node in the result even if no
-    edge leads to it, and says whether the node is a ``dead_end``.
+    An anchor links a node to itself without a share. It carries the node's own columns into the
+    next iteration, even if no edge leads to it.
     """
-    weight = F.when(F.col("target").isNotNull(), F.col("weight"))
-    nodes = edges.groupBy("source").agg(F.sum(weight).isNull().alias("dead_end"))
-    weighed = with_key_total(edges.dropna(subset="target"), "source", "target", "weight", into="outgoing")
-    shares = weighed.select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-    return shares.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True)
+    weighed = edges.dropna(subset="target").join(broadcast_if_small(nodes, node_bytes), "source")
+    salt = F.pmod(F.xxhash64("target"), "salts").alias("salt")
+    shares = weighed.select("source", "target", salt, (F.col("weight") / F.col("outgoing")).alias("share"))
+    anchors = nodes.withColumns({"target": F.col("source"), "salt": F.lit(0)})
+    return shares.unionByName(anchors, allowMissingColumns=True)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

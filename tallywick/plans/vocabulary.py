@@ -22,7 +22,7 @@ from tallywick.plans.common import (
 )
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import read_table, read_texts
-from tallywick.workspace import broadcast_if_small, cut_lineage, materialize, new_location
+from tallywick.workspace import broadcast_if_small, cached, cut_lineage, materialize, new_location
 
 TOP_WORDS = 10
 MIN_LIFT = 4
@@ -166,8 +166,8 @@ def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of which files hold each word, how often, and on which line first."""
     lines = explode_lines(read_texts(spark, data_dir, "text_files"), "body", ["file_id"])
     uses = tokenize(lines, "line", ["file_id", "line_no"]).groupBy("word", "file_id")
-    postings = uses.agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))
-    return materialize(with_key_total(postings, "word", "file_id", F.lit(1), into="files"))
+    with cached(uses.agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))) as postings:
+        return materialize(with_key_total(postings, "word", "file_id", F.lit(1), into="files"))
 
 
 FILE_INDEX_SQL = f"""

@@ -44,7 +44,7 @@ def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     return lambda rows, batch_id=0: sink(transform(rows), batch_id)
 
 
-def previewed(table: Table, monitor: Monitor) -> Sink:
+def previewed(table: Table, monitor: Monitor) -> Tap:
     """A sink that appends to ``table``, and then reports the batch's size and its first stored rows."""
     return Tap(table, monitor, {"records": Figure(F.count("*"), sum)})
 

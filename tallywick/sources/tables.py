@@ -9,7 +9,8 @@ from tallywick.session import task_slots
 from tallywick.storage import Folder, glob_escape
 from tallywick.workspace import fits_broadcast
 
-SPLIT_BYTES = 128 * 1024 * 1024
+# Below this size, a Parquet file is likely to be a single row group, which only one task can read.
+SPLIT_BYTES = 32 * 1024 * 1024
 
 # How much larger than its Parquet files a table is taken to be in memory.
 COMPRESSION_RATIO = 10
@@ -65,8 +66,8 @@ def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table to join with, marked for broadcast only if its files are small."""
     rows = read_table(spark, data_dir, name)
-    size = Folder(spark, table_path(data_dir, name)).total_bytes()
-    return F.broadcast(rows) if size is not None and fits_broadcast(spark, size * COMPRESSION_RATIO) else rows
+    usage = Folder(spark, table_path(data_dir, name)).usage()
+    return F.broadcast(rows) if usage and fits_broadcast(spark, usage.size * COMPRESSION_RATIO) else rows
 
 
 def stream_files(
@@ -90,10 +91,10 @@ def stream_files(
 
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Shuffle ``rows`` by the unique ``key`` if their source has fewer splits than there are task slots.
+    """Shuffle ``rows`` by the unique ``key`` if their source is too small to give every task slot a split.
 
-    A large source is left as it is.
+    A source with enough files or bytes is left as it is.
     """
     slots = task_slots(rows.sparkSession)
-    size = Folder(rows.sparkSession, path).total_bytes()
-    return rows.repartition(slots, key) if size is not None and size < slots * SPLIT_BYTES // 2 else rows
+    usage = Folder(rows.sparkSession, path).usage()
+    return rows.repartition(slots, key) if usage and max(usage.files, usage.size // SPLIT_BYTES) < slots else rows

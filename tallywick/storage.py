@@ -6,13 +6,18 @@ import json
 import os
 import re
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
 
@@ -37,9 +42,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path(""))
 
-    def total_bytes(self) -> int | None:
-        """The size of everything below this location, or None if it names nothing, as with a glob."""
-        return self._fs.getContentSummary(self._path("")).getLength() if self.exists() else None
+    def usage(self) -> Usage | None:
+        """What lies at or below this location, or None if it names nothing, as with a glob."""
+        if not self.exists():
+            return None
+        summary = self._fs.getContentSummary(self._path(""))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def names(self, name: str = "", depth: int = 1) -> list[str]:
         """The sorted, visible entries ``depth`` levels below a subfolder. A missing folder has none."""

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import ColumnOrName, column, sort_key, with_keys
 from tallywick.operators.running import count_up, running_total
 from tallywick.sinks import Sink
+from tallywick.sinks.routing import through
 from tallywick.streaming.run import StreamRun
 
 _STEP = "_step"
+_BEFORE = "_before"
 _AFTER = "_after"
 
 
@@ -57,11 +59,11 @@ def stream_occurrence_numbers(
     As the rows do not say which record they stand for, this needs no order and no sort.
     """
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        ranges = batch.groupBy(*keys).agg(_total_before().alias("_before"), F.max(_AFTER).alias(_AFTER))
-        sink(count_up(ranges, "_before", _AFTER, into=into), batch_id)
+    def ranges(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(_total_before().alias(_BEFORE), F.max(_AFTER).alias(_AFTER))
 
-    run.process_stateful(_records_and_totals(stream.select(*keys), keys, F.lit(1)), emit)
+    numbers = through(lambda counted: count_up(counted, _BEFORE, _AFTER, into=into), sink)
+    run.process_stateful(_records_and_totals(stream.select(*keys), keys, F.lit(1)), numbers, summarise=ranges)
 
 
 def stream_first_arrivals(
@@ -74,18 +76,16 @@ def stream_first_arrivals(
     ``dropDuplicates``, this chooses by ``order`` among the records of one batch.
     """
     identified = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    record = F.struct(*stream.columns)
+    # Records without a full key have no state, and their unique order puts each in a group of its own.
+    own_group = F.when(~identified, sort_key(order))
+    is_new = F.coalesce(_total_before(), F.lit(0)) == 0
+    earliest = F.min_by(F.struct(*stream.columns), F.when(F.col(_STEP).isNotNull(), sort_key(order)))
+    outcome = F.when(is_new, earliest).alias("first"), (F.sum(_STEP) - is_new.cast("long")).alias("repeats")
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        is_new = _total_before() == 0
-        earliest = F.min_by(record, F.when(F.col(_STEP).isNotNull(), sort_key(order)))
-        repeats = F.sum(_STEP) - is_new.cast("long")
-        by_key = batch.where(identified).groupBy(*keys)
-        keyed = by_key.agg(F.when(is_new, earliest).alias("first"), repeats.alias("repeats"))
-        anonymous = batch.where(~identified).select(record.alias("first"), F.lit(0).cast("long").alias("repeats"))
-        sink(keyed.select("first", "repeats").unionByName(anonymous), batch_id)
-
-    run.process_stateful(_records_and_totals(stream, keys, F.lit(1), tracked=identified), emit)
+    def arrivals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys, own_group).agg(*outcome).select("first", "repeats")
+
+    run.process_stateful(_records_and_totals(stream, keys, F.lit(1), tracked=identified), sink, summarise=arrivals)
 
 
 def first_records(arrivals: DataFrame) -> DataFrame:

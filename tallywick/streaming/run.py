@@ -51,17 +51,24 @@ class StreamRun:
         """
         self._run(stream, sink, "append", when_idle)
 
-    def process_stateful(self, stream: DataFrame, sink: Sink, output_mode: str = "update") -> None:
+    def process_stateful(
+        self,
+        stream: DataFrame,
+        sink: Sink,
+        output_mode: str = "update",
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Hand each micro-batch of an aggregated stream to ``sink``.
 
-        Computing such a batch is what saves Spark's state. It is therefore computed exactly once
-        and in full, whether ``sink`` reads it many times, in part or not at all.
+        Computing such a batch is what saves Spark's state. It is therefore computed once, in full,
+        and cached, whether ``sink`` then reads it many times, in part or not at all. ``summarise``
+        can make it smaller first, in one pass over all its rows.
         """
 
         def computed_once(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                batch.write.format("noop").mode("append").save()
-                sink(batch, batch_id)
+            with cached(batch if summarise is None else summarise(batch)) as rows:
+                rows.write.format("noop").mode("append").save()
+                sink(rows, batch_id)
 
         self._run(stream, computed_once, output_mode)
 

@@ -105,3 +105,9 @@ def test_a_fold_takes_any_start_value_and_step(spark):
     rows = spark.createDataFrame([(2, "k", "b"), (1, "k", "a"), (3, "k", None)], "seq int, key string, letter string")
     fold = Fold(F.col("letter"), F.lit(">"), lambda text, letter: F.concat(text, F.coalesce(letter, F.lit("?"))))
     assert fold_in_order(rows, ["key"], ["seq"], fold).collect() == [("k", ">ab?")]
+
+
+def test_a_reduce_sees_the_records_in_order(spark, tiny_slices):
+    rows = spark.range(60).withColumn("key", F.lit("k"))
+    joined = Fold.reducing(F.col("id"), "string", lambda earlier, later: F.concat_ws("-", earlier, later))
+    assert fold_in_order(rows, ["key"], ["id"], joined).collect() == [("k", "-".join(map(str, range(60))))]
