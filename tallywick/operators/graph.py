@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.slices import worthwhile_slices
 from tallywick.session import shuffle_width
-from tallywick.workspace import broadcast_if_small, cached, cut_lineage
+from tallywick.workspace import broadcast_if_small, cached, cut_lineage, materialize
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -70,10 +70,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     merges = []
-    remaining = cut_lineage(links.select("source", "target"))
-    while remaining.count > 0 or not merges:
-        merges.append(broadcast_if_small(_merge_into_neighbours(remaining.rows, step=len(merges))))
-        remaining = cut_lineage(_relabel_links(remaining.rows, merges[-1]))
+    # The links go through tables, not checkpoints. A checkpoint keeps its plan's size estimate,
+    # which each step would cube until planning stalls on the sheer number.
+    remaining = materialize(links.select("source", "target"))
+    while not merges or not remaining.isEmpty():
+        merges.append(broadcast_if_small(_merge_into_neighbours(remaining, step=len(merges))))
+        remaining = materialize(_relabel_links(remaining, merges[-1]))
 
     labels = merges.pop()
     while merges:

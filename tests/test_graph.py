@@ -27,8 +27,8 @@ def test_word_ranks_equal_a_plain_power_iteration(spark, table_dirs, tables, ove
 
 
 def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
-    chain = [f"c{number:03d}" for number in random.Random(0).sample(range(300), 300)]
+    chain = [f"c{number:05d}" for number in random.Random(0).sample(range(30_000), 30_000)]
     links = [*zip(chain, chain[1:]), *(("s50", f"s{n}") for n in range(10, 50)), ("y", "x"), ("x", "y")]
-    expected = [(node, "c000", 300) for node in chain] + [(f"s{n}", "s10", 41) for n in range(10, 51)]
+    expected = [(node, "c00000", 30_000) for node in chain] + [(f"s{n}", "s10", 41) for n in range(10, 51)]
     result = connected_components(own_session(spark).createDataFrame(links, "source string, target string"))
     assert bag(result) == Counter([*expected, ("x", "x", 2), ("y", "x", 2)])
