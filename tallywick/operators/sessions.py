@@ -14,18 +14,29 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.times import MICROS, floor_to
 from tallywick.operators.running import running_total
+from tallywick.workspace import cut_lineage
 
 _CELL = "_cell"
 
 
-def activity_spells(rows: DataFrame, keys: Sequence[str], clock: str, gap: int) -> DataFrame:
-    """One row per spell: the keys, ``spell_no`` from 1, ``first_at``, ``last_at`` and ``records``."""
-    cells = _summarise_cells(_with_cell(rows, clock, gap), keys, clock, F.count("*"))
-    return (
-        _number_spells(cells, keys, gap)
-        .groupBy(*keys, "spell_no")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("total").alias("records"))
-    )
+def activity_spells(
+    rows: DataFrame,
+    keys: Sequence[str],
+    clock: str,
+    gap: int,
+    *,
+    sums: Sequence[str] = (),
+    carried: DataFrame | None = None,
+) -> DataFrame:
+    """One row per spell: the keys, ``spell_no`` from 1, ``first_at``, ``last_at``, ``records`` and the ``sums``.
+
+    ``carried`` holds spells from earlier rows, without their numbers, which these rows may continue.
+    """
+    totals = [F.sum(name).alias(name) for name in ("records", *sums)]
+    cells = _summarise_cells(_with_cell(rows.withColumn("records", F.lit(1)), clock, gap), keys, clock, *totals)
+    spells = _number_spells(cells if carried is None else _with_carried(cells, carried), keys, gap)
+    bounds = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    return spells.groupBy(*keys, "spell_no").agg(*bounds, *totals)
 
 
 def expiring_running_total(
@@ -44,12 +55,12 @@ def expiring_running_total(
     its last row, which can be passed as ``carried`` along with the rows that follow.
     """
     celled = _with_cell(rows, order[0], gap)
-    cells = _summarise_cells(celled, keys, order[0], F.sum(value))
+    cells = _summarise_cells(celled, keys, order[0], F.sum(value).alias("total"))
     if carried is not None:
-        # Having no cell, the carried rows sort before all others.
-        cells = cells.unionByName(carried.withColumn("first_at", F.col("last_at")), allowMissingColumns=True)
+        cells = _with_carried(cells, carried.withColumn("first_at", F.col("last_at")))
     earlier = Window.partitionBy(*keys, "spell_no").orderBy(_CELL).rowsBetween(Window.unboundedPreceding, -1)
-    spells = _number_spells(cells, keys, gap)
+    # The cells are few and needed twice, so they are kept rather than aggregated again.
+    spells = cut_lineage(_number_spells(cells, keys, gap)).rows
     openings = spells.withColumn("running_total", F.sum("total").over(earlier)).dropna(subset="running_total")
     totals = running_total(celled, [*keys, _CELL], order, value, openings=openings, row_count=row_count)
 
@@ -64,14 +75,19 @@ def _with_cell(rows: DataFrame, clock: str, gap: int) -> DataFrame:
     return rows.withColumn(_CELL, floor_to(F.unix_micros(clock), gap * MICROS))
 
 
-def _summarise_cells(celled: DataFrame, keys: Sequence[str], clock: str, total: Column) -> DataFrame:
-    bounds = F.min(clock).alias("first_at"), F.max(clock).alias("last_at")
-    return celled.groupBy(*keys, _CELL).agg(*bounds, total.alias("total"))
+def _summarise_cells(celled: DataFrame, keys: Sequence[str], clock: str, *totals: Column) -> DataFrame:
+    return celled.groupBy(*keys, _CELL).agg(F.min(clock).alias("first_at"), F.max(clock).alias("last_at"), *totals)
+
+
+def _with_carried(cells: DataFrame, carried: DataFrame) -> DataFrame:
+    """Having no cell, the carried rows sort before all others."""
+    return cells.unionByName(carried, allowMissingColumns=True)
 
 
 def _number_spells(cells: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(_CELL)
-    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    in_order = Window.partitionBy(*keys).orderBy("first_at", _CELL)
+    last_activity = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_micros("first_at") - F.unix_micros(last_activity)
     marked = cells.withColumn("_begins", F.when(silence <= gap * MICROS, 0).otherwise(1))
     number = F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return marked.withColumn("spell_no", number.cast("int")).drop("_begins")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNTS, AvroFormat, ParquetFormat, TextFormat
-from tallywick.functions.buckets import DAYS, FLAT_HOURS, bucket_of, clock_bucket, is_committed, time_bucket
+from tallywick.functions.buckets import DAYS, FLAT_HOURS, bucket_of, clock_bucket, time_bucket
 from tallywick.functions.columns import ColumnOrName
 from tallywick.functions.records import TIMED_COUNT_RECORD, render_record
 from tallywick.functions.times import format_iso
@@ -28,8 +28,7 @@ from tallywick.sinks.files import FileSink
 from tallywick.sinks.routing import Figure, Tap, caching, fan_out, through
 from tallywick.sinks.table import Table
 from tallywick.sources.avro import avro_layouts
-from tallywick.sources.buckets import read_buckets, read_in_order
-from tallywick.sources.files import list_files
+from tallywick.sources.buckets import read_buckets, read_in_order, stored_files
 from tallywick.sources.positions import ROW_ADDRESS, number_records, with_row_address
 from tallywick.sources.tables import LINE_ORDER, read_table, read_texts, stream_table
 from tallywick.streaming.run import StreamRun
@@ -162,9 +161,9 @@ def sink_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     days = time_bucket("received_at", DAYS)
     output = new_location(spark, "archive")
     FileSink(output, TextFormat("line"), LINE_ORDER, days, math.ceil(total_bytes / 50), fill_files=True)(lines)
-    files = list_files(spark, output).where(is_committed("file_path"))
-    return files.groupBy(bucket_of("file_path", depth=3).alias("bucket")).agg(
-        F.sum("size").alias("stored_bytes"), F.count("*").alias("files"), F.max("size").alias("largest_file")
+    folders = stored_files(spark, output).groupBy(bucket_of("path", depth=3).alias("bucket"))
+    return folders.agg(
+        F.sum("length").alias("stored_bytes"), F.count("*").alias("files"), F.max("length").alias("largest_file")
     )
 
 

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.formats import FileFormat
@@ -21,6 +21,7 @@ from tallywick.monitor import Monitor
 from tallywick.operators.running import running_total
 from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
 from tallywick.session import task_slots
+from tallywick.sources.buckets import stored_files
 from tallywick.storage import Folder, glob_escape
 
 MIB = 1024 * 1024
@@ -28,7 +29,8 @@ DEFAULT_FILE_BYTES = 400 * MIB
 
 # A slice of a large bucket fills about this many files, of which only the last is short.
 FILES_PER_SLICE = 4
-RENAME_THREADS = 16
+MAX_RENAME_THREADS = 128
+FILES_PER_RENAME_THREAD = 16
 
 _BUCKET = "_bucket"
 _PART = "_part"
@@ -106,14 +108,13 @@ class FileSink:
             delivery = Delivery(**folder.read_json(receipt))
             if (delivery.records, delivery.record_bytes) != (batch.count, batch.total_bytes):
                 raise FileExistsError(f"{self.root} already holds other records as batch {batch_id}")
-            waiting = {final: staged for final, staged in delivery.files.items() if not folder.exists(final)}
-            _publish(folder, {final: staged for final, staged in waiting.items() if folder.exists(staged)})
+            waiting = {final: draft for final, draft in delivery.files.items() if not folder.exists(final)}
+            _publish(folder, {final: draft for final, draft in waiting.items() if folder.exists(draft)})
             return delivery
 
         staging = folder.fresh_name("_staging-")
-        if batch.count > 0:
-            self.file_format.save(rows.sparkSession, self._writer(batch), folder.child(staging))
-        delivery = Delivery(batch.count, batch.total_bytes, self._final_names(folder, staging, batch_id))
+        staged = self._stage(batch, folder.child(staging)) if batch.count > 0 else []
+        delivery = Delivery(batch.count, batch.total_bytes, self._final_names(staged, batch_id))
         folder.create_json(receipt, asdict(delivery))
         _publish(folder, delivery.files)
         folder.discard(staging)
@@ -139,8 +140,9 @@ class FileSink:
         missing = F.raise_error("a record has no bucket; set records without a time aside before writing")
         return F.coalesce(column(self.bucket), missing).alias(_BUCKET)
 
-    def _writer(self, batch: _Batch) -> DataFrameWriter:
-        """A writer that stages the files of each bucket and part in a folder of their own."""
+    def _stage(self, batch: _Batch, path: str) -> list[str]:
+        """Write each bucket and part into a folder of its own, and return the files as ``staging/folder/name``."""
+        spark = batch.records.sparkSession
         if batch.order:
             parts = self._full_parts(batch) if self.fill_files else self._balanced_parts(batch)
             targets = parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART))
@@ -148,8 +150,9 @@ class FileSink:
         else:
             targets = batch.records.withColumn(_TARGET, F.lit("/0"))
             records_per_file = math.ceil(self.max_file_bytes * batch.count / batch.total_bytes)
-        writer = targets.select(_TARGET, *batch.stored).write
-        return writer.partitionBy(_TARGET).option("maxRecordsPerFile", records_per_file)
+        writer = targets.select(_TARGET, *batch.stored).write.partitionBy(_TARGET)
+        self.file_format.save(spark, writer.option("maxRecordsPerFile", records_per_file), path)
+        return ["/".join(unquote(uri).split("/")[-3:]) for uri in stored_files(spark, path).inputFiles()]
 
     def _balanced_parts(self, batch: _Batch) -> DataFrame:
         spark = batch.records.sparkSession
@@ -174,27 +177,27 @@ class FileSink:
     def _file_number(self, bytes_before: Column) -> Column:
         return F.call_function("div", bytes_before, F.lit(self.max_file_bytes))
 
-    def _final_names(self, folder: Folder, staging: str, batch_id: int) -> dict[str, str]:
+    def _final_names(self, staged: list[str], batch_id: int) -> dict[str, str]:
         """Number the staged files of each bucket from 0, in the order of their parts."""
         suffix = self.file_format.suffix if self.suffix is None else self.suffix
         used: Counter[str] = Counter()
         files = {}
-        for bucket, _, staged in sorted((*_parse_target(name), name) for name in folder.names(staging, depth=2)):
+        for bucket, _, draft in sorted((*_parse_target(name), name) for name in staged):
             final = f"{bucket}/{self.prefix}part-{batch_id:010d}-{used[bucket]:07d}{suffix}"
-            files[final.lstrip("/")] = f"{staging}/{staged}"
+            files[final.lstrip("/")] = draft
             used[bucket] += 1
         return files
 
 
 def _parse_target(staged: str) -> tuple[str, int]:
     """The bucket and part that a staged file's folder names. Buckets come from data, so they are checked."""
-    bucket, _, part = unquote(staged.partition("/")[0].removeprefix(f"{_TARGET}=")).rpartition("/")
+    bucket, _, part = unquote(staged.split("/")[1].removeprefix(f"{_TARGET}=")).rpartition("/")
     if bucket and any(not name or name.startswith(("_", ".")) or ":" in name for name in bucket.split("/")):
         raise ValueError(f"the bucket {bucket!r} is not a visible folder inside the output")
     return bucket, int(part)
 
 
 def _publish(folder: Folder, files: dict[str, str]) -> None:
-    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+    with ThreadPoolExecutor(min(MAX_RENAME_THREADS, 1 + len(files) // FILES_PER_RENAME_THREAD)) as pool:
         list(pool.map(folder.make_folder, {final.rpartition("/")[0] for final in files}))
         list(pool.map(folder.move, files.values(), files.keys()))

@@ -24,6 +24,12 @@ def read_in_order(spark: SparkSession, root: str, file_format: FileFormat) -> Da
     return number_records(records, [], into="line_no").select("line_no", *records.columns)
 
 
+def stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` and ``length`` of the visible files below ``root``, listed in parallel and not opened."""
+    with few_listing_tasks(spark):
+        return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select("path", "length")
+
+
 def buckets_between(spark: SparkSession, root: str, first: str, last: str) -> list[str]:
     """The locations of the existing buckets from ``first`` to ``last``, such as ``2024/12/31/12``.
 

@@ -1,41 +1,45 @@
-"""Stream state that is released when a key falls silent."""
+"""Stream state that is released when a key falls silent.
+
+The state is one row per key that was seen within the last gap. Clocks must not run back from one
+batch to the next.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.times import MICROS
-from tallywick.operators.sessions import expiring_running_total
-from tallywick.session import settings
+from tallywick.operators.sessions import activity_spells, expiring_running_total
 from tallywick.sinks import Sink
 from tallywick.streaming.run import StreamRun
-
-# Merging sessions before the shuffle keeps a hot key's rows from meeting in one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from tallywick.workspace import cached
 
 
 def stream_sessions(
-    stream: DataFrame, keys: Sequence[str], clock: str, value: str, gap: int, sink: Sink, run: StreamRun
+    stream: DataFrame, keys: Sequence[str], clock: str, sums: Sequence[str], gap: int, sink: Sink, run: StreamRun
 ) -> DataFrame:
     """Send ``sink`` each session once its key has been silent for more than ``gap`` seconds.
 
-    A session has the keys, ``first_at``, ``last_at``, its number of ``records`` and the ``total``
-    of ``value``. ``clock`` must not run back from one batch to the next. Returns the sessions that
-    are still open when the run stops; they stay in the state, for the next run to carry on.
+    A session has the keys, ``first_at``, ``last_at``, its number of ``records`` and the ``sums``.
+    Returns the sessions that are still open when the run stops, which ``session_window`` would
+    keep to itself. They stay in the state, for the next run to carry on.
     """
-    aggregates = {"first_at": F.min(clock), "last_at": F.max(clock), "records": F.count("*"), "total": F.sum(value)}
-    # The second of delay lets a row that comes after exactly the gap still join its session.
-    grouped = stream.withWatermark(clock, "1 second").groupBy(*keys, F.session_window(clock, f"{gap} seconds"))
-    sessions = grouped.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    with settings(stream.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        run.process_stateful(sessions.drop("session_window"), sink, "append")
+    state = run.state_table(stream.sparkSession, "open-sessions")
 
-    state = stream.sparkSession.read.load(run.location(), format="statestore")
-    buffers = (f"value.{function}" for function in ("min", "max", "count", "sum"))
-    return state.select(*(f"key.{key}" for key in keys), *buffers).toDF(*keys, *aggregates)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if state.has_batch(batch_id):
+            return
+        spells = activity_spells(batch, keys, clock, gap, sums=sums, carried=state.read() if state.folders else None)
+        with cached(spells.drop("spell_no")) as sessions:
+            is_open = _is_active(sessions.agg(F.unix_micros(F.max("last_at"))).first()[0], gap)
+            sink(sessions.where(~is_open), batch_id)
+            state.replace(sessions.where(is_open), batch_id=batch_id)
+
+    run.process(stream, take)
+    return state.read()
 
 
 def stream_expiring_total(
@@ -43,7 +47,7 @@ def stream_expiring_total(
 ) -> None:
     """Send every record to ``sink`` with a ``running_total`` that restarts after ``gap`` silent seconds.
 
-    The first ``order`` column is the clock. Only keys seen within the last gap stay in the state.
+    The first ``order`` column is the clock.
     """
     state = run.state_table(stream.sparkSession, "active-keys")
 
@@ -54,7 +58,11 @@ def stream_expiring_total(
         carried = state.read() if state.folders else None
         totals, latest = expiring_running_total(batch, keys, order, value, gap, carried=carried, row_count=count)
         sink(totals, batch_id)
-        active = latest if now is None else latest.where(F.unix_micros("last_at") >= now - gap * MICROS)
-        state.replace(active, batch_id=batch_id)
+        state.replace(latest.where(_is_active(now, gap)), batch_id=batch_id)
 
     run.process(stream, take)
+
+
+def _is_active(now_micros: int | None, gap: int) -> Column:
+    """Whether a row that comes now would still continue from ``last_at``."""
+    return F.lit(True) if now_micros is None else F.unix_micros("last_at") >= now_micros - gap * MICROS

@@ -198,3 +198,10 @@ def test_text_upkeep_works_on_a_real_tree(spark, command, left_behind):
     assert spark.read.parquet(str(command("load-text", left_behind))).select("word", "cnt").collect() == [("zuv", 3)]
     manifest = spark.read.parquet(str(command("manifest", left_behind)))
     assert manifest.select("bucket", "committed", "unfinished", "ready").collect() == [("1970/01/01/00", 3, 1, False)]
+
+
+def test_a_job_runs_on_another_hadoop_file_system(spark, inbox, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.elsewhere.link./data", tmp_path.as_uri())
+    source = LineSource("viewfs://elsewhere/data/inbox", "text")
+    stream_counts.second_windows(spark, source, "viewfs://elsewhere/data/out", end_of_input=True)
+    assert len(written_lines(tmp_path / "out")) == 8

@@ -46,7 +46,7 @@ def same_location_every_time(spark, label):
 
 @pytest.fixture(scope="module")
 def resumed_results(request, spark, tmp_path_factory):
-    base = tmp_path_factory.mktemp("restarts")
+    base = tmp_path_factory.mktemp("stream restarts")
 
     def run(query):
         tables, output = base / query.__name__ / "tables", base / query.__name__ / "output"
