@@ -37,7 +37,7 @@ def map_values(value: ColumnOrName, logic: Callable[[Any], Any], result_type: st
     arrow_type = to_arrow_type(spark_type)
 
     def apply_to_all(values: pa.Array) -> pa.Array:
-        return pa.array([None if item is None else logic(item) for item in values.to_pylist()], arrow_type)
+        return pa.array([None if item is None else logic(item) for item in _to_list(values)], arrow_type)
 
     def apply(values: pa.Array) -> pa.Array:
         if pa.types.is_nested(values.type):
@@ -123,7 +123,14 @@ def _schemas(ddl: str) -> tuple[T.StructType, pa.Schema]:
 
 def _to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(values.to_pylist() for values in batch.columns))
+        yield from zip(*map(_to_list, batch.columns))
+
+
+def _to_list(values: pa.Array) -> list:
+    """``values.to_pylist()``, by way of NumPy for the types where that is exact, as it is much faster."""
+    if pa.types.is_string(values.type) or (pa.types.is_integer(values.type) and values.null_count == 0):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()
 
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

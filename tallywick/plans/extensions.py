@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.formats import ParquetFormat
-from tallywick.functions.text import tokens
 from tallywick.functions.times import event_time, iso_week
 from tallywick.operators.custom import WindowBounds, apply_per_window, flat_map, map_values, map_with_setup
 from tallywick.operators.windows import Tumbling
@@ -27,6 +26,7 @@ from tallywick.streaming.run import StreamRun
 from tallywick.streaming.windows import AtEndOfInput, emit_closed_windows
 from tallywick.workspace import new_location
 
+_WORD = regex.compile("[a-z0-9_]+")
 _WORD_IN_ANY_SCRIPT = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
@@ -126,11 +126,11 @@ def udf_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         file_system, path = open_in_task(watch_list)
         return set(parquet.read_table(path, columns=["word"], filesystem=file_system)["word"].drop_null().to_pylist())
 
-    def mark(watched: set[str], line_id: int, words: list[str] | None) -> tuple[int, int, str | None]:
-        hits = [word for word in words or () if word in watched]
+    def mark(watched: set[str], line_id: int, line: str | None) -> tuple[int, int, str | None]:
+        hits = [word for word in _WORD.findall((line or "").lower()) if word in watched]
         return line_id, len(hits), hits[0] if hits else None
 
-    lines = read_texts(spark, data_dir, "feed_lines").select("line_id", tokens("line").alias("words"))
+    lines = read_texts(spark, data_dir, "feed_lines").select("line_id", "line")
     return map_with_setup(lines, load_watched, mark, set.clear, "line_id bigint, hits int, first_hit string")
 
 

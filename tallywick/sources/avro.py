@@ -14,6 +14,7 @@ from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, is_committe
 from tallywick.operators.custom import flat_map
 from tallywick.sources.buckets import buckets_between
 from tallywick.sources.files import list_files
+from tallywick.sources.tables import pack_small_files
 from tallywick.storage import Folder, open_in_task
 
 SIGNATURE = b"Obj\x01"
@@ -50,7 +51,8 @@ def read_avro_tree(
     )
     in_hour_folders = records.where(F.col("_metadata.file_path").rlike(r"/\d{4}/\d\d/\d\d/\d\d/[^/]+\z"))
     file_path = F.substring_index(scanned_path(), "/", -5)
-    return in_hour_folders.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), "*")
+    located = in_hour_folders.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), "*")
+    return pack_small_files(located)
 
 
 def avro_layouts(spark: SparkSession, root: str, where: Column) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.session import task_slots
+from tallywick.session import shuffle_width, task_slots
 from tallywick.storage import Folder, glob_escape
 from tallywick.workspace import fits_broadcast
 
 # Below this size, a Parquet file is likely to be a single row group, which only one task can read.
 SPLIT_BYTES = 32 * 1024 * 1024
 
+TASKS_PER_SLOT = 4
+
 # How much larger than its Parquet files a table is taken to be in memory.
 COMPRESSION_RATIO = 10
 
@@ -98,3 +100,9 @@ def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     slots = task_slots(rows.sparkSession)
     usage = Folder(rows.sparkSession, path).usage()
     return rows.repartition(slots, key) if usage and max(usage.files, usage.size // SPLIT_BYTES) < slots else rows
+
+
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """Give a scan of very many files a few tasks per slot. Spark by itself starts one per 32 files."""
+    spark = scan.sparkSession
+    return scan.coalesce(TASKS_PER_SLOT * max(task_slots(spark), shuffle_width(spark)))

@@ -9,7 +9,7 @@ from tallywick.functions.buckets import scanned_path
 from tallywick.functions.text import without_final_cr
 from tallywick.operators.tokens import explode_lines
 from tallywick.sources.positions import number_records, place_in_file
-from tallywick.sources.tables import stream_files
+from tallywick.sources.tables import pack_small_files, stream_files
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
@@ -27,7 +27,8 @@ def read_lines(spark: SparkSession, path: str, *, whole_file_bytes: int = WHOLE_
 
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     file_path = scanned_path().alias("file_path")
-    lines = explode_lines(scan(wholetext=True).where(is_small), "value", [file_path]).drop("ended")
+    small = pack_small_files(scan(wholetext=True).where(is_small).select(file_path, "value"))
+    lines = explode_lines(small, "value", ["file_path"]).drop("ended")
     large = scan(lineSep="\n").where(~is_small).select(file_path, F.col("value").alias("line"))
     if not large.isEmpty():
         lines = lines.unionByName(number_records(large, ["file_path"], into="line_no"))
@@ -41,9 +42,10 @@ def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None
     time, so a replay gives the same stamps. A byte order mark is skipped.
     """
     options = {"files_per_batch": files_per_batch, "lineSep": "\n", "recursiveFileLookup": True}
-    return stream_files(spark, path, "value string", "text", **options).select(
+    lines = stream_files(spark, path, "value string", "text", **options).select(
         scanned_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         place_in_file().alias("place"),
         without_final_cr("value").alias("line"),
     )
+    return pack_small_files(lines)
