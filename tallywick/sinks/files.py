@@ -29,6 +29,11 @@ DEFAULT_FILE_BYTES = 400 * MIB
 
 # A slice of a large bucket fills about this many files, of which only the last is short.
 FILES_PER_SLICE = 4
+
+# Idle tasks get slices too, but however large the cluster, only a few slices may be this small.
+SMALL_SLICE_BYTES = 64 * MIB
+MAX_SMALL_SLICES = 32
+
 MAX_RENAME_THREADS = 128
 FILES_PER_RENAME_THREAD = 16
 
@@ -113,7 +118,7 @@ class FileSink:
             return delivery
 
         staging = folder.fresh_name("_staging-")
-        staged = self._stage(batch, folder.child(staging)) if batch.count > 0 else []
+        staged = self._stage(batch, folder.child(f"{staging}/parts")) if batch.count > 0 else []
         delivery = Delivery(batch.count, batch.total_bytes, self._final_names(staged, batch_id))
         folder.create_json(receipt, asdict(delivery))
         _publish(folder, delivery.files)
@@ -141,7 +146,7 @@ class FileSink:
         return F.coalesce(column(self.bucket), missing).alias(_BUCKET)
 
     def _stage(self, batch: _Batch, path: str) -> list[str]:
-        """Write each bucket and part into a folder of its own, and return the files as ``staging/folder/name``."""
+        """Write each bucket and part into a folder of its own, and return the files' names relative to the root."""
         spark = batch.records.sparkSession
         if batch.order:
             parts = self._full_parts(batch) if self.fill_files else self._balanced_parts(batch)
@@ -152,12 +157,13 @@ class FileSink:
             records_per_file = math.ceil(self.max_file_bytes * batch.count / batch.total_bytes)
         writer = targets.select(_TARGET, *batch.stored).write.partitionBy(_TARGET)
         self.file_format.save(spark, writer.option("maxRecordsPerFile", records_per_file), path)
-        return ["/".join(unquote(uri).split("/")[-3:]) for uri in stored_files(spark, path).inputFiles()]
+        return ["/".join(unquote(uri).split("/")[-4:]) for uri in stored_files(spark, glob_escape(path)).inputFiles()]
 
     def _balanced_parts(self, batch: _Batch) -> DataFrame:
         spark = batch.records.sparkSession
         by_size = math.ceil(batch.total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
-        slices = max(by_size, worthwhile_slices(spark, batch.count, task_slots(spark)))
+        allowed = max(MAX_SMALL_SLICES, batch.total_bytes // SMALL_SLICE_BYTES)
+        slices = max(by_size, min(allowed, worthwhile_slices(spark, batch.count, task_slots(spark))))
         slicing = plan_slices(batch.records, [_BUCKET], batch.order, row_count=batch.count, slices=slices)
         part = F.shiftleft(F.col(SLICE).cast("long"), 32)
         if batch.total_bytes > self.max_file_bytes:
@@ -191,7 +197,7 @@ class FileSink:
 
 def _parse_target(staged: str) -> tuple[str, int]:
     """The bucket and part that a staged file's folder names. Buckets come from data, so they are checked."""
-    bucket, _, part = unquote(staged.split("/")[1].removeprefix(f"{_TARGET}=")).rpartition("/")
+    bucket, _, part = unquote(staged.split("/")[-2].removeprefix(f"{_TARGET}=")).rpartition("/")
     if bucket and any(not name or name.startswith(("_", ".")) or ":" in name for name in bucket.split("/")):
         raise ValueError(f"the bucket {bucket!r} is not a visible folder inside the output")
     return bucket, int(part)

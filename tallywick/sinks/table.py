@@ -15,6 +15,9 @@ from tallywick.storage import Folder
 # Files stay for this many commits after they were replaced, for readers that are still at work.
 GRACE_COMMITS = 8
 
+# An append names only its own folders, except that every so often a commit names them all.
+FULL_LIST_EVERY = 100
+
 _WRITE = "write_id"
 _VERSION = "_version"
 
@@ -36,7 +39,7 @@ class Table:
         self._last_used: dict[str, int] = {}
         commits = self._folder.names("_commits")
         empty = {"version": -1, "partition_by": partition_by, "schema": None, "folders": [], "notes": {}}
-        self._commit = self._folder.read_json(f"_commits/{commits[-1]}") if commits else empty
+        self._commit = self._read_commit(int(commits[-1].removesuffix(".json"))) if commits else empty
         self._schema = self._commit["schema"] or (schema and T.StructType.fromDDL(schema).jsonValue())
         self._partition_by = self._commit["partition_by"]
 
@@ -112,10 +115,19 @@ class Table:
             "folders": list(folders),
             "notes": {**self.notes, **notes},
         }
-        self._folder.create_json(f"_commits/{commit['version']:012d}.json", commit)
+        is_append = commit["folders"][: len(self.folders)] == self.folders
+        inherited = len(self.folders) if is_append and commit["version"] % FULL_LIST_EVERY else 0
+        stored = {**commit, "inherits": inherited > 0, "folders": commit["folders"][inherited:]}
+        self._folder.create_json(_commit_name(commit["version"]), stored)
         self._commit = commit
         self._release_replaced_writes()
 
+    def _read_commit(self, version: int) -> dict[str, Any]:
+        commit = self._folder.read_json(_commit_name(version))
+        if commit.pop("inherits"):
+            commit["folders"] = self._read_commit(version - 1)["folders"] + commit["folders"]
+        return commit
+
     def _release_replaced_writes(self) -> None:
         """Remove what this very object wrote and has long since replaced. Earlier runs' files stay."""
         in_use = {"/".join(folder.split("/")[:2]) for folder in self.folders}
@@ -172,6 +184,10 @@ class KeyedTable:
         return rows.withColumn(_VERSION, F.lit(self.changes.version + 1))
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 def _partition_value(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value

@@ -84,9 +84,9 @@ class StreamRun:
 
     def state_table(self, spark: SparkSession, name: str) -> Table:
         """A table for state that lives and moves with the checkpoint."""
-        return Table(spark, self.location(name))
+        return Table(spark, self._location(name))
 
-    def location(self, name: str = _MAIN) -> str:
+    def _location(self, name: str) -> str:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
     def _run(
@@ -115,4 +115,4 @@ class StreamRun:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         state = {} if spark.conf.get(_STATE_PROVIDER, None) else _OFF_HEAP_STATE
         with settings(spark, {**state, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
-            return writer.start(checkpointLocation=self.location(name))
+            return writer.start(checkpointLocation=self._location(name))

@@ -54,6 +54,25 @@ def keep_clock_windows_current(
     return keep_windows_current(stream, window, now, keys, output, run, forget_after="0 seconds", **aggregates)
 
 
+def append_closed_windows(
+    stream: DataFrame,
+    window: Tumbling | Sliding,
+    instant: str,
+    keys: Sequence[ColumnOrName],
+    delay: str,
+    sink: Sink,
+    run: StreamRun,
+    **aggregates: Column,
+) -> None:
+    """Send ``sink`` any aggregates of each window once Spark's own watermark has passed it.
+
+    That watermark moves between micro-batches, so which records are late depends on the batching,
+    and the last windows stay open. ``emit_closed_windows`` has neither limit, but only sums.
+    """
+    windows = window_aggregate(stream.withWatermark(instant, delay), window, instant, keys, **aggregates)
+    run.process_stateful(windows, sink, "append")
+
+
 @dataclass(frozen=True)
 class ByWatermark:
     """Close a window ``delay`` seconds of event time after its end, and drop records that come later."""
@@ -116,7 +135,7 @@ def emit_closed_windows(
 
     ``time`` holds non-null epoch seconds, and the default ``value`` counts records. When the run
     stops, open windows wait for the next run, unless ``end_of_input`` says that none will follow.
-    Spark's own append mode can do neither that nor decide lateness per record.
+    ``closing`` says when a window is complete, and what becomes of records that come after that.
     """
     stream, keys = with_keys(stream, keys)
     increments = stream.withColumn("total", (F.lit(1) if value is None else column(value)).cast("long"))

@@ -14,7 +14,14 @@ from tallywick.sources.tables import RECORD_ORDER, stream_table
 from tallywick.storage import Folder
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.sessions import stream_expiring_total
-from tallywick.streaming.windows import AtEndOfInput, ByClock, ByWatermark, emit_closed_windows, keep_windows_current
+from tallywick.streaming.windows import (
+    AtEndOfInput,
+    ByClock,
+    ByWatermark,
+    append_closed_windows,
+    emit_closed_windows,
+    keep_windows_current,
+)
 from tests.support import Crash, at, own_session, table_rows, write_rows
 
 
@@ -122,6 +129,14 @@ def test_current_windows_can_forget_old_ones(spark, tmp_path):
     assert dict(table.read().select(F.unix_seconds("window_start"), "n").collect()) == {100: 1, 490: 1, 500: 1}
 
 
+def test_sparks_own_watermark_closes_windows_between_batches(spark, tmp_path):
+    feed, table = Feed(spark, tmp_path), Table(spark, f"{tmp_path}/out")
+    for times in ([1, 15, 2], [3, 11, 40]):
+        feed.deliver(*times)
+        append_closed_windows(feed.stream(), Tumbling(10), "dt", [], "5 seconds", table, feed.run, last=F.max("time_s"))
+    assert dict(table.read().select(F.unix_seconds("window_start"), "last").collect()) == {0: 2, 10: 15}
+
+
 def test_processing_time_windows_follow_the_real_clock(spark, odd_dir):
     expected = Counter()
     for row in table_rows(odd_dir, "word_events"):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywick.jobs.totals import apply_loads, merge_late_records, publish_on_time_totals
-from tallywick.sinks.table import GRACE_COMMITS, KeyedTable, Table
+from tallywick.sinks.table import FULL_LIST_EVERY, GRACE_COMMITS, KeyedTable, Table
 from tallywick.storage import Folder
 from tests.support import Crash, bag
 
@@ -20,6 +20,15 @@ def test_readers_see_nothing_of_a_change_until_it_is_committed(spark, tmp_path):
     assert (reopened.read().count(), reopened.notes) == (3, {"source": "first", "step": 2})
 
 
+def test_commits_stay_small_as_a_table_is_appended_to(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    folders = [f"data/{number}" for number in range(FULL_LIST_EVERY + 20)]
+    for folder in folders:
+        table.commit([*table.folders, folder])
+    assert Table(spark, str(tmp_path)).folders == folders
+    assert sum(path.stat().st_size > 200 for path in tmp_path.glob("_commits/*.json")) == 1
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     one.append(spark.range(1))
