@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -16,6 +16,7 @@ from tallywick.functions.times import DAY, HOUR
 from tallywick.jobs import avro_archive, batch_counts, stream_counts, text_archive
 from tallywick.monitor import logger
 from tallywick.operators.windows import Tumbling
+from tallywick.plans.catalog import all_queries
 from tallywick.session import build_session
 from tallywick.sources.files import list_files, read_files
 from tallywick.sources.lines import LINE_FORMATS, LineSource
@@ -130,6 +131,11 @@ def _manifest(spark: SparkSession, args: Namespace) -> None:
     folders.drop("sink_root").write.parquet(args.output)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """the result of a ready-made query, as Parquet"""
+    all_queries()[args.name](spark, args.input).write.parquet(args.output)
+
+
 _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
     "count-words": (_count_words, ["--format"]),
     "lines-to-text": (_lines_to_text, ["--format"]),
@@ -157,6 +163,14 @@ def build_parser() -> ArgumentParser:
         for argument in ("input", "output", *options):
             job.add_argument(argument, **_ARGUMENTS[argument])
         job.set_defaults(handler=handler)
+
+    queries = all_queries()
+    listing = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in sorted(queries.items()))
+    job = jobs.add_parser("query", help=_query.__doc__, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    job.add_argument("name", choices=sorted(queries), metavar="name", help="one of the queries below")
+    job.add_argument("input", help="the folder that holds the tables")
+    job.add_argument("output", **_ARGUMENTS["output"])
+    job.set_defaults(handler=_query)
     return parser
 
 

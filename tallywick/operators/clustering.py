@@ -69,9 +69,9 @@ def _group(points: DataFrame, key: str, vector: str, centres: Centres, anchors:
     if anchors is not None:
         points = points.withColumn("_distances", _distances(vector, centres))
         unsettled = F.get("_distances", _nearest(vector, anchors)) > F.array_min("_distances")
-    judged = points.select(key, vector, _nearest(vector, centres).alias("centre"), unsettled.alias("unsettled"))
+    marked = points.select(key, vector, _nearest(vector, centres).alias("centre"), unsettled.alias("unsettled"))
     means = (f"double(sum(cast(`{vector}`[{axis}] AS decimal(22, 16)))) / count(*)" for axis in range(len(centres[0])))
-    groups = judged.groupBy("centre").agg(
+    groups = marked.groupBy("centre").agg(
         F.min(key).alias("least"),
         F.count("*").alias("size"),
         F.count_if("unsettled").alias("unsettled"),

@@ -1,4 +1,4 @@
-"""Event-time progress, judged record by record in arrival order.
+"""Event-time progress, decided record by record in arrival order.
 
 Spark moves its own watermark between micro-batches, so which records count as late depends on how
 the input happened to be batched. Here the watermark is the greatest event time among the records
@@ -10,6 +10,7 @@ Times are non-null epoch seconds and ``order`` is unique. ``watermark`` carries
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,35 @@ def late_records(
     return compared.where("late").withColumn("watermark_s", reached).drop("late", "seen_s")
 
 
+def count_drops(
+    rows: DataFrame, time: str, order: Sequence[str], sizes: Sequence[int], delays: Sequence[int]
+) -> DataFrame:
+    """How many of the ``records`` would be ``dropped`` under each ``window_s`` and ``delay_s``, in one pass."""
+    outcomes = (
+        F.struct(
+            F.lit(size).alias("window_s"),
+            F.lit(delay).alias("delay_s"),
+            F.count("*").alias("records"),
+            F.count_if(Tumbling(size).start(time) + (size + delay) <= F.col("seen_s")).alias("dropped"),
+        )
+        for size, delay in product(sizes, delays)
+    )
+    counted = with_greatest_earlier_time(rows, time, order).agg(F.array(*outcomes).alias("outcomes"))
+    return counted.select(F.inline("outcomes"))
+
+
+def disorder_profile(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], delay: int) -> DataFrame:
+    """Per key: its ``records``, those ``out_of_order`` or even ``beyond_delay``, and their ``max_behind_s``."""
+    behind = F.greatest(F.col("seen_s") - F.col(time), F.lit(0))
+    by_key = with_greatest_earlier_time(rows, time, order, keys).groupBy(*keys)
+    return by_key.agg(
+        F.count("*").alias("records"),
+        F.count_if(behind > 0).alias("out_of_order"),
+        F.count_if(behind > delay).alias("beyond_delay"),
+        F.max(behind).alias("max_behind_s"),
+    )
+
+
 def _first_of_each_second(rows: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(time).agg(F.min(F.struct(*order)).alias("_first")).select(time, "_first.*")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from tallywick.functions.columns import ColumnOrName
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
 DISTINCT_PRECISION = 14
 
+# A percentile's rank is off by at most one in this many records.
+QUANTILE_ACCURACY = 5_000
+
 
 def distinct_sketch(value: ColumnOrName) -> Column:
     """An aggregate that summarises the distinct values of a group (HyperLogLog)."""
@@ -23,6 +27,16 @@ def distinct_estimate(sketch: ColumnOrName) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, pcts: Sequence[int], *, into: str
+) -> DataFrame:
+    """One row per key and ``pct``, with the key's ``records`` and a value close in rank to that percentile."""
+    estimates = F.percentile_approx(value, [pct / 100 for pct in pcts], QUANTILE_ACCURACY)
+    summaries = rows.groupBy(*keys).agg(F.count("*").alias("records"), estimates.alias("estimates"))
+    pairs = F.inline(F.arrays_zip(F.lit(list(pcts)), "estimates")).alias("pct", into)
+    return summaries.select(*keys, "records", pairs).select(*keys, "pct", "records", into)
+
+
 def shrink_counters(counts: DataFrame, value: str, counters: int) -> DataFrame:
     """Lower all counts by the same amount, just enough to leave at most ``counters`` positive ones.
 

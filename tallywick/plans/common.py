@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNTS
-from tallywick.functions.buckets import DAYS, HOURS, time_bucket
 from tallywick.functions.times import plausible
 from tallywick.sources.buckets import read_buckets
 
@@ -25,14 +24,6 @@ def timed(records: DataFrame) -> DataFrame:
     return counted(records).where(plausible("time_s"))
 
 
-def periods_of(hour: str) -> Column:
-    """Three rows of ``grain`` and ``bucket`` for an hour in epoch seconds: itself, its day and all time."""
-    instant = F.timestamp_seconds(hour)
-    buckets = {"hour": time_bucket(instant, HOURS), "day": time_bucket(instant, DAYS), "all": F.lit("all")}
-    periods = (F.struct(F.lit(grain), bucket) for grain, bucket in buckets.items())
-    return F.inline(F.array(*periods)).alias("grain", "bucket")
-
-
 def read_timed_counts(spark: SparkSession, root: str) -> DataFrame:
     """A tree of timed counts in Avro, under the column names that the tables use."""
     return read_buckets(spark, root, TIMED_COUNTS).withColumnsRenamed(TABLE_NAMES)
@@ -93,7 +84,7 @@ COUNTED_EVENTS = "(SELECT * FROM word_events WHERE word IS NOT NULL AND cnt IS N
 
 TIMED_EVENTS = f"(SELECT * FROM {COUNTED_EVENTS} WHERE time_s BETWEEN 0 AND 9999999999)"
 
-JUDGED_EVENTS = f"""(
+FLAGGED_EVENTS = f"""(
     SELECT *, coalesce((time_s // 86400 + 1) * 86400 + 3600 <= seen_s, false) AS late
     FROM (
         SELECT *, max(time_s) OVER (

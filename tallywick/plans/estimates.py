@@ -5,38 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.times import DAY, HOUR, epoch_seconds, floor_to, plausible
-from tallywick.operators.clustering import k_means
-from tallywick.operators.counts import word_totals
-from tallywick.operators.rhythm import daytime_counts, fit_daily_rhythm, predict_hour
-from tallywick.operators.sketches import CountMin, distinct_estimate, distinct_sketch
+from tallywick.functions.times import epoch_seconds, plausible
+from tallywick.jobs import summaries
+from tallywick.operators.sketches import percentiles
 from tallywick.operators.tokens import tokenize
-from tallywick.plans.common import periods_of, timed
+from tallywick.plans.common import timed
 from tallywick.sources.tables import read_table, read_texts, stream_texts
-from tallywick.storage import Folder
 from tallywick.streaming.leaders import keep_frequent_keys
 from tallywick.streaming.run import StreamRun
-from tallywick.workspace import materialize, new_location
+from tallywick.workspace import new_location
 
 # With 2,000 counters an estimate is at most 0.05% of all tokens too low, so reporting from 0.1%
 # finds every word that has 0.2%.
 FREQUENT_WORD_COUNTERS = 2_000
 TOKENS_PER_REPORTED_OCCURRENCE = 1_000
 
-DELAY_PERCENTILES = (50, 90, 99)
-QUANTILE_ACCURACY = 5_000
-
-DAYTIME_CLUSTERS = 4
-MIN_PROFILE_RECORDS = 20
-
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words per hour, per day and overall, estimated from one stored sketch per hour."""
-    hour = floor_to(epoch_seconds("received_at"), HOUR).alias("hour")
-    hours = tokenize(read_texts(spark, data_dir, "feed_lines"), "line", [hour]).groupBy("hour")
-    summaries = materialize(hours.agg(F.count("*").alias("tokens"), distinct_sketch("word").alias("sketch")))
-    periods = summaries.select(periods_of("hour"), "tokens", "sketch").groupBy("grain", "bucket")
-    return periods.agg(F.sum("tokens").alias("tokens"), distinct_estimate("sketch").alias("words"))
+    lines, output = read_texts(spark, data_dir, "feed_lines"), new_location(spark, "hourly-sketches")
+    return summaries.distinct_words_per_period(summaries.store_hourly_sketches(lines, "line", "received_at", output))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,52 +38,27 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched word occurs in files and lines together, from one stored sketch of each."""
-    count_min = CountMin()
     of_files, of_lines = (
-        materialize(count_min.summarise(word_totals(read_texts(spark, data_dir, table), text), "word", "total"))
+        summaries.store_frequency_sketch(read_texts(spark, data_dir, table), text, new_location(spark, "sketch"))
         for table, text in (("text_files", "body"), ("feed_lines", "line"))
     )
-    sketch = count_min.merge(of_files.unionByName(of_lines))
-    watched = read_table(spark, data_dir, "watch_words").where(F.col("word").isNotNull())
-    return count_min.estimate(sketch, watched, "word").withColumn("tokens", F.lit(count_min.total(sketch)).cast("long"))
+    return summaries.look_up_frequencies(of_files.unionByName(of_lines), read_table(spark, data_dir, "watch_words"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's median and tail delay between a record's event time and its arrival."""
     records = read_table(spark, data_dir, "word_events").where(plausible("time_s") & F.col("feed_id").isNotNull())
     delay = epoch_seconds("received_at") - F.col("time_s")
-    quantiles = F.percentile_approx(delay, [pct / 100 for pct in DELAY_PERCENTILES], QUANTILE_ACCURACY)
-    feeds = records.groupBy("feed_id").agg(F.count("*").alias("records"), quantiles.alias("delays"))
-    pairs = F.inline(F.arrays_zip(F.lit(list(DELAY_PERCENTILES)), "delays")).alias("pct", "delay_s")
-    return feeds.select("feed_id", "records", pairs).select("feed_id", "pct", "records", "delay_s")
+    return percentiles(records, ["feed_id"], delay, [50, 90, 99], into="delay_s")
 
 
 def word_daytime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent words in four groups by the times of day at which they are used. The centres are stored."""
-    counts = daytime_counts(timed(read_table(spark, data_dir, "word_events")), "word", "time_s")
-    shares = F.transform("by_hour", lambda records: records / F.col("records")).alias("profile")
-    profiles = materialize(counts.where(F.col("records") >= MIN_PROFILE_RECORDS).select("word", "records", shares))
-    clusters = k_means(profiles, "word", "profile", DAYTIME_CLUSTERS)
-    Folder(spark, new_location(spark, "daytime-clusters")).create_json("centres.json", clusters.centres)
-    return clusters.assign(profiles, "profile").drop("profile")
+    """Words with at least twenty records, in four groups by the times of day at which they are used."""
+    records, output = timed(read_table(spark, data_dir, "word_events")), new_location(spark, "daytime-clusters")
+    return summaries.cluster_by_daytime(records, "word", "time_s", output, clusters=4, min_records=20)
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's records per hour on the last day, beside the forecast of a stored model of the days before."""
     records = read_table(spark, data_dir, "word_events").where(F.col("feed_id").isNotNull())
-    hour = floor_to(epoch_seconds("received_at"), HOUR).alias("hour")
-    hourly = materialize(records.groupBy("feed_id", hour).agg(F.count("*").alias("actual")))
-    midnight = floor_to("hour", DAY)
-    first_day, held_out = (day or 0 for day in hourly.agg(F.min(midnight), F.max(midnight)).first())
-
-    training = daytime_counts(hourly.where(F.col("hour") < held_out), "feed_id", "hour", "actual")
-    model = materialize(fit_daily_rhythm(training, days=(held_out - first_day) // DAY))
-    hours = F.explode(F.sequence(F.lit(held_out).cast("long"), F.lit(held_out + DAY - HOUR), F.lit(HOUR)))
-    compared = model.withColumn("hour", hours).join(hourly, ["feed_id", "hour"], "left")
-    return compared.select(
-        "feed_id",
-        F.timestamp_seconds("hour").alias("window_start"),
-        F.coalesce("actual", F.lit(0)).alias("actual"),
-        F.col("mean").alias("baseline"),
-        predict_hour("hour").alias("predicted"),
-    )
+    return summaries.backtest_daily_rhythm(records, "feed_id", "received_at", new_location(spark, "daily-rhythm"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from tallywick.functions.buckets import time_bucket
 from tallywick.functions.times import DAY, HOUR, MINUTE, floor_to, plausible
 from tallywick.jobs.totals import merge_late_records, publish_on_time_totals
 from tallywick.monitor import Monitor
-from tallywick.operators.lateness import with_greatest_earlier_time
+from tallywick.operators.lateness import count_drops, disorder_profile
 from tallywick.operators.sessions import activity_spells
 from tallywick.operators.windows import Tumbling
-from tallywick.plans.common import JUDGED_EVENTS, sql_hour_bucket, sql_instant, sql_utc, timed
+from tallywick.plans.common import FLAGGED_EVENTS, sql_hour_bucket, sql_instant, sql_utc, timed
 from tallywick.sinks.routing import previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import RECORD_ORDER, read_table, stream_table
@@ -37,7 +35,7 @@ def watermark_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERMARK_ADVANCES_SQL = f"""
 SELECT record_id, {sql_utc("received_at")} AS received_at, time_s - 3600 AS watermark_s
-FROM {JUDGED_EVENTS}
+FROM {FLAGGED_EVENTS}
 WHERE seen_s IS NULL OR time_s > seen_s
 """
 
@@ -52,7 +50,7 @@ def late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.read().drop("received_at")
 
 
-LATE_RECORDS_SQL = f"SELECT record_id, word, cnt, time_s, seen_s - 3600 AS watermark_s FROM {JUDGED_EVENTS} WHERE late"
+LATE_RECORDS_SQL = f"SELECT record_id, word, cnt, time_s, seen_s - 3600 AS watermark_s FROM {FLAGGED_EVENTS} WHERE late"
 
 
 def late_records_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,47 +65,29 @@ def late_records_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILLED_TOTALS_SQL = f"""
 SELECT {sql_instant("time_s")}::DATE AS event_day, word, (sum(cnt) FILTER (NOT late))::BIGINT AS on_time_total,
     sum(cnt)::BIGINT AS total
-FROM {JUDGED_EVENTS}
+FROM {FLAGGED_EVENTS}
 GROUP BY ALL
 """
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each pairing of a window size and a delay would drop, all from one pass."""
-    records = with_greatest_earlier_time(timed(read_table(spark, data_dir, "word_events")), "time_s", RECORD_ORDER)
-    outcomes = (
-        F.struct(
-            F.lit(size).alias("window_s"),
-            F.lit(delay).alias("delay_s"),
-            F.count("*").alias("records"),
-            F.count_if(floor_to("time_s", size) + size + delay <= F.col("seen_s")).alias("dropped"),
-        )
-        for size, delay in product(SWEPT_WINDOWS, SWEPT_DELAYS)
-    )
-    return records.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-DROPS_PER_SETTING_SQL = " UNION ALL ".join(
-    f"""
-SELECT {size} AS window_s, {delay} AS delay_s, count(*) AS records,
-    count(*) FILTER ((time_s // {size} + 1) * {size} + {delay} <= seen_s) AS dropped
-FROM {JUDGED_EVENTS}
+    records = timed(read_table(spark, data_dir, "word_events"))
+    return count_drops(records, "time_s", RECORD_ORDER, SWEPT_WINDOWS, SWEPT_DELAYS)
+
+
+DROPS_PER_SETTING_SQL = f"""
+WITH timed AS MATERIALIZED {FLAGGED_EVENTS}
+SELECT window_s, delay_s, (SELECT count(*) FROM timed) AS records,
+    (SELECT count(*) FROM timed WHERE (time_s // window_s + 1) * window_s + delay_s <= seen_s) AS dropped
+FROM (SELECT window_s, unnest({SWEPT_DELAYS}) AS delay_s FROM (SELECT unnest({SWEPT_WINDOWS}) AS window_s))
 """
-    for size, delay in product(SWEPT_WINDOWS, SWEPT_DELAYS)
-)
 
 
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each registered feed's records fall behind its own earlier ones."""
     records = read_table(spark, data_dir, "word_events").where(plausible("time_s") & F.col("feed_id").isNotNull())
-    compared = with_greatest_earlier_time(records, "time_s", RECORD_ORDER, ["feed_id"])
-    behind = F.greatest(F.col("seen_s") - F.col("time_s"), F.lit(0))
-    profiles = compared.groupBy("feed_id").agg(
-        F.count("*").alias("records"),
-        F.count_if(behind > 0).alias("out_of_order"),
-        F.count_if(behind > HOUR).alias("beyond_delay"),
-        F.max(behind).alias("max_behind_s"),
-    )
+    profiles = disorder_profile(records, ["feed_id"], "time_s", RECORD_ORDER, delay=HOUR)
     return read_table(spark, data_dir, "feeds").select("feed_id", "host").join(profiles, "feed_id", "left").fillna(0)
 
 

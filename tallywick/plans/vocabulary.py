@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.times import DAY, HOUR, epoch_seconds, floor_to
-from tallywick.operators.counts import keyed_totals, top_per_group, with_key_total, word_totals
+from tallywick.jobs.summaries import store_file_index
+from tallywick.operators import vocabulary
+from tallywick.operators.counts import top_per_group, word_totals
 from tallywick.operators.graph import connected_components, page_rank
-from tallywick.operators.running import running_aggregate, running_total
-from tallywick.operators.tokens import explode_lines, neighbour_pairs, tokenize
 from tallywick.plans.common import (
     FEED_TOKENS,
     FILE_TOKENS,
     TIMED_EVENTS,
-    periods_of,
     sql_hour_bucket,
     sql_instant,
     sql_tokens,
@@ -22,7 +20,7 @@ from tallywick.plans.common import (
 )
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import read_table, read_texts
-from tallywick.workspace import broadcast_if_small, cached, cut_lineage, materialize, new_location
+from tallywick.workspace import materialize, new_location
 
 TOP_WORDS = 10
 MIN_LIFT = 4
@@ -41,22 +39,21 @@ _FEED_PAIRS = f"""(
 
 
 def _hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = timed(read_table(spark, data_dir, "word_events"))
-    return keyed_totals(records, [floor_to("time_s", HOUR).alias("hour"), "word"], "cnt")
+    return vocabulary.hourly_totals(timed(read_table(spark, data_dir, "word_events")), "time_s", "cnt")
 
 
 def _pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``total`` of each ``word`` and ``next_word``, with a null next word for the end of a line."""
-    pairs = neighbour_pairs(read_texts(spark, data_dir, "feed_lines"), "line")
-    return pairs.groupBy("word", "next_word").agg(F.count("*").alias("total"))
+    return vocabulary.pair_totals(read_texts(spark, data_dir, "feed_lines"), "line")
+
+
+def _by_window_start(hourly: DataFrame, *columns: str) -> DataFrame:
+    return hourly.select(F.timestamp_seconds("hour").alias("window_start"), *columns)
 
 
 def time_rollup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reporting table, divided by grain, with each word's totals per hour, per day and overall."""
-    periods = _hourly_totals(spark, data_dir).select(periods_of("hour"), "word", "records", "total")
-    sums = F.sum("records").alias("records"), F.sum("total").alias("total")
     report = Table(spark, new_location(spark, "rollup"), partition_by="grain")
-    report.replace(periods.groupBy("grain", "bucket", "word").agg(*sums))
+    report.replace(vocabulary.roll_up(_hourly_totals(spark, data_dir)))
     return report.read()
 
 
@@ -74,7 +71,7 @@ def top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words with the greatest totals in every event hour."""
     hourly = _hourly_totals(spark, data_dir)
     top = top_per_group(hourly, ["hour"], [F.desc("total"), "word"], TOP_WORDS, into="word_rank")
-    return top.select(F.timestamp_seconds("hour").alias("window_start"), "word_rank", "word", "total")
+    return _by_window_start(top, "word_rank", "word", "total")
 
 
 HOURLY_TOP_WORDS_SQL = f"""
@@ -90,20 +87,9 @@ QUALIFY word_rank <= {TOP_WORDS}
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a word has at least four times its hourly mean of the day before, plus one.
-
-    The window runs over hourly counts, so even the hottest word gives it just one row per hour.
-    """
-    hours = DAY // HOUR
-    day_before = Window.partitionBy("word").orderBy("hour").rangeBetween(-DAY, -HOUR)
-    compared = _hourly_totals(spark, data_dir).select(
-        F.timestamp_seconds("hour").alias("window_start"),
-        "word",
-        "records",
-        F.coalesce(F.sum("records").over(day_before), F.lit(0)).alias("prior_records"),
-    )
-    lifted = compared.withColumn("lift", hours * F.col("records") / (F.col("prior_records") + hours))
-    return lifted.where(F.col("lift") >= MIN_LIFT)
+    """The hours in which a word has at least four times its hourly mean of the day before, plus one."""
+    trending = vocabulary.with_lift(_hourly_totals(spark, data_dir), hours=24).where(F.col("lift") >= MIN_LIFT)
+    return _by_window_start(trending, "word", "records", "prior_records", "lift")
 
 
 TRENDING_WORDS_SQL = f"""
@@ -120,15 +106,8 @@ WHERE lift >= {MIN_LIFT}
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many distinct words a running count that never forgets has to hold."""
-    hour = floor_to(epoch_seconds("received_at"), HOUR).alias("hour")
-    uses = tokenize(read_texts(spark, data_dir, "feed_lines"), "line", [hour]).groupBy("hour", "word").count()
-    marked = uses.withColumn("is_new", F.col("hour") == F.min("hour").over(Window.partitionBy("word")))
-    hours = cut_lineage(
-        marked.groupBy(F.timestamp_seconds("hour").alias("window_start")).agg(
-            F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if("is_new").alias("new_words")
-        )
-    )
-    return running_total(hours.rows, [], ["window_start"], "new_words", into="vocabulary", row_count=hours.count)
+    words = vocabulary.hourly_words(read_texts(spark, data_dir, "feed_lines"), "line", "received_at")
+    return _by_window_start(vocabulary.growth_by_hour(words), "tokens", "words", "new_words", "vocabulary")
 
 
 VOCABULARY_BY_HOUR_SQL = f"""
@@ -148,11 +127,7 @@ SELECT *, sum(new_words) OVER (ORDER BY window_start)::BIGINT AS vocabulary FROM
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words of the stored files by frequency, with the share of tokens covered up to each rank."""
-    files = read_texts(spark, data_dir, "text_files")
-    totals = cut_lineage(word_totals(files, "body"), tokens=F.sum("total"))
-    sums = {"word_rank": F.lit(1).cast("long"), "covered": F.col("total")}
-    ranked = running_aggregate(totals.rows, [], [-F.col("total"), "word"], sums, row_count=totals.count)
-    return ranked.withColumn("coverage", F.col("covered") / (totals.figures["tokens"] or 1)).drop("covered")
+    return vocabulary.rank_with_coverage(word_totals(read_texts(spark, data_dir, "text_files"), "body"))
 
 
 RANKED_VOCABULARY_SQL = f"""
@@ -164,10 +139,7 @@ WINDOW ranking AS (ORDER BY total DESC, word)
 
 def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of which files hold each word, how often, and on which line first."""
-    lines = explode_lines(read_texts(spark, data_dir, "text_files"), "body", ["file_id"])
-    uses = tokenize(lines, "line", ["file_id", "line_no"]).groupBy("word", "file_id")
-    with cached(uses.agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))) as postings:
-        return materialize(with_key_total(postings, "word", "file_id", F.lit(1), into="files"))
+    return store_file_index(read_texts(spark, data_dir, "text_files"), new_location(spark, "index"))
 
 
 FILE_INDEX_SQL = f"""
@@ -183,9 +155,7 @@ GROUP BY word, file_id
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of neighbouring words, and its share of all pairs that start with the same word."""
-    pairs = _pair_totals(spark, data_dir).where(F.col("next_word").isNotNull())
-    totalled = with_key_total(pairs, "word", "next_word", "total", into="starts")
-    return totalled.withColumn("share", F.col("total") / F.col("starts")).drop("starts")
+    return vocabulary.pair_shares(_pair_totals(spark, data_dir))
 
 
 PAIR_SHARES_SQL = f"SELECT *, total / sum(total) OVER (PARTITION BY word) AS share FROM {_FEED_PAIRS}"
@@ -199,14 +169,8 @@ def keyword_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of words that mostly occur next to each other, such as set phrases and canned messages."""
-    pairs = materialize(_pair_totals(spark, data_dir))
-    uses = pairs.groupBy("word").agg(F.sum("total").alias("uses"))
-    frequent = broadcast_if_small(uses.where(F.col("uses") >= MIN_LINK_COUNT))
-    candidates = pairs.where((F.col("total") >= MIN_LINK_COUNT) & (F.col("word") != F.col("next_word")))
-    weighed = candidates.join(frequent, "word").join(frequent.toDF("next_word", "next_uses"), "next_word")
-    links = weighed.where(LINK_RATIO * F.col("total") >= F.greatest("uses", "next_uses"))
-    groups = connected_components(links.select(F.col("word").alias("source"), F.col("next_word").alias("target")))
-    return groups.toDF("word", "group_word", "group_size")
+    links = vocabulary.phrase_links(materialize(_pair_totals(spark, data_dir)), MIN_LINK_COUNT, LINK_RATIO)
+    return connected_components(links).toDF("word", "group_word", "group_size")
 
 
 PHRASE_GROUPS_SQL = f"""

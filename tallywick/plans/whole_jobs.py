@@ -148,13 +148,13 @@ def daily_window_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ON_TIME_COUNTS_IN_BOTH_SINKS_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT word, time_s, max(time_s) OVER (ORDER BY received_at, line_id) AS seen_s
     FROM {FEED_TOKENS}
     WHERE time_s IS NOT NULL
 ), totals AS (
     SELECT word, time_s, count(*) AS total
-    FROM judged
+    FROM marked
     WHERE (floor(time_s / 86400) + 1) * 86400 + 3600 > seen_s
     GROUP BY ALL
 )

@@ -12,7 +12,7 @@ from tallywick.functions.times import DAY, HOUR, MINUTE, epoch_seconds, from_epo
 from tallywick.operators.folds import Fold
 from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Sliding, Tumbling
-from tallywick.plans.common import FILE_TOKENS, JUDGED_EVENTS, TIMED_EVENTS, counted, sql_instant, sql_utc, timed
+from tallywick.plans.common import FILE_TOKENS, FLAGGED_EVENTS, TIMED_EVENTS, counted, sql_instant, sql_utc, timed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import RECORD_ORDER, read_lookup, stream_table, stream_texts
 from tallywick.streaming.run import StreamRun
@@ -46,7 +46,7 @@ def window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ON_TIME_DAILY_TOTALS_SQL = f"""
 SELECT {sql_instant("time_s // 86400 * 86400")} AS window_start, word, sum(cnt)::BIGINT AS total
-FROM {JUDGED_EVENTS}
+FROM {FLAGGED_EVENTS}
 WHERE NOT late
 GROUP BY ALL
 """

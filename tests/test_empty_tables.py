@@ -3,6 +3,7 @@
 import pytest
 
 from tallywick.plans import archives, estimates, extensions, outputs, vocabulary, windows
+from tallywick.plans.catalog import all_queries
 from tallywick.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, own_session, run_cases_together, write_rows
 from tests.test_queries import STATEMENTS
@@ -40,7 +41,7 @@ def empty_results(request, spark, empty_dir):
     yield from run_cases_together(request, lambda query: query(own_session(spark), empty_dir).toArrow())
 
 
-@pytest.mark.parametrize("query", [*STATEMENTS, *ROWS_WITHOUT_SQL])
+@pytest.mark.parametrize("query", list(all_queries().values()))
 def test_query_runs_on_empty_tables(request, empty_results, empty_dir, query):
     result = empty_results[request.node.nodeid].result()
     if query in STATEMENTS:

@@ -205,3 +205,8 @@ def test_a_job_runs_on_another_hadoop_file_system(spark, inbox, tmp_path):
     source = LineSource("viewfs://elsewhere/data/inbox", "text")
     stream_counts.second_windows(spark, source, "viewfs://elsewhere/data/out", end_of_input=True)
     assert len(written_lines(tmp_path / "out")) == 8
+
+
+def test_any_ready_made_query_can_be_run_by_name(spark, command, odd_dir):
+    totals = dict(spark.read.parquet(str(command("query", "word_count", odd_dir))).collect())
+    assert totals["kelvin"] == 2

@@ -61,7 +61,7 @@ def test_a_utc_session_formats_times_directly(spark, large_dir, plan_of):
     assert "json" not in plan_of(times.time_format_iso(spark, large_dir)).lower()
 
 
-def test_lateness_is_judged_without_shuffling_the_records(spark, large_dir, plan_of):
+def test_lateness_is_decided_without_shuffling_the_records(spark, large_dir, plan_of):
     records = read_table(spark, large_dir, "word_events").dropna(subset="time_s")
     plan = plan_of(flag_late(records, "time_s", RECORD_ORDER, Tumbling(86400), 3600))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
