@@ -11,6 +11,7 @@ from tallywick.functions.columns import ColumnOrName, sort_key
 from tallywick.functions.text import SEPARATOR
 from tallywick.operators.tokens import tokenize
 from tallywick.session import shuffle_width
+from tallywick.workspace import cut_lineage
 
 
 def word_totals(
@@ -50,14 +51,15 @@ def top_per_group(
 def with_key_total(rows: DataFrame, key: str, member: str, value: ColumnOrName, *, into: str) -> DataFrame:
     """Add to every row the sum of ``value`` over its key, where ``member`` tells a key's rows apart.
 
-    The largest keys, four per shuffle partition, are salted by ``member`` and get their totals from
-    a broadcast of that fixed number of rows. Any other key holds at most a quarter of a partition's
-    fair share, so a plain window is safe for it.
+    A key is hot if it holds over a quarter of a shuffle partition's fair share of the rows. There
+    can be at most four such keys per partition, so their totals are broadcast and their rows are
+    salted by ``member``. All other keys are safe in a plain window. ``rows`` is read twice.
     """
-    width = shuffle_width(rows.sparkSession)
+    shares = 4 * shuffle_width(rows.sparkSession)
     totals = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"), F.sum(value).alias("_total"))
-    largest = totals.orderBy(F.desc("_rows"), "_key").limit(4 * width)
-    marked = rows.join(F.broadcast(largest), F.col(key).eqNullSafe(F.col("_key")), "left")
-    salt = F.when(F.col("_rows").isNotNull(), F.pmod(F.xxhash64(member), F.lit(4 * width)))
+    stored = cut_lineage(totals, all_rows=F.sum("_rows"))
+    hot = stored.rows.where(F.col("_rows") > (stored.figures["all_rows"] or 0) // shares)
+    marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_key")), "left")
+    salt = F.when(F.col("_rows").isNotNull(), F.pmod(F.xxhash64(member), F.lit(shares)))
     total = F.coalesce("_total", F.sum(value).over(Window.partitionBy(key, salt)))
     return marked.select(*rows.columns, total.alias(into))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, with_keys
-from tallywick.operators.slices import SLICE, plan_slices
+from tallywick.operators.slices import SLICE, SLICES_PER_TASK, plan_slices
 from tallywick.session import shuffle_width
 
 NUMBERS_PER_CHUNK = 16_384
@@ -78,12 +78,18 @@ def count_up(ranges: DataFrame, before: str, after: str, *, into: str) -> DataFr
     """Replace each row by one per number from ``before + 1`` to ``after``.
 
     Where every increment is 1 and nothing else of a record is kept, this gives the running counts
-    from totals alone, without sorting or shuffling the records. Long ranges are cut into chunks
-    that are spread over all tasks.
+    from totals alone, without sorting or shuffling the records. A long range is cut into pieces
+    that are spread over all tasks, and each piece is counted through in short arrays.
     """
     keys = [name for name in ranges.columns if name not in (before, after)]
-    starts = F.sequence(F.col(before) + 1, F.col(after), F.lit(NUMBERS_PER_CHUNK))
-    chunks = ranges.where(F.col(after) > F.col(before)).select(*keys, after, F.explode(starts).alias("_start"))
-    spread = chunks.repartition(shuffle_width(ranges.sparkSession), *keys, "_start")
-    numbers = F.sequence("_start", F.least(F.col("_start") + (NUMBERS_PER_CHUNK - 1), F.col(after)))
-    return spread.select(*keys, F.explode(numbers).alias(into))
+    width = shuffle_width(ranges.sparkSession)
+    first, last = F.col("_first"), F.col("_last")
+
+    def cut(pieces: DataFrame, length: Column) -> DataFrame:
+        starts = pieces.withColumn("_start", F.explode(F.sequence(first, last, length)))
+        return starts.withColumns({"_first": F.col("_start"), "_last": F.least(F.col("_start") + length - 1, last)})
+
+    whole = ranges.select(*keys, (F.col(before) + 1).alias("_first"), F.col(after).alias("_last")).where(first <= last)
+    even_share = F.greatest(F.ceil((last - first) / (SLICES_PER_TASK * width)), F.lit(NUMBERS_PER_CHUNK))
+    chunks = cut(cut(whole, even_share).repartition(width, *keys, first), F.lit(NUMBERS_PER_CHUNK))
+    return chunks.select(*keys, F.explode(F.sequence(first, last)).alias(into))

@@ -64,7 +64,7 @@ def pair_totals(lines: DataFrame, text: ColumnOrName) -> DataFrame:
 
 
 def pair_shares(pairs: DataFrame) -> DataFrame:
-    """The ``pair_totals`` of two words, each with its ``share`` of those that start with the same word."""
+    """The stored ``pair_totals`` of two words, each with its ``share`` of those that start with the same word."""
     totalled = with_key_total(pairs.where(F.col("next_word").isNotNull()), "word", "next_word", "total", into="starts")
     return totalled.withColumn("share", F.col("total") / F.col("starts")).drop("starts")
 

@@ -155,7 +155,7 @@ GROUP BY word, file_id
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of neighbouring words, and its share of all pairs that start with the same word."""
-    return vocabulary.pair_shares(_pair_totals(spark, data_dir))
+    return vocabulary.pair_shares(materialize(_pair_totals(spark, data_dir)))
 
 
 PAIR_SHARES_SQL = f"SELECT *, total / sum(total) OVER (PARTITION BY word) AS share FROM {_FEED_PAIRS}"

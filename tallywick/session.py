@@ -20,6 +20,8 @@ def build_session(name: str = "tallywick", options: Mapping[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Spark removes its own checkpoints once nothing uses them, so long-running streams do not pile them up.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression costs several calls into the JVM each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

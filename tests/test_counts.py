@@ -102,3 +102,11 @@ def test_row_addresses_let_a_group_of_copies_be_sliced(spark, tiny_slices, tmp_p
 def test_counting_up_gives_each_number_once(spark, added):
     ranges = spark.createDataFrame([("a", 5, 5 + added)], "word string, before bigint, after bigint")
     assert bag(count_up(ranges, "before", "after", into="n")) == Counter(("a", n) for n in range(6, 6 + added))
+
+
+def test_counting_up_spreads_a_long_range_over_the_tasks(spark):
+    total = 5_000_001
+    numbers = count_up(spark.createDataFrame([(0, total)], "before bigint, after bigint"), "before", "after", into="n")
+    tasks = numbers.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.sum("n").alias("sum")).collect()
+    assert sum(task.size for task in tasks) == total and max(task.size for task in tasks) < total / 3
+    assert sum(task.sum for task in tasks) == total * (total + 1) // 2
