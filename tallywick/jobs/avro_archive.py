@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.formats import TIMED_COUNT_SCHEMA, TIMED_COUNTS
+from tallywick.formats import TIMED_COUNTS, TIMED_COUNT_SCHEMA
 from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, in_tree, is_committed, is_unfinished, time_bucket
 from tallywick.functions.records import parse_timed_count
 from tallywick.functions.times import from_epoch_seconds, plausible

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, islice
 from typing import Any, NamedTuple
 
@@ -27,6 +28,18 @@ class WindowBounds(NamedTuple):
     end: int
 
 
+@dataclass(frozen=True)
+class WindowLogic:
+    """A caller's ``function(key, bounds, records)``, which yields tuples of ``schema``.
+
+    ``records`` lazily yields ``(record, copies)`` pairs, where a record has the named ``fields``.
+    """
+
+    function: Callable[[tuple, WindowBounds, Iterator[tuple[Any, int]]], Iterable[tuple]]
+    fields: Sequence[str]
+    schema: str
+
+
 def map_values(value: ColumnOrName, logic: Callable[[Any], Any], result_type: str) -> Column:
     """``logic`` applied to each value of a column. Pass a struct to map whole records, as dicts.
 
@@ -82,33 +95,26 @@ def map_with_setup(
     return rows.mapInArrow(run, spark_schema)
 
 
-def apply_per_window(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str],
-    logic: Callable[[tuple, WindowBounds, Iterator[tuple[Any, int]]], Iterable[tuple]],
-    schema: str,
-) -> DataFrame:
-    """Call ``logic(key, bounds, records)`` once per key and window.
+def apply_per_window(tallies: DataFrame, keys: Sequence[str], logic: WindowLogic) -> DataFrame:
+    """Call ``logic`` once per key and window. Each tuple it yields is preceded by the keys and ``window_start``.
 
-    ``tallies`` holds ``window_start``, ``window_end``, the keys, the ``fields`` of a record and the
-    ``total`` number of its copies. ``records`` yields ``(record, copies)`` pairs lazily. Equal
-    records having been tallied before the shuffle, a hot window is only as long as its distinct
-    records, and it is never held in memory. The result has the keys, ``window_start`` and the
-    tuples of ``schema`` that ``logic`` yields.
+    ``tallies`` holds ``window_start``, ``window_end``, the keys, the fields of a record and the
+    ``total`` number of its copies, as ``window_aggregate`` gives them. Equal records having been
+    tallied before the shuffle, a hot window is only as long as its distinct records, and it is
+    never held in memory.
     """
     bounds = F.unix_seconds("window_start").alias("_start"), F.unix_seconds("window_end").alias("_end")
     group = [*keys, "_start"]
-    laid_out = tallies.select(*keys, *bounds, *fields, "total")
-    output = T.StructType([*laid_out.select(*group).schema, *_schemas(schema)[0]])
+    laid_out = tallies.select(*keys, *bounds, *logic.fields, "total")
+    output = T.StructType([*laid_out.select(*group).schema, *T.StructType.fromDDL(logic.schema)])
     arrow_schema = to_arrow_schema(output)
     first_field = len(keys) + 2
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        record = namedtuple("Record", fields)._make
+        record = namedtuple("Record", logic.fields)._make
         for head, members in groupby(_to_rows(batches), lambda row: row[:first_field]):
             records = ((record(row[first_field:-1]), row[-1]) for row in members)
-            for result in logic(head[:-2], WindowBounds(*head[-2:]), records):
+            for result in logic.function(head[:-2], WindowBounds(*head[-2:]), records):
                 yield head[:-1] + tuple(result)
 
     grouped = laid_out.repartition(shuffle_width(tallies.sparkSession), *group).sortWithinPartitions("_start", *keys)

@@ -12,7 +12,7 @@ from tallywick.plans.common import TABLE_NAMES, read_timed_counts, sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.unpack import unpack_files
 from tallywick.sources.avro import read_avro_tree
-from tallywick.sources.tables import read_table, read_texts
+from tallywick.sources.tables import read_spread, read_table
 from tallywick.workspace import materialize, new_location
 
 AVRO_TREE = "avro"
@@ -33,7 +33,7 @@ _ARCHIVE_LINES = rf"""(
 
 
 def _committed_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_texts(spark, data_dir, "avro_archive")
+    files = read_spread(spark, data_dir, "avro_archive")
     return files.where(in_tree("file_path", AVRO_TREE) & is_committed("file_path"))
 
 
@@ -62,7 +62,7 @@ def compact_avro_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_unfinished_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """What could be saved from each Avro file that a killed job left open."""
-    files = read_texts(spark, data_dir, "avro_archive")
+    files = read_spread(spark, data_dir, "avro_archive")
     return avro_archive.salvage_unfinished(files, AVRO_TREE, new_location(spark, "salvaged"))
 
 
@@ -91,7 +91,7 @@ FROM (
 def load_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every committed line of the main sink: its record if it was loaded, and nulls if it was quarantined."""
     output = new_location(spark, "counts")
-    loaded = text_archive.load_counts(read_texts(spark, data_dir, "text_archive"), "main", output)
+    loaded = text_archive.load_counts(read_spread(spark, data_dir, "text_archive"), "main", output)
     lines = loaded.unionByName(quarantine_of(spark, output).read(), allowMissingColumns=True)
     return lines.select("file_path", "line_no", bucket_of("file_path").alias("bucket"), "word", "cnt")
 
@@ -105,7 +105,7 @@ WHERE regexp_full_match(file_path, 'main/{_HOUR}/file-[^/]*') AND (ended OR line
 
 def recover_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of word totals rebuilt from the output of all runs, for a new run to start from."""
-    return materialize(text_archive.recover_totals(read_texts(spark, data_dir, "text_archive")))
+    return materialize(text_archive.recover_totals(read_spread(spark, data_dir, "text_archive")))
 
 
 RECOVERED_TOTALS_SQL = f"""
@@ -117,7 +117,7 @@ GROUP BY word
 
 def reconcile_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and hour folder, how many lines the main sink and its mirror hold that the other lacks."""
-    return text_archive.compare_sinks(read_texts(spark, data_dir, "text_archive"), "main", "mirror")
+    return text_archive.compare_sinks(read_spread(spark, data_dir, "text_archive"), "main", "mirror")
 
 
 SINK_DIFFERENCES_SQL = f"""

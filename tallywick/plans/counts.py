@@ -12,13 +12,13 @@ from tallywick.plans.common import COUNTED_EVENTS, TIMED_EVENTS, counted, sql_to
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
 from tallywick.sources.positions import ROW_ADDRESS, with_row_address
-from tallywick.sources.tables import RECORD_ORDER, read_table, read_texts
+from tallywick.sources.tables import RECORD_ORDER, read_spread, read_table
 from tallywick.workspace import new_location
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in all documents."""
-    return word_totals(read_texts(spark, data_dir, "documents"), "text").withColumnRenamed("total", "count")
+    return word_totals(read_spread(spark, data_dir, "documents"), "text").withColumnRenamed("total", "count")
 
 
 WORD_TOTALS_SQL = f"""

@@ -10,7 +10,7 @@ from tallywick.jobs import summaries
 from tallywick.operators.sketches import percentiles
 from tallywick.operators.tokens import tokenize
 from tallywick.plans.common import timed
-from tallywick.sources.tables import read_table, read_texts, stream_texts
+from tallywick.sources.tables import read_spread, read_table, stream_spread
 from tallywick.streaming.leaders import keep_frequent_keys
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
@@ -23,13 +23,13 @@ TOKENS_PER_REPORTED_OCCURRENCE = 1_000
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words per hour, per day and overall, estimated from one stored sketch per hour."""
-    lines, output = read_texts(spark, data_dir, "feed_lines"), new_location(spark, "hourly-sketches")
+    lines, output = read_spread(spark, data_dir, "feed_lines"), new_location(spark, "hourly-sketches")
     return summaries.distinct_words_per_period(summaries.store_hourly_sketches(lines, "line", "received_at", output))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a noticeable share of the line stream, from state of a fixed size."""
-    words = tokenize(stream_texts(spark, data_dir, "feed_lines"), "line")
+    words = tokenize(stream_spread(spark, data_dir, "feed_lines"), "line")
     output = new_location(spark, "frequent-words")
     summary = keep_frequent_keys(words, "word", FREQUENT_WORD_COUNTERS, output, StreamRun.inside(output))
     estimates = summary.read().withColumn("tokens", F.lit(summary.notes["records"]).cast("long"))
@@ -39,7 +39,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched word occurs in files and lines together, from one stored sketch of each."""
     of_files, of_lines = (
-        summaries.store_frequency_sketch(read_texts(spark, data_dir, table), text, new_location(spark, "sketch"))
+        summaries.store_frequency_sketch(read_spread(spark, data_dir, table), text, new_location(spark, "sketch"))
         for table, text in (("text_files", "body"), ("feed_lines", "line"))
     )
     return summaries.look_up_frequencies(of_files.unionByName(of_lines), read_table(spark, data_dir, "watch_words"))

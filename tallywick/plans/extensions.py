@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from tallywick.formats import ParquetFormat
 from tallywick.functions.times import event_time, iso_week
-from tallywick.operators.custom import WindowBounds, apply_per_window, flat_map, map_values, map_with_setup
+from tallywick.operators.custom import WindowBounds, WindowLogic, flat_map, map_values, map_with_setup
 from tallywick.operators.windows import Tumbling
 from tallywick.plans.common import FEED_TOKENS, TIMED_EVENTS, sql_instant, sql_utc, timed
 from tallywick.sinks.files import FileSink
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_buckets
-from tallywick.sources.tables import RECORD_ORDER, read_table, read_texts, stream_table, table_path
+from tallywick.sources.tables import RECORD_ORDER, read_spread, read_table, stream_table, table_path
 from tallywick.storage import Folder, open_in_task
 from tallywick.streaming.run import StreamRun
-from tallywick.streaming.windows import AtEndOfInput, emit_closed_windows
+from tallywick.streaming.windows import AtEndOfInput, apply_to_closed_windows
 from tallywick.workspace import new_location
 
 _WORD = regex.compile("[a-z0-9_]+")
@@ -50,7 +50,7 @@ def words_with_offsets(line_id: int, line: str | None) -> Iterator[tuple[int, in
 
 def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every line in any script, with their offsets."""
-    lines = read_texts(spark, data_dir, "feed_lines").select("line_id", "line")
+    lines = read_spread(spark, data_dir, "feed_lines").select("line_id", "line")
     return flat_map(lines, words_with_offsets, "line_id bigint, pos int, token string, start_offset int")
 
 
@@ -78,13 +78,10 @@ def udaf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per word and three-second window, from logic that sees all the window's records."""
     output = new_location(spark, "messages")
     messages, run = Table(spark, output), StreamRun.inside(output)
-    fields = ["cnt", "time_s"]
-
-    def sink(closed: DataFrame, batch_id: int) -> None:
-        messages(apply_per_window(closed, ["word"], fields, describe_window, "message string"), batch_id)
-
-    records = timed(stream_table(spark, data_dir, "word_events")).select("word", *fields)
-    emit_closed_windows(records, Tumbling(3), "time_s", records.columns, AtEndOfInput(), sink, run, end_of_input=True)
+    logic = WindowLogic(describe_window, fields=["cnt", "time_s"], schema="message string")
+    records = timed(stream_table(spark, data_dir, "word_events")).select("word", *logic.fields)
+    closing = AtEndOfInput()
+    apply_to_closed_windows(records, Tumbling(3), "time_s", ["word"], logic, closing, messages, run, end_of_input=True)
     return messages.read()
 
 
@@ -130,7 +127,7 @@ def udf_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         hits = [word for word in _WORD.findall((line or "").lower()) if word in watched]
         return line_id, len(hits), hits[0] if hits else None
 
-    lines = read_texts(spark, data_dir, "feed_lines").select("line_id", "line")
+    lines = read_spread(spark, data_dir, "feed_lines").select("line_id", "line")
     return map_with_setup(lines, load_watched, mark, set.clear, "line_id bigint, hits int, first_hit string")
 
 

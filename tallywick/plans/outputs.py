@@ -30,7 +30,7 @@ from tallywick.sinks.table import Table
 from tallywick.sources.avro import avro_layouts
 from tallywick.sources.buckets import read_buckets, read_in_order, stored_files
 from tallywick.sources.positions import ROW_ADDRESS, number_records, with_row_address
-from tallywick.sources.tables import LINE_ORDER, read_table, read_texts, stream_table
+from tallywick.sources.tables import LINE_ORDER, read_spread, read_table, stream_table
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
 
@@ -51,7 +51,7 @@ _COMPLETE_EXPORTS = """(
 
 def _write_feed_totals(spark: SparkSession, data_dir: str, *order: ColumnOrName) -> str:
     sink = FileSink(new_location(spark, "text"), TextFormat(render_record("word", "total")), order)
-    caching(sink)(word_totals(read_texts(spark, data_dir, "feed_lines"), "line"))
+    caching(sink)(word_totals(read_spread(spark, data_dir, "feed_lines"), "line"))
     return sink.root
 
 
@@ -77,7 +77,7 @@ FROM {_FEED_TOTALS}
 def _write_clock_totals(spark: SparkSession, data_dir: str, pattern: str, **naming: str) -> DataFrame:
     """Write each word's total per period of receipt into that period's folder, and scan the result."""
     bucket = clock_bucket("received_at", pattern).alias("bucket")
-    totals = tokenize(read_texts(spark, data_dir, "feed_lines"), "line", [bucket]).groupBy("bucket", "word").count()
+    totals = tokenize(read_spread(spark, data_dir, "feed_lines"), "line", [bucket]).groupBy("bucket", "word").count()
     text = TextFormat(render_record("word", "count"))
     sink = FileSink(new_location(spark, "periods"), text, ["word"], "bucket", **naming)
     caching(sink)(totals)
@@ -142,7 +142,7 @@ def sink_bucketed_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed unit counts as text, each in the folder of its own event hour however late it came."""
     text = TextFormat(render_record("word", "cnt", "time_s", format_iso("dt"), name=TIMED_COUNT_RECORD))
     sink = FileSink(new_location(spark, "hours"), text, [*LINE_ORDER, "pos"], time_bucket("dt"))
-    sink(timed_words(read_texts(spark, data_dir, "feed_lines"), LINE_ORDER))
+    sink(timed_words(read_spread(spark, data_dir, "feed_lines"), LINE_ORDER))
     return read_buckets(spark, sink.root, text)
 
 
@@ -250,7 +250,7 @@ WHERE time_s BETWEEN 0 AND 9999999999
 
 def _export_variants(spark: SparkSession, data_dir: str, variants: Mapping[object, AvroFormat]) -> str:
     """Write the complete export records once per variant, each into a subfolder of its name."""
-    records = read_table(spark, data_dir, "export_records").withColumnsRenamed(AVRO_NAMES).dropna()
+    records = read_spread(spark, data_dir, "export_records").withColumnsRenamed(AVRO_NAMES).dropna()
     root = new_location(spark, "avro")
     side_by_side(spark, [partial(write_avro, records, f"{root}/{name}", avro) for name, avro in variants.items()])
     return root

@@ -20,7 +20,7 @@ from tallywick.plans.common import (
 )
 from tallywick.sinks.routing import through
 from tallywick.sinks.table import Table
-from tallywick.sources.tables import RECORD_ORDER, read_table, read_texts, stream_table, stream_texts
+from tallywick.sources.tables import RECORD_ORDER, read_spread, read_table, stream_spread, stream_table
 from tallywick.streaming.keyed import stream_running_total
 from tallywick.streaming.leaders import keep_leaderboard
 from tallywick.streaming.run import StreamRun
@@ -88,9 +88,9 @@ FROM spells
 
 def stream_resume_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals that start from a batch count of the stored files and carry on over the line stream."""
-    history = word_totals(read_texts(spark, data_dir, "text_files"), "body")
+    history = word_totals(read_spread(spark, data_dir, "text_files"), "body")
     output = new_location(spark, "totals")
-    return resume_counts(history, stream_texts(spark, data_dir, "feed_lines"), output, StreamRun.inside(output)).read()
+    return resume_counts(history, stream_spread(spark, data_dir, "feed_lines"), output, StreamRun.inside(output)).read()
 
 
 RESUMED_TOTALS_SQL = f"""
@@ -102,8 +102,8 @@ GROUP BY word
 
 def stream_dedup_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals over the line stream, counting a message once however often its sender retries."""
-    output = new_location(spark, "totals")
-    return count_distinct_messages(stream_texts(spark, data_dir, "feed_lines"), output, StreamRun.inside(output)).read()
+    lines, output = stream_spread(spark, data_dir, "feed_lines"), new_location(spark, "totals")
+    return count_distinct_messages(lines, output, StreamRun.inside(output)).read()
 
 
 DISTINCT_MESSAGE_TOTALS_SQL = f"""
@@ -118,7 +118,7 @@ SELECT word, count(*) AS total FROM (SELECT unnest({sql_tokens("line")}) AS word
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final leaderboard of the hundred most frequent words of the line stream."""
-    words = tokenize(stream_texts(spark, data_dir, "feed_lines"), "line")
+    words = tokenize(stream_spread(spark, data_dir, "feed_lines"), "line")
     output = new_location(spark, "board")
     board = keep_leaderboard(words, "word", BOARD_SIZE, output, StreamRun.inside(output))
     return board.read().withColumnRenamed("rank", "word_rank")
@@ -135,7 +135,7 @@ QUALIFY word_rank <= {BOARD_SIZE}
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of the line stream with the place of its first appearance."""
     output = new_location(spark, "new-words")
-    words = log_new_words(stream_texts(spark, data_dir, "feed_lines"), output, StreamRun.inside(output))
+    words = log_new_words(stream_spread(spark, data_dir, "feed_lines"), output, StreamRun.inside(output))
     return words.read().select("word", "line_id", "received_at", "pos")
 
 
@@ -144,7 +144,7 @@ FIRST_APPEARANCES_SQL = f"SELECT word, line_id, received_at, pos FROM {FEED_RUNN
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per watch entry and day, at the line in which its word reaches the threshold."""
-    lines, watches = stream_texts(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "watch_words")
+    lines, watches = stream_spread(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "watch_words")
     output = new_location(spark, "alerts")
     return raise_alerts(lines, watches, output, StreamRun.inside(output)).read()
 
@@ -162,7 +162,7 @@ JOIN watch_words USING (word, threshold)
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's sessions of activity, parted by over five minutes of silence, open ones included."""
-    lines = stream_texts(spark, data_dir, "feed_lines").dropna(subset="feed_id")
+    lines = stream_spread(spark, data_dir, "feed_lines").dropna(subset="feed_id")
     activity = lines.select("feed_id", "received_at", token_count("line").alias("tokens"))
     output = new_location(spark, "sessions")
     closed, run = Table(spark, output), StreamRun.inside(output)

@@ -14,7 +14,7 @@ from tallywick.plans.common import FEED_TOKENS
 from tallywick.sinks.routing import caching, through
 from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files
-from tallywick.sources.tables import read_table, read_texts
+from tallywick.sources.tables import read_spread, read_table
 from tallywick.sources.text import read_lines, stream_lines
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
@@ -23,7 +23,7 @@ from tallywick.workspace import new_location
 def unpack_text_files(spark: SparkSession, data_dir: str) -> str:
     """Restore ``text_files`` as a folder. Its paths need not be unique, so files are named by id."""
     name = F.concat(F.col("file_id").cast("string"), F.lit(".txt"))
-    return unpack_files(read_texts(spark, data_dir, "text_files"), new_location(spark, "inbox"), name)
+    return unpack_files(read_spread(spark, data_dir, "text_files"), new_location(spark, "inbox"), name)
 
 
 def unpacked_file_id() -> Column:
@@ -76,7 +76,7 @@ LOWERED_LINES_SQL = "SELECT line_id, lower(line) AS lowered FROM feed_lines"
 
 def text_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces between the separators of every line, in their own case and with an empty first one kept."""
-    lines = read_texts(spark, data_dir, "feed_lines")
+    lines = read_spread(spark, data_dir, "feed_lines")
     return lines.select("line_id", F.posexplode(split_pieces("line")).alias("pos", "piece"))
 
 
@@ -96,7 +96,7 @@ LINE_PIECES_SQL = _sql_pieces("line", "piece")
 
 def tokenize_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every line, including the empty one of a line that is empty or starts with punctuation."""
-    return tokenize(read_texts(spark, data_dir, "feed_lines"), "line", ["line_id"], keep_empty=True)
+    return tokenize(read_spread(spark, data_dir, "feed_lines"), "line", ["line_id"], keep_empty=True)
 
 
 RAW_TOKENS_SQL = _sql_pieces("lower(line)", "word")
@@ -104,7 +104,7 @@ RAW_TOKENS_SQL = _sql_pieces("lower(line)", "word")
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every line, with its position."""
-    return tokenize(read_texts(spark, data_dir, "feed_lines"), "line", ["line_id"])
+    return tokenize(read_spread(spark, data_dir, "feed_lines"), "line", ["line_id"])
 
 
 WORD_TOKENS_SQL = f"SELECT line_id, pos, word FROM {FEED_TOKENS}"
@@ -112,7 +112,7 @@ WORD_TOKENS_SQL = f"SELECT line_id, pos, word FROM {FEED_TOKENS}"
 
 def filter_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces a plain split gives for each line, and how many of them the filter keeps."""
-    lines = read_texts(spark, data_dir, "feed_lines").dropna(subset="line")
+    lines = read_spread(spark, data_dir, "feed_lines").dropna(subset="line")
     split = lines.select("line_id", F.split("line", SEPARATOR).alias("split"))
     return split.select("line_id", F.size("split").alias("pieces"), F.size(non_empty("split")).alias("kept"))
 

@@ -20,7 +20,7 @@ from tallywick.jobs.timed_lines import store_timed_words
 from tallywick.plans.common import FEED_TOKENS, sql_instant, sql_iso, sql_iso_seconds, sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
-from tallywick.sources.tables import read_table, read_texts
+from tallywick.sources.tables import read_spread, read_table
 from tallywick.workspace import new_location
 
 _FRACTION = r"(\.\d{1,3})?"
@@ -38,7 +38,7 @@ def project_timed_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with one timed unit count per token. Lines without a valid time are quarantined."""
     output = new_location(spark, "timed-words")
     table = Table(spark, output)
-    store_timed_words(read_texts(spark, data_dir, "feed_lines"), table, quarantine_of(spark, output))
+    store_timed_words(read_spread(spark, data_dir, "feed_lines"), table, quarantine_of(spark, output))
     return table.read()
 
 

@@ -19,7 +19,7 @@ from tallywick.plans.common import (
     timed,
 )
 from tallywick.sinks.table import Table
-from tallywick.sources.tables import read_table, read_texts
+from tallywick.sources.tables import read_spread, read_table
 from tallywick.workspace import materialize, new_location
 
 TOP_WORDS = 10
@@ -43,7 +43,7 @@ def _hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.pair_totals(read_texts(spark, data_dir, "feed_lines"), "line")
+    return vocabulary.pair_totals(read_spread(spark, data_dir, "feed_lines"), "line")
 
 
 def _by_window_start(hourly: DataFrame, *columns: str) -> DataFrame:
@@ -106,7 +106,7 @@ WHERE lift >= {MIN_LIFT}
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many distinct words a running count that never forgets has to hold."""
-    words = vocabulary.hourly_words(read_texts(spark, data_dir, "feed_lines"), "line", "received_at")
+    words = vocabulary.hourly_words(read_spread(spark, data_dir, "feed_lines"), "line", "received_at")
     return _by_window_start(vocabulary.growth_by_hour(words), "tokens", "words", "new_words", "vocabulary")
 
 
@@ -127,7 +127,7 @@ SELECT *, sum(new_words) OVER (ORDER BY window_start)::BIGINT AS vocabulary FROM
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words of the stored files by frequency, with the share of tokens covered up to each rank."""
-    return vocabulary.rank_with_coverage(word_totals(read_texts(spark, data_dir, "text_files"), "body"))
+    return vocabulary.rank_with_coverage(word_totals(read_spread(spark, data_dir, "text_files"), "body"))
 
 
 RANKED_VOCABULARY_SQL = f"""
@@ -139,7 +139,7 @@ WINDOW ranking AS (ORDER BY total DESC, word)
 
 def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of which files hold each word, how often, and on which line first."""
-    return store_file_index(read_texts(spark, data_dir, "text_files"), new_location(spark, "index"))
+    return store_file_index(read_spread(spark, data_dir, "text_files"), new_location(spark, "index"))
 
 
 FILE_INDEX_SQL = f"""

@@ -14,7 +14,7 @@ from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Sliding, Tumbling
 from tallywick.plans.common import FILE_TOKENS, FLAGGED_EVENTS, TIMED_EVENTS, counted, sql_instant, sql_utc, timed
 from tallywick.sinks.table import Table
-from tallywick.sources.tables import RECORD_ORDER, read_lookup, stream_table, stream_texts
+from tallywick.sources.tables import RECORD_ORDER, read_lookup, stream_spread, stream_table
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.upserts import upsert_window_aggregates, upsert_window_folds
 from tallywick.streaming.windows import (
@@ -62,7 +62,7 @@ def window_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals per hour in which their file arrived."""
-    words = tokenize(stream_texts(spark, data_dir, "text_files"), "body", [F.col("modified_at").alias("ingested_at")])
+    words = tokenize(stream_spread(spark, data_dir, "text_files"), "body", [F.col("modified_at").alias("ingested_at")])
     return _all_windows(words, Tumbling(HOUR), "ingested_at", ["word"], total=F.count("*")).drop("window_end")
 
 

@@ -48,21 +48,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream. Each micro-batch takes all files that are new, in whatever order they lie."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream.
 
+    By default a micro-batch takes all files that are new, so their rows may lie in any order.
+    ``files_per_batch`` bounds it, for tables whose older files hold the earlier records.
+    """
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch=files_per_batch)
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of texts, laid out so that all task slots share the work of splitting them."""
-    rows = read_table(spark, data_dir, name)
-    return spread(rows, table_path(data_dir, name), rows.columns[0])
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table laid out so that all task slots share costly work on its rows, such as splitting texts."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_texts`` as a stream."""
-    rows = stream_table(spark, data_dir, name)
-    return spread(rows, table_path(data_dir, name), rows.columns[0])
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_spread`` as a stream."""
+    return spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,14 +94,14 @@ def stream_files(
     return reader.load(path, format=file_format)
 
 
-def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Shuffle ``rows`` by the unique ``key`` if their source is too small to give every task slot a split.
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal ``rows`` out evenly if their source is too small to give every task slot a split.
 
     A source with enough files or bytes is left as it is.
     """
     slots = task_slots(rows.sparkSession)
     usage = Folder(rows.sparkSession, path).usage()
-    return rows.repartition(slots, key) if usage and max(usage.files, usage.size // SPLIT_BYTES) < slots else rows
+    return rows.repartition(slots) if usage and max(usage.files, usage.size // SPLIT_BYTES) < slots else rows
 
 
 def pack_small_files(scan: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, with_keys
+from tallywick.operators.custom import WindowLogic, apply_per_window
 from tallywick.operators.lateness import flag_late
 from tallywick.operators.windows import Sliding, Tumbling, window_aggregate
 from tallywick.sinks import Sink
+from tallywick.sinks.routing import through
 from tallywick.sinks.table import KeyedTable, Table
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import observed
@@ -161,6 +163,23 @@ def emit_closed_windows(
         windows.emit()
 
 
+def apply_to_closed_windows(
+    stream: DataFrame,
+    window: Tumbling,
+    time: str,
+    keys: Sequence[str],
+    logic: WindowLogic,
+    closing: Closing,
+    sink: Sink,
+    run: StreamRun,
+    *,
+    end_of_input: bool = False,
+) -> None:
+    """Call a caller's ``logic`` once with all records of each key and window, and send ``sink`` its results."""
+    applying = through(lambda tallies: apply_per_window(tallies, keys, logic), sink)
+    emit_closed_windows(stream, window, time, [*keys, *logic.fields], closing, applying, run, end_of_input=end_of_input)
+
+
 @dataclass(frozen=True)
 class _OpenWindows:
     """Partial totals of the windows not yet emitted, appended per batch and rewritten only on a close.

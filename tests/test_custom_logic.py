@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallywick.operators.custom import apply_per_window, flat_map, map_values, map_with_setup
+from tallywick.operators.custom import WindowLogic, apply_per_window, flat_map, map_values, map_with_setup
 from tallywick.plans.extensions import udf_map
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import stream_table
@@ -68,9 +68,10 @@ def test_window_logic_sees_all_records_of_a_window_once(spark):
     schema = "word string, window_start timestamp, window_end timestamp, cnt bigint, total bigint"
     others = spark.createDataFrame([("a", at(3), at(6), 5, 1), (None, at(0), at(3), 7, 3)], schema)
 
-    def logic(key, window, records):
+    def summarise(key, window, records):
         yield f"{key} {window.end}", sum(record.cnt * copies for record, copies in records)
 
-    result = apply_per_window(others.union(long_window), ["word"], ["cnt"], logic, "seen string, total bigint")
+    logic = WindowLogic(summarise, ["cnt"], "seen string, total bigint")
+    result = apply_per_window(others.union(long_window), ["word"], logic)
     expected = [("a", at(0), "('a',) 3", 25_000 * 24_999), ("a", at(3), "('a',) 6", 5), (None, at(0), "(None,) 3", 21)]
     assert bag(result) == Counter(expected)

@@ -5,8 +5,8 @@ import pytest
 from tallywick.plans import archives, estimates, extensions, outputs, vocabulary, windows
 from tallywick.plans.catalog import all_queries
 from tallywick.sources.tables import SCHEMAS
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, own_session, run_cases_together, write_rows
-from tests.test_queries import STATEMENTS
 
 ROWS_WITHOUT_SQL = {
     archives.source_avro: 0,

@@ -5,8 +5,8 @@ import pytest
 from tallywick.jobs import stream_counts
 from tallywick.plans import lateness, outputs, streams, whole_jobs, windows
 from tests import odd_tables
+from tests.statements import STATEMENTS
 from tests.support import AS_IF_LARGE, assert_matches_sql, forget_last_batch, own_session, run_cases_together
-from tests.test_queries import STATEMENTS
 
 OUTPUT_SETTING = "tests.output"
 
