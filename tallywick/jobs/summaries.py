@@ -10,7 +10,7 @@ from tallywick.functions.columns import ColumnOrName
 from tallywick.functions.times import DAY, HOUR, epoch_seconds, floor_to
 from tallywick.operators.clustering import k_means
 from tallywick.operators.counts import with_key_total, word_totals
-from tallywick.operators.rhythm import daytime_counts, fit_daily_rhythm, predict_hour
+from tallywick.operators.rhythm import HOURS_PER_DAY, daytime_counts, fit_daily_rhythm, predict_hour
 from tallywick.operators.sketches import CountMin, distinct_estimate, distinct_sketch
 from tallywick.operators.tokens import explode_lines, tokenize
 from tallywick.operators.vocabulary import hourly_words
@@ -72,18 +72,19 @@ def backtest_daily_rhythm(records: DataFrame, key: str, instant: ColumnOrName, o
     """
     hour = floor_to(epoch_seconds(instant), HOUR).alias("hour")
     midnight = floor_to("hour", DAY)
-    counts = records.groupBy(key, hour).agg(F.count("*").alias("actual"))
+    counts = records.groupBy(key, hour).agg(F.count("*").alias("records"))
     hourly = cut_lineage(counts, first_day=F.min(midnight), last_day=F.max(midnight))
     first_day, held_out = hourly.figures["first_day"] or 0, hourly.figures["last_day"] or 0
 
-    training = daytime_counts(hourly.rows.where(F.col("hour") < held_out), key, "hour", "actual")
-    model = materialize(fit_daily_rhythm(training, days=(held_out - first_day) // DAY), output)
+    training, days = hourly.rows.where(F.col("hour") < held_out), (held_out - first_day) // DAY
+    baselines = training.groupBy(key).agg((F.sum("records") / (max(days, 1) * HOURS_PER_DAY)).alias("baseline"))
+    model = materialize(fit_daily_rhythm(training, key, days).join(baselines, key), output)
     hours = F.explode(F.sequence(F.lit(held_out).cast("long"), F.lit(held_out + DAY - HOUR), F.lit(HOUR)))
     compared = model.withColumn("hour", hours).join(hourly.rows, [key, "hour"], "left")
     return compared.select(
         key,
         F.timestamp_seconds("hour").alias("window_start"),
-        F.coalesce("actual", F.lit(0)).alias("actual"),
-        F.col("mean").alias("baseline"),
+        F.coalesce("records", F.lit(0)).alias("actual"),
+        "baseline",
         predict_hour("hour").alias("predicted"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column
@@ -16,6 +16,10 @@ HOURS_PER_DAY = DAY // HOUR
 # Three waves follow a peak, a night-time trough and a shoulder, but not a single burst.
 HARMONICS = 3
 
+# A one-off burst is no rhythm, so an hour weighs at most this many times the same hour of all other days.
+BURST_RATIO = 2
+MIN_DAYS_TO_TELL_BURSTS = 3
+
 
 def hour_of_day(seconds: ColumnOrName) -> Column:
     """The UTC hour, from 0 to 23, of epoch seconds."""
@@ -30,13 +34,17 @@ def daytime_counts(rows: DataFrame, key: str, seconds: ColumnOrName, records: Co
     return hourly.groupBy(key).agg(F.sum("records").alias("records"), F.array(*slots).alias("by_hour"))
 
 
-def fit_daily_rhythm(counts: DataFrame, days: int, harmonics: int = HARMONICS) -> DataFrame:
-    """Fit each key's records per hour as a ``mean`` plus daily ``waves``, by least squares.
+def fit_daily_rhythm(hourly: DataFrame, key: str, days: int, harmonics: int = HARMONICS) -> DataFrame:
+    """Fit each key's records per hour as a ``level`` plus daily ``waves``, by least squares.
 
-    ``counts`` is the ``daytime_counts`` of ``days`` whole days. Over whole days the waves are
-    orthogonal, so each coefficient is a weighted sum of the 24 counts.
+    ``hourly`` holds the ``records`` per key and ``hour``, in epoch seconds, of ``days`` whole days.
+    Over whole days the waves are orthogonal, so each coefficient is a weighted sum of 24 counts.
     """
     hours = max(days, 1) * HOURS_PER_DAY
+    if days >= MIN_DAYS_TO_TELL_BURSTS:
+        on_other_days = F.sum("records").over(Window.partitionBy(key, hour_of_day("hour"))) - F.col("records")
+        hourly = hourly.withColumn("records", F.least("records", BURST_RATIO * (on_other_days + 1)))
+    counts = daytime_counts(hourly, key, "hour", "records")
 
     def coefficient(curve: Callable[[Column], Column], harmonic: Column) -> Column:
         terms = F.transform("by_hour", lambda records, hour: records * curve(_angle(harmonic, hour)))
@@ -47,7 +55,7 @@ def fit_daily_rhythm(counts: DataFrame, days: int, harmonics: int = HARMONICS) -
         return F.struct(harmonic.alias("harmonic"), cos.alias("cos"), sin.alias("sin"))
 
     waves = F.transform(F.sequence(F.lit(1), F.lit(harmonics)), wave)
-    return counts.withColumns({"mean": F.col("records") / hours, "waves": waves}).drop("records", "by_hour")
+    return counts.withColumns({"level": F.col("records") / hours, "waves": waves}).drop("records", "by_hour")
 
 
 def predict_hour(seconds: ColumnOrName) -> Column:
@@ -57,7 +65,7 @@ def predict_hour(seconds: ColumnOrName) -> Column:
         angle = _angle(wave["harmonic"], hour_of_day(seconds))
         return wave["cos"] * F.cos(angle) + wave["sin"] * F.sin(angle)
 
-    return F.greatest(F.lit(0.0), F.col("mean") + _sum_of(F.transform("waves", height)))
+    return F.greatest(F.lit(0.0), F.col("level") + _sum_of(F.transform("waves", height)))
 
 
 def _angle(harmonic: Column, hour: Column) -> Column:

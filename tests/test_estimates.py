@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallywick.operators.clustering import k_means
+from tallywick.operators.rhythm import fit_daily_rhythm, predict_hour
 from tallywick.plans import estimates
 from tallywick.sources.tables import stream_table
 from tallywick.streaming.leaders import keep_frequent_keys
@@ -136,3 +137,9 @@ def test_held_out_counts_do_not_influence_the_forecast(spark, tmp_path):
     quiet = forecast("quiet", [(2, 3 * 86400)])
     assert len(quiet) == 24 and quiet[0].baseline == 3 / 72
     assert forecast("busy", [(1, 3 * 86400 + 9000)] * 50) == quiet
+
+
+def test_a_single_burst_does_not_become_part_of_the_rhythm(spark):
+    counts = [(1, hour * 3600, 1_000_000 if hour == 30 else 100) for hour in range(4 * 24)]
+    model = fit_daily_rhythm(spark.createDataFrame(counts, "feed int, hour bigint, records bigint"), "feed", days=4)
+    assert 100 <= model.select(predict_hour(F.lit(6 * 3600))).first()[0] < 150
