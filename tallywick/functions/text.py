@@ -21,30 +21,34 @@ def non_empty(pieces: ColumnOrName) -> Column:
     return F.array_remove(pieces, "")
 
 
-def tokens(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
-    """The lower-cased words of ``text`` from left to right, as an array. Null text gives null."""
-    return non_empty(F.split(lower_case(text), separator))
-
-
-def token_count(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
-    """The number of words in ``text``. Null text has none."""
-    return F.coalesce(F.array_size(tokens(text, separator)), F.lit(0))
+def split_text(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
+    """The pieces of ``text`` between separators. ``separator`` must match a whole run of them."""
+    return F.split(text, separator)
 
 
-def split_pieces(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
-    """Cut ``text`` at each run of separators, keeping an empty first piece but no empty last one.
+def without_trailing_empties(pieces: ColumnOrName) -> Column:
+    """The result of ``split_text`` without empty pieces at its end, unless the text itself was empty.
 
-    ``"> a b,"`` gives ``["", "a", "b"]``, ``"=="`` gives ``[]`` and ``""`` gives ``[""]``.
-    ``separator`` must match a whole run, so that only the outer pieces can be empty.
+    ``"> a b,"`` then gives ``["", "a", "b"]``, ``"=="`` gives ``[]`` and ``""`` gives ``[""]``.
     """
-    pieces = F.split(text, separator)
+    pieces = column(pieces)
     return (
-        F.when((F.element_at(pieces, -1) != "") | (column(text) == ""), pieces)
+        F.when((F.element_at(pieces, -1) != "") | (F.array_size(pieces) == 1), pieces)
         .when(pieces == F.array(F.lit(""), F.lit("")), F.array())
         .otherwise(F.slice(pieces, 1, F.array_size(pieces) - 1))
     )
 
 
+def tokens(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
+    """The lower-cased words of ``text`` from left to right, as an array. Null text gives null."""
+    return non_empty(split_text(lower_case(text), separator))
+
+
+def token_count(text: ColumnOrName, separator: str = SEPARATOR) -> Column:
+    """The number of words in ``text``. Null text has none."""
+    return F.coalesce(F.array_size(tokens(text, separator)), F.lit(0))
+
+
 def without_final_cr(line: ColumnOrName) -> Column:
     """``line`` without the one carriage return that a CRLF line end leaves behind."""
     line = column(line)

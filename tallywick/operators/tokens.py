@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import ColumnOrName, column
-from tallywick.functions.text import SEPARATOR, lower_case, split_pieces, tokens
+from tallywick.functions.columns import ColumnOrName
+from tallywick.functions.text import SEPARATOR, lower_case, non_empty, split_text, tokens, without_trailing_empties
 from tallywick.functions.times import epoch_seconds
 
 
@@ -24,9 +24,9 @@ def tokenize(
 
     With ``keep_empty``, a text that is empty or starts with a separator also gives an empty word.
     """
-    # Selecting first computes the kept columns once per text instead of once per word.
-    texts = rows.select(*keep, column(text).alias("_text"))
-    words = split_pieces(lower_case("_text"), separator) if keep_empty else tokens("_text", separator)
+    # Selecting first computes the kept columns and the split once per text.
+    texts = rows.select(*keep, split_text(lower_case(text), separator).alias("_pieces"))
+    words = without_trailing_empties("_pieces") if keep_empty else non_empty("_pieces")
     return texts.select(*texts.columns[:-1], F.posexplode(words).alias("pos", "word"))
 
 

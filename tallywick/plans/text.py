@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions import records
 from tallywick.functions.buckets import file_name
-from tallywick.functions.text import SEPARATOR, lower_case, non_empty, split_pieces
+from tallywick.functions.text import lower_case, non_empty, split_text, without_trailing_empties
 from tallywick.operators.running import running_total
 from tallywick.operators.tokens import tokenize, unit_counts
 from tallywick.plans.common import FEED_TOKENS
@@ -76,8 +76,8 @@ LOWERED_LINES_SQL = "SELECT line_id, lower(line) AS lowered FROM feed_lines"
 
 def text_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces between the separators of every line, in their own case and with an empty first one kept."""
-    lines = read_spread(spark, data_dir, "feed_lines")
-    return lines.select("line_id", F.posexplode(split_pieces("line")).alias("pos", "piece"))
+    lines = read_spread(spark, data_dir, "feed_lines").withColumn("pieces", split_text("line"))
+    return lines.select("line_id", F.posexplode(without_trailing_empties("pieces")).alias("pos", "piece"))
 
 
 def _sql_pieces(text: str, name: str) -> str:
@@ -113,7 +113,7 @@ WORD_TOKENS_SQL = f"SELECT line_id, pos, word FROM {FEED_TOKENS}"
 def filter_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces a plain split gives for each line, and how many of them the filter keeps."""
     lines = read_spread(spark, data_dir, "feed_lines").dropna(subset="line")
-    split = lines.select("line_id", F.split("line", SEPARATOR).alias("split"))
+    split = lines.select("line_id", split_text("line").alias("split"))
     return split.select("line_id", F.size("split").alias("pieces"), F.size(non_empty("split")).alias("kept"))
 
 

@@ -36,7 +36,7 @@ class LineSource:
             lines = _as_feed_lines(read_lines(spark, self.path), "line_no", F.timestamp_seconds(F.lit(0)))
         else:
             lines = spark.read.schema(SCHEMAS["feed_lines"]).load(self.path, format=self.file_format)
-        return spread(lines, self.path)
+        return spread(lines, self.path, self.file_format)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines as their files arrive."""
@@ -45,7 +45,7 @@ class LineSource:
             lines = _as_feed_lines(stream_lines(spark, self.path, files_per_batch=limit), "place", F.col("ingested_at"))
         else:
             lines = stream_files(spark, self.path, SCHEMAS["feed_lines"], self.file_format, files_per_batch=limit)
-        return spread(lines, self.path)
+        return spread(lines, self.path, self.file_format)
 
 
 def _as_feed_lines(lines: DataFrame, place: str, received_at: Column) -> DataFrame:

@@ -9,8 +9,8 @@ from tallywick.session import shuffle_width, task_slots
 from tallywick.storage import Folder, glob_escape
 from tallywick.workspace import fits_broadcast
 
-# Below this size, a Parquet file is likely to be a single row group, which only one task can read.
-SPLIT_BYTES = 32 * 1024 * 1024
+# Spark cuts no file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 TASKS_PER_SLOT = 4
 
@@ -94,14 +94,21 @@ def stream_files(
     return reader.load(path, format=file_format)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal ``rows`` out evenly if their source is too small to give every task slot a split.
+def spread(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Deal ``rows`` out evenly if a scan of their source would leave most task slots idle.
 
-    A source with enough files or bytes is left as it is.
+    A source with enough files or splits is left as it is.
     """
-    slots = task_slots(rows.sparkSession)
-    usage = Folder(rows.sparkSession, path).usage()
-    return rows.repartition(slots) if usage and max(usage.files, usage.size // SPLIT_BYTES) < slots else rows
+    spark = rows.sparkSession
+    slots = task_slots(spark)
+    usage = Folder(spark, path).usage()
+    if usage is None or usage.files >= slots:
+        return rows
+    busy = max(usage.files, usage.size // MIN_SPLIT_BYTES)
+    if file_format == "parquet" and 2 * busy > slots:
+        # Only splits in which a row group begins have rows. Counting them reads no column.
+        busy = spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy > slots else rows.repartition(slots)
 
 
 def pack_small_files(scan: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def test_tokens_take_another_separator(spark):
 
 
 def test_split_keeps_a_leading_empty_piece_but_no_trailing_one(spark):
-    check(spark, text.split_pieces("value"), {"--a B,": ["", "a", "B"], "": [""], "--": [], "a\n": ["a"], None: None})
+    cases = {"--a B,": ["", "a", "B"], "": [""], "--": [], "a\n": ["a"], None: None}
+    check(spark, text.without_trailing_empties(text.split_text("value")), cases)
 
 
 def test_only_one_final_carriage_return_is_dropped(spark):

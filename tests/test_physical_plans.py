@@ -1,16 +1,19 @@
 """The plans have the shape that large inputs need."""
 
+import os
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tallywick.operators.lateness import flag_late
 from tallywick.operators.windows import Tumbling
 from tallywick.plans import archives, counts, lateness, text, times, vocabulary
-from tallywick.session import settings
-from tallywick.sources.tables import RECORD_ORDER, read_table
+from tallywick.session import settings, task_slots
+from tallywick.sources.tables import MIN_SPLIT_BYTES, RECORD_ORDER, read_spread, read_table
 from tallywick.workspace import BROADCAST_BYTES_SETTING, broadcast_if_small, new_location, shared_folder
 
 
@@ -74,6 +77,13 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, plan_of, rows, is_b
         assert ("BroadcastHashJoin" in plan_of(spark.range(5).join(side, "id"))) == is_broadcast
 
 
+@pytest.mark.parametrize(("group_rows", "is_shuffled"), [(None, True), (1, False)])
+def test_a_large_file_is_spread_only_if_it_cannot_be_split(spark, tmp_path, plan_of, group_rows, is_shuffled):
+    bodies = [os.urandom(MIN_SPLIT_BYTES) for _ in range(task_slots(spark))]
+    parquet.write_table(pa.table({"body": bodies}), tmp_path / "avro_archive.parquet", row_group_size=group_rows)
+    assert ("Exchange" in plan_of(read_spread(spark, str(tmp_path), "avro_archive"))) == is_shuffled
+
+
 def session_on(master, folder):
     """A stand-in for a session with this master and value of spark.checkpoint.dir."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
