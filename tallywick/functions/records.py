@@ -22,6 +22,11 @@ def render_record(*fields: ColumnOrName, name: str = "") -> Column:
     return F.concat(F.lit(f"{name}("), F.concat_ws(",", *texts), F.lit(")"))
 
 
+def render_counts(words: ColumnOrName = "words", counts: ColumnOrName = "counts", *, name: str = "") -> Column:
+    """Arrays of words and their counts as one rendered record per line, without a last line end."""
+    return F.array_join(F.zip_with(words, counts, lambda word, count: render_record(word, count, name=name)), "\n")
+
+
 def parse_count(line: ColumnOrName) -> Column:
     """``(zuv,3)`` or ``WordCount(zuv,3)`` as a struct of word and cnt. Any other line gives null."""
     inside = F.substring_index(F.substring_index(line, "(", -1), ")", 1)

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywick.formats import TextFormat
 from tallywick.functions.buckets import clock_bucket
 from tallywick.functions.columns import ColumnOrName, column
-from tallywick.functions.records import render_record
+from tallywick.functions.records import render_counts, render_record
 from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
-from tallywick.operators.running import running_total
-from tallywick.operators.tokens import tokenize
-from tallywick.session import shuffle_width
+from tallywick.operators.occurrences import one_row_per_word, with_running_counts
 from tallywick.sinks.files import DEFAULT_FILE_BYTES, FileSink
 from tallywick.sinks.routing import caching
 from tallywick.sources.lines import LineSource
@@ -23,8 +21,6 @@ from tallywick.sources.tables import LINE_ORDER
 from tallywick.sources.text import read_lines
 from tallywick.workspace import cached, materialize, new_location
 
-TOKEN_ORDER = (*LINE_ORDER, "pos")
-
 
 class WrittenCounts(NamedTuple):
     """Where a job put its text, and the same counts as typed rows."""
@@ -33,11 +29,12 @@ class WrittenCounts(NamedTuple):
     counts: DataFrame
 
 
-def running_word_counts(lines: DataFrame, order: Sequence[str], keep: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per token of ``line``, with its ``running_count`` and that ``rendered`` as ``(word,n)``."""
-    words = tokenize(lines, "line", [*order, *keep])
-    counts = running_total(words, ["word"], [*order, "pos"], into="running_count")
-    return counts.withColumn("rendered", render_record("word", "running_count"))
+def rendered_lines(counted: DataFrame, name: str = "") -> DataFrame:
+    """Each counted input line that has words, with all its output lines ``rendered`` as one text.
+
+    A sink then has one row to move and sort per input line instead of one per word.
+    """
+    return counted.where(F.size("words") > 0).withColumn("rendered", render_counts(name=name)).drop("words", "counts")
 
 
 def count_words(
@@ -57,7 +54,8 @@ def lines_to_text(
 ) -> WrittenCounts:
     """Write ``(word,n)`` for every token, in any order, by default to a location that is new for each run."""
     output = output or new_location(spark, "text")
-    counts = materialize(running_word_counts(source.read(spark), LINE_ORDER))
+    counted = materialize(with_running_counts(source.read(spark).select(*LINE_ORDER, "line"), "line", LINE_ORDER))
+    counts = one_row_per_word(counted).withColumn("rendered", render_record("word", "running_count"))
     FileSink(output, TextFormat(), monitor=monitor)(counts)
     return WrittenCounts(output, counts)
 
@@ -76,9 +74,9 @@ def lines_to_buckets(
 
     Runs that share an output each need a ``batch_id`` of their own.
     """
-    counts = running_word_counts(source.read(spark), LINE_ORDER, [clock_bucket(clock).alias("bucket")])
-    files = FileSink(output, TextFormat(), TOKEN_ORDER, "bucket", max_file_bytes, monitor=monitor)
-    caching(files)(counts.select("bucket", *TOKEN_ORDER, "rendered"), batch_id)
+    lines = source.read(spark).select(*LINE_ORDER, clock_bucket(clock).alias("bucket"), "line")
+    files = FileSink(output, TextFormat(), LINE_ORDER, "bucket", max_file_bytes, monitor=monitor)
+    caching(files)(rendered_lines(with_running_counts(lines, "line", LINE_ORDER)), batch_id)
 
 
 def files_to_text(
@@ -96,10 +94,10 @@ def files_to_text(
     across them. Returns the output location, which by default is new for each run.
     """
     output = output or new_location(spark, "text")
-    files = FileSink(output, TextFormat(), ["file", "line_no", "pos"], monitor=monitor)
+    order = ["file", "line_no"]
+    files = FileSink(output, TextFormat(), order, monitor=monitor)
     sink = caching(files.as_single_file() if single_file else files)
-    numbered = read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")
-    # Files are many and of uneven size, so they are opened once and their lines are evened out.
-    with cached(numbered.repartition(shuffle_width(spark), "file", "line_no")) as lines:
-        sink(running_word_counts(lines, ["file", "line_no"]).select(*files.order, "rendered"))
+    # Opening many files is the costly part of reading them, so it is done once.
+    with cached(read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")) as lines:
+        sink(rendered_lines(with_running_counts(lines, "line", order)))
     return output

@@ -7,6 +7,7 @@ checkpoint inside its output, and a later call with the same output carries on f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallywick.functions.buckets import FLAT_HOURS, HOURS, clock_bucket, time_bu
 from tallywick.functions.columns import ColumnOrName
 from tallywick.functions.records import COUNT_RECORD, TIMED_COUNT_RECORD, render_record
 from tallywick.functions.times import DAY, HOUR, epoch_seconds, format_iso
-from tallywick.jobs.batch_counts import TOKEN_ORDER
+from tallywick.jobs.batch_counts import rendered_lines
 from tallywick.jobs.timed_lines import timed_words, untimed_lines
 from tallywick.monitor import Monitor
 from tallywick.operators.tokens import tokenize
@@ -28,7 +29,7 @@ from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_in_order
 from tallywick.sources.lines import LineSource
 from tallywick.sources.tables import LINE_ORDER
-from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_total
+from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_counts
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.windows import ByClock, ByWatermark, emit_closed_windows
 from tallywick.workspace import new_location
@@ -67,12 +68,12 @@ def named_records(
     the new folder ``single_file_at``. Returns the output location, by default new for each run.
     """
     output = output or new_location(spark, "text")
-    text = TextFormat(render_record("word", "n", name=COUNT_RECORD))
-    sink = caching(FileSink(output, text, TOKEN_ORDER, monitor=monitor))
-    words = tokenize(source.stream(spark), "line", LINE_ORDER)
-    stream_running_total(words, ["word"], TOKEN_ORDER, sink, run or StreamRun.inside(output), into="n")
+    files = caching(FileSink(output, TextFormat(), LINE_ORDER, monitor=monitor))
+    sink = through(partial(rendered_lines, name=COUNT_RECORD), files)
+    lines = source.stream(spark).select(*LINE_ORDER, "line")
+    stream_running_counts(lines, "line", LINE_ORDER, sink, run or StreamRun.inside(output))
     if single_file_at is not None:
-        FileSink(single_file_at, TextFormat(), ["line_no"]).as_single_file()(read_in_order(spark, output, text))
+        FileSink(single_file_at, TextFormat(), ["line_no"]).as_single_file()(read_in_order(spark, output, TextFormat()))
     return output
 
 
@@ -91,13 +92,13 @@ def clock_buckets(
 
     A line's tokens go to the ``yyyy/MM/dd/HH`` folder of ``clock``, by default the wall clock.
     """
-    text = TextFormat(render_record("word", "n"))
-    sinks = (
-        FileSink(output, text, TOKEN_ORDER, "bucket", max_file_bytes, suffix=suffix, monitor=monitor)
+    trees = (
+        FileSink(output, TextFormat(), LINE_ORDER, "bucket", max_file_bytes, suffix=suffix, monitor=monitor)
         for output in outputs
     )
-    words = tokenize(source.stream(spark), "line", [*LINE_ORDER, clock_bucket(clock, HOURS).alias("bucket")])
-    stream_running_total(words, ["word"], TOKEN_ORDER, fan_out(*sinks), run or StreamRun.inside(outputs[0]), into="n")
+    sink = through(rendered_lines, fan_out(*trees))
+    lines = source.stream(spark).select(*LINE_ORDER, clock_bucket(clock, HOURS).alias("bucket"), "line")
+    stream_running_counts(lines, "line", LINE_ORDER, sink, run or StreamRun.inside(outputs[0]))
 
 
 def second_windows(

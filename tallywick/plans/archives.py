@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallywick.functions.buckets import bucket_of, in_tree, is_committed
 from tallywick.jobs import avro_archive, text_archive
 from tallywick.operators.counts import keyed_totals
-from tallywick.plans.common import TABLE_NAMES, read_timed_counts, sql_utc
+from tallywick.plans.common import TABLE_NAMES, read_timed_counts
+from tallywick.plans.sql import sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.unpack import unpack_files
 from tallywick.sources.avro import read_avro_tree

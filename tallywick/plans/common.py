@@ -1,4 +1,4 @@
-"""Steps that many queries share, as Spark expressions and as pieces of DuckDB SQL."""
+"""Steps that several queries share."""
 
 from __future__ import annotations
 
@@ -27,69 +27,3 @@ def timed(records: DataFrame) -> DataFrame:
 def read_timed_counts(spark: SparkSession, root: str) -> DataFrame:
     """A tree of timed counts in Avro, under the column names that the tables use."""
     return read_buckets(spark, root, TIMED_COUNTS).withColumnsRenamed(TABLE_NAMES)
-
-
-def sql_tokens(text: str) -> str:
-    """The list of words in ``text``."""
-    return f"regexp_extract_all(lower({text}), '[a-z0-9_]+')"
-
-
-def sql_utc(instant: str) -> str:
-    """An instant as a zoneless UTC timestamp."""
-    return f"make_timestamp(epoch_us({instant}))"
-
-
-def sql_instant(seconds: str) -> str:
-    """Epoch seconds as a zoneless UTC timestamp."""
-    return f"make_timestamp(({seconds})::BIGINT * 1000000)"
-
-
-def sql_hour_bucket(seconds: str) -> str:
-    """The ``yyyy/MM/dd/HH`` folder of epoch seconds."""
-    return f"strftime({sql_instant(seconds)}, '%Y/%m/%d/%H')"
-
-
-def sql_iso(timestamp: str) -> str:
-    """A zoneless UTC timestamp as ISO text with milliseconds."""
-    return f"strftime({timestamp}, '%Y-%m-%dT%H:%M:%S.%gZ')"
-
-
-def sql_iso_seconds(text: str, fraction: str = "") -> str:
-    """The whole epoch seconds of ISO text, or null. ``fraction`` is the pattern allowed after the seconds."""
-    shape = r"\d{4}-\d\d-\d\dT([01]?\d|2[0-3]):\d\d?:[0-5]\d" + fraction + r"(Z|[+-]\d\d:[0-5]\d)"
-    local = rf"epoch_us(try_strptime(regexp_extract({text}, '^.*T\d+:\d+:\d\d'), '%Y-%m-%dT%H:%M:%S')) // 1000000"
-    offset = f"try(({text}[-6] || '60')::INT * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT))"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {local} - if({text} LIKE '%Z', 0, {offset}) END"
-
-
-FEED_TOKENS = f"""(
-    SELECT line_id, received_at, time_s, unnest(words) AS word, (generate_subscripts(words, 1) - 1)::INT AS pos
-    FROM (
-        SELECT line_id, {sql_utc("received_at")} AS received_at, {sql_iso_seconds("sent_iso")} AS time_s,
-            {sql_tokens("line")} AS words
-        FROM feed_lines
-    )
-)"""
-
-FEED_RUNNING_COUNTS = f"""(
-    SELECT *, row_number() OVER (PARTITION BY word ORDER BY received_at, line_id, pos) AS n FROM {FEED_TOKENS}
-)"""
-
-FILE_TOKENS = f"""(
-    SELECT file_id, modified_at, unnest(words) AS word, generate_subscripts(words, 1) AS pos
-    FROM (SELECT file_id, {sql_utc("modified_at")} AS modified_at, {sql_tokens("body")} AS words FROM text_files)
-)"""
-
-COUNTED_EVENTS = "(SELECT * FROM word_events WHERE word IS NOT NULL AND cnt IS NOT NULL)"
-
-TIMED_EVENTS = f"(SELECT * FROM {COUNTED_EVENTS} WHERE time_s BETWEEN 0 AND 9999999999)"
-
-FLAGGED_EVENTS = f"""(
-    SELECT *, coalesce((time_s // 86400 + 1) * 86400 + 3600 <= seen_s, false) AS late
-    FROM (
-        SELECT *, max(time_s) OVER (
-            ORDER BY received_at, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS seen_s
-        FROM {TIMED_EVENTS}
-    )
-)"""

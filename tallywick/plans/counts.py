@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallywick.jobs.totals import apply_loads
 from tallywick.operators.counts import keyed_totals, merge_records, word_totals
 from tallywick.operators.running import running_total
-from tallywick.plans.common import COUNTED_EVENTS, TIMED_EVENTS, counted, sql_tokens, sql_utc, timed
+from tallywick.plans.common import counted, timed
+from tallywick.plans.sql import COUNTED_EVENTS, TIMED_EVENTS, sql_tokens, sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
 from tallywick.sources.positions import ROW_ADDRESS, with_row_address

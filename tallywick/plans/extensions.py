@@ -16,7 +16,8 @@ from tallywick.formats import ParquetFormat
 from tallywick.functions.times import event_time, iso_week
 from tallywick.operators.custom import WindowBounds, WindowLogic, flat_map, map_values, map_with_setup
 from tallywick.operators.windows import Tumbling
-from tallywick.plans.common import FEED_TOKENS, TIMED_EVENTS, sql_instant, sql_utc, timed
+from tallywick.plans.common import timed
+from tallywick.plans.sql import FEED_TOKENS, TIMED_EVENTS, sql_instant, sql_utc
 from tallywick.sinks.files import FileSink
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_buckets

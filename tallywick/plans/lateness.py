@@ -12,7 +12,8 @@ from tallywick.monitor import Monitor
 from tallywick.operators.lateness import count_drops, disorder_profile
 from tallywick.operators.sessions import activity_spells
 from tallywick.operators.windows import Tumbling
-from tallywick.plans.common import FLAGGED_EVENTS, sql_hour_bucket, sql_instant, sql_utc, timed
+from tallywick.plans.common import timed
+from tallywick.plans.sql import FLAGGED_EVENTS, sql_hour_bucket, sql_instant, sql_utc
 from tallywick.sinks.routing import previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import RECORD_ORDER, read_table, stream_table

@@ -21,7 +21,8 @@ from tallywick.jobs.timed_lines import timed_words
 from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
 from tallywick.operators.tokens import tokenize
-from tallywick.plans.common import AVRO_NAMES, FEED_TOKENS, TABLE_NAMES, sql_hour_bucket, sql_instant, sql_iso, sql_utc
+from tallywick.plans.common import AVRO_NAMES, TABLE_NAMES
+from tallywick.plans.sql import FEED_TOKENS, sql_hour_bucket, sql_instant, sql_iso, sql_utc
 from tallywick.session import side_by_side
 from tallywick.sinks.delimited import Delimited
 from tallywick.sinks.files import FileSink

@@ -9,15 +9,8 @@ from tallywick.functions.times import HOUR, MINUTE
 from tallywick.jobs.live_words import count_distinct_messages, log_new_words, raise_alerts, resume_counts
 from tallywick.operators.counts import word_totals
 from tallywick.operators.tokens import tokenize
-from tallywick.plans.common import (
-    COUNTED_EVENTS,
-    FEED_RUNNING_COUNTS,
-    FEED_TOKENS,
-    FILE_TOKENS,
-    counted,
-    sql_tokens,
-    sql_utc,
-)
+from tallywick.plans.common import counted
+from tallywick.plans.sql import COUNTED_EVENTS, FEED_RUNNING_COUNTS, FEED_TOKENS, FILE_TOKENS, sql_tokens, sql_utc
 from tallywick.sinks.routing import through
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import RECORD_ORDER, read_spread, read_table, stream_spread, stream_table

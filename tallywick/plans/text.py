@@ -10,7 +10,7 @@ from tallywick.functions.buckets import file_name
 from tallywick.functions.text import lower_case, non_empty, split_text, without_trailing_empties
 from tallywick.operators.running import running_total
 from tallywick.operators.tokens import tokenize, unit_counts
-from tallywick.plans.common import FEED_TOKENS
+from tallywick.plans.sql import FEED_TOKENS
 from tallywick.sinks.routing import caching, through
 from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files

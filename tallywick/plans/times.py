@@ -17,7 +17,7 @@ from tallywick.functions.times import (
     plausible,
 )
 from tallywick.jobs.timed_lines import store_timed_words
-from tallywick.plans.common import FEED_TOKENS, sql_instant, sql_iso, sql_iso_seconds, sql_utc
+from tallywick.plans.sql import FEED_TOKENS, sql_instant, sql_iso, sql_iso_seconds, sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import read_spread, read_table

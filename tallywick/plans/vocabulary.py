@@ -9,15 +9,8 @@ from tallywick.jobs.summaries import store_file_index
 from tallywick.operators import vocabulary
 from tallywick.operators.counts import top_per_group, word_totals
 from tallywick.operators.graph import connected_components, page_rank
-from tallywick.plans.common import (
-    FEED_TOKENS,
-    FILE_TOKENS,
-    TIMED_EVENTS,
-    sql_hour_bucket,
-    sql_instant,
-    sql_tokens,
-    timed,
-)
+from tallywick.plans.common import timed
+from tallywick.plans.sql import FEED_TOKENS, FILE_TOKENS, TIMED_EVENTS, sql_hour_bucket, sql_instant, sql_tokens
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import read_spread, read_table
 from tallywick.workspace import materialize, new_location

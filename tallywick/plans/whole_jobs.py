@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 
 from tallywick.formats import TextFormat
 from tallywick.jobs import batch_counts, stream_counts
-from tallywick.plans.common import (
-    FEED_RUNNING_COUNTS,
-    FEED_TOKENS,
-    FILE_TOKENS,
-    read_timed_counts,
-    sql_hour_bucket,
-    sql_instant,
-    sql_iso,
-)
+from tallywick.plans.common import read_timed_counts
+from tallywick.plans.sql import FEED_RUNNING_COUNTS, FEED_TOKENS, FILE_TOKENS, sql_hour_bucket, sql_instant, sql_iso
 from tallywick.plans.text import RAW_TOKENS_SQL, unpack_text_files, unpacked_file_id
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_buckets, read_in_order

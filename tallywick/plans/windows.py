@@ -12,7 +12,8 @@ from tallywick.functions.times import DAY, HOUR, MINUTE, epoch_seconds, from_epo
 from tallywick.operators.folds import Fold
 from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Sliding, Tumbling
-from tallywick.plans.common import FILE_TOKENS, FLAGGED_EVENTS, TIMED_EVENTS, counted, sql_instant, sql_utc, timed
+from tallywick.plans.common import counted, timed
+from tallywick.plans.sql import FILE_TOKENS, FLAGGED_EVENTS, TIMED_EVENTS, sql_instant, sql_utc
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import RECORD_ORDER, read_lookup, stream_spread, stream_table
 from tallywick.streaming.run import StreamRun

@@ -13,23 +13,23 @@ from tallywick.sources.tables import pack_small_files, stream_files
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def read_lines(spark: SparkSession, path: str, *, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The UTF-8 files at or below ``path`` as ``file_path``, ``line_no`` from 1 and ``line``.
 
     LF ends a line, and one CR before it is dropped. Any other CR is text. Small files are split
-    where they are read, without a shuffle. Files above ``whole_file_bytes`` are read by many
-    tasks at once, by a reader that also skips a byte order mark.
+    where they are read, without a shuffle. Compressed files and those above ``whole_file_bytes``
+    go through Spark's line reader, which shares a file among tasks and skips a byte order mark.
     """
-
-    def scan(**options: object) -> DataFrame:
-        return spark.read.text(path, recursiveFileLookup=True, **options)
-
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
     file_path = scanned_path().alias("file_path")
-    small = pack_small_files(scan(wholetext=True).where(is_small).select(file_path, "value"))
-    lines = explode_lines(small, "value", ["file_path"]).drop("ended")
-    large = scan(lineSep="\n").where(~is_small).select(file_path, F.col("value").alias("line"))
+    small = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).where(is_small)
+    bodies = pack_small_files(small.select(file_path, F.col("content").cast("string")))
+    lines = explode_lines(bodies, "content", ["file_path"]).drop("ended")
+    others = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    large = others.select(file_path, F.col("value").alias("line"))
     if not large.isEmpty():
         lines = lines.unionByName(number_records(large, ["file_path"], into="line_no"))
     return lines.withColumn("line", without_final_cr("line"))

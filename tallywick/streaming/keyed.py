@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, sort_key, with_keys
+from tallywick.operators.counts import word_totals
+from tallywick.operators.occurrences import with_running_counts
 from tallywick.operators.running import count_up, running_total
 from tallywick.sinks import Sink
 from tallywick.sinks.routing import through
@@ -51,6 +53,18 @@ def stream_running_total(
     run.process_stateful(_records_and_totals(stream, keys, step), emit)
 
 
+def stream_running_counts(stream: DataFrame, text: str, order: Sequence[str], sink: Sink, run: StreamRun) -> None:
+    """Send every row to ``sink`` with the ``words`` of its ``text`` and their ``counts`` in the stream so far."""
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        texts = batch.where(F.col(_AFTER).isNull()).select(*stream.columns)
+        totals = batch.dropna(subset=_AFTER).select("_word", _AFTER).toDF("word", "total")
+        sink(with_running_counts(texts, text, order, totals=totals), batch_id)
+
+    state = word_totals(stream, text).toDF("_word", _AFTER)
+    run.process_stateful(stream.unionByName(state, allowMissingColumns=True), emit)
+
+
 def stream_occurrence_numbers(
     stream: DataFrame, keys: Sequence[str], sink: Sink, run: StreamRun, *, into: str = "running_count"
 ) -> None:

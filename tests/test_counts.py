@@ -8,11 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallywick.operators.counts import merge_records, with_key_total, word_totals
+from tallywick.operators.occurrences import one_row_per_word, with_running_counts
 from tallywick.operators.running import NUMBERS_PER_CHUNK, count_up, running_aggregate, running_total
 from tallywick.operators.slices import SLICE, plan_slices
 from tallywick.operators.tokens import explode_lines, neighbour_pairs
+from tallywick.session import settings
 from tallywick.sources.positions import ROW_ADDRESS, with_row_address
-from tests.support import at, bag
+from tests.support import at, bag, words_of
 
 few_examples = hypothesis_settings(
     max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -69,6 +71,24 @@ def test_running_totals_equal_a_plain_loop(spark, tiny_slices, increments, parti
     assert bag(running_total(rows.repartition(partitions), ["key"], ["seq"], "value", openings=openings)) == expected
 
 
+@few_examples
+@given(
+    texts=st.lists(st.none() | st.text("aab ,", max_size=12), min_size=20, max_size=120),
+    batch_rows=st.sampled_from([1, 7, 10_000]),
+    earlier=st.sampled_from([None, {"a": 2**40, "absent": 3}]),
+)
+def test_the_running_counts_of_texts_equal_a_plain_loop(spark, tiny_slices, texts, batch_rows, earlier):
+    seen, expected = Counter(earlier), Counter()
+    for seq, text in enumerate(texts):
+        for pos, word in enumerate(words_of(text)):
+            seen[word] += 1
+            expected[seq, pos, word, seen[word]] += 1
+    rows = spark.createDataFrame(list(enumerate(texts))[::-1], "seq int, text string")
+    totals = earlier and spark.createDataFrame(list(seen.items()), "word string, total bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert bag(one_row_per_word(with_running_counts(rows, "text", ["seq"], totals=totals))) == expected
+
+
 def test_running_totals_take_computed_keys(spark, tiny_slices):
     result = running_total(spark.range(40), [(F.col("id") % 2).alias("parity")], ["id"])
     assert bag(result) == Counter((i, i % 2, i // 2 + 1) for i in range(40))

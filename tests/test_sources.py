@@ -1,3 +1,4 @@
+import gzip
 import io
 import json
 import os
@@ -34,6 +35,11 @@ def test_lines_are_numbered_alike_whether_files_are_split_or_not(spark, tmp_path
         assert bag(lines.withColumn("file_path", file_name("file_path"))) == Counter(expected)
 
 
+def test_compressed_files_are_read_as_their_text(spark, tmp_path):
+    (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    assert bag(read_lines(spark, str(tmp_path)).drop("file_path")) == Counter([(1, "a"), (2, "b")])
+
+
 def test_arriving_files_are_stamped_and_taken_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, modified in (("a", 1_700_000_000), ("b", 1_700_000_060)):
