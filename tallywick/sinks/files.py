@@ -169,7 +169,7 @@ class FileSink:
         if batch.total_bytes > self.max_file_bytes:
             so_far = Window.partitionBy(_BUCKET, SLICE).orderBy(*batch.order).rowsBetween(Window.unboundedPreceding, 0)
             part += self._file_number(F.sum(batch.size).over(so_far) - batch.size)
-        tasks = max(by_size, task_slots(spark))
+        tasks = max(slices, task_slots(spark))
         return slicing.assign(batch.records).repartition(tasks, _BUCKET, SLICE).withColumn(_PART, part)
 
     def _full_parts(self, batch: _Batch) -> DataFrame:
