@@ -9,10 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.buckets import bucket_of, in_hour_folder, in_tree, is_committed, is_unfinished
+from tallywick.formats import TextFormat
+from tallywick.functions.buckets import (
+    COMMITTED_PREFIX,
+    bucket_of,
+    in_hour_folder,
+    in_tree,
+    is_committed,
+    is_unfinished,
+)
 from tallywick.functions.records import parse_count
+from tallywick.operators.running import count_up, running_aggregate
 from tallywick.operators.tokens import explode_lines
-from tallywick.sinks.routing import quarantine_of
+from tallywick.sinks.files import FileSink
+from tallywick.sinks.routing import caching, quarantine_of
+from tallywick.workspace import cut_lineage
 
 PERIOD_COLUMNS = ("year", "month", "day", "hour")
 
@@ -41,35 +52,29 @@ def recover_totals(files: DataFrame, run: str = "run_id") -> DataFrame:
     """Each ``word`` with its ``total`` over all runs and the number of ``runs`` that saw it.
 
     Every run counts from zero, so a word's greatest count in any of a run's files, finished or
-    not, is that run's total. Only whole lines are trusted, since a torn one may have lost digits.
+    not, is that run's total.
     """
-    lines = explode_lines(files, "body", [run]).where("ended")
-    records = lines.select(run, parse_count("line").alias("record")).dropna(subset="record").select(run, "record.*")
-    per_run = records.groupBy("word", run).agg(F.max("cnt").alias("total"))
+    per_run = _whole_records(files, run).groupBy("word", run).agg(F.max("cnt").alias("total"))
     return per_run.groupBy("word").agg(F.sum("total").alias("total"), F.count("*").alias("runs"))
 
 
-def compare_sinks(files: DataFrame, main: str, mirror: str, run: str = "run_id") -> DataFrame:
-    """Per run and ``bucket``: the committed lines of both sinks, and those that the other one lacks.
+def missing_counts(files: DataFrame, run: str = "run_id") -> DataFrame:
+    """Per run and ``word``, each stretch of counts from ``first_missing`` to ``last_missing`` that no file holds.
 
-    Equal lines pair off one to one, by tallying them rather than joining them.
+    A run writes every count from 1 up, so a hole below the greatest one is output that was lost.
     """
-    either = files.where((in_tree("file_path", main) | in_tree("file_path", mirror)) & is_committed("file_path"))
-    sides = either.select(
-        run,
-        bucket_of("file_path").alias("bucket"),
-        in_tree("file_path", main).alias("in_main"),
-        F.split("body", "\n").alias("pieces"),
-    )
-    # A file without lines gives one null line, which keeps its folder in the report.
-    ended_lines = F.explode_outer(F.slice("pieces", 1, F.array_size("pieces") - 1))
-    lines = sides.select(run, "bucket", "in_main", ended_lines.alias("line"))
-    tallies = lines.groupBy(run, "bucket", "line").agg(
-        F.count(F.when(F.col("in_main"), F.col("line"))).alias("main"),
-        F.count(F.when(~F.col("in_main"), F.col("line"))).alias("mirror"),
-    )
+    seen = cut_lineage(_whole_records(files, run).distinct())
+    values = {"previous": F.col("cnt")}
+    stepped = running_aggregate(seen.rows, [run, "word"], ["cnt"], values, F.max, inclusive=False, row_count=seen.count)
+    first, last = F.coalesce("previous", F.lit(0)) + 1, F.col("cnt") - 1
+    return stepped.where(first <= last).select(run, "word", first.alias("first_missing"), last.alias("last_missing"))
+
+
+def compare_sinks(files: DataFrame, main: str, mirror: str, run: str = "run_id") -> DataFrame:
+    """Per run and ``bucket``: the committed lines of both sinks, and those that the other one lacks."""
     paired = F.least("main", "mirror")
-    return tallies.groupBy(run, "bucket").agg(
+    folders = _tally_both_sinks(files, main, mirror, run).groupBy(run, "bucket")
+    return folders.agg(
         F.sum("main").alias("main_lines"),
         F.sum("mirror").alias("mirror_lines"),
         F.sum(F.col("main") - paired).alias("only_main"),
@@ -77,6 +82,22 @@ def compare_sinks(files: DataFrame, main: str, mirror: str, run: str = "run_id")
     )
 
 
+def mend_sinks(files: DataFrame, main: str, mirror: str, output: str, run: str = "run_id") -> None:
+    """Write the lines that each sink lacks into ``output/<sink>/<bucket>``, so that with them both agree.
+
+    The files have names of their own, so ``output`` may be the folder that holds the two sinks.
+    """
+    uneven = _tally_both_sinks(files, main, mirror, run).select(
+        run,
+        F.concat_ws("/", F.when(F.col("main") < F.col("mirror"), main).otherwise(mirror), "bucket").alias("folder"),
+        "line",
+        F.least("main", "mirror").alias("has"),
+        F.greatest("main", "mirror").alias("needs"),
+    )
+    patches = FileSink(output, TextFormat("line"), [run, "line", "copy"], "folder", prefix=f"{COMMITTED_PREFIX}mended-")
+    caching(patches)(count_up(uneven, "has", "needs", into="copy"))
+
+
 def folder_manifest(files: DataFrame) -> DataFrame:
     """One row per hour folder, from each file's ``file_path``, ``size`` and ``modified_at``.
 
@@ -93,3 +114,30 @@ def folder_manifest(files: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_modified"),
     )
     return counted.withColumn("ready", (F.col("committed") > 0) & (F.col("unfinished") == 0))
+
+
+def _whole_records(files: DataFrame, run: str) -> DataFrame:
+    """The run, ``word`` and ``cnt`` of every well-formed line. A torn one may have lost digits, and is left out."""
+    lines = explode_lines(files, "body", [run]).where("ended")
+    return lines.select(run, parse_count("line").alias("record")).dropna(subset="record").select(run, "record.*")
+
+
+def _tally_both_sinks(files: DataFrame, main: str, mirror: str, run: str) -> DataFrame:
+    """How often each committed ``line`` of a run and ``bucket`` is in ``main`` and in ``mirror``.
+
+    Tallying pairs equal lines off one to one, without joining them.
+    """
+    either = files.where((in_tree("file_path", main) | in_tree("file_path", mirror)) & is_committed("file_path"))
+    sides = either.select(
+        run,
+        bucket_of("file_path").alias("bucket"),
+        in_tree("file_path", main).alias("in_main"),
+        F.split("body", "\n").alias("pieces"),
+    )
+    # A file without lines gives one null line, which keeps its folder in the tally.
+    ended_lines = F.explode_outer(F.slice("pieces", 1, F.array_size("pieces") - 1))
+    lines = sides.select(run, "bucket", "in_main", ended_lines.alias("line"))
+    return lines.groupBy(run, "bucket", "line").agg(
+        F.count(F.when(F.col("in_main"), F.col("line"))).alias("main"),
+        F.count(F.when(~F.col("in_main"), F.col("line"))).alias("mirror"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.buckets import bucket_of, in_tree, is_committed
 from tallywick.jobs import avro_archive, text_archive
 from tallywick.operators.counts import keyed_totals
-from tallywick.plans.common import TABLE_NAMES, read_timed_counts
+from tallywick.plans.common import TABLE_NAMES, read_text_sinks, read_timed_counts
 from tallywick.plans.sql import sql_utc
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.unpack import unpack_files
@@ -32,6 +32,14 @@ _ARCHIVE_LINES = rf"""(
     )
 )"""
 
+_SINK_TALLIES = f"""(
+    SELECT run_id, bucket, line, count(*) FILTER (ended AND file_path LIKE 'main/%') AS here,
+        count(*) FILTER (ended AND file_path LIKE 'mirror/%') AS there
+    FROM {_ARCHIVE_LINES}
+    WHERE regexp_full_match(file_path, '(main|mirror)/{_HOUR}/file-[^/]*')
+    GROUP BY ALL
+)"""
+
 
 def _committed_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_spread(spark, data_dir, "avro_archive")
@@ -116,6 +124,21 @@ GROUP BY word
 """
 
 
+def running_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each run's running counts that never reached a committed file of the main sink."""
+    files = read_spread(spark, data_dir, "text_archive")
+    return text_archive.missing_counts(files.where(in_tree("file_path", "main") & is_committed("file_path")))
+
+
+MISSING_COUNTS_SQL = f"""
+SELECT run_id, word, lag(cnt, 1, 0) OVER (PARTITION BY run_id, word ORDER BY cnt) + 1 AS first_missing,
+    cnt - 1 AS last_missing
+FROM {_ARCHIVE_LINES}
+WHERE word IS NOT NULL AND regexp_full_match(file_path, 'main/{_HOUR}/file-[^/]*')
+QUALIFY first_missing <= last_missing
+"""
+
+
 def reconcile_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and hour folder, how many lines the main sink and its mirror hold that the other lacks."""
     return text_archive.compare_sinks(read_spread(spark, data_dir, "text_archive"), "main", "mirror")
@@ -124,17 +147,24 @@ def reconcile_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_DIFFERENCES_SQL = f"""
 SELECT run_id, bucket, sum(here)::BIGINT AS main_lines, sum(there)::BIGINT AS mirror_lines,
     sum(greatest(here - there, 0))::BIGINT AS only_main, sum(greatest(there - here, 0))::BIGINT AS only_mirror
-FROM (
-    SELECT run_id, bucket, line, count(*) FILTER (ended AND file_path LIKE 'main/%') AS here,
-        count(*) FILTER (ended AND file_path LIKE 'mirror/%') AS there
-    FROM {_ARCHIVE_LINES}
-    WHERE regexp_full_match(file_path, '(main|mirror)/{_HOUR}/file-[^/]*')
-    GROUP BY ALL
-)
+FROM {_SINK_TALLIES}
 GROUP BY run_id, bucket
 """
 
 
+def mend_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the main sink or its mirror lacked, as found in the files written to make both agree."""
+    output = new_location(spark, "mended")
+    text_archive.mend_sinks(read_spread(spark, data_dir, "text_archive"), "main", "mirror", output)
+    return read_text_sinks(spark, output)
+
+
+LACKING_LINES_SQL = f"""
+SELECT if(here < there, 'main', 'mirror') AS sink, bucket, unnest(repeat([line], abs(here - there))) AS rendered
+FROM {_SINK_TALLIES}
+"""
+
+
 def bucket_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour folder of the text and Avro archives, with its files and whether it is ready to read."""
     text, avro = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.formats import TIMED_COUNTS
+from tallywick.formats import TIMED_COUNTS, TextFormat
 from tallywick.functions.times import plausible
 from tallywick.sources.buckets import read_buckets
 
@@ -24,6 +24,13 @@ def timed(records: DataFrame) -> DataFrame:
     return counted(records).where(plausible("time_s"))
 
 
+def read_text_sinks(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``rendered`` line below ``root``, with the ``sink`` and hour ``bucket`` that it lies in."""
+    lines = read_buckets(spark, root, TextFormat(), depth=5)
+    sink, hour = F.substring_index("bucket", "/", 1), F.substring_index("bucket", "/", -4)
+    return lines.select(sink.alias("sink"), hour.alias("bucket"), "rendered")
+
+
 def read_timed_counts(spark: SparkSession, root: str) -> DataFrame:
     """A tree of timed counts in Avro, under the column names that the tables use."""
     return read_buckets(spark, root, TIMED_COUNTS).withColumnsRenamed(TABLE_NAMES)

@@ -6,11 +6,10 @@ A line's ``received_at`` stands in for the wall clock, so that the results can b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywick.formats import TextFormat
 from tallywick.jobs import batch_counts, stream_counts
-from tallywick.plans.common import read_timed_counts
+from tallywick.plans.common import read_text_sinks, read_timed_counts
 from tallywick.plans.sql import FEED_RUNNING_COUNTS, FEED_TOKENS, FILE_TOKENS, sql_hour_bucket, sql_instant, sql_iso
 from tallywick.plans.text import RAW_TOKENS_SQL, unpack_text_files, unpacked_file_id
 from tallywick.sinks.table import Table
@@ -26,12 +25,6 @@ def _feed_lines(data_dir: str) -> LineSource:
     return LineSource(table_path(data_dir, "feed_lines"))
 
 
-def _read_both_sinks(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_buckets(spark, root, TextFormat(), depth=5)
-    sink, hour = F.substring_index("bucket", "/", 1), F.substring_index("bucket", "/", -4)
-    return lines.select(sink.alias("sink"), hour.alias("bucket"), "rendered")
-
-
 def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of every word in the received lines, the empty word included."""
     return batch_counts.count_words(spark, _feed_lines(data_dir))
@@ -107,7 +100,7 @@ def clock_buckets_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_location(spark, "sinks")
     outputs = [f"{root}/{name}" for name in SINK_NAMES]
     stream_counts.clock_buckets(spark, _feed_lines(data_dir), outputs, clock="received_at")
-    return _read_both_sinks(spark, root)
+    return read_text_sinks(spark, root)
 
 
 COUNTS_IN_BOTH_SINKS_SQL = f"""
@@ -137,7 +130,7 @@ def daily_window_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_location(spark, "sinks")
     outputs = [f"{root}/{name}" for name in SINK_NAMES]
     stream_counts.daily_windows(spark, _feed_lines(data_dir), outputs, end_of_input=True)
-    return _read_both_sinks(spark, root)
+    return read_text_sinks(spark, root)
 
 
 ON_TIME_COUNTS_IN_BOTH_SINKS_SQL = f"""

@@ -90,6 +90,8 @@ STATEMENTS = {
     archives.load_text_archive: archives.LOADED_LINES_SQL,
     archives.recover_totals: archives.RECOVERED_TOTALS_SQL,
     archives.reconcile_fanout_sinks: archives.SINK_DIFFERENCES_SQL,
+    archives.running_count_gaps: archives.MISSING_COUNTS_SQL,
+    archives.mend_fanout_sinks: archives.LACKING_LINES_SQL,
     archives.bucket_manifest: archives.FOLDER_MANIFEST_SQL,
     vocabulary.time_rollup_counts: vocabulary.TOTALS_PER_PERIOD_SQL,
     vocabulary.top_words_per_hour: vocabulary.HOURLY_TOP_WORDS_SQL,

@@ -9,6 +9,7 @@ from tallywick.plans import archives
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
 from tallywick.sources.avro import read_avro_tree
+from tallywick.sources.files import read_files
 from tallywick.sources.tables import read_table
 from tests import avro_files, odd_tables
 from tests.support import at, bag, table_rows, visible_files
@@ -120,3 +121,17 @@ def test_loaded_counts_are_divided_by_hour_and_bad_lines_are_kept(spark, odd_dir
     rejected = bag(quarantine_of(spark, f"{tmp_path}/out").read())
     assert rejected["main/2024/12/31/00/file-1.txt", 4, "(zuv,40)", "torn line"] == 1
     assert rejected.total() == 6
+
+
+def test_holes_in_a_runs_counts_are_found(spark):
+    files = spark.createDataFrame([(1, "(a,2)\n(a,3)\n(a,3)\n(a,7)\n(a,90"), (2, "(a,1)\n")], "run_id int, body string")
+    assert bag(text_archive.missing_counts(files)) == Counter([(1, "a", 1, 1), (1, "a", 4, 6)])
+
+
+def test_two_sinks_agree_after_being_mended_in_place(spark, tmp_path):
+    for sink, body in {"main": "(a,1)\n(a,1)\n(a,1)\n\n", "mirror": "(a,1)\n(b,1)\n"}.items():
+        (tmp_path / sink / "1970/01/01/00").mkdir(parents=True)
+        (tmp_path / sink / "1970/01/01/00/file-0.txt").write_text(body)
+    files = read_files(spark, str(tmp_path)).withColumns({"run_id": F.lit(1), "body": F.col("body").cast("string")})
+    text_archive.mend_sinks(files, "main", "mirror", str(tmp_path))
+    assert text_archive.compare_sinks(files, "main", "mirror").collect() == [(1, "1970/01/01/00", 5, 5, 0, 0)]
