@@ -15,7 +15,7 @@ from tallywick.operators.windows import Sliding, Tumbling
 from tallywick.plans.common import counted, timed
 from tallywick.plans.sql import FILE_TOKENS, FLAGGED_EVENTS, TIMED_EVENTS, sql_instant, sql_utc
 from tallywick.sinks.table import Table
-from tallywick.sources.tables import RECORD_ORDER, read_lookup, stream_spread, stream_table
+from tallywick.sources.tables import RECORD_ORDER, read_table, stream_spread, stream_table
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.upserts import upsert_window_aggregates, upsert_window_folds
 from tallywick.streaming.windows import (
@@ -24,7 +24,7 @@ from tallywick.streaming.windows import (
     keep_clock_windows_current,
     keep_windows_current,
 )
-from tallywick.workspace import new_location
+from tallywick.workspace import broadcast_if_small, new_location
 
 
 def _all_windows(
@@ -197,7 +197,7 @@ GROUP BY ALL
 
 def stream_site_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals per site and calendar day, where each feed's day begins at its own local midnight."""
-    feeds = read_lookup(spark, data_dir, "feeds")
+    feeds = broadcast_if_small(read_table(spark, data_dir, "feeds").select("feed_id", "site", "utc_offset_s"))
     records = timed(stream_table(spark, data_dir, "word_events")).join(feeds, "feed_id", "left")
     located = records.fillna({"site": "unknown", "utc_offset_s": 0})
     local_time = F.timestamp_seconds(F.col("time_s") + F.col("utc_offset_s"))

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tallywick.session import shuffle_width, task_slots
 from tallywick.storage import Folder, glob_escape
-from tallywick.workspace import fits_broadcast
 
 # Spark cuts no file into smaller splits than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 TASKS_PER_SLOT = 4
 
-# How much larger than its Parquet files a table is taken to be in memory.
-COMPRESSION_RATIO = 10
+# By default Spark silently skips an arriving file that is a week older than the newest one.
+MAX_FILE_AGE = "36500d"
 
 SCHEMAS = {
     "feed_lines": "line_id bigint, received_at timestamp, feed_id bigint, msg_id bigint, sent_iso string, line string",
@@ -67,13 +66,6 @@ def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table to join with, marked for broadcast only if its files are small."""
-    rows = read_table(spark, data_dir, name)
-    usage = Folder(spark, table_path(data_dir, name)).usage()
-    return F.broadcast(rows) if usage and fits_broadcast(spark, usage.size * COMPRESSION_RATIO) else rows
-
-
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -84,7 +76,7 @@ def stream_files(
     **options: object,
 ) -> DataFrame:
     """The records of the files at ``path`` as a stream, oldest file first and each file once."""
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **options)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

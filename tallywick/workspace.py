@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.records import approximate_bytes
 from tallywick.session import settings
+from tallywick.storage import Folder
 
 BROADCAST_BYTES_SETTING = "tallywick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -22,7 +23,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session falls back to a temporary folder when it is unset.
+    Spark's checkpoints are directed there too. Only a single-machine session falls back to a
+    temporary folder when the setting is missing.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallywick-")
-    if context.getCheckpointDir() is None:
+    if not (context.getCheckpointDir() or "").startswith(Folder(spark, folder).qualified()):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -84,17 +84,15 @@ def test_a_large_file_is_spread_only_if_it_cannot_be_split(spark, tmp_path, plan
     assert ("Exchange" in plan_of(read_spread(spark, str(tmp_path), "avro_archive"))) == is_shuffled
 
 
-def session_on(master, folder):
-    """A stand-in for a session with this master and value of spark.checkpoint.dir."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
-
-
-def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
-    assert new_location(session_on("yarn", "hdfs://shared/"), "rows").startswith("hdfs://shared/rows-")
+def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
+    folder = shared_folder(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")
+    assert new_location(spark, "rows").startswith(f"{shared_folder(spark)}/rows-")
+    assert folder.removeprefix("file://") in spark.sparkContext.getCheckpointDir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session_on(master, None))
+        shared_folder(session)

@@ -40,15 +40,15 @@ def test_compressed_files_are_read_as_their_text(spark, tmp_path):
     assert bag(read_lines(spark, str(tmp_path)).drop("file_path")) == Counter([(1, "a"), (2, "b")])
 
 
-def test_arriving_files_are_stamped_and_taken_once(spark, tmp_path):
+def test_arriving_files_are_stamped_and_taken_once_however_old(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, modified in (("a", 1_700_000_000), ("b", 1_700_000_060)):
+    for name, modified in (("a", 1_700_000_000), ("b", 1_600_000_000)):
         (tmp_path / "in" / name).write_text(f"{name}\n")
         os.utime(tmp_path / "in" / name, (modified, modified))
         table = Table(spark, f"{tmp_path}/out")
         StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/in"), table)
     stamped = table.read().select("ingested_at", "line")
-    assert bag(stamped) == Counter([(at(1_700_000_000), "a"), (at(1_700_000_060), "b")])
+    assert bag(stamped) == Counter([(at(1_700_000_000), "a"), (at(1_600_000_000), "b")])
 
 
 def test_a_large_arriving_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
