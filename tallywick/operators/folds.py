@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName
 from tallywick.operators.running import running_total
-from tallywick.operators.slices import SLICE, plan_slices
+from tallywick.operators.slices import SLICE, TURN, plan_slices
 from tallywick.workspace import cut_lineage, materialize
 
 # The most records of one key that are ever held in memory together.
@@ -78,15 +78,17 @@ def _combine_slices(
     chunk_records: int,
 ) -> DataFrame:
     """Boil each slice of a key down to one record, chunk by chunk, within a single shuffle."""
-    sliced = plan_slices(records, keys, order, row_count=row_count).assign(records)
-    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
+    slicing = plan_slices(records, keys, order, row_count=row_count)
+    each_slice = [TURN, *keys, SLICE]
+    sliced = slicing.deal(slicing.assign(records))
+    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*each_slice).orderBy(*order)))
     items = F.col("_records")
     combined = F.aggregate(F.slice(items, 2, F.size(items)), items[0], fold.combine).alias("_record")
 
     chunk = F.floor(F.col("_place") / chunk_records).alias("_chunk")
-    chunks = placed.groupBy(*keys, SLICE, chunk).agg(_records_in_order())
-    per_chunk = chunks.select(*keys, SLICE, F.col("_chunk").alias("_place"), combined)
-    slices = per_chunk.groupBy(*keys, SLICE).agg(_records_in_order())
+    chunks = placed.groupBy(*each_slice, chunk).agg(_records_in_order())
+    per_chunk = chunks.select(*each_slice, F.col("_chunk").alias("_place"), combined)
+    slices = per_chunk.groupBy(*each_slice).agg(_records_in_order())
     return slices.select(*keys, F.col(SLICE).alias("_place"), combined)
 
 

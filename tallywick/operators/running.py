@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, with_keys
-from tallywick.operators.slices import SLICE, SLICES_PER_TASK, plan_slices
+from tallywick.operators.slices import SLICE, SLICES_PER_TASK, TURN, plan_slices
 from tallywick.session import shuffle_width
 
 NUMBERS_PER_CHUNK = 16_384
@@ -41,7 +41,9 @@ def running_aggregate(
     slicing = plan_slices(rows, keys, order, row_count=row_count)
     sliced = slicing.assign(rows).withColumns({**values, _IS_ROW: F.lit(True)})
     if openings is not None:
-        opening_seeds = openings.select(*keys, *values).withColumns({SLICE: F.lit(0), _IS_ROW: F.lit(False)})
+        # Widening a key's type would change its hash, by which hot keys are known.
+        same_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        opening_seeds = openings.select(*same_keys, *values).withColumns({SLICE: F.lit(0), _IS_ROW: F.lit(False)})
         sliced = sliced.unionByName(opening_seeds, allowMissingColumns=True)
 
     if slicing.cuts:
@@ -51,12 +53,12 @@ def running_aggregate(
         sliced = sliced.unionByName(seeds, allowMissingColumns=True)
 
     so_far = (
-        Window.partitionBy(*keys, SLICE)
+        Window.partitionBy(TURN, *keys, SLICE)
         .orderBy(_IS_ROW, *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    combined = sliced.withColumns({name: combine(name).over(so_far) for name in values})
-    return combined.where(_IS_ROW).drop(_IS_ROW, SLICE)
+    combined = slicing.deal(sliced).withColumns({name: combine(name).over(so_far) for name in values})
+    return combined.where(_IS_ROW).drop(_IS_ROW, SLICE, TURN)
 
 
 def running_total(

@@ -19,6 +19,7 @@ from tallywick.functions.columns import ColumnOrName, sort_key
 from tallywick.session import shuffle_width
 
 SLICE = "_slice"
+TURN = "_turn"
 
 MIN_SLICE_ROWS_SETTING = "tallywick.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -46,7 +47,8 @@ class Slicing:
 
     position: Column
     position_type: T.DataType
-    cuts: Sequence[dict]
+    cuts: Sequence[dict] = ()
+    tasks: int = 1
 
     @property
     def is_hot(self) -> Column:
@@ -58,13 +60,25 @@ class Slicing:
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), _EXACT_TIMES))
-        rows = rows.withColumns({"_cuts": cuts, "_position": self.position, SLICE: F.when(self.is_hot, 0)})
+        # Parsed cuts have nullable fields. Matching that here saves a cast in every comparison.
+        position = self.position.cast(self.position_type.simpleString())
+        rows = rows.withColumns({"_cuts": cuts, "_position": position, SLICE: F.when(self.is_hot, 0)})
         # A binary search for the number of cuts before a hot key's row, one bit per projection.
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = f"{SLICE} + {1 << bit}"
             rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})"))
         return rows.withColumn(SLICE, F.coalesce(F.col(SLICE) + 1, F.lit(0))).drop("_cuts", "_position")
 
+    def deal(self, sliced: DataFrame) -> DataFrame:
+        """Add ``TURN``, and deal slices to the tasks by it. Hashing would often give one task several.
+
+        A window or aggregate by ``TURN``, the keys and ``SLICE`` needs no further shuffle.
+        """
+        if not self.cuts:
+            return sliced.withColumn(TURN, F.lit(0))
+        turn = F.when(F.col(SLICE) > 0, F.col(SLICE)).otherwise(F.hash(self.position["c0"]))
+        return sliced.withColumn(TURN, turn).repartitionById(self.tasks, TURN)
+
 
 def worthwhile_slices(spark: SparkSession, row_count: int, tasks: int) -> int:
     """Enough slices to even out ``tasks``, or fewer where they would be too small to pay off."""
@@ -94,7 +108,7 @@ def plan_slices(
         slices = worthwhile_slices(spark, row_count, shuffle_width(spark))
     slices = min(slices, MAX_SLICES, row_count // 2)
     if slices < 2:
-        return Slicing(position, position_type, [])
+        return Slicing(position, position_type)
 
     stride = min(PROBES_PER_SLICE, row_count // slices)
     probes = positions.sample(fraction=stride * slices / row_count, seed=0)
@@ -106,4 +120,4 @@ def plan_slices(
         return (F.pmod(place + 1, F.lit(stride)) == 0) & probe["c0"].isin(before, after)
 
     cuts = ordered.select(F.to_json(F.filter("probes", is_cut), _EXACT_TIMES)).first()[0]
-    return Slicing(position, position_type, json.loads(cuts))
+    return Slicing(position, position_type, json.loads(cuts), tasks=min(slices, shuffle_width(spark)))

@@ -94,6 +94,12 @@ def test_running_totals_take_computed_keys(spark, tiny_slices):
     assert bag(result) == Counter((i, i % 2, i // 2 + 1) for i in range(40))
 
 
+def test_openings_may_have_a_wider_key_type(spark, tiny_slices):
+    openings = spark.createDataFrame([(7, 100)], "key bigint, running_total bigint")
+    result = running_total(spark.range(40).withColumn("key", F.lit(7)), ["key"], ["id"], openings=openings)
+    assert bag(result) == Counter((i, 7, 101 + i) for i in range(40))
+
+
 def test_a_running_maximum_can_leave_out_the_row_itself(spark, tiny_slices):
     values = [(37 * i) % 101 + i for i in range(120)]
     rows = spark.createDataFrame([(at(5, i), value) for i, value in enumerate(values)], "clock timestamp, value int")

@@ -10,6 +10,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tallywick.operators.lateness import flag_late
+from tallywick.operators.running import running_total
 from tallywick.operators.windows import Tumbling
 from tallywick.plans import archives, counts, lateness, text, times, vocabulary
 from tallywick.session import settings, task_slots
@@ -64,6 +65,15 @@ def test_a_utc_session_formats_times_directly(spark, large_dir, plan_of):
     assert "json" not in plan_of(times.time_format_iso(spark, large_dir)).lower()
 
 
+def test_a_running_total_shuffles_its_rows_once_and_evenly(spark, plan_of):
+    rows = spark.range(800_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
+    totals = running_total(rows, ["key"], ["id"])
+    # The other two shuffles carry one row per slice.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(totals), re.MULTILINE)) == 3
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("running_total").alias("size")).collect()
+    assert max(task.size for task in tasks) < 1.5 * 800_000 / 8
+
+
 def test_lateness_is_decided_without_shuffling_the_records(spark, large_dir, plan_of):
     records = read_table(spark, large_dir, "word_events").dropna(subset="time_s")
     plan = plan_of(flag_late(records, "time_s", RECORD_ORDER, Tumbling(86400), 3600))
