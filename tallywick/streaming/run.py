@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +37,7 @@ class StreamRun:
 
     checkpoint: str
     every: str | None = None
+    _side_streams: list[StreamingQuery] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def inside(cls, output: str, every: str | None = None) -> StreamRun:
@@ -74,12 +75,17 @@ class StreamRun:
 
     @contextmanager
     def alongside(self, name: str, stream: DataFrame, sink: Sink) -> Iterator[None]:
-        """Run a further stream, such as a side output, during a block, and let it catch up afterwards."""
+        """Run a further stream, such as a side output, during a block, and let it catch up afterwards.
+
+        If it fails, the main stream stops with its error.
+        """
         query = self._start(name, stream, sink)
+        self._side_streams.append(query)
         try:
             yield
             query.processAllAvailable()
         finally:
+            self._side_streams.remove(query)
             query.stop()
 
     def state_table(self, spark: SparkSession, name: str) -> Table:
@@ -96,6 +102,9 @@ class StreamRun:
             query = self._start(_MAIN, stream, sink, output_mode)
             try:
                 while not query.awaitTermination(1):
+                    for side_stream in self._side_streams:
+                        if (error := side_stream.exception()) is not None:
+                            raise error
                     now = time.time()
                     if when_idle is not None and query.lastProgress and not query.status["isTriggerActive"]:
                         when_idle(now)

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywick.jobs.live_words import count_distinct_messages, resume_counts
@@ -13,7 +15,7 @@ from tallywick.streaming.keyed import stream_running_total
 from tallywick.streaming.leaders import keep_leaderboard
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.watermarks import divert_late_records
-from tests.support import at, bag, own_session, write_rows
+from tests.support import Crash, at, bag, own_session, write_rows
 
 
 def deliveries(spark, folder, *batches):
@@ -81,3 +83,14 @@ def test_late_records_are_diverted_and_counted_while_the_others_pass(spark, tmp_
     assert sorted(row.line_id for row in on_time.read().collect()) == [1, 2, 4]
     assert late.table.read().select("line_id", "watermark_s").collect() == [(3, 10)]
     assert late.totals == {"records": 1}
+
+
+def test_a_failing_side_output_stops_a_running_stream(spark, odd_dir, tmp_path):
+    def fail(rows, batch_id):
+        raise Crash
+
+    feeds = stream_table(own_session(spark), odd_dir, "feeds")
+    run = StreamRun(f"{tmp_path}/checkpoint", every="1 second")
+    with pytest.raises(StreamingQueryException, match="Crash"), run.alongside("side", feeds, fail):
+        run.process(feeds, Table(spark, f"{tmp_path}/out"))
+    assert feeds.sparkSession.streams.active == []
