@@ -12,6 +12,9 @@ from tallywick.functions.columns import ColumnOrName, column
 COUNT_RECORD = "WordCount"
 TIMED_COUNT_RECORD = "WordCountWithTime"
 
+# What a row costs in a hash table beyond its fields: null flags, a length and the table's own entry.
+_ROW_OVERHEAD_BYTES = 32
+
 _COUNT_LINE = rf"\A(?:{COUNT_RECORD})?\([a-z0-9_]+,\d{{1,18}}\)\z"
 _TIMED_COUNT_LINE = rf"\A{TIMED_COUNT_RECORD}\([^,]*,\d{{1,9}},\d{{1,18}},[^,]*\)\z"
 
@@ -62,3 +65,17 @@ def approximate_bytes(schema: T.StructType) -> Column:
         else:
             size += 4 if isinstance(field.dataType, T.IntegralType) else 8
     return size
+
+
+def memory_bytes(schema: T.StructType) -> Column:
+    """About how many bytes a row of ``schema`` takes in the hash table of a join."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("long")
+    for field in schema:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            size += F.coalesce(8 * F.array_size(value) + 16, F.lit(0))
+        elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+            size += F.coalesce(2 * F.octet_length(F.to_json(value)), F.lit(0))
+        elif isinstance(kind, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(value) + 7, F.lit(0))
+    return size

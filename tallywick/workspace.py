@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.records import approximate_bytes
+from tallywick.functions.records import memory_bytes
 from tallywick.session import settings
 from tallywick.storage import Folder
 
@@ -58,21 +58,46 @@ def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observat
 
 @dataclass(frozen=True)
 class Stored:
-    """Checkpointed ``rows``, with their ``count``, their ``size`` in bytes and any further ``figures``."""
+    """``rows`` in the shared folder, with their ``count``, their ``size`` in memory and any further ``figures``."""
 
     rows: DataFrame
     count: int
     size: int
     figures: dict[str, Any]
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if fits_broadcast(self.rows.sparkSession, self.size) else self.rows
+
 
 def cut_lineage(rows: DataFrame, **figures: Column) -> Stored:
     """Checkpoint ``rows`` in the shared folder, and measure them in the same pass."""
     shared_folder(rows.sparkSession)
-    watched, observation = observed(rows, count=F.count("*"), size=F.sum(approximate_bytes(rows.schema)), **figures)
-    checkpointed = watched.checkpoint()
+    return _measured(rows, lambda watched: watched.checkpoint(), figures)
+
+
+def store(rows: DataFrame, path: str | None = None, /, **figures: Column) -> Stored:
+    """``materialize`` the rows, and measure them in the same pass."""
+    return _measured(rows, lambda watched: materialize(watched, path), figures)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Stored]]:
+    """A form of ``store`` whose tables are removed when the block ends."""
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.fresh_name("scratch-")
+    try:
+        yield lambda rows, **figures: store(rows, folder.child(f"{name}/{uuid.uuid4().hex}"), **figures)
+    finally:
+        folder.discard(name)
+
+
+def _measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame], figures: dict[str, Column]) -> Stored:
+    watched, observation = observed(rows, count=F.count("*"), size=F.sum(memory_bytes(rows.schema)), **figures)
+    saved = save(watched)
     measured = dict(observation.get)
-    return Stored(checkpointed, measured.pop("count"), measured.pop("size") or 0, measured)
+    return Stored(saved, measured.pop("count"), measured.pop("size") or 0, measured)
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -88,8 +113,7 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     """
     if size is not None and fits_broadcast(rows.sparkSession, size):
         return F.broadcast(rows)
-    stored = cut_lineage(rows)
-    return F.broadcast(stored.rows) if fits_broadcast(rows.sparkSession, stored.size) else stored.rows
+    return cut_lineage(rows).join_side
 
 
 @contextmanager
