@@ -20,7 +20,7 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 _ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d?:\d\d?:\d\d"
 _ISO_FRACTION = r"(\.\d{1,3})?"
-_ISO_ZONE = r"(Z|[+-]\d\d:\d\d)\z"
+_ISO_ZONE = r"(Z|[+-]\d\d:[0-5]\d)\z"
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
 
 
@@ -28,10 +28,15 @@ def parse_iso(text: ColumnOrName, *, fraction: bool = False) -> Column:
     """The instant that ISO text such as ``2024-12-30T7:4:09+05:30`` names, or null if it names none.
 
     Hour and minute may be unpadded, the zone is required and nothing is trimmed. ``fraction``
-    allows one to three digits after the seconds.
+    allows one to three digits after the seconds. The offset may have any number of hours.
     """
     shape = _ISO_LOCAL + (_ISO_FRACTION if fraction else "") + _ISO_ZONE
-    return F.when(column(text).rlike(shape), column(text).try_cast(T.TimestampType()))
+    zoned = F.replace(text, F.lit("Z"), F.lit("+00:00"))
+    # Spark refuses offsets beyond 18 hours, so it reads the local time as UTC and the offset is taken off.
+    local = F.concat(F.left(zoned, F.length(zoned) - 6), F.lit("Z")).try_cast(T.TimestampType())
+    minutes = F.substring(zoned, -5, 2).try_cast("long") * 60 + F.substring(zoned, -2, 2).try_cast("long")
+    offset = F.when(F.substring(zoned, -6, 1) == "-", -MICROS).otherwise(MICROS) * minutes * MINUTE
+    return F.when(column(text).rlike(shape), F.timestamp_micros(F.unix_micros(local) - offset))
 
 
 def epoch_seconds(instant: ColumnOrName) -> Column:

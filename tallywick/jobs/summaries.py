@@ -64,11 +64,13 @@ def cluster_by_daytime(
     return model.assign(profiles, "profile").drop("profile")
 
 
-def backtest_daily_rhythm(records: DataFrame, key: str, instant: ColumnOrName, output: str) -> DataFrame:
+def backtest_daily_rhythm(
+    records: DataFrame, key: str, instant: ColumnOrName, output: str, *, burst_ratio: float | None = None
+) -> DataFrame:
     """Store each key's rhythm as fitted on all but the last UTC day, and forecast that day's hours.
 
     Returns per key and ``window_start`` the ``actual`` number of records, the ``baseline`` of the
-    key's mean per training hour, and what the model ``predicted``.
+    key's mean per training hour, and what the model ``predicted``. See ``fit_daily_rhythm`` for ``burst_ratio``.
     """
     hour = floor_to(epoch_seconds(instant), HOUR).alias("hour")
     midnight = floor_to("hour", DAY)
@@ -78,7 +80,7 @@ def backtest_daily_rhythm(records: DataFrame, key: str, instant: ColumnOrName, o
 
     training, days = hourly.rows.where(F.col("hour") < held_out), (held_out - first_day) // DAY
     baselines = training.groupBy(key).agg((F.sum("records") / (max(days, 1) * HOURS_PER_DAY)).alias("baseline"))
-    model = materialize(fit_daily_rhythm(training, key, days).join(baselines, key), output)
+    model = materialize(fit_daily_rhythm(training, key, days, burst_ratio=burst_ratio).join(baselines, key), output)
     hours = F.explode(F.sequence(F.lit(held_out).cast("long"), F.lit(held_out + DAY - HOUR), F.lit(HOUR)))
     compared = model.withColumn("hour", hours).join(hourly.rows, [key, "hour"], "left")
     return compared.select(

@@ -16,10 +16,6 @@ HOURS_PER_DAY = DAY // HOUR
 # Three waves follow a peak, a night-time trough and a shoulder, but not a single burst.
 HARMONICS = 3
 
-# A one-off burst is no rhythm, so an hour weighs at most this many times the same hour of all other days.
-BURST_RATIO = 2
-MIN_DAYS_TO_TELL_BURSTS = 3
-
 
 def hour_of_day(seconds: ColumnOrName) -> Column:
     """The UTC hour, from 0 to 23, of epoch seconds."""
@@ -34,16 +30,21 @@ def daytime_counts(rows: DataFrame, key: str, seconds: ColumnOrName, records: Co
     return hourly.groupBy(key).agg(F.sum("records").alias("records"), F.array(*slots).alias("by_hour"))
 
 
-def fit_daily_rhythm(hourly: DataFrame, key: str, days: int, harmonics: int = HARMONICS) -> DataFrame:
+def fit_daily_rhythm(
+    hourly: DataFrame, key: str, days: int, harmonics: int = HARMONICS, *, burst_ratio: float | None = None
+) -> DataFrame:
     """Fit each key's records per hour as a ``level`` plus daily ``waves``, by least squares.
 
     ``hourly`` holds the ``records`` per key and ``hour``, in epoch seconds, of ``days`` whole days.
     Over whole days the waves are orthogonal, so each coefficient is a weighted sum of 24 counts.
+
+    A one-off burst is no rhythm. With a ``burst_ratio``, an hour weighs at most that many times
+    the same hour of all other days together, plus one. That needs several days; the default caps nothing.
     """
     hours = max(days, 1) * HOURS_PER_DAY
-    if days >= MIN_DAYS_TO_TELL_BURSTS:
+    if burst_ratio is not None:
         on_other_days = F.sum("records").over(Window.partitionBy(key, hour_of_day("hour"))) - F.col("records")
-        hourly = hourly.withColumn("records", F.least("records", BURST_RATIO * (on_other_days + 1)))
+        hourly = hourly.withColumn("records", F.least("records", burst_ratio * (on_other_days + 1)))
     counts = daytime_counts(hourly, key, "hour", "records")
 
     def coefficient(curve: Callable[[Column], Column], harmonic: Column) -> Column:

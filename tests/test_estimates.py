@@ -142,5 +142,6 @@ def test_held_out_counts_do_not_influence_the_forecast(spark, tmp_path):
 
 def test_a_single_burst_does_not_become_part_of_the_rhythm(spark):
     counts = [(1, hour * 3600, 1_000_000 if hour == 30 else 100) for hour in range(4 * 24)]
-    model = fit_daily_rhythm(spark.createDataFrame(counts, "feed int, hour bigint, records bigint"), "feed", days=4)
+    hourly = spark.createDataFrame(counts, "feed int, hour bigint, records bigint")
+    model = fit_daily_rhythm(hourly, "feed", days=4, burst_ratio=2)
     assert 100 <= model.select(predict_hour(F.lit(6 * 3600))).first()[0] < 150

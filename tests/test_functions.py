@@ -39,6 +39,7 @@ def test_only_one_final_carriage_return_is_dropped(spark):
 
 def test_iso_spellings_of_one_instant_agree(spark, any_zone):
     spellings = ["2017-04-27T01:01:05Z", "2017-04-27T1:1:05Z", "2017-04-27T6:31:05+05:30", "2017-04-26T17:01:05-08:00"]
+    spellings += ["2017-04-27T20:01:05+19:00", "2017-04-22T21:02:05-99:59"]
     check(spark, times.epoch_seconds(times.parse_iso("value")), dict.fromkeys(spellings, 1493254865))
 
 
