@@ -65,6 +65,11 @@ def is_committed(path: ColumnOrName) -> Column:
     return file_name(path).startswith(COMMITTED_PREFIX)
 
 
+def is_committed_in_hour(path: ColumnOrName) -> Column:
+    """Whether ``path``, relative to its tree, names a committed file directly in an hour folder."""
+    return column(path).rlike(rf"\A{_HOUR_FOLDER}/{COMMITTED_PREFIX}[^/]*\z")
+
+
 def is_unfinished(path: ColumnOrName) -> Column:
     """Whether ``path`` names a file that its writer still had open."""
     return file_name(path).startswith(UNFINISHED_PREFIX) & column(path).endswith(UNFINISHED_SUFFIX)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tallywick.functions import records
 from tallywick.functions.buckets import file_name
 from tallywick.functions.text import lower_case, non_empty, split_text, without_trailing_empties
-from tallywick.operators.running import running_total
 from tallywick.operators.tokens import tokenize, unit_counts
 from tallywick.plans.sql import FEED_TOKENS
-from tallywick.sinks.routing import caching, through
+from tallywick.sinks.routing import through
 from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files
 from tallywick.sources.tables import read_spread, read_table
-from tallywick.sources.text import read_lines, stream_lines
+from tallywick.sources.text import arriving_files, lines_of, read_lines
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
 
@@ -36,34 +35,23 @@ def source_text_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, unpack_text_files(spark, data_dir)).select(unpacked_file_id(), "line_no", "line")
 
 
-def _sql_file_lines(body: str) -> str:
-    return rf"""
+FILE_LINES_SQL = r"""
 SELECT file_id, line_no, regexp_replace(piece, '\r$', '') AS line
 FROM (
     SELECT file_id, len(pieces) AS last_no, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS line_no
-    FROM (SELECT file_id, string_split({body}, chr(10)) AS pieces FROM text_files)
+    FROM (SELECT file_id, string_split(body, chr(10)) AS pieces FROM text_files)
 )
 WHERE line_no < last_no OR piece <> ''
 """
 
 
-FILE_LINES_SQL = _sql_file_lines("body")
-
-
 def source_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a watched folder, taken as a stream and appended to a table with their numbers."""
-
-    def numbered(lines: DataFrame) -> DataFrame:
-        return running_total(lines, ["file_id"], ["place"], into="line_no").select("file_id", "line_no", "line")
-
-    lines = stream_lines(spark, unpack_text_files(spark, data_dir)).select(unpacked_file_id(), "place", "line")
     output = new_location(spark, "lines")
-    table = Table(spark, output, schema="file_id bigint, line_no bigint, line string")
-    StreamRun.inside(output).process(lines, caching(through(numbered, table)))
-    return table.read()
-
-
-STREAMED_FILE_LINES_SQL = _sql_file_lines(r"regexp_replace(body, '^\x{feff}', '')")
+    table = Table(spark, output, schema="file_path string, line_no bigint, line string")
+    files = arriving_files(spark, unpack_text_files(spark, data_dir))
+    StreamRun.inside(output).process(files, through(lines_of, table))
+    return table.read().select(unpacked_file_id(), "line_no", "line")
 
 
 def text_lower(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,88 +1,95 @@
-"""Reading and checking trees of Avro files that may be damaged."""
+"""Reading and checking trees of Avro files that may be damaged.
+
+One rule holds however Spark splits a file: it gives the records of the blocks before its first
+incomplete or unreadable one. Spark decodes the records, and the framing of the file says which
+of them count.
+"""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywick.formats import TIMED_COUNT_SCHEMA, AvroFormat
-from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, is_committed, scanned_path
+from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, is_committed_in_hour, scanned_path
 from tallywick.operators.custom import flat_map
+from tallywick.session import few_listing_tasks
 from tallywick.sources.buckets import buckets_between
-from tallywick.sources.files import list_files
+from tallywick.sources.files import list_files, relative_path, scan_files
 from tallywick.sources.tables import pack_small_files
-from tallywick.storage import Folder, open_in_task
+from tallywick.storage import glob_escape
+from tallywick.workspace import Stored, broadcast_if_small, materialize, store
 
 SIGNATURE = b"Obj\x01"
 MARKER_BYTES = 16
 
 _LAYOUT_SCHEMA = (
-    "file_path string, size bigint, codec string, blocks bigint, records bigint, payload_bytes bigint, problem string"
+    "file_path string, size bigint, codec string, blocks array<struct<start: bigint, through: bigint>>, "
+    "records bigint, payload_bytes bigint, problem string"
 )
 
 
 class Layout(NamedTuple):
-    """What the framing of an Avro file says, counting complete blocks only."""
+    """What the framing of an Avro file says, counting complete blocks only.
+
+    Each of the ``blocks`` is where the marker before it starts, and the records up to its end.
+    """
 
     codec: str | None
-    blocks: int
+    blocks: list[tuple[int, int]]
     records: int
     payload_bytes: int
     problem: str | None
 
 
+class AvroTree(NamedTuple):
+    """Stored ``records``, and the ``files`` they came from with ``records_read`` and any ``problem``.
+
+    A record has its relative ``file_path``, its ``bucket``, the fields of the reader schema, matched
+    by name, and a ``record_no`` that tells even equal ones apart.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
+    @property
+    def damaged(self) -> DataFrame:
+        return self.files.dropna(subset="problem")
+
+
 def read_avro_tree(
     spark: SparkSession, root: str, schema: str = TIMED_COUNT_SCHEMA, *, hours: tuple[str, str] | None = None
-) -> DataFrame:
-    """The records of the committed files in the hour folders of ``root``.
+) -> AvroTree:
+    """Decode the committed files in the hour folders of ``root``.
 
-    Each has its ``file_path`` relative to ``root``, its ``bucket`` and the fields of the reader
-    ``schema``, matched by name. A damaged file gives the records of its complete blocks; see
-    ``damaged_files`` for which those are. With ``hours``, a first and a last bucket, no file
-    outside that range is listed or opened.
+    With ``hours``, a first and a last bucket, no file outside that range is listed or opened.
     """
-    paths = [root] if hours is None else buckets_between(spark, root, *hours)
-    records = AvroFormat(schema).load(
-        spark, paths, recursiveFileLookup=True, pathGlobFilter=f"{COMMITTED_PREFIX}*", ignoreCorruptFiles=True
-    )
-    in_hour_folders = records.where(F.col("_metadata.file_path").rlike(r"/\d{4}/\d\d/\d\d/\d\d/[^/]+\z"))
-    file_path = F.substring_index(scanned_path(), "/", -5)
-    located = in_hour_folders.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), "*")
-    return pack_small_files(located)
-
+    folders = [""] if hours is None else buckets_between(spark, root, *hours)
+    return _read(list_files(spark, root, folders).where(is_committed_in_hour("file_path")), root, folders, schema)
 
-def avro_layouts(spark: SparkSession, root: str, where: Column) -> DataFrame:
-    """One row per file below ``root`` that passes ``where``: ``file_path``, ``size`` and its ``Layout``."""
-    file_system, base = open_in_task(Folder(spark, root).qualified())
 
-    def measure(file_path: str, size: int) -> Iterator[tuple]:
-        with io.BufferedReader(file_system.open_input_file(f"{base}/{file_path}")) as file:
-            yield file_path, size, *read_layout(file, size)
+def read_avro_files(listed: DataFrame, root: str, schema: str = TIMED_COUNT_SCHEMA) -> AvroTree:
+    """Decode just the ``listed`` committed files of ``root``. Their names are collected, as for any scan."""
+    return _read(listed, root, _names(listed), schema)
 
-    return flat_map(list_files(spark, root).where(where).select("file_path", "size"), measure, _LAYOUT_SCHEMA)
 
+def avro_layouts(files: DataFrame) -> DataFrame:
+    """The ``file_path``, ``size`` and ``Layout`` of each file with a ``body``."""
 
-def damaged_files(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
-    """The committed files that were not read in full: ``file_path``, ``problem`` and ``records_read``.
+    def measure(file_path: str, body: bytes) -> Iterator[tuple]:
+        yield file_path, len(body), *read_layout(io.BytesIO(body), len(body))
 
-    ``records`` is what ``read_avro_tree`` gave. Comparing it with the number that each file's
-    framing promises also reveals corrupt blocks, unfit schemas and read errors that were skipped.
-    """
-    read = records.groupBy("file_path").agg(F.count("*").alias("records_read"))
-    layouts = avro_layouts(spark, root, is_committed("file_path"))
-    files = layouts.join(read, "file_path", "left").fillna(0, "records_read")
-    problem = F.coalesce("problem", F.when(F.col("records_read") < F.col("records"), "records not decoded"))
-    return files.select("file_path", problem.alias("problem"), "records_read").dropna(subset="problem")
+    return flat_map(files.select("file_path", "body"), measure, _LAYOUT_SCHEMA)
 
 
 def read_layout(file: BinaryIO, size: int) -> Layout:
     """Step through the header and block frames of an Avro file, skipping the records themselves."""
     if file.read(len(SIGNATURE)) != SIGNATURE:
-        return Layout(None, 0, 0, 0, "not Avro" if size else "empty")
+        return Layout(None, [], 0, 0, "not Avro" if size else "empty")
 
     def length() -> int:
         count = _read_long(file)
@@ -90,7 +97,7 @@ def read_layout(file: BinaryIO, size: int) -> Layout:
             raise EOFError
         return count
 
-    codec, blocks, records, payload_bytes = None, 0, 0, 0
+    codec, blocks, records, payload_bytes = None, [], 0, 0
     try:
         metadata = {}
         while entries := _read_long(file):
@@ -103,16 +110,88 @@ def read_layout(file: BinaryIO, size: int) -> Layout:
         named = metadata.get(b"avro.codec", b"null").decode(errors="replace")
         codec = "uncompressed" if named == "null" else named
         while file.tell() < size:
-            block_records, block_bytes = _read_long(file), length()
+            start, block_records, block_bytes = file.tell() - MARKER_BYTES, _read_long(file), length()
             file.seek(block_bytes, io.SEEK_CUR)
-            if file.read(MARKER_BYTES) != marker:
+            if file.read(MARKER_BYTES) != marker or not 0 <= block_records < 1 << 31:
                 raise EOFError
-            blocks, records, payload_bytes = blocks + 1, records + block_records, payload_bytes + block_bytes
+            records, payload_bytes = records + block_records, payload_bytes + block_bytes
+            blocks.append((start, records))
     except EOFError:
         return Layout(codec, blocks, records, payload_bytes, "broken header" if codec is None else "broken block")
     return Layout(codec, blocks, records, payload_bytes, None)
 
 
+def _read(listed: DataFrame, root: str, names: Sequence[str], schema: str) -> AvroTree:
+    """Spark skips read errors like damage. So files that come up short are read again, and must give the same."""
+    spark = listed.sparkSession
+    scanned, files = _decode(spark, root, names, schema)
+    if files.figures["short"]:
+        short = files.rows.where(_is_short()).select("file_path", "records_read")
+        _, again = _decode(spark, root, _names(short), schema)
+        if unsteady := short.subtract(again.rows.select(short.columns)).first():
+            raise OSError(f"two reads of {root}/{unsteady.file_path} gave different records; try again")
+    if files.figures["overread"]:
+        splits = files.rows.where(_is_overread()).select("*", F.inline("splits"))
+        end = (F.col("first_no") + F.col("records_read") - F.col("before")).alias("_end")
+        ends = broadcast_if_small(splits.select("file_path", "_split", end))
+        scanned = scanned.join(ends, ["file_path", "_split"], "left").where("_end IS NULL OR record_no < _end")
+    reported = listed.select("file_path").join(files.rows, "file_path", "left").fillna(0, "records_read")
+    problem = F.coalesce("problem", F.when(F.isnull("records"), "empty").when(_is_short(), "records not decoded"))
+    report = reported.select("file_path", problem.alias("problem"), "records_read")
+    return AvroTree(scanned.drop("_split", "_end"), report)
+
+
+def _decode(spark: SparkSession, root: str, names: Sequence[str], schema: str) -> tuple[DataFrame, Stored]:
+    """Whatever each split could decode, and per file how many of those ``scanned`` count as ``records_read``.
+
+    A split stops at damage, but the next one starts afresh. So the records are unbroken only up to
+    the first split before which fewer were decoded than the framing promises.
+    """
+    committed = f"{COMMITTED_PREFIX}*"
+    paths = [glob_escape(f"{root.rstrip('/')}/{name}") for name in names]
+    with few_listing_tasks(spark):
+        scan = AvroFormat(schema).load(
+            spark, paths, recursiveFileLookup=True, pathGlobFilter=committed, ignoreCorruptFiles=True
+        )
+    file_path, split = F.substring_index(scanned_path(), "/", -5), F.col("_metadata.file_block_start").alias("_split")
+    wanted = scan.where(is_committed_in_hour(relative_path(spark, root)))
+    located = wanted.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), split, "*")
+    scanned = materialize(pack_small_files(located, scan).withColumn("record_no", F.monotonically_increasing_id()))
+
+    extent = F.count("*").alias("rows"), F.min("record_no").alias("first_no")
+    counted = scanned.groupBy("file_path", "_split").agg(*extent)
+    before = F.sum("rows").over(Window.partitionBy("file_path").orderBy("_split")) - F.col("rows")
+    splits = F.sort_array(F.collect_list(F.struct("_split", "before", "first_no"))).alias("splits")
+    decoded = counted.withColumn("before", before).groupBy("file_path").agg(splits, F.sum("rows").alias("scanned"))
+    layouts = avro_layouts(scan_files(spark, root, names, is_committed_in_hour("file_path"), pathGlobFilter=committed))
+
+    def follows_a_loss(own: Column) -> Column:
+        return own["before"] != _records_of(F.filter("blocks", lambda block: block["start"] < own["_split"]))
+
+    unbroken = F.coalesce(F.get(F.filter("splits", follows_a_loss), 0)["before"], "scanned", F.lit(0))
+    in_whole_blocks = F.transform(
+        F.array(unbroken), lambda most: _records_of(F.filter("blocks", lambda block: block["through"] <= most))
+    )
+    files = layouts.join(decoded, "file_path", "left").withColumn("records_read", in_whole_blocks[0]).drop("blocks")
+    return scanned, store(files, short=F.count_if(_is_short()), overread=F.count_if(_is_overread()))
+
+
+def _is_short() -> Column:
+    return F.col("records_read") < F.col("records")
+
+
+def _is_overread() -> Column:
+    return F.col("records_read") < F.col("scanned")
+
+
+def _records_of(first_blocks: Column) -> Column:
+    return F.coalesce(F.array_max(first_blocks["through"]), F.lit(0))
+
+
+def _names(files: DataFrame) -> list[str]:
+    return files.select("file_path").toArrow()["file_path"].to_pylist()
+
+
 def _read_long(file: BinaryIO) -> int:
     """Avro's zigzag integer of up to ten bytes."""
     zigzag = 0

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallywick.formats import FileFormat
 from tallywick.functions.buckets import bucket_of, scanned_path
+from tallywick.operators.running import running_total
 from tallywick.session import few_listing_tasks
 from tallywick.sources.positions import number_records
 from tallywick.storage import Folder
+from tallywick.workspace import broadcast_if_small
+
+# Object stores allow no longer names.
+MAX_PATH_BYTES = 1024
 
 
 def read_buckets(spark: SparkSession, root: str, file_format: FileFormat, depth: int = 4) -> DataFrame:
@@ -18,8 +24,28 @@ def read_buckets(spark: SparkSession, root: str, file_format: FileFormat, depth:
     return records.select(bucket_of(scanned_path(), depth).alias("bucket"), "*")
 
 
+def read_buckets_in_order(spark: SparkSession, root: str, file_format: FileFormat, depth: int = 4) -> DataFrame:
+    """``read_buckets`` with each record's ``pos`` from 0 in its folder, whose files are taken in name order.
+
+    This is for files of limited size, as a sink writes them. Each is numbered by one task and
+    shifted by the records of the files before it, so no copy of the records is stored.
+    """
+    records = read_buckets(spark, root, file_format, depth)
+    located = records.withColumn("_file", F.col("_metadata.file_name"))
+    files = located.groupBy("bucket", "_file").agg(F.count("*").alias("_rows"))
+    file_count = len(records.inputFiles())
+    through = running_total(files, ["bucket"], ["_file"], "_rows", into="_through", row_count=file_count)
+    shifts = through.select("bucket", "_file", (F.col("_through") - F.col("_rows") - 1).alias("_shift"))
+
+    place = {"_split": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
+    in_file = F.row_number().over(Window.partitionBy("bucket", "_file").orderBy("_split", "_row"))
+    numbered = located.withColumns(place).withColumn("_row", in_file)
+    shifted = numbered.join(broadcast_if_small(shifts, file_count * MAX_PATH_BYTES), ["bucket", "_file"])
+    return shifted.select("bucket", (F.col("_row") + F.col("_shift")).alias("pos"), *records.columns[1:])
+
+
 def read_in_order(spark: SparkSession, root: str, file_format: FileFormat) -> DataFrame:
-    """The records of the files in ``root``, with their ``line_no`` from 1 when read in name order."""
+    """The records of the files in ``root``, of any size, with their ``line_no`` from 1 when read in name order."""
     records = file_format.load(spark, root)
     return number_records(records, [], into="line_no").select("line_no", *records.columns)
 
@@ -31,7 +57,7 @@ def stored_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def buckets_between(spark: SparkSession, root: str, first: str, last: str) -> list[str]:
-    """The locations of the existing buckets from ``first`` to ``last``, such as ``2024/12/31/12``.
+    """The existing buckets from ``first`` to ``last``, such as ``2024/12/31/12``.
 
     Bare folder names give Spark nothing to prune by. This descends only into the years, months and
     days that overlap the range, so the cost does not depend on the size of the rest of the tree.
@@ -44,4 +70,4 @@ def buckets_between(spark: SparkSession, root: str, first: str, last: str) -> li
     for depth in range(1, len(lowest) + 1):
         below = ([*parent, name] for parent in found for name in folder.names("/".join(parent)))
         found = [path for path in below if lowest[:depth] <= path <= highest[:depth]]
-    return [folder.child("/".join(path)) for path in found]
+    return ["/".join(path) for path in found]

@@ -1,4 +1,4 @@
-"""A folder tree as a table of files.
+"""A folder tree as a table of files, on any file system that the session is configured for.
 
 Spark's own readers skip empty files and names that start with ``_`` or ``.``, which are just the
 ones that a killed writer leaves behind. These readers see them all.
@@ -6,52 +6,75 @@ ones that a killed writer leaves behind. These readers see them all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.operators.custom import flat_map
-from tallywick.session import task_slots
-from tallywick.storage import Folder, open_in_task
+from tallywick.functions.buckets import scanned_path
+from tallywick.session import few_listing_tasks, task_slots
+from tallywick.sources.tables import pack_small_files
+from tallywick.storage import Folder, glob_escape, open_in_task
+from tallywick.workspace import new_location
 
-# Year, month and day folders are found up front, and the days are listed by tasks.
-PLANNED_LEVELS = 3
+# A listing is stored in pieces of this many files, so that it never has to fit in memory.
+FILES_PER_PIECE = 200_000
 
+_LISTING_SCHEMA = "file_path string, size bigint, modified_at timestamp"
+_HIDDEN = r"(\A|/)[_.]"
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``: its relative ``file_path``, ``size`` and ``modified_at``."""
-    file_system, base = open_in_task(Folder(spark, root).qualified())
 
-    def entries(folder: str, recursive: bool) -> list[arrow_fs.FileInfo]:
-        return file_system.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive))
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The relative ``file_path``, ``size`` and ``modified_at`` of every file now in these ``folders`` of ``root``."""
+    tree, location = Folder(spark, root), new_location(spark, "listing")
+    if not tree.exists():
+        raise FileNotFoundError(root)
+    entries, pieces = chain.from_iterable(map(tree.files, folders)), []
+    while piece := list(islice(entries, FILES_PER_PIECE)):
+        names, sizes, times, _ = zip(*piece)
+        table = pa.table({"file_path": names, "size": sizes, "modified_at": pa.array(times, pa.timestamp("ms", "UTC"))})
+        pieces.append(f"{location}/{len(pieces)}")
+        spark.createDataFrame(table, _LISTING_SCHEMA).coalesce(1).write.parquet(pieces[-1])
+    return spark.read.schema(_LISTING_SCHEMA).parquet(*pieces)
 
-    def files_in(folder: str, recursive: bool) -> Iterator[tuple]:
-        for entry in entries(folder, recursive):
-            if entry.is_file:
-                yield entry.path[len(base) + 1 :], entry.size, entry.mtime
 
-    upper, lowest = [], [base]
-    for _ in range(PLANNED_LEVELS):
-        upper += lowest
-        lowest = [entry.path for folder in lowest for entry in entries(folder, False) if not entry.is_file]
-    folders = pa.table({"folder": upper + lowest, "recursive": [False] * len(upper) + [True] * len(lowest)})
-    files = flat_map(spark.createDataFrame(folders), files_in, "file_path string, size bigint, modified_at timestamp")
-    # One folder may hold a large share of the files, so spread them before anything opens them.
-    return files.repartition(task_slots(spark), "file_path")
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """The path of a scanned row's file, relative to ``root``."""
+    depth = len(Folder(spark, root).qualified().partition(":")[2].strip("/").split("/"))
+    return F.regexp_replace(scanned_path(), rf"\A[^:]*:/*([^/]+/){{{depth}}}", "")
+
+
+def scan_files(
+    spark: SparkSession, root: str, names: Sequence[str] = ("",), where: Column | None = None, **options: object
+) -> DataFrame:
+    """The visible, non-empty files at or below ``names``, as in ``read_files``. Each may have up to 2 GB."""
+    paths = [glob_escape(f"{root.rstrip('/')}/{name}") for name in names]
+    with few_listing_tasks(spark):
+        scan = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True, **options)
+    columns = relative_path(spark, root), "_metadata.file_size", "_metadata.file_modification_time", "content"
+    files = scan.select(*columns).toDF("file_path", "size", "modified_at", "body")
+    return pack_small_files(files if where is None else files.where(where), scan)
 
 
 def read_files(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
-    """``list_files`` with each file's bytes as ``body``. Only files that pass ``where`` are opened."""
-    file_system, base = open_in_task(Folder(spark, root).qualified())
-    files = list_files(spark, root).where(F.lit(True) if where is None else where)
+    """``list_files`` with each file's bytes as ``body``. Only files that pass ``where`` are opened.
+
+    Spark cannot open hidden files, so tasks read those, and only those, through Arrow's file systems.
+    """
+    wanted = F.lit(True) if where is None else where
+    listed, uri = list_files(spark, root).where(wanted), Folder(spark, root).qualified()
+    is_hidden, is_empty = F.col("file_path").rlike(_HIDDEN), F.col("size") == 0
 
     def with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            file_system, base = open_in_task(uri)
             for place, path in enumerate(batch["file_path"].to_pylist()):
                 with file_system.open_input_file(f"{base}/{path}") as file:
                     yield batch.slice(place, 1).append_column("body", pa.array([file.read()], pa.binary()))
 
-    return files.mapInArrow(with_bodies, f"{files.schema.toDDL()}, body binary")
+    empty = listed.where(is_empty).withColumn("body", F.lit(b""))
+    hidden = listed.where(is_hidden & ~is_empty).repartition(task_slots(spark), "file_path")
+    visible = scan_files(spark, root, where=wanted & ~is_hidden & ~is_empty)
+    return visible.union(empty).union(hidden.mapInArrow(with_bodies, f"{_LISTING_SCHEMA}, body binary"))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.sources.tables import SCHEMAS, spread, stream_files
-from tallywick.sources.text import read_lines, stream_lines
+from tallywick.sources.tables import SCHEMAS, BatchLimit, spread, stream_files
+from tallywick.sources.text import read_lines, stream_lines_for_words
 
 LINE_FORMATS = ("parquet", "json", "text")
 
@@ -18,13 +18,12 @@ class LineSource:
     """Lines at a location on any file system, with ``line_id``, ``received_at``, ``sent_iso`` and ``line``.
 
     Parquet and JSON files hold the ``feed_lines`` schema. Plain text files have no event time, and
-    their lines are identified by file and place in it. ``files_per_batch`` bounds the micro-batches
-    of a stream, and then requires that older files hold earlier lines.
+    their lines are identified by file and place in it. ``limit`` bounds the micro-batches of a stream.
     """
 
     path: str
     file_format: str = "parquet"
-    files_per_batch: int | None = None
+    limit: BatchLimit = BatchLimit()
 
     def __post_init__(self) -> None:
         if self.file_format not in LINE_FORMATS:
@@ -40,11 +39,10 @@ class LineSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines as their files arrive."""
-        limit = self.files_per_batch
         if self.file_format == "text":
-            lines = _as_feed_lines(stream_lines(spark, self.path, files_per_batch=limit), "place", F.col("ingested_at"))
+            lines = _as_feed_lines(stream_lines_for_words(spark, self.path, self.limit), "place", F.col("ingested_at"))
         else:
-            lines = stream_files(spark, self.path, SCHEMAS["feed_lines"], self.file_format, files_per_batch=limit)
+            lines = stream_files(spark, self.path, SCHEMAS["feed_lines"], self.file_format, limit=self.limit)
         return spread(lines, self.path, self.file_format)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.running import running_total
@@ -40,8 +40,8 @@ def place_in_file() -> Column:
     return F.struct(split.alias("split"), F.arrow_udf(count_rows, "bigint").asNondeterministic()(split).alias("row"))
 
 
-def number_records(scan: DataFrame, groups: Sequence[str], *, into: str, first: int = 1) -> DataFrame:
-    """Number the rows of a file scan per group, by file name and then by their place in the file.
+def number_records(scan: DataFrame, groups: Sequence[str], *, into: str) -> DataFrame:
+    """Number the rows of a file scan per group from 1, by file name and then by their place in the file.
 
     Files may be of any size. Each split counts its own rows, and a table with one row per split
     says what to add, so the rows are not sorted. They are stored first, because a second scan need
@@ -58,6 +58,6 @@ def number_records(scan: DataFrame, groups: Sequence[str], *, into: str, first:
     )
     splits = cut_lineage(located.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row")))
     summed = running_total(splits.rows, groups, ["_file", "_split"], "rows", into="through", row_count=splits.count)
-    shifts = summed.select(*split, (F.col("through") - F.col("rows") - F.col("first_row") + first).alias("_shift"))
+    shifts = summed.select(*split, (F.col("through") - F.col("rows") - F.col("first_row") + 1).alias("_shift"))
     numbered = located.join(broadcast_if_small(shifts, splits.size), split)
     return numbered.select(*scan.columns, (F.col("_row") + F.col("_shift")).alias(into))

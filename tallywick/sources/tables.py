@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.session import shuffle_width, task_slots
+from tallywick.session import task_slots
 from tallywick.storage import Folder, glob_escape
 
 # Spark cuts no file into smaller splits than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 TASKS_PER_SLOT = 4
+PACKED_TASK_BYTES = 64 * 1024 * 1024
 
 # By default Spark silently skips an arriving file that is a week older than the newest one.
 MAX_FILE_AGE = "36500d"
@@ -37,6 +41,27 @@ LINE_ORDER = ("received_at", "line_id")
 RECORD_ORDER = ("received_at", "record_id")
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """The most ``files``, or else ``size`` in bytes, of a micro-batch. A batch always takes at least one file.
+
+    Without a limit a batch takes all files that are new, so their rows may lie in any order. With
+    one, older files must hold the earlier records, and streams that depend on the order check that.
+    """
+
+    files: int | None = None
+    size: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.files is not None and self.size is not None:
+            raise ValueError("a batch can be limited by files or by bytes, but not by both")
+
+    @property
+    def options(self) -> dict[str, int]:
+        limits = {"maxFilesPerTrigger": self.files, "maxBytesPerTrigger": self.size}
+        return {name: value for name, value in limits.items() if value is not None}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``, as one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -47,13 +72,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream.
-
-    By default a micro-batch takes all files that are new, so their rows may lie in any order.
-    ``files_per_batch`` bounds it, for tables whose older files hold the earlier records.
-    """
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch=files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
+    """A table as a stream."""
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], limit=limit)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,13 +93,11 @@ def stream_files(
     schema: str,
     file_format: str = "parquet",
     *,
-    files_per_batch: int | None = None,
+    limit: BatchLimit = BatchLimit(),
     **options: object,
 ) -> DataFrame:
     """The records of the files at ``path`` as a stream, oldest file first and each file once."""
-    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **options)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit.options, **options)
     if Folder(spark, path).is_file():
         # A file stream needs a folder or a pattern, so name the one file with a pattern.
         parent, slash, name = path.rpartition("/")
@@ -93,17 +112,17 @@ def spread(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFram
     """
     spark = rows.sparkSession
     slots = task_slots(spark)
-    usage = Folder(spark, path).usage()
-    if usage is None or usage.files >= slots:
+    sizes = [entry.size for entry in islice(Folder(spark, path).files(), slots)]
+    if not 0 < len(sizes) < slots:
         return rows
-    busy = max(usage.files, usage.size // MIN_SPLIT_BYTES)
+    busy = max(len(sizes), sum(sizes) // MIN_SPLIT_BYTES)
     if file_format == "parquet" and 2 * busy > slots:
         # Only splits in which a row group begins have rows. Counting them reads no column.
         busy = spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
     return rows if 2 * busy > slots else rows.repartition(slots)
 
 
-def pack_small_files(scan: DataFrame) -> DataFrame:
-    """Give a scan of very many files a few tasks per slot. Spark by itself starts one per 32 files."""
-    spark = scan.sparkSession
-    return scan.coalesce(TASKS_PER_SLOT * max(task_slots(spark), shuffle_width(spark)))
+def pack_small_files(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Give ``rows`` as many tasks as the bytes of their file ``scan`` call for. Spark starts one per 32 files."""
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return rows.coalesce(max(TASKS_PER_SLOT * task_slots(rows.sparkSession), size // PACKED_TASK_BYTES))

@@ -8,44 +8,72 @@ from pyspark.sql import functions as F
 from tallywick.functions.buckets import scanned_path
 from tallywick.functions.text import without_final_cr
 from tallywick.operators.tokens import explode_lines
+from tallywick.session import few_listing_tasks
 from tallywick.sources.positions import number_records, place_in_file
-from tallywick.sources.tables import pack_small_files, stream_files
+from tallywick.sources.tables import BatchLimit, pack_small_files, stream_files
+from tallywick.storage import glob_escape
+from tallywick.workspace import broadcast_if_small
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_lines(spark: SparkSession, path: str, *, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], *, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The UTF-8 files at or below ``path`` as ``file_path``, ``line_no`` from 1 and ``line``.
 
-    LF ends a line, and one CR before it is dropped. Any other CR is text. Small files are split
-    where they are read, without a shuffle. Compressed files and those above ``whole_file_bytes``
-    go through Spark's line reader, which shares a file among tasks and skips a byte order mark.
+    LF ends a line, and one CR before it is dropped. Any other CR is text, and so is a byte order
+    mark, except in a compressed file. Small files are split where they are read, without a shuffle.
+    Those above ``whole_file_bytes`` are shared among tasks, which gives the same lines.
     """
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= max(whole_file_bytes, len(BYTE_ORDER_MARK.encode()))) & ~is_compressed
     file_path = scanned_path().alias("file_path")
-    small = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).where(is_small)
-    bodies = pack_small_files(small.select(file_path, F.col("content").cast("string")))
+    with few_listing_tasks(spark):
+        whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        split = spark.read.schema("line string").text(path, lineSep="\n", recursiveFileLookup=True)
+    bodies = pack_small_files(whole.where(is_small).select(file_path, F.col("content").cast("string")), whole)
     lines = explode_lines(bodies, "content", ["file_path"]).drop("ended")
-    others = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    large = others.select(file_path, F.col("value").alias("line"))
+    size = F.when(~is_compressed, F.col("_metadata.file_size")).alias("size")
+    large = split.where(~is_small).select(file_path, size, "line")
     if not large.isEmpty():
-        lines = lines.unionByName(number_records(large, ["file_path"], into="line_no"))
+        lines = lines.unionByName(_with_byte_order_marks(number_records(large, ["file_path"], into="line_no")))
     return lines.withColumn("line", without_final_cr("line"))
 
 
-def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(spark: SparkSession, path: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
+    """A stream with the ``file_path`` of each file that arrives. ``lines_of`` reads a batch of them."""
+    files = stream_files(spark, path, _FILE_SCHEMA, "binaryFile", limit=limit, recursiveFileLookup=True)
+    return files.select(scanned_path().alias("file_path"))
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """``read_lines`` for a batch of ``arriving_files``. Only names are collected, which the stream holds anyway."""
+    return read_lines(files.sparkSession, [glob_escape(path) for path in files.toArrow()["file_path"].to_pylist()])
+
+
+def stream_lines_for_words(spark: SparkSession, path: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
     """Text files of any size as they arrive: ``file_path``, ``ingested_at``, ``place`` and ``line``.
 
-    ``place`` puts the lines of a file in order. The ingestion time is the file's modification
-    time, so a replay gives the same stamps. A byte order mark is skipped.
+    Unlike ``lines_of``, this is itself a stream, and so can feed Spark's stateful operators. It has
+    no line numbers, only a ``place`` that orders a file's lines, and no byte order mark, which is
+    part of no word. The ingestion time is the file's modification time, so a replay gives the same.
     """
-    options = {"files_per_batch": files_per_batch, "lineSep": "\n", "recursiveFileLookup": True}
-    lines = stream_files(spark, path, "value string", "text", **options).select(
+    options = {"limit": limit, "lineSep": "\n", "recursiveFileLookup": True}
+    return stream_files(spark, path, "value string", "text", **options).select(
         scanned_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         place_in_file().alias("place"),
         without_final_cr("value").alias("line"),
     )
-    return pack_small_files(lines)
+
+
+def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Put back the marks that Spark's line reader skips. A file had one if it is larger than its lines and LFs."""
+    files = lines.groupBy("file_path").agg((F.max("size") > F.sum(F.octet_length("line") + 1)).alias("is_marked"))
+    marked = lines.join(broadcast_if_small(files.where("is_marked")), "file_path", "left")
+    mark = F.when(F.col("is_marked") & (F.col("line_no") == 1), BYTE_ORDER_MARK).otherwise("")
+    return marked.select("file_path", "line_no", F.concat(mark, "line").alias("line"))

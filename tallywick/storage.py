@@ -6,16 +6,25 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+LISTING_THREADS = 16
 
-class Usage(NamedTuple):
-    files: int
+
+class Entry(NamedTuple):
+    """A file or folder, with the time of its last change in epoch milliseconds."""
+
+    name: str
     size: int
+    modified_ms: int
+    is_folder: bool
 
 
 class Folder:
@@ -42,23 +51,23 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path(""))
 
-    def usage(self) -> Usage | None:
-        """What lies at or below this location, or None if it names nothing, as with a glob."""
-        if not self.exists():
-            return None
-        summary = self._fs.getContentSummary(self._path(""))
-        return Usage(summary.getFileCount(), summary.getLength())
-
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones. A missing folder has none."""
         if not self.exists(name):
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(name)))
-        # One joined string crosses from the JVM far faster than a call per entry.
-        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        entries = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        entries = self._leaves(self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def files(self, name: str = "") -> Iterator[Entry]:
+        """The files at or below ``name``, hidden and empty ones too. Folders are listed only as far as needed."""
+        waiting = [name] if self.exists(name) else []
+        with ThreadPoolExecutor(LISTING_THREADS) as pool:
+            while waiting:
+                listed, waiting = pool.map(self._entries, waiting[-LISTING_THREADS:]), waiting[:-LISTING_THREADS]
+                for entries in listed:
+                    waiting += [entry.name for entry in entries if entry.is_folder]
+                    yield from (entry for entry in entries if not entry.is_folder)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._path(name))
         try:
@@ -101,6 +110,33 @@ class Folder:
         self._fs.delete(self._path(name), True)
         self._own.remove(name)
 
+    def _entries(self, name: str) -> list[Entry]:
+        statuses = self._fs.listStatus(self._path(name))
+        iterate, collect, getters = self._status_getters
+        fields = (json.loads(collect(iterate(statuses), getter).toString()) for getter in getters)
+        return [Entry(f"{name}/{leaf}".lstrip("/"), *rest) for leaf, *rest in zip(self._leaves(statuses), *fields)]
+
+    def _leaves(self, statuses) -> list[str]:
+        # One joined string crosses from the JVM far faster than a call per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    @cached_property
+    def _status_getters(self):
+        """What it takes to read a field of all entries of a folder in one call."""
+        classes, collections = self._java("java.lang.Class"), "org.apache.commons.collections4"
+        status, transformer = map(classes.forName, ("org.apache.hadoop.fs.FileStatus", f"{collections}.Transformer"))
+        find = self._java("java.lang.invoke.MethodHandles").publicLookup().findVirtual
+        returning = self._java("java.lang.invoke.MethodType").methodType
+        wrap = self._java("java.lang.invoke.MethodHandleProxies").asInterfaceInstance
+        getters = [
+            wrap(transformer, find(status, method, returning(self._java(f"java.lang.{kind}").TYPE)))
+            for method, kind in (("getLen", "Long"), ("getModificationTime", "Long"), ("isDirectory", "Boolean"))
+        ]
+        iterate = self._java(f"{collections}.IteratorUtils").getIterator
+        return iterate, self._java(f"{collections}.CollectionUtils").collect, getters
+
     def _path(self, name: str):
         return self._new_path(self.child(name))
 

@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tallywick.formats import AvroFormat
 from tallywick.functions.buckets import file_name
 from tallywick.session import settings
+from tallywick.sinks.routing import through
 from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files
-from tallywick.sources.avro import read_layout
+from tallywick.sources.avro import read_avro_tree, read_layout
 from tallywick.sources.buckets import buckets_between
 from tallywick.sources.files import read_files
 from tallywick.sources.lines import LineSource
-from tallywick.sources.text import read_lines, stream_lines
+from tallywick.sources.text import arriving_files, lines_of, read_lines, stream_lines_for_words
 from tallywick.streaming.run import StreamRun
 from tests import avro_files
 from tests.support import at, bag
@@ -35,6 +37,20 @@ def test_lines_are_numbered_alike_whether_files_are_split_or_not(spark, tmp_path
         assert bag(lines.withColumn("file_path", file_name("file_path"))) == Counter(expected)
 
 
+def test_a_byte_order_mark_stays_at_every_size_in_batch_and_stream(spark, tmp_path):
+    filler = ["x" * 1024 * 1024] * 9
+    files = {"small": ["\ufeffab", "\ufeffc"], "bare": ["\ufeff"], "large": ["\ufeffab", *filler], "plain": filler}
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        for ending in ("", "\n"):
+            (tmp_path / "in" / f"{name}[{len(ending)}]").write_text("\n".join(lines) + ending, encoding="utf-8")
+    expected = [(f"{name}[{n}]", *line) for name in files for n in (0, 1) for line in enumerate(files[name], 1)]
+    streamed = Table(spark, f"{tmp_path}/out")
+    StreamRun(f"{tmp_path}/checkpoint").process(arriving_files(spark, f"{tmp_path}/in"), through(lines_of, streamed))
+    for lines in (streamed.read(), read_lines(spark, f"{tmp_path}/in", whole_file_bytes=0)):
+        assert bag(lines.withColumn("file_path", file_name("file_path"))) == Counter(expected)
+
+
 def test_compressed_files_are_read_as_their_text(spark, tmp_path):
     (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
     assert bag(read_lines(spark, str(tmp_path)).drop("file_path")) == Counter([(1, "a"), (2, "b")])
@@ -46,7 +62,7 @@ def test_arriving_files_are_stamped_and_taken_once_however_old(spark, tmp_path):
         (tmp_path / "in" / name).write_text(f"{name}\n")
         os.utime(tmp_path / "in" / name, (modified, modified))
         table = Table(spark, f"{tmp_path}/out")
-        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/in"), table)
+        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines_for_words(spark, f"{tmp_path}/in"), table)
     stamped = table.read().select("ingested_at", "line")
     assert bag(stamped) == Counter([(at(1_700_000_000), "a"), (at(1_600_000_000), "b")])
 
@@ -56,7 +72,7 @@ def test_a_large_arriving_file_is_read_by_many_tasks_and_keeps_its_order(spark,
     (tmp_path / "large.txt").write_text("\n".join(lines))
     table = Table(spark, f"{tmp_path}/out")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
-        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines(spark, f"{tmp_path}/large.txt"), table)
+        StreamRun(f"{tmp_path}/checkpoint").process(stream_lines_for_words(spark, f"{tmp_path}/large.txt"), table)
     assert table.read().select("place.split").distinct().count() == 4
     assert table.read().orderBy("place").toArrow()["line"].to_pylist() == lines
 
@@ -94,7 +110,7 @@ def test_bucket_ranges_cross_the_turn_of_the_year(spark, tmp_path):
     for bucket in [*inside, "2024/11/30/13", "2024/12/31/11", "2025/01/01/12", "2025/02/01/00"]:
         (tmp_path / bucket).mkdir(parents=True)
     found = buckets_between(spark, str(tmp_path), "2024/12/31/12", "2025/01/01/11")
-    assert found == [f"{tmp_path}/{bucket}" for bucket in inside]
+    assert found == inside
 
 
 def test_a_layout_counts_only_complete_blocks_wherever_the_file_is_cut():
@@ -105,3 +121,37 @@ def test_a_layout_counts_only_complete_blocks_wherever_the_file_is_cut():
         layout = read_layout(io.BytesIO(content[:size]), size)
         assert layout.records == len(avro_files.records_in(content[:size]))
         assert (layout.problem is None) == (size in whole_sizes)
+
+
+@pytest.fixture
+def damaged_tree(tmp_path):
+    """Files of ten blocks, made up for the test. One is sound, and the others are corrupted in their third block."""
+    blocks = [[(f"word{number}", number, 0, "x" * 30)] * 20 for number in range(10)]
+    (tmp_path / "1970/01/01/00").mkdir(parents=True)
+    for name, before_end, junk in (("sound", 0, b""), ("marker", 3, b"?"), ("payload", 200, b"\x01" * 60)):
+        content, place = avro_files.container(*blocks), len(avro_files.container(*blocks[:3])) - before_end
+        (tmp_path / f"1970/01/01/00/file-{name}").write_bytes(content[:place] + junk + content[place + len(junk) :])
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("split_bytes", [300, 2000, 10**8])
+def test_damage_in_mid_file_ends_the_records_at_any_split_size(spark, damaged_tree, split_bytes):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        tree = read_avro_tree(spark, damaged_tree)
+    blocks = {"file-sound": 10, "file-marker": 2, "file-payload": 2}
+    expected = {(name, number): 20 for name in blocks for number in range(blocks[name])}
+    assert bag(tree.records.select(file_name("file_path"), "count")) == expected
+    problems = [("file-marker", "broken block", 40), ("file-payload", "records not decoded", 40)]
+    assert bag(tree.damaged.withColumn("file_path", file_name("file_path"))) == Counter(problems)
+
+
+def test_a_sound_file_that_comes_up_short_is_an_error(spark, damaged_tree, monkeypatch):
+    load = AvroFormat.load
+
+    def lose_records_once(*arguments, **options):
+        monkeypatch.undo()
+        return load(*arguments, **options).where(F.col("count") < 7)
+
+    monkeypatch.setattr(AvroFormat, "load", lose_records_once)
+    with pytest.raises(OSError, match="file-sound"):
+        read_avro_tree(spark, damaged_tree)
