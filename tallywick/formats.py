@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from contextlib import nullcontext
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -42,6 +44,9 @@ AVRO_CODECS = {
 DEFAULT_BLOCK_BYTES = 64_000
 BLOCK_BYTES_RANGE = range(32, 2**30 + 1)
 
+# Spark takes a codec's level from the session only, so writers of one such codec take turns.
+_LEVEL_LOCKS = {codec: Lock() for codec, levels in AVRO_CODECS.items() if levels}
+
 
 class FileFormat(Protocol):
     """What a file sink needs to know about a format."""
@@ -133,9 +138,8 @@ class AvroFormat:
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         options = {**self._schema_option(), "compression": self.codec, "avro.mapred.sync.interval": self.block_bytes}
-        # Spark takes the level from the session only.
         level = {} if self.level is None else {f"spark.sql.avro.{self.codec}.level": str(self.level)}
-        with settings(spark, level):
+        with _LEVEL_LOCKS.get(self.codec, nullcontext()), settings(spark, level):
             writer.options(**options).save(path, format=AVRO_SOURCE)
 
     def load(self, spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +55,10 @@ def parse_timed_count(line: ColumnOrName) -> Column:
     return F.when(column(line).rlike(_TIMED_COUNT_LINE), record)
 
 
-def approximate_bytes(schema: T.StructType) -> Column:
-    """About how many bytes a row of ``schema`` takes in a compact, uncompressed binary format."""
+def approximate_bytes(values: Sequence[ColumnOrName], schema: T.StructType) -> Column:
+    """About how many bytes ``values`` of ``schema`` take in a compact, uncompressed binary format."""
     size = F.lit(0).cast("long")
-    for field in schema:
-        value = F.col(f"`{field.name}`")
+    for value, field in zip(map(column, values), schema):
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             size += F.coalesce(F.octet_length(F.to_json(value)), F.lit(1))
         elif isinstance(field.dataType, (T.StringType, T.BinaryType)):

@@ -15,11 +15,11 @@ from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
 from tallywick.operators.occurrences import one_row_per_word, with_running_counts
 from tallywick.sinks.files import DEFAULT_FILE_BYTES, FileSink
-from tallywick.sinks.routing import caching
+from tallywick.sinks.routing import computed_once
 from tallywick.sources.lines import LineSource
 from tallywick.sources.tables import LINE_ORDER
 from tallywick.sources.text import read_lines
-from tallywick.workspace import cached, materialize, new_location
+from tallywick.workspace import materialize, new_location, scratch_tables
 
 
 class WrittenCounts(NamedTuple):
@@ -76,7 +76,7 @@ def lines_to_buckets(
     """
     lines = source.read(spark).select(*LINE_ORDER, clock_bucket(clock).alias("bucket"), "line")
     files = FileSink(output, TextFormat(), LINE_ORDER, "bucket", max_file_bytes, monitor=monitor)
-    caching(files)(rendered_lines(with_running_counts(lines, "line", LINE_ORDER)), batch_id)
+    computed_once(files)(rendered_lines(with_running_counts(lines, "line", LINE_ORDER)), batch_id)
 
 
 def files_to_text(
@@ -96,8 +96,9 @@ def files_to_text(
     output = output or new_location(spark, "text")
     order = ["file", "line_no"]
     files = FileSink(output, TextFormat(), order, monitor=monitor)
-    sink = caching(files.as_single_file() if single_file else files)
+    sink = computed_once(files.as_single_file() if single_file else files)
     # Opening many files is the costly part of reading them, so it is done once.
-    with cached(read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")) as lines:
+    with scratch_tables(spark) as keep:
+        lines = keep(read_lines(spark, folder).select(column(file_order).alias("file"), "line_no", "line")).rows
         sink(rendered_lines(with_running_counts(lines, "line", order)))
     return output

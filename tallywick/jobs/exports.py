@@ -46,7 +46,7 @@ def export_avro_by_time(
     instant = event_time(rows, time)
     sink = FileSink(output, avro, order, time_bucket(instant, pattern), max_file_bytes, prefix=prefix, suffix=suffix)
     reason = F.coalesce(_forbidden_nulls(avro), F.when(instant.isNull(), "time out of range"))
-    return sink(set_aside(rows, reason, quarantine_of(rows.sparkSession, output), batch_id), batch_id)
+    return sink.write_valid(rows, reason, quarantine_of(rows.sparkSession, output), batch_id)
 
 
 def _forbidden_nulls(avro: AvroFormat) -> Column:

@@ -26,11 +26,12 @@ from tallywick.plans.sql import FEED_TOKENS, sql_hour_bucket, sql_instant, sql_i
 from tallywick.session import side_by_side
 from tallywick.sinks.delimited import Delimited
 from tallywick.sinks.files import FileSink
-from tallywick.sinks.routing import Figure, Tap, caching, fan_out, through
+from tallywick.sinks.routing import Figure, Tap, computed_once, fan_out, through
 from tallywick.sinks.table import Table
 from tallywick.sources.avro import avro_layouts
-from tallywick.sources.buckets import read_buckets, read_in_order, stored_files
-from tallywick.sources.positions import ROW_ADDRESS, number_records, with_row_address
+from tallywick.sources.buckets import read_buckets, read_buckets_in_order, read_in_order, stored_files
+from tallywick.sources.files import scan_files
+from tallywick.sources.positions import ROW_ADDRESS, with_row_address
 from tallywick.sources.tables import LINE_ORDER, read_spread, read_table, stream_table
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
@@ -52,7 +53,7 @@ _COMPLETE_EXPORTS = """(
 
 def _write_feed_totals(spark: SparkSession, data_dir: str, *order: ColumnOrName) -> str:
     sink = FileSink(new_location(spark, "text"), TextFormat(render_record("word", "total")), order)
-    caching(sink)(word_totals(read_spread(spark, data_dir, "feed_lines"), "line"))
+    computed_once(sink)(word_totals(read_spread(spark, data_dir, "feed_lines"), "line"))
     return sink.root
 
 
@@ -81,7 +82,7 @@ def _write_clock_totals(spark: SparkSession, data_dir: str, pattern: str, **nami
     totals = tokenize(read_spread(spark, data_dir, "feed_lines"), "line", [bucket]).groupBy("bucket", "word").count()
     text = TextFormat(render_record("word", "count"))
     sink = FileSink(new_location(spark, "periods"), text, ["word"], "bucket", **naming)
-    caching(sink)(totals)
+    computed_once(sink)(totals)
     return read_buckets(spark, sink.root, text, depth=len(pattern.split("/")))
 
 
@@ -237,8 +238,7 @@ def sink_avro_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     records = with_row_address(read_table(spark, data_dir, "export_records")).withColumnsRenamed(AVRO_NAMES)
     output = new_location(spark, "avro")
     export_avro_by_time(records, output, ["seq", *ROW_ADDRESS], TIMED_COUNTS)
-    placed = number_records(read_buckets(spark, output, TIMED_COUNTS), ["bucket"], into="pos", first=0)
-    return placed.withColumnsRenamed(TABLE_NAMES).select("bucket", "pos", "word", "cnt", "time_s", "dt")
+    return read_buckets_in_order(spark, output, TIMED_COUNTS).withColumnsRenamed(TABLE_NAMES)
 
 
 EXPORTS_BY_EVENT_HOUR_SQL = f"""
@@ -258,7 +258,7 @@ def _export_variants(spark: SparkSession, data_dir: str, variants: Mapping[objec
 
 
 def _variant_layouts(spark: SparkSession, root: str, *figures: Column) -> DataFrame:
-    layouts = avro_layouts(spark, root, F.col("file_path").endswith(AvroFormat.suffix))
+    layouts = avro_layouts(scan_files(spark, root)).withColumn("blocks", F.size("blocks"))
     return layouts.groupBy(bucket_of("file_path", depth=1).alias("bucket"), "codec").agg(*figures)
 
 

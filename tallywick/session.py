@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_STREAM_ID = "tallywick.streamId"
+
 
 def build_session(name: str = "tallywick", options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC without the web UI. Cluster sizing is left to ``spark-submit``."""
@@ -33,6 +35,10 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or the task slots if none was configured."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or task_slots(spark))
@@ -54,6 +60,22 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def writing_as(spark: SparkSession, stream_id: str) -> Iterator[None]:
+    """During a block, let the sinks of this thread know whose batch numbers they are given."""
+    previous = current_stream(spark)
+    spark.sparkContext.setLocalProperty(_STREAM_ID, stream_id)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_STREAM_ID, previous)
+
+
+def current_stream(spark: SparkSession) -> str | None:
+    """The stream that this thread is ``writing_as``, or None in a batch job."""
+    return spark.sparkContext.getLocalProperty(_STREAM_ID)
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """During a block, list many paths with one task per slot instead of Spark's one task per path."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +21,11 @@ from tallywick.functions.records import approximate_bytes
 from tallywick.monitor import Monitor
 from tallywick.operators.running import running_total
 from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
-from tallywick.session import task_slots
+from tallywick.session import current_stream, task_slots
+from tallywick.sinks.table import Table
 from tallywick.sources.buckets import stored_files
 from tallywick.storage import Folder, glob_escape
+from tallywick.workspace import observed
 
 MIB = 1024 * 1024
 DEFAULT_FILE_BYTES = 400 * MIB
@@ -40,15 +43,20 @@ FILES_PER_RENAME_THREAD = 16
 _BUCKET = "_bucket"
 _PART = "_part"
 _TARGET = "bucket_part"
+_WRITER = "_commits/writer.json"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """What one batch put into a sink. ``files`` maps each final name to its name while staged."""
+    """What one batch put into a sink. ``files`` maps each final name to its name while staged.
+
+    ``digest`` stands for the records in any order.
+    """
 
     records: int
     record_bytes: int
     files: dict[str, str]
+    digest: str | None = None
 
 
 @dataclass(frozen=True)
@@ -61,11 +69,12 @@ class _Batch:
     size: Column
     count: int
     total_bytes: int
+    digest: str
 
 
 @dataclass(frozen=True)
 class FileSink:
-    """Writes batches as ``root/<bucket>/<prefix>part-<batch>-<number><suffix>``.
+    """Writes batches as ``root/<bucket>/<prefix><series>part-<batch>-<number><suffix>``.
 
     ``bucket`` is any text expression, in which a slash starts a subfolder. Without one, files go
     straight into ``root``. A folder's files, read in name order, hold its records by batch and
@@ -76,11 +85,17 @@ class FileSink:
     that is too large for one task is shared among several, each ending with a short file.
     ``fill_files`` spends a second shuffle on making all but a folder's last file full instead.
 
+    Rows that differ in the text ``series`` never share a file. With ``counting``, the names of a
+    stored column and of a last value, a row stands for one record per number up to that value.
+    Such rows are expanded only in the task that writes them.
+
     A batch is staged, recorded under ``_commits`` and then renamed into place, so no file is ever
     visible half-written, and an idle folder never has an unfinished one. A batch that was recorded
     before is not written again; only its renames are completed. No published file is ever replaced.
+    Other records under a used batch number, the batches of another stream, and a recorded file that
+    has gone missing are errors.
 
-    The rows are read more than once, so costly ones should be cached; see ``routing.caching``.
+    The rows are read more than once; see ``routing.computed_once`` for costly ones.
     """
 
     root: str
@@ -91,12 +106,14 @@ class FileSink:
     fill_files: bool = False
     prefix: str = COMMITTED_PREFIX
     suffix: str | None = None
+    series: ColumnOrName | None = None
+    counting: tuple[str, str] | None = None
     monitor: Monitor | None = None
 
     def __post_init__(self) -> None:
         if self.max_file_bytes < 1:
             raise ValueError(f"the file size limit must be positive, not {self.max_file_bytes}")
-        if not self.order and (self.bucket is not None or self.fill_files):
+        if not self.order and (self.bucket is not None or self.series is not None or self.fill_files):
             raise ValueError("dividing rows into buckets or full files needs an order")
         if self.prefix.startswith(("_", ".")) or "/" in self.prefix + (self.suffix or ""):
             raise ValueError("the prefix and suffix must give a plain, visible file name")
@@ -105,21 +122,34 @@ class FileSink:
         """This sink writing one file per folder and batch, and so with one task for each."""
         return replace(self, max_file_bytes=sys.maxsize, fill_files=True)
 
+    def file_name(self, batch_id: int, number: int = 0, series: str = "") -> str:
+        suffix = self.file_format.suffix if self.suffix is None else self.suffix
+        return f"{self.prefix}{series}part-{batch_id:010d}-{number:07d}{suffix}"
+
     def __call__(self, rows: DataFrame, batch_id: int = 0) -> Delivery:
-        batch = self._measure(rows)
-        folder = Folder(rows.sparkSession, self.root)
+        figures = (figure.alias(name) for name, figure in self._figures(rows, F.lit(True)).items())
+        return self._deliver(self._batch(rows, rows.agg(*figures).first().asDict()), batch_id)
+
+    def write_valid(self, rows: DataFrame, reason: Column, quarantine: Table, batch_id: int = 0) -> Delivery:
+        """Write the rows whose ``reason`` is null. The pass that sets the others aside also measures these."""
+        valid = rows.where(reason.isNull())
+        if quarantine.has_batch(batch_id):
+            return self(valid, batch_id)
+        watched, observation = observed(rows.withColumn("reason", reason), **self._figures(rows, F.isnull("reason")))
+        quarantine(watched.dropna(subset="reason"), batch_id)
+        return self._deliver(self._batch(valid, observation.get), batch_id)
+
+    def _deliver(self, batch: _Batch, batch_id: int) -> Delivery:
+        spark = batch.records.sparkSession
+        folder = Folder(spark, self.root)
+        _claim(folder, current_stream(spark))
         receipt = f"_commits/{batch_id}.json"
         if folder.exists(receipt):
-            delivery = Delivery(**folder.read_json(receipt))
-            if (delivery.records, delivery.record_bytes) != (batch.count, batch.total_bytes):
-                raise FileExistsError(f"{self.root} already holds other records as batch {batch_id}")
-            waiting = {final: draft for final, draft in delivery.files.items() if not folder.exists(final)}
-            _publish(folder, {final: draft for final, draft in waiting.items() if folder.exists(draft)})
-            return delivery
+            return _complete(folder, Delivery(**folder.read_json(receipt)), batch, batch_id)
 
         staging = folder.fresh_name("_staging-")
         staged = self._stage(batch, folder.child(f"{staging}/parts")) if batch.count > 0 else []
-        delivery = Delivery(batch.count, batch.total_bytes, self._final_names(staged, batch_id))
+        delivery = Delivery(batch.count, batch.total_bytes, self._final_names(staged, batch_id), batch.digest)
         folder.create_json(receipt, asdict(delivery))
         _publish(folder, delivery.files)
         folder.discard(staging)
@@ -127,38 +157,60 @@ class FileSink:
             self.monitor.progress(batch_id, records=delivery.records, files=len(delivery.files), output=self.root)
             if delivery.files:
                 first_file = glob_escape(folder.child(min(delivery.files)))
-                self.monitor.preview(self.file_format.load(rows.sparkSession, first_file))
+                self.monitor.preview(self.file_format.load(spark, first_file))
         return delivery
 
-    def _measure(self, rows: DataFrame) -> _Batch:
+    def _figures(self, rows: DataFrame, is_valid: Column) -> dict[str, Column]:
+        """Aggregates over the valid rows: their records and bytes, and two hashes that ignore their order."""
+        payload = self.file_format.columns(rows)
+        size, records = approximate_bytes(payload, rows.select(*payload).schema), self._records_per_row()
+        content = F.when(is_valid, F.xxhash64(*payload, records))
+        return {
+            "count": F.sum(F.when(is_valid, records)),
+            "bytes": F.sum(F.when(is_valid, size * records)),
+            "parity": F.bit_xor(content),
+            # Equal rows cancel out in the parity. A sum of 24 bits of each counts them and cannot overflow.
+            "sum": F.sum(F.shiftright(content, 40)),
+        }
+
+    def _batch(self, rows: DataFrame, figures: dict[str, Any]) -> _Batch:
         payload = self.file_format.columns(rows)
         stored = rows.select(*payload).schema
         order = {f"_order{place}": column(value) for place, value in enumerate(self.order)}
-        records = rows.select(self._bucket(), *(value.alias(name) for name, value in order.items()), *payload)
-        size = approximate_bytes(stored)
-        count, total_bytes = records.agg(F.count("*"), F.sum(size)).first()
-        return _Batch(records, list(order), stored.names, size, count, total_bytes or 0)
+        ordering = (value.alias(name) for name, value in order.items())
+        records = rows.select(self._bucket(), *ordering, *payload, *(self.counting or ())[1:])
+        size = approximate_bytes(stored.names, stored) * self._records_per_row()
+        measured = figures["count"] or 0, figures["bytes"] or 0, f"{figures['parity']}/{figures['sum']}"
+        return _Batch(records, list(order), stored.names, size, *measured)
+
+    def _records_per_row(self) -> Column:
+        return F.col(self.counting[1]).cast("long") - F.col(self.counting[0]) + 1 if self.counting else F.lit(1)
 
     def _bucket(self) -> Column:
-        if self.bucket is None:
-            return F.lit("").alias(_BUCKET)
+        """A row's folder and, after a last slash, its series."""
         missing = F.raise_error("a record has no bucket; set records without a time aside before writing")
-        return F.coalesce(column(self.bucket), missing).alias(_BUCKET)
+        folder = F.lit("") if self.bucket is None else F.coalesce(column(self.bucket), missing)
+        series = F.lit("") if self.series is None else F.coalesce(F.url_encode(self.series), F.lit(""))
+        return F.concat(folder, F.lit("/"), series).alias(_BUCKET)
 
     def _stage(self, batch: _Batch, path: str) -> list[str]:
         """Write each bucket and part into a folder of its own, and return the files' names relative to the root."""
         spark = batch.records.sparkSession
         if batch.order:
             parts = self._full_parts(batch) if self.fill_files else self._balanced_parts(batch)
-            targets = parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART))
-            targets, records_per_file = targets.sortWithinPartitions(_TARGET, *batch.order), 0
+            targets = self._counted_out(parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART)))
+            order = [*batch.order, *(self.counting or ())[:1]]
+            targets, records_per_file = targets.sortWithinPartitions(_TARGET, *order), 0
         else:
-            targets = batch.records.withColumn(_TARGET, F.lit("/0"))
+            targets = self._counted_out(batch.records.withColumn(_TARGET, F.lit("//0")))
             records_per_file = math.ceil(self.max_file_bytes * batch.count / batch.total_bytes)
         writer = targets.select(_TARGET, *batch.stored).write.partitionBy(_TARGET)
         self.file_format.save(spark, writer.option("maxRecordsPerFile", records_per_file), path)
         return ["/".join(unquote(uri).split("/")[-4:]) for uri in stored_files(spark, glob_escape(path)).inputFiles()]
 
+    def _counted_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.counting[0], F.explode(F.sequence(*self.counting))) if self.counting else rows
+
     def _balanced_parts(self, batch: _Batch) -> DataFrame:
         spark = batch.records.sparkSession
         by_size = math.ceil(batch.total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
@@ -185,22 +237,40 @@ class FileSink:
 
     def _final_names(self, staged: list[str], batch_id: int) -> dict[str, str]:
         """Number the staged files of each bucket from 0, in the order of their parts."""
-        suffix = self.file_format.suffix if self.suffix is None else self.suffix
         used: Counter[str] = Counter()
         files = {}
-        for bucket, _, draft in sorted((*_parse_target(name), name) for name in staged):
-            final = f"{bucket}/{self.prefix}part-{batch_id:010d}-{used[bucket]:07d}{suffix}"
-            files[final.lstrip("/")] = draft
+        for bucket, series, _, draft in sorted((*_parse_target(name), name) for name in staged):
+            files[f"{bucket}/{self.file_name(batch_id, used[bucket], series)}".lstrip("/")] = draft
             used[bucket] += 1
         return files
 
 
-def _parse_target(staged: str) -> tuple[str, int]:
-    """The bucket and part that a staged file's folder names. Buckets come from data, so they are checked."""
-    bucket, _, part = unquote(staged.split("/")[-2].removeprefix(f"{_TARGET}=")).rpartition("/")
+def _parse_target(staged: str) -> tuple[str, str, int]:
+    """The bucket, series and part that a staged file's folder names. Buckets come from data, so they are checked."""
+    bucket, series, part = unquote(staged.split("/")[-2].removeprefix(f"{_TARGET}=")).rsplit("/", 2)
     if bucket and any(not name or name.startswith(("_", ".")) or ":" in name for name in bucket.split("/")):
         raise ValueError(f"the bucket {bucket!r} is not a visible folder inside the output")
-    return bucket, int(part)
+    return bucket, series, int(part)
+
+
+def _claim(folder: Folder, stream: str | None) -> None:
+    """Batch numbers start anew with every checkpoint, so an output belongs to the first stream that writes it."""
+    if not folder.exists(_WRITER):
+        folder.create_json(_WRITER, stream)
+    elif folder.read_json(_WRITER) != stream:
+        raise FileExistsError(f"{folder.uri} holds the batches of another stream or checkpoint")
+
+
+def _complete(folder: Folder, delivery: Delivery, batch: _Batch, batch_id: int) -> Delivery:
+    """Publish what is still staged of a batch that was recorded before."""
+    recorded = delivery.records, delivery.record_bytes, delivery.digest or batch.digest
+    if recorded != (batch.count, batch.total_bytes, batch.digest):
+        raise FileExistsError(f"{folder.uri} already holds other records as batch {batch_id}")
+    waiting = {final: draft for final, draft in delivery.files.items() if not folder.exists(final)}
+    if lost := [final for final, draft in waiting.items() if not folder.exists(draft)]:
+        raise FileNotFoundError(f"{len(lost)} files of batch {batch_id}, such as {folder.child(lost[0])}, are missing")
+    _publish(folder, waiting)
+    return delivery
 
 
 def _publish(folder: Folder, files: dict[str, str]) -> None:

@@ -14,15 +14,18 @@ from tallywick.monitor import Monitor
 from tallywick.session import side_by_side
 from tallywick.sinks import Sink
 from tallywick.sinks.table import Table
-from tallywick.workspace import cached, observed
+from tallywick.workspace import observed, scratch_tables
 
 
-def caching(sink: Sink) -> Sink:
-    """A sink that computes each batch once, however often ``sink`` reads it."""
+def computed_once(sink: Sink) -> Sink:
+    """A sink that computes each batch once, however often ``sink`` reads it.
+
+    The batch waits in the shared folder, where it neither fills the executors' disks nor is lost with them.
+    """
 
     def write(rows: DataFrame, batch_id: int = 0) -> object:
-        with cached(rows):
-            return sink(rows, batch_id)
+        with scratch_tables(rows.sparkSession) as keep:
+            return sink(keep(rows).rows, batch_id)
 
     return write
 
@@ -36,7 +39,7 @@ def fan_out(*sinks: Sink) -> Sink:
     def write(rows: DataFrame, batch_id: int = 0) -> None:
         side_by_side(rows.sparkSession, [partial(sink, rows, batch_id) for sink in sinks])
 
-    return caching(write)
+    return computed_once(write)
 
 
 def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

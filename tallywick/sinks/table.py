@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallywick.session import current_stream
 from tallywick.storage import Folder
 
 # Files stay for this many commits after they were replaced, for readers that are still at work.
@@ -58,7 +59,13 @@ class Table:
         return self._commit["folders"]
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a commit has noted this ``batch_id`` or a later one."""
+        """Whether a commit has noted this ``batch_id`` or a later one.
+
+        Batch numbers start anew with every checkpoint, so those of another stream are refused.
+        """
+        stream = current_stream(self._spark)
+        if self.notes.get("stream", stream) != stream:
+            raise FileExistsError(f"{self._folder.uri} holds the batches of another stream or checkpoint")
         return batch_id <= self.notes.get("batch_id", -1)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
@@ -108,6 +115,8 @@ class Table:
 
     def commit(self, folders: Sequence[str], **notes: Any) -> None:
         """Make ``folders`` the table's content. Notes that are not named keep their values."""
+        if "batch_id" in notes:
+            notes["stream"] = current_stream(self._spark)
         commit = {
             "version": self.version + 1,
             "partition_by": self._partition_by,
@@ -122,6 +131,20 @@ class Table:
         self._commit = commit
         self._release_replaced_writes()
 
+    def expired_folders(self) -> list[str]:
+        """The locations of the folders that were replaced over ``GRACE_COMMITS`` commits ago and still exist.
+
+        A table never removes what an earlier run wrote. Its owner may delete these at any time.
+        """
+        known, recent, folders = set(), set(), []
+        for version in range(self.version + 1):
+            commit = self._folder.read_json(_commit_name(version))
+            folders = folders + commit["folders"] if commit["inherits"] else commit["folders"]
+            known.update(commit["folders"])
+            if version >= self.version - GRACE_COMMITS:
+                recent.update(folders)
+        return [self._folder.child(name) for name in sorted(known - recent) if self._folder.exists(name)]
+
     def _read_commit(self, version: int) -> dict[str, Any]:
         commit = self._folder.read_json(_commit_name(version))
         if commit.pop("inherits"):
@@ -143,8 +166,9 @@ class KeyedTable:
     """A table with one row per key, which a batch changes at a cost that depends on the batch alone.
 
     Changes are appended, and combined when read. ``merge`` aggregates one value column over a
-    key's changes, such as ``F.sum`` for increments; by default the latest change wins. After
-    ``compact_after`` changes, the table is rewritten in its combined form.
+    key's changes, such as ``F.sum`` for increments; by default the latest change wins. Once there
+    are ``compact_after`` folders, the newest are combined into one, and an older one joins them only
+    if it is not much larger. So a change is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -162,12 +186,15 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
+        return self._combined(self.changes.read(), len(self.changes.folders))
+
+    def look_up(self, keys: DataFrame) -> DataFrame | None:
+        """The rows of the given ``keys`` only, or None while the table is empty. No others are shuffled."""
+        if not self.changes.folders:
+            return None
         changes = self.changes.read()
-        names = [name for name in changes.columns if name != _VERSION]
-        if len(self.changes.folders) > 1:
-            values = [self._merge(name).alias(name) for name in names if name not in self._keys]
-            changes = changes.groupBy(*self._keys).agg(*values)
-        return changes.select(*names)
+        wanted = changes.join(keys, [changes[name].eqNullSafe(keys[name]) for name in self._keys] or None, "semi")
+        return self._combined(wanted, len(self.changes.folders))
 
     def __call__(self, rows: DataFrame, batch_id: int = 0) -> None:
         """As a sink: apply each batch once."""
@@ -176,9 +203,35 @@ class KeyedTable:
 
     def apply(self, rows: DataFrame, **notes: Any) -> None:
         """Add one change, which holds at most one row per key."""
+        self.commit(self.stage(rows), **notes)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write a change where readers do not look yet, and return the folders to ``commit``."""
         if len(self.changes.folders) >= self._compact_after:
-            self.changes.replace(self._stamped(self.read()))
-        self.changes.append(self._stamped(rows), **notes)
+            self._compact()
+        return self.changes.stage(self._stamped(rows))
+
+    def commit(self, staged: list[str], **notes: Any) -> None:
+        self.changes.commit(self.changes.folders + staged, spans=[*self._spans(), 1], **notes)
+
+    def _spans(self) -> list[int]:
+        """How many changes each folder combines."""
+        return self.changes.notes.get("spans", [1] * len(self.changes.folders))
+
+    def _compact(self) -> None:
+        folders, spans = self.changes.folders, self._spans()
+        kept = max(len(folders) - 2, 0)
+        while kept and spans[kept - 1] <= 2 * sum(spans[kept:]):
+            kept -= 1
+        combined = self._stamped(self._combined(self.changes.read(folders[kept:]), len(folders) - kept))
+        self.changes.commit(folders[:kept] + self.changes.stage(combined), spans=[*spans[:kept], sum(spans[kept:])])
+
+    def _combined(self, changes: DataFrame, folders: int) -> DataFrame:
+        names = [name for name in changes.columns if name != _VERSION]
+        if folders > 1:
+            values = [self._merge(name).alias(name) for name in names if name not in self._keys]
+            changes = changes.groupBy(*self._keys).agg(*values)
+        return changes.select(*names)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(self.changes.version + 1))

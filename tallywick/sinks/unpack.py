@@ -13,14 +13,17 @@ from tallywick.functions.columns import ColumnOrName, column
 from tallywick.storage import Folder, open_in_task
 
 
-def unpack_files(files: DataFrame, root: str, path: ColumnOrName = "file_path", body: ColumnOrName = "body") -> str:
+def unpack_files(
+    files: DataFrame, root: str, path: ColumnOrName = "file_path", body: ColumnOrName = "body", *, add: bool = False
+) -> str:
     """Write each row's ``body`` to its unique relative ``path`` in the new folder ``root``, and return that.
 
     This lets file readers work on an archive that is kept as a table. A null body gives an empty
-    file. Tasks write the files, and a retried task writes the same bytes again.
+    file. Tasks write the files, and a retried task writes the same bytes again. With ``add``, the
+    folder may hold earlier files of other names.
     """
     folder = Folder(files.sparkSession, root)
-    if folder.exists():
+    if folder.exists() and not add:
         raise FileExistsError(root)
     folder.make_folder("")
     file_system, base = open_in_task(folder.qualified())

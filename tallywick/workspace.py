@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.records import memory_bytes
-from tallywick.session import settings
+from tallywick.session import is_single_machine, settings
 from tallywick.storage import Folder
 
 BROADCAST_BYTES_SETTING = "tallywick.broadcastBytes"
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallywick-")
     if not (context.getCheckpointDir() or "").startswith(Folder(spark, folder).qualified()):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywick.formats import TextFormat
+from tallywick.formats import ParquetFormat, TextFormat
 from tallywick.functions.buckets import clock_bucket
 from tallywick.monitor import Monitor
 from tallywick.plans.outputs import sink_rolling
@@ -44,12 +44,33 @@ def test_without_an_order_each_partition_is_rolled_by_its_mean_record_size(spark
     assert sorted(written_lines(tmp_path)) == numbers(100, 220)
 
 
-def test_other_records_under_a_used_batch_number_are_refused(spark, tmp_path):
-    sink = FileSink(str(tmp_path), NUMBERS, ["id"])
-    sink(spark.range(3))
+@pytest.mark.parametrize("others", [[1, 1, 2, 3], [1, 1, 3], [3, 3, 2]])
+def test_other_records_under_a_used_batch_number_are_refused(spark, tmp_path, others):
+    def write(ids):
+        FileSink(str(tmp_path), NUMBERS, ["id"])(spark.range(1).select(F.explode(F.lit(ids)).alias("id")))
+
+    write([1, 1, 2])
+    write([2, 1, 1])
     with pytest.raises(FileExistsError, match="other records"):
-        sink(spark.range(4))
-    assert written_lines(tmp_path) == numbers(0, 3)
+        write(others)
+    assert written_lines(tmp_path) == ["1", "1", "2"]
+
+
+def test_a_recorded_batch_whose_staged_files_are_lost_is_an_error(spark, tmp_path, monkeypatch):
+    sink = FileSink(str(tmp_path), NUMBERS, ["id"])
+    with monkeypatch.context() as patch:
+        patch.setattr("tallywick.sinks.files._publish", lambda folder, files: None)
+        sink(spark.range(3))
+    assert not list(tmp_path.glob("_staging-*"))
+    with pytest.raises(FileNotFoundError, match="missing"):
+        sink(spark.range(3))
+
+
+def test_ranges_are_counted_out_in_order_while_writing(spark, tmp_path):
+    ranges = spark.createDataFrame([(4, 6), (1, 3), (7, 7)], "id bigint, last bigint")
+    sink = FileSink(str(tmp_path), ParquetFormat(ranges.drop("last").schema), ["id"], counting=("id", "last"))
+    assert sink(ranges).records == 7
+    assert [row.id for row in spark.read.parquet(str(tmp_path)).collect()] == list(range(1, 8))
 
 
 def test_one_file_on_request(spark, tiny_slices, tmp_path):
@@ -101,7 +122,7 @@ def test_impossible_settings_are_refused(options):
         FileSink("anywhere", NUMBERS, **options)
 
 
-@pytest.mark.parametrize("failing_target", ["_commits/", "b1/"])
+@pytest.mark.parametrize("failing_target", ["_commits/0", "b1/"])
 def test_a_retry_after_a_crash_writes_each_record_once(spark, tmp_path, monkeypatch, failing_target):
     sink = FileSink(str(tmp_path), NUMBERS, ["id"], F.concat(F.lit("b"), F.floor(F.col("id") / 10)))
     move = Folder.move

@@ -64,6 +64,25 @@ def test_a_table_removes_only_its_own_long_replaced_files(spark, tmp_path):
     assert (earlier_run.read().count(), table.read().count()) == (1, 3)
 
 
+def test_long_replaced_folders_of_earlier_runs_are_listed_for_expiry(spark, tmp_path):
+    Table(spark, str(tmp_path)).append(spark.range(1))
+    table = Table(spark, str(tmp_path))
+    (replaced,) = table.folders
+    table.replace(spark.range(2))
+    for _ in range(GRACE_COMMITS):
+        assert table.expired_folders() == []
+        table.commit(table.folders)
+    assert table.expired_folders() == [f"{tmp_path}/{replaced}"]
+
+
+def test_a_large_old_part_of_a_keyed_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    table, oldest = KeyedTable(spark, str(tmp_path), ["id"], F.sum, compact_after=3), []
+    for batch_id in range(8):
+        table(spark.range(2, numPartitions=1).withColumn("total", F.lit(1).cast("long")), batch_id)
+        oldest.append(table.changes.folders[0])
+    assert len(set(oldest[5:])) == 1 and table.look_up(spark.range(1)).collect() == [(0, 9)]
+
+
 def test_a_folder_refuses_to_discard_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     with pytest.raises(ValueError):
