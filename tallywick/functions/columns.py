@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -24,3 +26,20 @@ def with_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame,
 def sort_key(order: Sequence[ColumnOrName]) -> Column:
     """One value that compares as the given columns do, from left to right."""
     return F.struct(*(column(value).alias(f"c{place}") for place, value in enumerate(order)))
+
+
+def first_in_order(rows: DataFrame, order: Sequence[str]) -> Column:
+    """The aggregate that gives the least ``order`` columns of a group, as a struct of their names.
+
+    Spark sorts all rows to find a least struct. The usual order, an instant and an integer, fits
+    into one decimal instead, and the least decimal comes from a hash aggregate.
+    """
+    kinds = [rows.schema[name].dataType for name in order]
+    if len(order) == 1:
+        return F.struct(F.min(order[0]).alias(order[0]))
+    if len(order) > 2 or not isinstance(kinds[0], T.TimestampType) or not isinstance(kinds[1], T.IntegralType):
+        return F.min(F.struct(*order))
+    micros = F.coalesce(F.unix_micros(order[0]), F.lit(-(10**17))).cast("decimal(18, 0)")
+    number = F.coalesce(F.col(order[1]).cast("long"), F.lit(-(2**63)))
+    packed = micros * F.lit(Decimal(2**64)) + number
+    return F.struct(*(F.min_by(name, packed).alias(name) for name in order))

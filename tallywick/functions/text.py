@@ -53,3 +53,8 @@ def without_final_cr(line: ColumnOrName) -> Column:
     """``line`` without the one carriage return that a CRLF line end leaves behind."""
     line = column(line)
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def has_token(text: ColumnOrName) -> Column:
+    """Whether ``tokens`` finds a word with the default separator. This stops at the first."""
+    return lower_case(text).rlike("[a-z0-9_]")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallywick.functions.columns import ColumnOrName
-from tallywick.operators.running import running_total
+from tallywick.functions.columns import ColumnOrName, sort_key
+from tallywick.operators.custom import OUTPUT_BATCH_ROWS
 from tallywick.operators.slices import SLICE, TURN, plan_slices
-from tallywick.workspace import cut_lineage, materialize
+from tallywick.session import shuffle_width
 
 # The most records of one key that are ever held in memory together.
 CHUNK_RECORDS = 65_536
@@ -22,14 +28,14 @@ class Fold:
     """A caller's fold, written with column expressions.
 
     ``record`` is what the fold sees of a row. ``step(state, record)`` gives the next state, which
-    must have the type of ``start``. ``combine(earlier, later)``, if there is one, gives a single
-    record with the effect of those two in a row, and lets a hot key be folded by many tasks at once.
+    must have the type of ``start``. ``combine(earlier, later)`` gives a single record with the
+    effect of those two in a row, and lets a hot key be folded by many tasks at once.
     """
 
     record: Column
     start: Column
     step: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column] | None = None
+    combine: Callable[[Column, Column], Column]
 
     @classmethod
     def reducing(cls, record: Column, record_type: str, combine: Callable[[Column, Column], Column]) -> Fold:
@@ -41,32 +47,64 @@ class Fold:
         return cls(record.cast(record_type), F.lit(None).cast(record_type), step, combine)
 
 
+@dataclass(frozen=True)
+class PlainFold:
+    """A fold that has only a ``start`` value and a ``step(state, record)``, both in plain Python.
+
+    It is sequential by nature. Each key's records stream through one task in one ordered pass,
+    with only the state, of ``state_type``, in memory. Structs are dicts.
+    """
+
+    record: Column
+    start: Any
+    step: Callable[[Any, Any], Any]
+    state_type: str
+
+
 def fold_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    fold: Fold,
+    fold: Fold | PlainFold,
     *,
     states: DataFrame | None = None,
     row_count: int | None = None,
     chunk_records: int = CHUNK_RECORDS,
 ) -> DataFrame:
-    """One row per key, with the ``state`` that ``fold`` reaches after its records.
+    """One row per key, with the ``state`` that ``fold`` reaches after its records, which are shuffled once.
 
-    ``states`` holds the result for earlier records, from which those keys carry on. A fold without
-    ``combine`` is sequential by nature: it takes one pass for each chunk of the longest key.
+    ``states`` holds the result for earlier records, from which those keys carry on.
     """
     records = rows.withColumn("_record", fold.record)
-    if fold.combine is not None:
-        return _advance(_combine_slices(records, keys, order, fold, row_count, chunk_records), keys, fold, states)
-
-    placed = running_total(records, keys, order, into="_place", row_count=row_count)
-    numbered = materialize(placed.select(*keys, "_place", "_record"))
-    longest = numbered.agg(F.max("_place")).first()[0] or 1
-    for done in range(0, longest, chunk_records):
-        chunk = numbered.where(F.col("_place").between(done + 1, done + chunk_records))
-        states = cut_lineage(_advance(chunk, keys, fold, states)).rows
-    return states
+    if isinstance(fold, PlainFold):
+        return _step_through(records, keys, order, fold, states)
+    return _advance(_combine_slices(records, keys, order, fold, row_count, chunk_records), keys, fold, states)
+
+
+def _step_through(
+    records: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], fold: PlainFold, states: DataFrame | None
+) -> DataFrame:
+    key, saved_type = F.struct(*keys).alias("key"), f"struct<state: {fold.state_type}>"
+    both = records.select(key, "_record", F.lit(None).cast(saved_type).alias("saved"), sort_key(order).alias("place"))
+    if states is not None:
+        both = both.unionByName(states.select(key, F.struct("state").alias("saved")), allowMissingColumns=True)
+    schema = both.select("key", "saved.state").schema
+    start, step, arrow_schema = fold.start, fold.step, to_arrow_schema(schema)
+
+    def fold_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = []
+        for own, rows in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("key")):
+            state = deepcopy(start)
+            for row in rows:
+                state = step(state, row["_record"]) if row["saved"] is None else row["saved"]["state"]
+            results.append({"key": own, "state": state})
+            if len(results) == OUTPUT_BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results = []
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    ordered = both.repartition(shuffle_width(records.sparkSession), "key").sortWithinPartitions("key", "place")
+    return ordered.drop("place").mapInArrow(fold_keys, schema).select("key.*", "state")
 
 
 def _combine_slices(

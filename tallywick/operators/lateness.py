@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import sort_key
+from tallywick.functions.columns import first_in_order, sort_key
 from tallywick.operators.running import running_aggregate
 from tallywick.operators.windows import Tumbling
 from tallywick.workspace import broadcast_if_small, cut_lineage
@@ -61,6 +61,13 @@ def flag_late(
     return rows.join(closings, start == F.col("_window"), "left").select(*rows.columns, late.alias("late"))
 
 
+def first_arrivals(rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int) -> DataFrame:
+    """The first ``arrival`` for each pair of a record's ``own`` window and the newest that it ``closed``."""
+    newest_closed = window.start(F.col(time) - delay) - window.size
+    pairs = rows.groupBy(window.start(time).alias("own"), newest_closed.alias("closed"))
+    return pairs.agg(first_in_order(rows, order).alias("arrival"))
+
+
 def late_records(
     flagged: DataFrame, time: str, order: Sequence[str], delay: int, watermark: int | None = None
 ) -> DataFrame:
@@ -103,15 +110,12 @@ def disorder_profile(rows: DataFrame, keys: Sequence[str], time: str, order: Seq
 
 
 def _first_of_each_second(rows: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
-    return rows.groupBy(time).agg(F.min(F.struct(*order)).alias("_first")).select(time, "_first.*")
+    return rows.groupBy(time).agg(first_in_order(rows, order).alias("_first")).select(time, "_first.*")
 
 
 def _closing_arrivals(rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int) -> DataFrame:
     """One row per ``_window`` start, with the arrival that it was ``_closed_by``, if any."""
-    newest_closed = window.start(F.col(time) - delay) - window.size
-    firsts = rows.groupBy(window.start(time).alias("own"), newest_closed.alias("closed")).agg(
-        F.min(sort_key(order)).alias("arrival")
-    )
+    firsts = first_arrivals(rows, time, order, window, delay)
     # Every window with records gets a row, even if no arrival closed exactly that one.
     marks = firsts.select(F.explode(F.array("own", "closed")).alias("_window"), "closed", "arrival")
     closing = F.min(F.when(F.col("_window") == F.col("closed"), F.col("arrival")))

@@ -22,18 +22,19 @@ from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
 from tallywick.operators.tokens import tokenize
 from tallywick.session import shuffle_width
 
-# A task holds the distinct words of one slice in memory, so a slice has at most about this much text.
+# A task holds the distinct words of one slice in memory, so a slice has about this much text.
+# Beyond ``MAX_SLICES`` times as much, slices grow; feed such input as a stream in bounded batches.
 SLICE_TEXT_BYTES = 64 * 1024 * 1024
 BYTES_PER_WORD = 6
 
 
 def with_running_counts(
-    rows: DataFrame, text: str, order: Sequence[str], *, totals: DataFrame | None = None, separator: str = SEPARATOR
+    rows: DataFrame, text: str, order: Sequence[str], *, openings: DataFrame | None = None, separator: str = SEPARATOR
 ) -> DataFrame:
     """Replace ``text`` by the array of its ``words`` and the array of their ``counts`` so far.
 
     Words are counted by ``order`` and from left to right. If earlier texts were counted before,
-    ``totals`` gives each ``word`` of these rows its ``total`` after the last of them.
+    ``openings`` gives each ``word`` its ``total`` in those.
     """
     spark = rows.sparkSession
     kept = [name for name in rows.columns if name != text]
@@ -41,7 +42,7 @@ def with_running_counts(
     slices = max(1, size // SLICE_TEXT_BYTES, worthwhile_slices(spark, size // BYTES_PER_WORD, shuffle_width(spark)))
     sliced = plan_slices(rows, [], order, row_count=count, slices=slices).assign(rows)
 
-    both = sliced.unionByName(_offsets(sliced, text, totals, separator), allowMissingColumns=True)
+    both = sliced.unionByName(_offsets(sliced, text, openings, separator), allowMissingColumns=True)
     by_slice = both.repartitionById(min(slices, shuffle_width(spark)), SLICE)
     in_order = by_slice.sortWithinPartitions(SLICE, F.col("_word").isNull(), *order)
     words = F.coalesce(tokens(text, separator), F.array()).alias("words")
@@ -57,15 +58,12 @@ def one_row_per_word(counted: DataFrame) -> DataFrame:
     return pairs.select(*kept, "pos", F.col("pair.words").alias("word"), F.col("pair.counts").alias("running_count"))
 
 
-def _offsets(sliced: DataFrame, text: str, totals: DataFrame | None, separator: str) -> DataFrame:
+def _offsets(sliced: DataFrame, text: str, openings: DataFrame | None, separator: str) -> DataFrame:
     """One row per slice and ``_word`` in it, with the word's count before the slice as ``_offset``."""
     counts = tokenize(sliced, text, [SLICE], separator=separator).groupBy("word", SLICE).count()
-    by_word = Window.partitionBy("word").orderBy(SLICE)
-    offset = F.sum("count").over(by_word) - F.col("count")
-    if totals is not None:
-        counts = counts.unionByName(totals.select("word", "total"), allowMissingColumns=True)
-        whole = by_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offset += F.max("total").over(whole) - F.sum("count").over(whole)
+    if openings is not None:
+        counts = counts.unionByName(openings.select("word", F.col("total").alias("count")), allowMissingColumns=True)
+    offset = F.sum("count").over(Window.partitionBy("word").orderBy(SLICE)) - F.col("count")
     return counts.select(SLICE, F.col("word").alias("_word"), offset.alias("_offset")).dropna(subset=SLICE)
 
 

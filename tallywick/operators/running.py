@@ -80,18 +80,27 @@ def count_up(ranges: DataFrame, before: str, after: str, *, into: str) -> DataFr
     """Replace each row by one per number from ``before + 1`` to ``after``.
 
     Where every increment is 1 and nothing else of a record is kept, this gives the running counts
-    from totals alone, without sorting or shuffling the records. A long range is cut into pieces
-    that are spread over all tasks, and each piece is counted through in short arrays.
+    from totals alone, without sorting or shuffling the records.
+    """
+    pieces = short_ranges(ranges, before, after, first=into, last="_last")
+    return pieces.withColumn(into, F.explode(F.sequence(into, "_last"))).drop("_last")
+
+
+def short_ranges(ranges: DataFrame, before: str, after: str, *, first: str, last: str) -> DataFrame:
+    """Cut the numbers from ``before + 1`` to ``after`` into pieces from ``first`` to ``last`` that fit an array.
+
+    A long range is spread over all tasks before it is cut finely. The others stay where they are.
     """
     keys = [name for name in ranges.columns if name not in (before, after)]
     width = shuffle_width(ranges.sparkSession)
-    first, last = F.col("_first"), F.col("_last")
+    length = F.col(last) - F.col(first) + 1
 
-    def cut(pieces: DataFrame, length: Column) -> DataFrame:
-        starts = pieces.withColumn("_start", F.explode(F.sequence(first, last, length)))
-        return starts.withColumns({"_first": F.col("_start"), "_last": F.least(F.col("_start") + length - 1, last)})
+    def cut(pieces: DataFrame, most: Column) -> DataFrame:
+        starts = pieces.withColumn("_start", F.explode(F.sequence(first, last, most)))
+        ends = {first: F.col("_start"), last: F.least(F.col("_start") + most - 1, last)}
+        return starts.withColumns(ends).drop("_start")
 
-    whole = ranges.select(*keys, (F.col(before) + 1).alias("_first"), F.col(after).alias("_last")).where(first <= last)
-    even_share = F.greatest(F.ceil((last - first) / (SLICES_PER_TASK * width)), F.lit(NUMBERS_PER_CHUNK))
-    chunks = cut(cut(whole, even_share).repartition(width, *keys, first), F.lit(NUMBERS_PER_CHUNK))
-    return chunks.select(*keys, F.explode(F.sequence(first, last)).alias(into))
+    whole = ranges.select(*keys, (F.col(before) + 1).alias(first), F.col(after).alias(last))
+    even_share = F.greatest(F.ceil(length / (SLICES_PER_TASK * width)), F.lit(NUMBERS_PER_CHUNK))
+    spread = cut(whole.where(length > NUMBERS_PER_CHUNK), even_share).repartition(width, *keys, first)
+    return whole.where(length.between(1, NUMBERS_PER_CHUNK)).union(cut(spread, F.lit(NUMBERS_PER_CHUNK)))

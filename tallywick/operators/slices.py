@@ -30,7 +30,8 @@ PROBES_PER_SLICE = 32
 
 SLICES_PER_TASK = 4
 
-_EXACT_TIMES = {
+# JSON options under which instants survive being written and read.
+EXACT_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -59,7 +60,7 @@ class Slicing:
         """Add ``SLICE``: 0 for keys that stay whole, and from 1 upwards along a hot key's order."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), _EXACT_TIMES))
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), EXACT_TIMES))
         # Parsed cuts have nullable fields. Matching that here saves a cast in every comparison.
         position = self.position.cast(self.position_type.simpleString())
         rows = rows.withColumns({"_cuts": cuts, "_position": position, SLICE: F.when(self.is_hot, 0)})
@@ -119,5 +120,5 @@ def plan_slices(
         before, after = (F.get("probes", place + step)["c0"] for step in (1 - stride, stride))
         return (F.pmod(place + 1, F.lit(stride)) == 0) & probe["c0"].isin(before, after)
 
-    cuts = ordered.select(F.to_json(F.filter("probes", is_cut), _EXACT_TIMES)).first()[0]
+    cuts = ordered.select(F.to_json(F.filter("probes", is_cut), EXACT_TIMES)).first()[0]
     return Slicing(position, position_type, json.loads(cuts), tasks=min(slices, shuffle_width(spark)))

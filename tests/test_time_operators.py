@@ -1,11 +1,10 @@
 import random
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywick.operators.folds import Fold, fold_in_order
+from tallywick.operators.folds import Fold, PlainFold, fold_in_order
 from tallywick.operators.lateness import flag_late, late_records, watermark_advances
 from tallywick.operators.sessions import activity_spells, expiring_running_total
 from tallywick.operators.windows import Sliding, Tumbling, window_aggregate
@@ -92,9 +91,15 @@ def test_a_fold_in_chunks_equals_a_plain_loop(spark, tiny_slices, parallel):
         total, first, balance = expected.get(key, (0, dt, 0))
         expected[key] = total + count, first, max(0, balance + count)
 
-    fold = total_and_balance() if parallel else replace(total_and_balance(), combine=None)
+    def step(state, record):
+        first, balance = state["first"] or {"dt": record["dt"]}, max(0, state["balance"] + record["cnt"])
+        return {"total": state["total"] + record["cnt"], "first": first, "balance": balance}
+
+    start = {"total": 0, "first": None, "balance": 0}
+    state_type = "struct<total long, first struct<dt timestamp>, balance long>"
+    fold = total_and_balance() if parallel else PlainFold(F.struct("cnt", "dt"), start, step, state_type)
     records = spark.createDataFrame(rows, "seq int, key string, cnt int, dt timestamp")
-    options = {"chunk_records": 2 if parallel else 25}
+    options = {"chunk_records": 2}
     states = fold_in_order(records.where("seq < 70"), ["key"], ["seq"], fold, **options)
     states = fold_in_order(records.where("seq >= 70"), ["key"], ["seq"], fold, states=states, **options)
     result = states.select("key", "state.total", "state.first.dt", "state.balance")
@@ -103,10 +108,17 @@ def test_a_fold_in_chunks_equals_a_plain_loop(spark, tiny_slices, parallel):
 
 def test_a_fold_takes_any_start_value_and_step(spark):
     rows = spark.createDataFrame([(2, "k", "b"), (1, "k", "a"), (3, "k", None)], "seq int, key string, letter string")
-    fold = Fold(F.col("letter"), F.lit(">"), lambda text, letter: F.concat(text, F.coalesce(letter, F.lit("?"))))
+    fold = PlainFold(F.col("letter"), ">", lambda text, letter: text + (letter or "?"), "string")
     assert fold_in_order(rows, ["key"], ["seq"], fold).collect() == [("k", ">ab?")]
 
 
+def test_a_plain_fold_of_a_long_key_takes_one_shuffle(spark):
+    fold = PlainFold(F.col("id"), 0, lambda following, number: following + (number == following), "long")
+    states = fold_in_order(spark.range(200_000).withColumn("key", F.lit("k")), ["key"], ["id"], fold)
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert states.collect() == [("k", 200_000)]
+
+
 def test_a_reduce_sees_the_records_in_order(spark, tiny_slices):
     rows = spark.range(60).withColumn("key", F.lit("k"))
     joined = Fold.reducing(F.col("id"), "string", lambda earlier, later: F.concat_ws("-", earlier, later))
