@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.functions.columns import first_in_order
 from tallywick.functions.times import epoch_seconds, utc_date
 from tallywick.monitor import Monitor
 from tallywick.operators.counts import word_totals
@@ -13,6 +14,7 @@ from tallywick.sinks.routing import through
 from tallywick.sinks.table import KeyedTable, Table
 from tallywick.sources.tables import LINE_ORDER
 from tallywick.streaming.keyed import first_records, stream_first_arrivals, stream_running_total
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import broadcast_if_small
 
@@ -59,13 +61,33 @@ def count_distinct_messages(
 
 
 def log_new_words(lines: DataFrame, output: str, run: StreamRun) -> Table:
-    """Append each word to a table once, with the line and position of its first occurrence."""
+    """Append each word to a table once, with the line and position of its first occurrence.
+
+    The table itself says which words are known. A hash aggregate finds each new word's first line,
+    and only those lines are split again for the position.
+    """
     table = Table(lines.sparkSession, output)
-    words = tokenize(lines, "line", LINE_ORDER)
-    stream_first_arrivals(words, ["word"], TOKEN_ORDER, through(first_records, table), run)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        check = OrderCheck(batch, LINE_ORDER[0], table, run)
+        notes = check.notes(check.measure())
+        seen = first_lines(batch)
+        new = broadcast_if_small(seen.join(table.read(), "word", "anti") if table.folders else seen)
+        words = tokenize(batch.join(new, list(LINE_ORDER), "semi"), "line", LINE_ORDER).join(new, new.columns, "semi")
+        table.append(words.groupBy(new.columns).agg(F.min("pos").alias("pos")), batch_id=batch_id, **notes)
+
+    run.process(lines.select(*LINE_ORDER, "line"), take)
     return table
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each ``word`` with the order columns of the first line that holds it."""
+    words = tokenize(lines, "line", LINE_ORDER)
+    return words.groupBy("word").agg(first_in_order(words, LINE_ORDER).alias("first")).select("word", "first.*")
+
+
 def raise_alerts(lines: DataFrame, watches: DataFrame, output: str, run: StreamRun) -> Table:
     """Append an alert for the line in which a watched word reaches its ``threshold`` for that UTC day.
 

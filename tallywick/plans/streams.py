@@ -160,7 +160,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_location(spark, "sessions")
     closed, run = Table(spark, output), StreamRun.inside(output)
     still_open = stream_sessions(activity, ["feed_id"], "received_at", ["tokens"], SESSION_GAP, closed, run)
-    return closed.read().unionByName(still_open).withColumnsRenamed({"records": "line_count", "total": "tokens"})
+    return closed.read().unionByName(still_open).withColumnRenamed("records", "line_count")
 
 
 FEED_SESSIONS_SQL = f"""

@@ -19,6 +19,7 @@ from tallywick.sources.tables import RECORD_ORDER, read_table, stream_spread, st
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.upserts import upsert_window_aggregates, upsert_window_folds
 from tallywick.streaming.windows import (
+    Aggregate,
     ByWatermark,
     emit_closed_windows,
     keep_clock_windows_current,
@@ -41,7 +42,8 @@ def window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_location(spark, "days")
     days, run = Table(spark, output), StreamRun.inside(output)
     closing = ByWatermark(RECORD_ORDER, delay=HOUR)
-    emit_closed_windows(records, Tumbling(DAY), "time_s", ["word"], closing, days, run, value="cnt", end_of_input=True)
+    options = {"aggregates": {"total": Aggregate.of("sum", "cnt")}, "end_of_input": True}
+    emit_closed_windows(records, Tumbling(DAY), "time_s", ["word"], closing, days, run, **options)
     return days.read().drop("window_end")
 
 
@@ -184,7 +186,7 @@ def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merges = {"total": F.sum, "last_received_at": F.max}
     run = StreamRun.inside(output)
     hours = upsert_window_aggregates(changes, Tumbling(HOUR), "time_s", ["word"], merges, output, run)
-    return hours.read().drop("event_day")
+    return hours.read()
 
 
 HOURLY_TOTALS_SQL = f"""

@@ -1,14 +1,15 @@
 """Per-record results from keyed state that never expires.
 
 A stateful function would see all of a key's records in one task, and an aggregate alone emits only
-one row per key and batch. These operators let Spark keep a total per key in its state store,
-aggregated on the map side, and send the records past it into the same micro-batch. The total
-before the batch follows from the two, and the rest is batch work that can split hot keys.
+one row per key and batch. These operators keep just a total per key, aggregated on the map side.
+The total before a batch is all that its records need, and the rest is batch work that can split
+hot keys. Where every record is emitted, the totals are a table beside the checkpoint, so that the
+records are scanned from their source and never cached. The others use Spark's state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,16 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, sort_key, with_keys
-from tallywick.operators.counts import word_totals
+from tallywick.functions.records import memory_bytes
 from tallywick.operators.occurrences import with_running_counts
 from tallywick.operators.running import count_up, running_total
+from tallywick.operators.tokens import tokenize
 from tallywick.sinks import Sink
 from tallywick.sinks.routing import through
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
+from tallywick.workspace import fits_broadcast, observed
+
+# A key's total before and after a batch.
+BEFORE = "_before"
+AFTER = "_after"
 
 _STEP = "_step"
-_BEFORE = "_before"
-_AFTER = "_after"
 
 
 def stream_running_total(
@@ -45,24 +51,33 @@ def stream_running_total(
     stream, keys = with_keys(stream, keys)
     step = F.lit(1) if value is None else F.coalesce(column(value), F.lit(0))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        openings = batch.groupBy(*keys).agg(_total_before().alias(into)).where(F.col(into) != 0)
-        totals = running_total(_records(batch), keys, order, _STEP, into=into, openings=openings if batch_id else None)
-        sink(totals.drop(_STEP), batch_id)
+    def emit(batch: DataFrame, batch_id: int, earlier: DataFrame | None, records: int) -> None:
+        openings = None if earlier is None else earlier.withColumnRenamed(_STEP, into)
+        sink(running_total(batch, keys, order, step, into=into, openings=openings, row_count=records), batch_id)
 
-    run.process_stateful(_records_and_totals(stream, keys, step), emit)
+    _with_totals(stream, keys, order[0], lambda batch: batch.withColumn(_STEP, step.cast("long")), emit, run)
 
 
 def stream_running_counts(stream: DataFrame, text: str, order: Sequence[str], sink: Sink, run: StreamRun) -> None:
     """Send every row to ``sink`` with the ``words`` of its ``text`` and their ``counts`` in the stream so far."""
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        texts = batch.where(F.col(_AFTER).isNull()).select(*stream.columns)
-        totals = batch.dropna(subset=_AFTER).select("_word", _AFTER).toDF("word", "total")
-        sink(with_running_counts(texts, text, order, totals=totals), batch_id)
+    def emit(batch: DataFrame, batch_id: int, earlier: DataFrame | None, _: int) -> None:
+        openings = None if earlier is None else earlier.withColumnRenamed(_STEP, "total")
+        sink(with_running_counts(batch, text, order, openings=openings), batch_id)
+
+    def words(batch: DataFrame) -> DataFrame:
+        return tokenize(batch, text, [order[0], F.lit(1).alias(_STEP)])
+
+    _with_totals(stream, ["word"], order[0], words, emit, run)
+
+
+def stream_count_ranges(stream: DataFrame, keys: Sequence[str], sink: Sink, run: StreamRun) -> None:
+    """Send ``sink`` each key of a batch, with how often it had been seen ``BEFORE`` and ``AFTER`` that batch."""
 
-    state = word_totals(stream, text).toDF("_word", _AFTER)
-    run.process_stateful(stream.unionByName(state, allowMissingColumns=True), emit)
+    def ranges(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(_total_before().alias(BEFORE), F.max(AFTER).alias(AFTER))
+
+    run.process_stateful(_records_and_totals(stream.select(*keys), keys, F.lit(1)), sink, summarise=ranges)
 
 
 def stream_occurrence_numbers(
@@ -72,12 +87,7 @@ def stream_occurrence_numbers(
 
     As the rows do not say which record they stand for, this needs no order and no sort.
     """
-
-    def ranges(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*keys).agg(_total_before().alias(_BEFORE), F.max(_AFTER).alias(_AFTER))
-
-    numbers = through(lambda counted: count_up(counted, _BEFORE, _AFTER, into=into), sink)
-    run.process_stateful(_records_and_totals(stream.select(*keys), keys, F.lit(1)), numbers, summarise=ranges)
+    stream_count_ranges(stream, keys, through(lambda ranges: count_up(ranges, BEFORE, AFTER, into=into), sink), run)
 
 
 def stream_first_arrivals(
@@ -107,18 +117,48 @@ def first_records(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("first").isNotNull()).select("first.*")
 
 
+def _with_totals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    clock: str,
+    steps_of: Callable[[DataFrame], DataFrame],
+    emit: Callable[[DataFrame, int, DataFrame | None, int], None],
+    run: StreamRun,
+) -> None:
+    """Call ``emit`` with each batch, its number, its keys' earlier sums of ``_STEP``, and its number of steps.
+
+    The batch's own sums are committed afterwards, so after a stop it is emitted again just as before.
+    """
+    totals = run.keyed_state(stream.sparkSession, "totals", keys, F.sum)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if totals.changes.has_batch(batch_id):
+            return
+        check = OrderCheck(batch, clock, totals.changes, run)
+        spans = F.count("*").alias("_steps"), F.min(clock).alias("_first"), F.max(clock).alias("_last")
+        sums = steps_of(batch).groupBy(*keys).agg(F.sum(_STEP).alias(_STEP), *spans)
+        size = F.sum(memory_bytes(sums.select(*keys).schema))
+        watched, observation = observed(sums, steps=F.sum("_steps"), size=size, **check.figures("_first", "_last"))
+        staged = totals.stage(watched.select(*keys, _STEP))
+        seen = observation.get
+        notes = check.notes(seen)
+        touched = totals.changes.read(staged).select(*keys)
+        if fits_broadcast(batch.sparkSession, seen["size"] or 0):
+            touched = F.broadcast(touched)
+        emit(batch, batch_id, totals.look_up(touched), seen["steps"] or 0)
+        totals.commit(staged, batch_id=batch_id, **notes)
+
+    run.process(stream, take)
+
+
 def _records_and_totals(
     stream: DataFrame, keys: Sequence[str], step: Column, tracked: Column | None = None
 ) -> DataFrame:
-    """Each batch's records with their ``_STEP``, and one row per touched key with its total ``_AFTER`` them."""
+    """Each batch's records with their ``_STEP``, and one row per touched key with its total ``AFTER`` them."""
     records = stream.withColumn(_STEP, step.cast("long"))
     counted = records if tracked is None else records.where(tracked)
-    return records.unionByName(counted.groupBy(*keys).agg(F.sum(_STEP).alias(_AFTER)), allowMissingColumns=True)
-
-
-def _records(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col(_STEP).isNotNull()).drop(_AFTER)
+    return records.unionByName(counted.groupBy(*keys).agg(F.sum(_STEP).alias(AFTER)), allowMissingColumns=True)
 
 
 def _total_before() -> Column:
-    return F.max(_AFTER) - F.sum(_STEP)
+    return F.max(AFTER) - F.sum(_STEP)

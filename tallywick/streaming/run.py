@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.session import SHUFFLE_PARTITIONS, few_listing_tasks, settings, shuffle_width
+from tallywick.session import (
+    SHUFFLE_PARTITIONS,
+    few_listing_tasks,
+    is_single_machine,
+    settings,
+    shuffle_width,
+    writing_as,
+)
 from tallywick.sinks import Sink
-from tallywick.sinks.table import Table
+from tallywick.sinks.table import KeyedTable, Table
+from tallywick.storage import Folder
 from tallywick.workspace import cached
 
 _MAIN = "main"
+_IDENTITY = "identity.json"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# By default Spark reckons 4 MB for opening a file, and so starts a task for every 32 small ones.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # Keyed state grows with the vocabulary, so it is kept off the heap unless the session says otherwise.
@@ -33,10 +45,14 @@ class StreamRun:
 
     By default it works through the input that is there and stops; the next run with the same
     ``checkpoint`` carries on. With ``every``, such as ``"10 seconds"``, it runs until it is stopped.
+
+    Where results depend on the order of records, a batch that starts before the last one ended is
+    an error. Without ``check_order``, it is taken as having come later.
     """
 
     checkpoint: str
     every: str | None = None
+    check_order: bool = True
     _side_streams: list[StreamingQuery] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
@@ -64,7 +80,11 @@ class StreamRun:
         Computing such a batch is what saves Spark's state. It is therefore computed once, in full,
         and cached, whether ``sink`` then reads it many times, in part or not at all. ``summarise``
         can make it smaller first, in one pass over all its rows.
+
+        The state keeps its number of partitions for the life of the checkpoint, so on a cluster it must be set.
         """
+        if not (is_single_machine(stream.sparkSession) or stream.sparkSession.conf.get(SHUFFLE_PARTITIONS, None)):
+            raise ValueError(f"set {SHUFFLE_PARTITIONS} to the number of partitions that the stream's state shall have")
 
         def computed_once(batch: DataFrame, batch_id: int) -> None:
             with cached(batch if summarise is None else summarise(batch)) as rows:
@@ -92,6 +112,19 @@ class StreamRun:
         """A table for state that lives and moves with the checkpoint."""
         return Table(spark, self._location(name))
 
+    def keyed_state(
+        self, spark: SparkSession, name: str, keys: Sequence[str], merge: Callable[[str], Column]
+    ) -> KeyedTable:
+        """A ``state_table`` with one row per key."""
+        return KeyedTable(spark, self._location(name), keys, merge)
+
+    def writing(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """During a block, write to sinks in the name of this checkpoint. Micro-batches always do."""
+        folder = Folder(spark, self.checkpoint)
+        if not folder.exists(_IDENTITY):
+            folder.create_json(_IDENTITY, uuid.uuid4().hex)
+        return writing_as(spark, folder.read_json(_IDENTITY))
+
     def _location(self, name: str) -> str:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
@@ -117,11 +150,12 @@ class StreamRun:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Stateful streams switch adaptive execution off, but a sink runs plain batch queries.
-            with settings(batch.sparkSession, adaptive):
+            with settings(batch.sparkSession, adaptive), self.writing(spark):
                 sink(batch, batch_id)
 
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         state = {} if spark.conf.get(_STATE_PROVIDER, None) else _OFF_HEAP_STATE
-        with settings(spark, {**state, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
+        sizing = {SHUFFLE_PARTITIONS: str(shuffle_width(spark)), _OPEN_COST: spark.conf.get(_OPEN_COST, "256k")}
+        with settings(spark, {**state, **sizing}), self.writing(spark):
             return writer.start(checkpointLocation=self._location(name))

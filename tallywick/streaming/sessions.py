@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.times import MICROS
 from tallywick.operators.sessions import activity_spells, expiring_running_total
 from tallywick.sinks import Sink
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import cached
 
@@ -32,11 +33,13 @@ def stream_sessions(
     def take(batch: DataFrame, batch_id: int) -> None:
         if state.has_batch(batch_id):
             return
+        check = OrderCheck(batch, clock, state, run)
+        notes = check.notes(check.measure())
         spells = activity_spells(batch, keys, clock, gap, sums=sums, carried=state.read() if state.folders else None)
         with cached(spells.drop("spell_no")) as sessions:
             is_open = _is_active(sessions.agg(F.unix_micros(F.max("last_at"))).first()[0], gap)
             sink(sessions.where(~is_open), batch_id)
-            state.replace(sessions.where(is_open), batch_id=batch_id)
+            state.replace(sessions.where(is_open), batch_id=batch_id, **notes)
 
     run.process(stream, take)
     return state.read()
@@ -54,11 +57,13 @@ def stream_expiring_total(
     def take(batch: DataFrame, batch_id: int) -> None:
         if state.has_batch(batch_id):
             return
-        count, now = batch.agg(F.count("*"), F.unix_micros(F.max(order[0]))).first()
+        check = OrderCheck(batch, order[0], state, run)
+        seen = check.measure(count=F.count("*"), now=F.unix_micros(F.max(order[0])))
+        notes, count, now = check.notes(seen), seen["count"], seen["now"]
         carried = state.read() if state.folders else None
         totals, latest = expiring_running_total(batch, keys, order, value, gap, carried=carried, row_count=count)
         sink(totals, batch_id)
-        state.replace(latest.where(_is_active(now, gap)), batch_id=batch_id)
+        state.replace(latest.where(_is_active(now, gap)), batch_id=batch_id, **notes)
 
     run.process(stream, take)
 

@@ -1,7 +1,7 @@
 """Tables that a stream keeps current, and that are its state at the same time.
 
-They are divided by ``event_day``. A batch rewrites only the days that it touches, so a record may
-correct a window of any age without that window's state being held in memory.
+A batch appends only the rows that it changes. So a record may correct a window of any age, without
+that window's state being held in memory or its neighbours being rewritten.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.times import utc_date
-from tallywick.operators.folds import Fold, fold_in_order
+from tallywick.operators.folds import Fold, PlainFold, fold_in_order
 from tallywick.operators.windows import Tumbling
-from tallywick.sinks.table import Table
+from tallywick.sinks.routing import through
+from tallywick.sinks.table import KeyedTable
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
-
-_WINDOW_COLUMNS = ("event_day", "window_start")
+from tallywick.workspace import broadcast_if_small
 
 
 def upsert_window_aggregates(
@@ -28,19 +28,20 @@ def upsert_window_aggregates(
     merges: Mapping[str, Callable[[str], Column]],
     output: str,
     run: StreamRun,
-) -> Table:
+) -> KeyedTable:
     """Keep one stored row per ``window_start`` and key.
 
     ``merges`` names the value columns, each with an aggregate such as ``F.sum`` or ``F.max`` that
     combines a stored value with new ones.
     """
-    group = [*_WINDOW_COLUMNS, *keys]
+    group = ["window_start", *keys]
+    table = KeyedTable(stream.sparkSession, output, group, lambda name: merges[name](name))
 
-    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        both = batch if stored is None else batch.unionByName(stored)
-        return both.groupBy(*group).agg(*(combine(name).alias(name) for name, combine in merges.items()))
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*group).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
-    return _upsert_by_day(_with_window(stream, window, time).select(*group, *merges), merge, output, run)
+    run.process(_with_window(stream, window, time).select(*group, *merges), through(changes, table))
+    return table
 
 
 def upsert_window_folds(
@@ -49,32 +50,27 @@ def upsert_window_folds(
     time: str,
     keys: Sequence[str],
     order: Sequence[str],
-    fold: Fold,
+    fold: Fold | PlainFold,
     output: str,
     run: StreamRun,
-) -> Table:
+) -> KeyedTable:
     """Keep, per ``window_start`` and key, the ``state`` that ``fold`` reaches over its records in order."""
+    group = ["window_start", *keys]
+    table = KeyedTable(stream.sparkSession, output, group)
 
-    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return fold_in_order(batch, [*_WINDOW_COLUMNS, *keys], order, fold, states=stored)
-
-    return _upsert_by_day(_with_window(stream, window, time), merge, output, run)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if table.changes.has_batch(batch_id):
+            return
+        check = OrderCheck(batch, order[0], table.changes, run)
+        seen = check.measure(count=F.count("*"))
+        notes = check.notes(seen)
+        states = table.look_up(broadcast_if_small(batch.select(group).distinct())) if table.changes.folders else None
+        folded = fold_in_order(batch, group, order, fold, states=states, row_count=seen["count"])
+        table.apply(folded, batch_id=batch_id, **notes)
+
+    run.process(_with_window(stream, window, time), take)
+    return table
 
 
 def _with_window(stream: DataFrame, window: Tumbling, time: str) -> DataFrame:
-    start = window.start(time)
-    return stream.withColumns({"event_day": utc_date(start), "window_start": F.timestamp_seconds(start)})
-
-
-def _upsert_by_day(
-    stream: DataFrame, merge: Callable[[DataFrame, DataFrame | None], DataFrame], output: str, run: StreamRun
-) -> Table:
-    table = Table(stream.sparkSession, output, partition_by="event_day")
-
-    def take(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            stored = table.read_partitions_of(batch) if table.folders else None
-            table.replace_partitions(merge(batch, stored), batch_id=batch_id)
-
-    run.process(stream, take)
-    return table
+    return stream.withColumn("window_start", F.timestamp_seconds(window.start(time)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywick.operators.lateness import flag_late, late_records, watermark_advances
 from tallywick.operators.windows import Tumbling
 from tallywick.sinks import Sink
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
 
 
@@ -19,7 +20,7 @@ def log_watermark(stream: DataFrame, time: str, order: Sequence[str], delay: int
     def log(batch: DataFrame, batch_id: int, watermark: int | None) -> None:
         sink(watermark_advances(batch, time, order, delay, watermark), batch_id)
 
-    _with_watermark(stream.select(time, *order), time, delay, log, run)
+    _with_watermark(stream.select(time, *order), time, order[0], delay, log, run)
 
 
 def divert_late_records(
@@ -41,11 +42,16 @@ def divert_late_records(
         if on_time_sink is not None:
             on_time_sink(flagged.where(~F.col("late")).drop("late"), batch_id)
 
-    _with_watermark(stream, time, delay, divert, run)
+    _with_watermark(stream, time, order[0], delay, divert, run)
 
 
 def _with_watermark(
-    stream: DataFrame, time: str, delay: int, handle: Callable[[DataFrame, int, int | None], None], run: StreamRun
+    stream: DataFrame,
+    time: str,
+    clock: str,
+    delay: int,
+    handle: Callable[[DataFrame, int, int | None], None],
+    run: StreamRun,
 ) -> None:
     """Call ``handle`` with each batch and the watermark before it, then move the watermark on."""
     state = run.state_table(stream.sparkSession, "watermark")
@@ -54,8 +60,10 @@ def _with_watermark(
         if state.has_batch(batch_id):
             return
         watermark = state.notes.get("watermark")
+        check = OrderCheck(batch, clock, state, run)
+        seen = check.measure(watermark=F.greatest(F.max(time) - delay, F.lit(watermark).cast("long")))
+        notes = check.notes(seen)
         handle(batch, batch_id, watermark)
-        moved = F.greatest(F.max(time) - delay, F.lit(watermark).cast("long"))
-        state.commit([], batch_id=batch_id, watermark=batch.agg(moved).first()[0])
+        state.commit([], batch_id=batch_id, watermark=seen["watermark"], **notes)
 
     run.process(stream, take)

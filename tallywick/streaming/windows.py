@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallywick.operators.windows import Sliding, Tumbling, window_aggregate
 from tallywick.sinks import Sink
 from tallywick.sinks.routing import through
 from tallywick.sinks.table import KeyedTable, Table
+from tallywick.streaming.order import OrderCheck
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import observed
 
@@ -69,12 +71,26 @@ def append_closed_windows(
     """Send ``sink`` any aggregates of each window once Spark's own watermark has passed it.
 
     That watermark moves between micro-batches, so which records are late depends on the batching,
-    and the last windows stay open. ``emit_closed_windows`` has neither limit, but only sums.
+    and the last windows stay open. ``emit_closed_windows`` has neither limit.
     """
     windows = window_aggregate(stream.withWatermark(instant, delay), window, instant, keys, **aggregates)
     run.process_stateful(windows, sink, "append")
 
 
+class Aggregate(NamedTuple):
+    """A ``value`` per record, and a function such as ``F.min`` that merges values and merged values alike."""
+
+    value: Column
+    merge: Callable[[ColumnOrName], Column]
+
+    @classmethod
+    def of(cls, kind: str, value: ColumnOrName | None = None) -> Aggregate:
+        """The ``count`` of the records, or the ``sum``, ``min`` or ``max`` of a value."""
+        if kind == "count":
+            return cls(F.lit(1), F.sum)
+        return cls(column(value), {"sum": F.sum, "min": F.min, "max": F.max}[kind])
+
+
 @dataclass(frozen=True)
 class ByWatermark:
     """Close a window ``delay`` seconds of event time after its end, and drop records that come later."""
@@ -82,6 +98,10 @@ class ByWatermark:
     order: Sequence[str]
     delay: int = 3600
 
+    def clock(self, time: str) -> str | None:
+        """The column in which batches must not overlap, if any."""
+        return self.order[0]
+
     def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
         return flag_late(rows, time, self.order, window, self.delay, watermark).where(~F.col("late"))
 
@@ -91,13 +111,17 @@ class ByWatermark:
 
 @dataclass(frozen=True)
 class ByClock:
-    """Close a window when the clock passes its end. The clock never runs back, so nothing is late.
+    """Close a window when the clock passes its end, so that nothing is late.
 
-    If the times are those of the ``wall_clock``, windows also close while no records come.
+    A recorded clock must not run back between batches. The ``wall_clock`` is taken to stand still
+    while it does, and closes windows even when no records come.
     """
 
     wall_clock: bool = False
 
+    def clock(self, time: str) -> str | None:
+        return None if self.wall_clock else time
+
     def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
         return rows.withColumn(time, F.greatest(time, F.lit(watermark).cast("long")))
 
@@ -109,6 +133,9 @@ class ByClock:
 class AtEndOfInput:
     """Keep all windows open until the input ends, so that each is complete however late records come."""
 
+    def clock(self, time: str) -> str | None:
+        return None
+
     def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
         if watermark is not None:
             raise ValueError("more input arrived after the end of input was declared")
@@ -130,24 +157,29 @@ def emit_closed_windows(
     sink: Sink,
     run: StreamRun,
     *,
-    value: ColumnOrName | None = None,
+    aggregates: Mapping[str, Aggregate] | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     end_of_input: bool = False,
 ) -> None:
-    """Send ``sink`` each window's totals once: ``window_start``, ``window_end``, the keys and ``total``.
+    """Send ``sink`` each window once: ``window_start``, ``window_end``, the keys and the ``aggregates``.
 
-    ``time`` holds non-null epoch seconds, and the default ``value`` counts records. When the run
-    stops, open windows wait for the next run, unless ``end_of_input`` says that none will follow.
-    ``closing`` says when a window is complete, and what becomes of records that come after that.
+    ``time`` holds non-null epoch seconds, and by default the records are counted as ``total``.
+    ``closing`` says when a window is complete, and what becomes of rows that come after that. Only
+    then does ``expand`` turn rows into records, such as lines into words. When the run stops, open
+    windows wait for the next run, unless ``end_of_input`` says that none will follow.
     """
     stream, keys = with_keys(stream, keys)
-    increments = stream.withColumn("total", (F.lit(1) if value is None else column(value)).cast("long"))
-    windows = _OpenWindows(run.state_table(stream.sparkSession, "open-windows"), window, time, keys, closing, sink)
+    state = run.state_table(stream.sparkSession, "open-windows")
+    windows = _OpenWindows(state, window, time, keys, aggregates or {"total": Aggregate.of("count")}, closing, sink)
     turn = Lock()
 
     def take(batch: DataFrame, batch_id: int) -> None:
         with turn:
             windows.emit()
-            windows.add(batch, batch_id)
+            if not state.has_batch(batch_id):
+                check = closing.clock(time) and OrderCheck(batch, closing.clock(time), state, run)
+                notes = check.notes(check.measure()) if check else {}
+                windows.add(expand(closing.admit(batch, time, window, state.notes.get("watermark"))), batch_id, notes)
             # A run that drains its input emits once for its last batch and the end of input together.
             if run.every is not None:
                 windows.emit()
@@ -156,11 +188,12 @@ def emit_closed_windows(
         with turn:
             windows.emit(until=int(now))
 
-    run.process(increments, take, follow_clock if closing == ByClock(wall_clock=True) else None)
-    if end_of_input:
-        windows.emit_all()
-    else:
-        windows.emit()
+    with run.writing(stream.sparkSession):
+        run.process(stream, take, follow_clock if closing == ByClock(wall_clock=True) else None)
+        if end_of_input:
+            windows.emit_all()
+        else:
+            windows.emit()
 
 
 def apply_to_closed_windows(
@@ -182,7 +215,7 @@ def apply_to_closed_windows(
 
 @dataclass(frozen=True)
 class _OpenWindows:
-    """Partial totals of the windows not yet emitted, appended per batch and rewritten only on a close.
+    """Partial aggregates of the windows not yet emitted, appended per batch and rewritten only on a close.
 
     The table's notes hold the ``watermark``, the ``first_end`` and ``last_end`` of the open
     windows, and whether they are ``emitting`` just now.
@@ -192,16 +225,15 @@ class _OpenWindows:
     window: Tumbling
     time: str
     keys: Sequence[str]
+    aggregates: Mapping[str, Aggregate]
     closing: Closing
     sink: Sink
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            return
+    def add(self, records: DataFrame, batch_id: int, further_notes: Mapping[str, object]) -> None:
         notes = self.table.notes
-        admitted = self.closing.admit(batch, self.time, self.window, notes.get("watermark"))
+        merged = (merge(value).alias(name) for name, (value, merge) in self.aggregates.items())
         end = (self.window.start(self.time) + self.window.size).alias("_end")
-        partials = admitted.groupBy(end, *self.keys).agg(F.sum("total").alias("total"), F.max(self.time).alias("_time"))
+        partials = records.groupBy(end, *self.keys).agg(*merged, F.max(self.time).alias("_time"))
         watched, observation = observed(partials, first=F.min("_end"), last=F.max("_end"), time=F.max("_time"))
         staged = self.table.stage(watched.drop("_time"))
         seen = observation.get
@@ -212,6 +244,7 @@ class _OpenWindows:
             watermark=_extreme(max, notes.get("watermark"), reached),
             first_end=_extreme(min, notes.get("first_end"), seen["first"]),
             last_end=_extreme(max, notes.get("last_end"), seen["last"]),
+            **further_notes,
         )
 
     def emit(self, until: int | None = None) -> None:
@@ -240,10 +273,11 @@ class _OpenWindows:
         is_closed = F.col("_end") <= F.lit(notes["watermark"])
         closed = partials.where(is_closed)
         if len(self.table.folders) > 1:
-            closed = closed.groupBy("_end", *self.keys).agg(F.sum("total").alias("total"))
+            merged = (merge(name).alias(name) for name, (_, merge) in self.aggregates.items())
+            closed = closed.groupBy("_end", *self.keys).agg(*merged)
         start, end = F.timestamp_seconds(F.col("_end") - self.window.size), F.timestamp_seconds("_end")
-        totals = closed.select(start.alias("window_start"), end.alias("window_end"), *self.keys, "total")
-        self.sink(totals, self.table.version)
+        results = closed.select(start.alias("window_start"), end.alias("window_end"), *self.keys, *self.aggregates)
+        self.sink(results, self.table.version)
 
         if notes["last_end"] is None or notes["last_end"] <= notes["watermark"]:
             self.table.commit([], emitting=False, first_end=None)

@@ -9,7 +9,8 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from tallywick.operators.lateness import flag_late
+from tallywick.jobs.live_words import first_lines
+from tallywick.operators.lateness import first_arrivals, flag_late
 from tallywick.operators.running import running_total
 from tallywick.operators.windows import Tumbling
 from tallywick.plans import archives, counts, lateness, text, times, vocabulary
@@ -80,6 +81,12 @@ def test_lateness_is_decided_without_shuffling_the_records(spark, large_dir, pla
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_first_arrivals_are_found_without_sorting_the_records(spark, large_dir, plan_of):
+    records = read_table(spark, large_dir, "word_events")
+    closings = first_arrivals(records, "time_s", RECORD_ORDER, Tumbling(86400), 3600)
+    assert "Sort" not in plan_of(closings) + plan_of(first_lines(read_table(spark, large_dir, "feed_lines")))
+
+
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (1000, False)])
 def test_only_a_side_that_measures_small_is_broadcast(spark, plan_of, rows, is_broadcast):
     with settings(spark, {BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

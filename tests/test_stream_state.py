@@ -1,17 +1,20 @@
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallywick.formats import TextFormat
 from tallywick.jobs.live_words import count_distinct_messages, resume_counts
 from tallywick.monitor import Monitor
 from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Tumbling
-from tallywick.sinks.routing import Figure, Tap, previewed
+from tallywick.sinks.files import FileSink
+from tallywick.sinks.routing import Figure, Tap, fan_out, previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import LINE_ORDER, stream_table
-from tallywick.streaming.keyed import stream_running_total
+from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_total
 from tallywick.streaming.leaders import keep_leaderboard
 from tallywick.streaming.run import StreamRun
 from tallywick.streaming.watermarks import divert_late_records
@@ -32,13 +35,48 @@ def test_state_stays_right_when_cached_rows_are_lost_during_a_batch(spark, tmp_p
 
     def lose_cache_then_write(rows, batch_id):
         spark.catalog.clearCache()
+        table(rows, batch_id)
+
+    for lines, _, run in deliveries(spark, tmp_path, [(1, 1, "a"), (2, 1, "a")], [(3, 1, "a")]):
+        stream_occurrence_numbers(lines, ["line"], lose_cache_then_write, run)
+    assert sorted(table.read().collect()) == [("a", 1), ("a", 2), ("a", 3)]
+
+
+def test_running_totals_carry_on_without_caching_the_records(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/out")
+
+    def check_then_write(rows, batch_id):
+        assert "InMemoryRelation" not in rows._jdf.queryExecution().executedPlan().toString()
         table(rows.select("line_id", "running_total"), batch_id)
 
     for lines, _, run in deliveries(spark, tmp_path, [(1, 5, "a"), (2, None, "a")], [(3, -2, "a")], [(4, 1, "a")]):
-        stream_running_total(lines, ["line"], LINE_ORDER, lose_cache_then_write, run, value="msg_id")
+        stream_running_total(lines, ["line"], LINE_ORDER, check_then_write, run, value="msg_id")
     assert dict(table.read().collect()) == {1: 5, 2: 5, 3: 3, 4: 4}
 
 
+def test_a_batch_that_overlaps_the_last_is_refused_before_any_output(spark, tmp_path):
+    with pytest.raises(StreamingQueryException, match="overlaps"):
+        for lines, output, run in deliveries(spark, tmp_path, [(1, 1, "a"), (5, 1, "b")], [], [(3, 1, "a")]):
+            stream_running_total(lines, ["line"], ["line_id"], Table(spark, output), run)
+    assert Table(spark, f"{tmp_path}/out").read().count() == 2
+
+
+@pytest.mark.parametrize("kind", ["table", "tap", "files"])
+def test_a_new_checkpoint_on_an_old_output_is_refused(spark, tmp_path, kind):
+    ((lines, output, run),) = deliveries(spark, tmp_path, [(1, 1, "a")])
+    table, files = Table(spark, output), FileSink(output, TextFormat("line"))
+    sink = {"table": table, "tap": previewed(table, Monitor("job")), "files": files}[kind]
+    run.process(lines, fan_out(sink))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        StreamRun(f"{tmp_path}/other").process(lines, fan_out(sink))
+
+
+def test_a_cluster_must_choose_the_width_of_its_state(tmp_path):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    with pytest.raises(ValueError, match="spark.sql.shuffle.partitions"):
+        StreamRun(str(tmp_path)).process_stateful(SimpleNamespace(sparkSession=session), print)
+
+
 def test_only_a_messages_first_arrival_counts_and_repeats_are_reported(spark, tmp_path):
     first = [(2, 7, "second copy"), (1, 7, None), (3, None, "a"), (4, None, "a")]
     messages = []

@@ -63,11 +63,14 @@ def test_a_window_is_emitted_once_when_the_watermark_reaches_its_end(spark, tmp_
     assert feed.close_windows(closing, end_of_input=True) == [(0, 3), (10, 3), (20, 1), (30, 1)]
 
 
-def test_a_clock_that_runs_back_counts_into_the_open_window(spark, tmp_path):
+def test_a_recorded_clock_that_runs_back_is_refused_unless_that_is_allowed(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.deliver(12, 3)
     assert feed.close_windows(ByClock()) == [(0, 1)]
     feed.deliver(4, 12)
+    with pytest.raises(StreamingQueryException, match="overlaps"):
+        feed.close_windows(ByClock())
+    feed.run = StreamRun(feed.run.checkpoint, check_order=False)
     assert feed.close_windows(ByClock(), end_of_input=True) == [(0, 1), (10, 3)]
 
 
