@@ -6,8 +6,6 @@ gives for a real tree. A rerun into the same output completes the earlier one an
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,30 +19,35 @@ from tallywick.sinks.files import DEFAULT_FILE_BYTES, FileSink
 from tallywick.sinks.routing import previewed, quarantine_of, set_aside
 from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files
-from tallywick.sources.avro import SIGNATURE, damaged_files, read_avro_tree
+from tallywick.sources.avro import SIGNATURE, read_avro_tree
 from tallywick.workspace import materialize, new_location
 
 
-class LoadedTree(NamedTuple):
-    """The records of a tree, and the files that could not be read in full."""
-
-    records: DataFrame
-    damaged: DataFrame
-
-
 def load_tree(
     spark: SparkSession,
     root: str,
     report: str,
     schema: str = TIMED_COUNT_SCHEMA,
     *,
+    hours: tuple[str, str] | None = None,
     monitor: Monitor = Monitor("damaged-avro-files"),
-) -> LoadedTree:
-    """Decode the committed files of ``root`` once, and list the damaged ones in a table at ``report``."""
-    records = _decode(spark, root, schema)
-    damaged = Table(spark, report)
-    previewed(damaged, monitor)(damaged_files(spark, root, records), 0)
-    return LoadedTree(records, damaged.read())
+) -> DataFrame:
+    """The records of ``read_avro_tree``. The damaged files are listed in a table at ``report``."""
+    tree = read_avro_tree(spark, root, schema, hours=hours)
+    previewed(Table(spark, report), monitor)(tree.damaged, 0)
+    return tree.records
+
+
+def by_event_hour(records: DataFrame, output: str, batch_id: int = 0) -> DataFrame:
+    """Give records the ``bucket`` of their own time. Those without a plausible one go to the output's quarantine."""
+    reason, quarantine = F.when(~plausible("time"), "time out of range"), quarantine_of(records.sparkSession, output)
+    accepted = set_aside(records.withColumnRenamed("bucket", "found_in"), reason, quarantine, batch_id)
+    return accepted.withColumn("bucket", time_bucket(from_epoch_seconds("time")))
+
+
+def compact_sink(output: str, max_file_bytes: int) -> FileSink:
+    """A sink that writes decoded records into their ``bucket``, in as few files as the size limit allows."""
+    return FileSink(output, TIMED_COUNTS, ["time", "record_no"], "bucket", max_file_bytes, fill_files=True)
 
 
 def compact_tree(spark: SparkSession, root: str, output: str, *, max_file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
@@ -54,10 +57,8 @@ def compact_tree(spark: SparkSession, root: str, output: str, *, max_file_bytes:
     ``_damaged``. Returns per new ``bucket`` its ``records``, their ``total``, how many were ``moved``
     there from another hour, and the number of ``source_files``.
     """
-    records = load_tree(spark, root, f"{output}/_damaged").records.withColumnRenamed("bucket", "found_in")
-    accepted = set_aside(records, F.when(~plausible("time"), "time out of range"), quarantine_of(spark, output))
-    placed = accepted.withColumn("bucket", time_bucket(from_epoch_seconds("time")))
-    FileSink(output, TIMED_COUNTS, ["time", "record_no"], "bucket", max_file_bytes, fill_files=True)(placed)
+    placed = by_event_hour(load_tree(spark, root, f"{output}/_damaged"), output)
+    compact_sink(output, max_file_bytes)(placed)
     return placed.groupBy("bucket").agg(
         F.count("*").alias("records"),
         F.sum("count").alias("total"),
@@ -75,7 +76,7 @@ def salvage_unfinished(files: DataFrame, tree: str, output: str) -> DataFrame:
     # Spark's readers skip names that start with an underscore, so they get copies under other names.
     copy = F.concat(bucket_of("file_path"), F.lit(f"/{COMMITTED_PREFIX}"), F.sha2("file_path", 256))
     unfinished = files.where(in_tree("file_path", tree) & is_unfinished("file_path")).withColumn("copy", copy)
-    records = _decode(spark, unpack_files(unfinished, new_location(spark, "unfinished"), "copy"))
+    records = read_avro_tree(spark, unpack_files(unfinished, new_location(spark, "unfinished"), "copy")).records
     FileSink(output, TIMED_COUNTS, ["record_no"], "bucket")(records)
 
     per_copy = records.groupBy(F.col("file_path").alias("copy"))
@@ -96,8 +97,3 @@ def repair_mislabelled(files: DataFrame, tree: str, output: str) -> None:
     good = set_aside(materialize(lines), reason, quarantine_of(files.sparkSession, output))
     records = good.withColumn("record", parse_timed_count("line")).select("file_path", "line_no", "record.*")
     FileSink(output, TIMED_COUNTS, ["file_path", "line_no"], bucket_of("file_path"))(records)
-
-
-def _decode(spark: SparkSession, root: str, schema: str = TIMED_COUNT_SCHEMA) -> DataFrame:
-    """A tree's records, stored with a ``record_no`` that tells even equal ones apart."""
-    return materialize(read_avro_tree(spark, root, schema).withColumn("record_no", F.monotonically_increasing_id()))

@@ -6,24 +6,20 @@ gives for a real tree. A path is ``<sink>/yyyy/MM/dd/HH/<name>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.formats import TextFormat
-from tallywick.functions.buckets import (
-    COMMITTED_PREFIX,
-    bucket_of,
-    in_hour_folder,
-    in_tree,
-    is_committed,
-    is_unfinished,
-)
+from tallywick.functions.buckets import bucket_of, in_hour_folder, in_tree, is_committed, is_unfinished
 from tallywick.functions.records import parse_count
-from tallywick.operators.running import count_up, running_aggregate
+from tallywick.operators.running import running_aggregate
 from tallywick.operators.tokens import explode_lines
 from tallywick.sinks.files import FileSink
-from tallywick.sinks.routing import caching, quarantine_of
-from tallywick.workspace import cut_lineage
+from tallywick.sinks.routing import quarantine_of
+from tallywick.sinks.table import Table
+from tallywick.workspace import cut_lineage, scratch_tables
 
 PERIOD_COLUMNS = ("year", "month", "day", "hour")
 
@@ -58,16 +54,51 @@ def recover_totals(files: DataFrame, run: str = "run_id") -> DataFrame:
     return per_run.groupBy("word").agg(F.sum("total").alias("total"), F.count("*").alias("runs"))
 
 
-def missing_counts(files: DataFrame, run: str = "run_id") -> DataFrame:
-    """Per run and ``word``, each stretch of counts from ``first_missing`` to ``last_missing`` that no file holds.
+def hourly_counts(files: DataFrame, sinks: Sequence[str], output: str, run: str = "run_id") -> DataFrame:
+    """Store how often each ``word`` occurred per hour ``bucket``, and in how many ``runs``, divided by ``day``.
 
-    A run writes every count from 1 up, so a hole below the greatest one is output that was lost.
+    A run's counts only rise, so an hour's ``total`` is by how much they exceed those of all earlier
+    hours, in any finished or unfinished file of the ``sinks``. A word has one row per run and hour here.
+    """
+    is_wanted = F.array_contains(F.array(*(in_tree("file_path", sink) for sink in sinks)), True)
+    written = files.where(is_wanted & (is_committed("file_path") | is_unfinished("file_path")))
+    records = _whole_records(written, run, bucket_of("file_path").alias("bucket"))
+    reached = records.groupBy(run, "word", "bucket").agg(F.max("cnt").alias("cnt"))
+    earlier = Window.partitionBy(run, "word").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    rises = reached.withColumn("rise", F.col("cnt") - F.coalesce(F.max("cnt").over(earlier), F.lit(0)))
+    figures = F.sum("rise").alias("total"), F.count("*").alias("runs")
+    hours = rises.where(F.col("rise") > 0).groupBy("bucket", "word").agg(*figures)
+    table = Table(files.sparkSession, output, partition_by="day")
+    table.replace(hours.withColumn("day", F.translate(F.substring_index("bucket", "/", 3), "/", "-")))
+    return table.read()
+
+
+def missing_counts(files: DataFrame, sink: str, run: str = "run_id") -> DataFrame:
+    """Per run and ``word``, each stretch from ``first_missing`` to ``last_missing`` that ``sink`` never committed.
+
+    A run writes every count from 1 up to the greatest in any of its files. A stretch is
+    ``recoverable`` if other files of the run hold it, such as unfinished ones or a mirror's.
     """
-    seen = cut_lineage(_whole_records(files, run).distinct())
-    values = {"previous": F.col("cnt")}
-    stepped = running_aggregate(seen.rows, [run, "word"], ["cnt"], values, F.max, inclusive=False, row_count=seen.count)
-    first, last = F.coalesce("previous", F.lit(0)) + 1, F.col("cnt") - 1
-    return stepped.where(first <= last).select(run, "word", first.alias("first_missing"), last.alias("last_missing"))
+    is_safe = (in_tree("file_path", sink) & is_committed("file_path")).alias("is_safe")
+    counts = _whole_records(files, run, is_safe).where(F.col("cnt") > 0).groupBy(run, "word", "cnt")
+    seen = cut_lineage(counts.agg(F.bool_or("is_safe").alias("is_safe")))
+    values = {"previous": F.col("cnt"), "strays": (~F.col("is_safe")).cast("long")}
+
+    def combine(name: str) -> Column:
+        return F.max(name) if name == "previous" else F.sum(name)
+
+    stepped = running_aggregate(
+        seen.rows, [run, "word"], ["cnt"], values, combine, inclusive=False, row_count=seen.count
+    ).fillna(0, list(values))
+    count = F.col("cnt")
+    hole = F.when(F.col("previous") + 1 < count, F.struct(F.lit(False), count, F.col("previous") + 1, count - 1))
+    # Along a stretch of strays, the count and the number of strays before it rise together.
+    stray = F.when(~F.col("is_safe"), F.struct(F.lit(True), count - F.col("strays"), count, count))
+    piece = "struct<recoverable: boolean, stretch: long, first: long, last: long>"
+    pieces = stepped.select(run, "word", F.inline(F.array_compact(F.array(hole.cast(piece), stray.cast(piece)))))
+    ends = F.min("first").alias("first_missing"), F.max("last").alias("last_missing")
+    stretches = pieces.groupBy(run, "word", "recoverable", "stretch").agg(*ends)
+    return stretches.select(run, "word", "first_missing", "last_missing", "recoverable")
 
 
 def compare_sinks(files: DataFrame, main: str, mirror: str, run: str = "run_id") -> DataFrame:
@@ -83,19 +114,27 @@ def compare_sinks(files: DataFrame, main: str, mirror: str, run: str = "run_id")
 
 
 def mend_sinks(files: DataFrame, main: str, mirror: str, output: str, run: str = "run_id") -> None:
-    """Write the lines that each sink lacks into ``output/<sink>/<bucket>``, so that with them both agree.
+    """Write the records that only one sink holds into ``output/<other sink>/<bucket>``, in files per run.
 
-    The files have names of their own, so ``output`` may be the folder that holds the two sinks.
+    The files are named ``file-mended-run-<run>-part-*``, so ``output`` may be the folder that holds
+    the two sinks. A run writes each count once, so garbled lines and repeats are not copied: those
+    that only one sink has go to the quarantine, with their number of ``copies``.
     """
-    uneven = _tally_both_sinks(files, main, mirror, run).select(
-        run,
-        F.concat_ws("/", F.when(F.col("main") < F.col("mirror"), main).otherwise(mirror), "bucket").alias("folder"),
-        "line",
-        F.least("main", "mirror").alias("has"),
-        F.greatest("main", "mirror").alias("needs"),
-    )
-    patches = FileSink(output, TextFormat("line"), [run, "line", "copy"], "folder", prefix=f"{COMMITTED_PREFIX}mended-")
-    caching(patches)(count_up(uneven, "has", "needs", into="copy"))
+    is_in_main = F.col("main") > F.col("mirror")
+    is_record = parse_count("line").isNotNull()
+    is_lacking = is_record & (F.least("main", "mirror") == 0)
+    folder = F.concat_ws("/", F.when(is_in_main, mirror).otherwise(main), "bucket")
+    series = F.concat(F.lit("mended-run-"), F.col(run).cast("string"), F.lit("-"))
+    surplus = {
+        "sink": F.when(is_in_main, main).otherwise(mirror),
+        "copies": F.abs(F.col("main") - F.col("mirror")) - is_lacking.cast("int"),
+        "reason": F.when(is_record, "repeated line").otherwise("garbled line"),
+    }
+    with scratch_tables(files.sparkSession) as keep:
+        uneven = keep(_tally_both_sinks(files, main, mirror, run).where(F.col("main") != F.col("mirror"))).rows
+        junk = uneven.withColumns(surplus).where(F.col("copies") > 0).drop("main", "mirror")
+        quarantine_of(files.sparkSession, output)(junk)
+        FileSink(output, TextFormat("line"), ["line"], folder, series=series)(uneven.where(is_lacking))
 
 
 def folder_manifest(files: DataFrame) -> DataFrame:
@@ -116,10 +155,11 @@ def folder_manifest(files: DataFrame) -> DataFrame:
     return counted.withColumn("ready", (F.col("committed") > 0) & (F.col("unfinished") == 0))
 
 
-def _whole_records(files: DataFrame, run: str) -> DataFrame:
+def _whole_records(files: DataFrame, run: str, *kept: Column) -> DataFrame:
     """The run, ``word`` and ``cnt`` of every well-formed line. A torn one may have lost digits, and is left out."""
-    lines = explode_lines(files, "body", [run]).where("ended")
-    return lines.select(run, parse_count("line").alias("record")).dropna(subset="record").select(run, "record.*")
+    lines = explode_lines(files, "body", [run, *kept]).where("ended")
+    records = lines.withColumn("record", parse_count("line")).dropna(subset="record")
+    return records.select(*lines.columns[: 1 + len(kept)], "record.*")
 
 
 def _tally_both_sinks(files: DataFrame, main: str, mirror: str, run: str) -> DataFrame:

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.buckets import bucket_of, in_tree, is_committed
+from tallywick.functions.buckets import bucket_of, in_tree, is_committed, is_unfinished
+from tallywick.functions.times import epoch_seconds, utc_date
 from tallywick.jobs import avro_archive, text_archive
+from tallywick.jobs.avro_lifecycle import IncrementalCompaction, Retirement
 from tallywick.operators.counts import keyed_totals
 from tallywick.plans.common import TABLE_NAMES, read_text_sinks, read_timed_counts
 from tallywick.plans.sql import sql_utc
 from tallywick.sinks.routing import quarantine_of
+from tallywick.sinks.table import Table
 from tallywick.sinks.unpack import unpack_files
-from tallywick.sources.avro import read_avro_tree
 from tallywick.sources.tables import read_spread, read_table
 from tallywick.workspace import materialize, new_location
 
 AVRO_TREE = "avro"
 NEW_YEAR_HOURS = ("2024/12/31/12", "2025/01/01/11")
+FIRST_DAY_KEPT = "2025/01/01"
 
 _HOUR = r"\d{4}/\d\d/\d\d/\d\d"
 
@@ -34,7 +37,7 @@ _ARCHIVE_LINES = rf"""(
 
 _SINK_TALLIES = f"""(
     SELECT run_id, bucket, line, count(*) FILTER (ended AND file_path LIKE 'main/%') AS here,
-        count(*) FILTER (ended AND file_path LIKE 'mirror/%') AS there
+        count(*) FILTER (ended AND file_path LIKE 'mirror/%') AS there, count(word) > 0 AS is_record
     FROM {_ARCHIVE_LINES}
     WHERE regexp_full_match(file_path, '(main|mirror)/{_HOUR}/file-[^/]*')
     GROUP BY ALL
@@ -46,21 +49,25 @@ def _committed_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.where(in_tree("file_path", AVRO_TREE) & is_committed("file_path"))
 
 
-def _unpack_tree(files: DataFrame) -> str:
-    return unpack_files(files, new_location(files.sparkSession, AVRO_TREE), F.substring_index("file_path", "/", -5))
+def _unpack_tree(files: DataFrame, root: str | None = None) -> str:
+    """Restore Avro files as a new tree, or add them to the tree at ``root``."""
+    location = root or new_location(files.sparkSession, AVRO_TREE)
+    return unpack_files(files, location, F.substring_index("file_path", "/", -5), add=True)
 
 
 def source_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the committed Avro files, whatever their codec or field order. Damage is reported."""
-    tree = avro_archive.load_tree(spark, _unpack_tree(_committed_avro(spark, data_dir)), new_location(spark, "damaged"))
-    records = tree.records.withColumn("file_path", F.concat(F.lit(f"{AVRO_TREE}/"), "file_path"))
-    return records.drop("record_no").withColumnsRenamed(TABLE_NAMES)
+    root = _unpack_tree(_committed_avro(spark, data_dir))
+    records = avro_archive.load_tree(spark, root, new_location(spark, "damaged")).drop("record_no")
+    in_archive = F.concat(F.lit(f"{AVRO_TREE}/"), "file_path")
+    return records.withColumn("file_path", in_archive).withColumnsRenamed(TABLE_NAMES)
 
 
 def bucket_range_totals(spark: SparkSession, data_dir: str, hours: tuple[str, str] = NEW_YEAR_HOURS) -> DataFrame:
     """Word totals over a range of hour folders. No Avro file outside it is restored or opened."""
     in_range = _committed_avro(spark, data_dir).where(bucket_of("file_path").between(*hours))
-    return keyed_totals(read_avro_tree(spark, _unpack_tree(in_range), hours=hours), ["word"], "count")
+    records = avro_archive.load_tree(spark, _unpack_tree(in_range), new_location(spark, "damaged"), hours=hours)
+    return keyed_totals(records, ["word"], "count")
 
 
 def compact_avro_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +76,31 @@ def compact_avro_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro_archive.compact_tree(spark, root, new_location(spark, "compacted"))
 
 
+def compact_avro_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a compaction after each day of arriving Avro files adds to each folder, and what the folder then holds."""
+    files = _committed_avro(spark, data_dir).withColumn("run_day", utc_date(epoch_seconds("modified_at")))
+    compaction = IncrementalCompaction(spark, new_location(spark, AVRO_TREE), new_location(spark, "compacted"))
+    columns = "run_day date, bucket string, added bigint, source_files bigint, records bigint, total bigint"
+    report = Table(spark, new_location(spark, "compactions"), schema=columns)
+    for run, (day,) in enumerate(sorted(files.select("run_day").distinct().collect())):
+        _unpack_tree(files.where(F.col("run_day") == day), compaction.root)
+        compaction.run()
+        added = compaction.history().read().where(F.col("run") == run).drop("run")
+        held = keyed_totals(read_timed_counts(spark, compaction.output), ["bucket"], "cnt")
+        report.append(added.join(held, "bucket").select(F.lit(day).alias("run_day"), "*"))
+    return report.read()
+
+
+def retire_old_buckets(spark: SparkSession, data_dir: str, first_day_kept: str = FIRST_DAY_KEPT) -> DataFrame:
+    """Daily word totals after the old Avro files were rolled up: from the ``summary``, and from the ``raw`` rest."""
+    files = read_spread(spark, data_dir, "avro_archive").where(in_tree("file_path", AVRO_TREE))
+    root = _unpack_tree(files.where(is_committed("file_path") | is_unfinished("file_path")))
+    retirement = Retirement(spark, root, new_location(spark, "daily-totals"))
+    retirement.run(first_day_kept)
+    summary = retirement.summary().select(F.lit("summary").alias("tier"), "*")
+    return summary.union(retirement.remainder().select(F.lit("raw"), "*"))
+
+
 def salvage_unfinished_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """What could be saved from each Avro file that a killed job left open."""
     files = read_spread(spark, data_dir, "avro_archive")
@@ -124,18 +156,46 @@ GROUP BY word
 """
 
 
-def running_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of each run's running counts that never reached a committed file of the main sink."""
+def hourly_counts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurred in each hour, worked out from the running counts in both text sinks."""
     files = read_spread(spark, data_dir, "text_archive")
-    return text_archive.missing_counts(files.where(in_tree("file_path", "main") & is_committed("file_path")))
+    return text_archive.hourly_counts(files, ["main", "mirror"], new_location(spark, "hourly")).drop("day")
+
+
+HOURLY_RISES_SQL = rf"""
+SELECT bucket, word, sum(rise)::BIGINT AS total, count(*) AS runs
+FROM (
+    SELECT bucket, word, max(cnt) - coalesce(max(max(cnt)) OVER earlier, 0) AS rise
+    FROM {_ARCHIVE_LINES}
+    WHERE word IS NOT NULL AND regexp_full_match(file_path, '(main|mirror)/{_HOUR}/(file-[^/]*|_[^/]*\.in-progress)')
+    GROUP BY run_id, word, bucket
+    WINDOW earlier AS (PARTITION BY run_id, word ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+WHERE rise > 0
+GROUP BY bucket, word
+"""
+
+
+def running_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each run's counts that the main sink never committed, and whether other files hold them."""
+    return text_archive.missing_counts(read_spread(spark, data_dir, "text_archive"), "main")
 
 
 MISSING_COUNTS_SQL = f"""
+WITH seen AS (
+    SELECT run_id, word, cnt, bool_or(regexp_full_match(file_path, 'main/{_HOUR}/file-[^/]*')) AS is_safe
+    FROM {_ARCHIVE_LINES}
+    WHERE cnt > 0
+    GROUP BY ALL
+)
 SELECT run_id, word, lag(cnt, 1, 0) OVER (PARTITION BY run_id, word ORDER BY cnt) + 1 AS first_missing,
-    cnt - 1 AS last_missing
-FROM {_ARCHIVE_LINES}
-WHERE word IS NOT NULL AND regexp_full_match(file_path, 'main/{_HOUR}/file-[^/]*')
+    cnt - 1 AS last_missing, false AS recoverable
+FROM seen
 QUALIFY first_missing <= last_missing
+UNION ALL
+SELECT run_id, word, min(cnt), max(cnt), true
+FROM (SELECT *, cnt - row_number() OVER (PARTITION BY run_id, word ORDER BY cnt) AS stretch FROM seen WHERE NOT is_safe)
+GROUP BY run_id, word, stretch
 """
 
 
@@ -153,15 +213,16 @@ GROUP BY run_id, bucket
 
 
 def mend_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the main sink or its mirror lacked, as found in the files written to make both agree."""
+    """The records that the main sink or its mirror lacked, as found in the files written to make both agree."""
     output = new_location(spark, "mended")
     text_archive.mend_sinks(read_spread(spark, data_dir, "text_archive"), "main", "mirror", output)
     return read_text_sinks(spark, output)
 
 
 LACKING_LINES_SQL = f"""
-SELECT if(here < there, 'main', 'mirror') AS sink, bucket, unnest(repeat([line], abs(here - there))) AS rendered
+SELECT if(here < there, 'main', 'mirror') AS sink, bucket, line AS rendered
 FROM {_SINK_TALLIES}
+WHERE is_record AND least(here, there) = 0
 """
 
 

@@ -12,7 +12,7 @@ from tallywick.sources.avro import read_avro_tree
 from tallywick.sources.files import read_files
 from tallywick.sources.tables import read_table
 from tests import avro_files, odd_tables
-from tests.support import at, bag, table_rows, visible_files
+from tests.support import at, bag, table_rows, visible_files, write_rows
 
 
 def archived(data_dir, name_pattern):
@@ -54,9 +54,9 @@ def test_range_totals_go_by_folder(spark, data_dir):
 
 
 def test_no_file_outside_a_range_is_scanned(spark, tree):
-    files = read_avro_tree(spark, str(tree), hours=("2024/12/31/13", "2025/01/01/11")).inputFiles()
-    assert [path.rpartition("/")[2] for path in files] == ["file-xz.avro"]
-    assert read_avro_tree(spark, str(tree), hours=("1999/01/01/00", "1999/01/01/01")).count() == 0
+    inside = read_avro_tree(spark, str(tree), hours=("2024/12/31/13", "2025/01/01/11"))
+    assert {row.file_path for part in inside for row in part.collect()} == {"2025/01/01/11/file-xz.avro"}
+    assert read_avro_tree(spark, str(tree), hours=("1999/01/01/00", "1999/01/01/01")).records.count() == 0
 
 
 def test_compaction_reports_each_new_folder(spark, data_dir):
@@ -123,15 +123,50 @@ def test_loaded_counts_are_divided_by_hour_and_bad_lines_are_kept(spark, odd_dir
     assert rejected.total() == 6
 
 
-def test_holes_in_a_runs_counts_are_found(spark):
-    files = spark.createDataFrame([(1, "(a,2)\n(a,3)\n(a,3)\n(a,7)\n(a,90"), (2, "(a,1)\n")], "run_id int, body string")
-    assert bag(text_archive.missing_counts(files)) == Counter([(1, "a", 1, 1), (1, "a", 4, 6)])
-
-
-def test_two_sinks_agree_after_being_mended_in_place(spark, tmp_path):
-    for sink, body in {"main": "(a,1)\n(a,1)\n(a,1)\n\n", "mirror": "(a,1)\n(b,1)\n"}.items():
-        (tmp_path / sink / "1970/01/01/00").mkdir(parents=True)
-        (tmp_path / sink / "1970/01/01/00/file-0.txt").write_text(body)
-    files = read_files(spark, str(tmp_path)).withColumns({"run_id": F.lit(1), "body": F.col("body").cast("string")})
-    text_archive.mend_sinks(files, "main", "mirror", str(tmp_path))
-    assert text_archive.compare_sinks(files, "main", "mirror").collect() == [(1, "1970/01/01/00", 5, 5, 0, 0)]
+def text_archive_of(folder, files):
+    write_rows(folder / "text_archive.parquet", "text_archive", [(path, run, at(0), body) for path, run, body in files])
+    return str(folder)
+
+
+def test_holes_and_the_unfinished_tail_of_a_killed_run_are_found(spark, tmp_path):
+    files = [
+        ("main/1970/01/01/00/file-0", 1, "(a,2)\n(a,3)\n(a,3)\n(a,7)\n(b,1)\n"),
+        ("main/1970/01/01/01/_1.in-progress", 1, "(a,8)\n(a,9)\n(a,11)\n(c,1)\n(a,90"),
+        ("mirror/1970/01/01/00/file-0", 1, "(a,3)\n(a,4)\n"),
+        ("main/1970/01/01/00/file-1", 2, "(a,1)\n"),
+    ]
+    lost = [("a", 1, 1), ("a", 5, 6), ("a", 10, 10)]
+    recoverable = [("a", 4, 4), ("a", 8, 9), ("a", 11, 11), ("c", 1, 1)]
+    expected = Counter((1, *stretch, stretch in recoverable) for stretch in lost + recoverable)
+    assert bag(archives.running_count_gaps(spark, text_archive_of(tmp_path, files))) == expected
+
+
+def test_hourly_counts_are_the_rises_of_each_run(spark, tmp_path):
+    files = [
+        ("main/1970/01/01/00/file-0", 1, "(a,5)\n"),
+        ("main/1970/01/01/01/file-0", 1, "(a,4)\n"),
+        ("mirror/1970/01/01/02/_0.in-progress", 1, "(a,7)\n(a,80"),
+        ("main/1970/01/01/02/file-1", 2, "WordCount(a,1)\n"),
+    ]
+    hours = archives.hourly_counts_from_archive(spark, text_archive_of(tmp_path, files))
+    assert bag(hours) == Counter([("1970/01/01/00", "a", 5, 1), ("1970/01/01/02", "a", 3, 2)])
+
+
+def test_two_runs_in_one_folder_agree_after_being_mended_in_place(spark, tmp_path):
+    bodies = {("main", 1): "(a,1)\n(a,2)\n", ("mirror", 1): "(a,1)\n(b,1)\n", ("main", 2): "(a,1)\n(a,2)\n"}
+    for (sink, run), body in bodies.items():
+        (tmp_path / sink / "1970/01/01/00").mkdir(parents=True, exist_ok=True)
+        (tmp_path / sink / f"1970/01/01/00/file-run-{run}-0.txt").write_text(body)
+    columns = {"run_id": F.regexp_extract("file_path", r"run-(\d+)", 1), "body": F.col("body").cast("string")}
+    text_archive.mend_sinks(read_files(spark, str(tmp_path)).withColumns(columns), "main", "mirror", str(tmp_path))
+    compared = text_archive.compare_sinks(read_files(spark, str(tmp_path)).withColumns(columns), "main", "mirror")
+    assert sorted(compared.collect()) == [("1", "1970/01/01/00", 3, 3, 0, 0), ("2", "1970/01/01/00", 2, 2, 0, 0)]
+
+
+def test_garbled_and_repeated_lines_are_not_copied_into_the_healthy_sink(spark, tmp_path):
+    bodies = {"main": "(a,1)\n(a,1)\n(a,2)\n(a,2)\n(a,\n", "mirror": "(a,1)\n"}
+    folder = text_archive_of(tmp_path, [(f"{sink}/1970/01/01/00/file-0", 1, body) for sink, body in bodies.items()])
+    assert archives.mend_fanout_sinks(spark, folder).collect() == [("mirror", "1970/01/01/00", "(a,2)")]
+    text_archive.mend_sinks(read_table(spark, folder, "text_archive"), "main", "mirror", f"{folder}/out")
+    junk = quarantine_of(spark, f"{folder}/out").read().select("line", "copies", "reason")
+    assert sorted(junk.collect()) == [("(a,", 1, "garbled line"), *((f"(a,{n})", 1, "repeated line") for n in (1, 2))]

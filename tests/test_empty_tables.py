@@ -12,6 +12,8 @@ ROWS_WITHOUT_SQL = {
     archives.source_avro: 0,
     archives.bucket_range_totals: 0,
     archives.compact_avro_buckets: 0,
+    archives.compact_avro_incrementally: 0,
+    archives.retire_old_buckets: 0,
     archives.salvage_unfinished_avro: 0,
     estimates.approx_distinct_words: 0,
     estimates.approx_heavy_hitters: 0,
