@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,16 @@ from tallywick.formats import AVRO_CODECS, TIMED_COUNTS
 from tallywick.functions.buckets import is_committed, is_unfinished
 from tallywick.functions.times import DAY, HOUR
 from tallywick.jobs import avro_archive, batch_counts, stream_counts, text_archive
-from tallywick.monitor import logger
+from tallywick.jobs.avro_lifecycle import IncrementalCompaction, Retirement
+from tallywick.jobs.stream_counts import CLOCK_LAYOUT, FLAT_LAYOUT, WINDOW_FIELDS, TreeLayout
+from tallywick.monitor import Monitor, logger
 from tallywick.operators.windows import Tumbling
 from tallywick.plans.catalog import all_queries
 from tallywick.session import build_session
+from tallywick.sinks.table import Table
 from tallywick.sources.files import list_files, read_files
 from tallywick.sources.lines import LINE_FORMATS, LineSource
+from tallywick.sources.tables import BatchLimit
 from tallywick.streaming.run import StreamRun
 from tallywick.workspace import new_location
 
@@ -32,19 +37,31 @@ _ARGUMENTS = {
     "--clock": {"metavar": "COLUMN", "help": "a column that stands in for the wall clock, such as received_at"},
     "--batch-id": {"type": int, "default": 0, "metavar": "N", "help": "tells apart runs that share an output"},
     "--mirror": {"action": "append", "default": [], "metavar": "FOLDER", "help": "a further copy of the output"},
+    "--pattern": {"help": "the date pattern of the folders, such as yyyy/MM/dd (default: the job's own hour folders)"},
+    "--prefix": {"help": "the start of the file names (default: file-)"},
+    "--max-file-bytes": {"type": int, "metavar": "N", "help": "the size at which a new file starts"},
     "--suffix": {"help": "the end of the file names (default: that of the format)"},
     "--single-file": {"action": "store_true", "help": "write one file, with one task"},
     "--single-file-at": {"metavar": "FOLDER", "help": "when the run stops, also write all output as one file there"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch per interval such as '10 seconds'"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "the most input files in one batch"},
+    "--bytes-per-batch": {"type": int, "metavar": "N", "help": "or else the most input bytes in one batch"},
+    "--allow-overlap": {"action": "store_true", "help": "accept a batch with records from before the last one's end"},
     "--checkpoint": {"metavar": "FOLDER", "help": "where progress and state are kept (default: inside the output)"},
     "--end-of-input": {"action": "store_true", "help": "no more input will come, so emit the open windows too"},
     "--window": {"type": int, "metavar": "SECONDS", "help": "another window size than the job's own"},
     "--delay": {"type": int, "default": HOUR, "metavar": "SECONDS", "help": "the watermark's delay (default: 3600)"},
     "--codec": {"choices": list(AVRO_CODECS), "default": "uncompressed", "help": "the Avro codec"},
     "--level": {"type": int, "help": "the codec's compression level"},
+    "--keys": {"nargs": "+", "default": ["word"], "metavar": "COLUMN", "help": "what to group by (default: word)"},
+    "--aggregates": {"nargs": "+", "choices": list(WINDOW_FIELDS), "default": ["count", "min", "max"]},
+    "--keep-from": {"required": True, "metavar": "DAY", "help": "the first day that stays raw, such as 2025/01/01"},
+    "--run-pattern": {"default": "()", "help": "a regex whose first group finds the run in a file's path"},
 }
-_STREAM = ("--format", "--every", "--files-per-batch", "--checkpoint")
+_RUN = ("--every", "--files-per-batch", "--bytes-per-batch", "--allow-overlap", "--checkpoint")
+_STREAM = ("--format", *_RUN)
+_LAYOUT = ("--pattern", "--prefix", "--suffix", "--max-file-bytes")
+_WINDOWS = ("--window", "--end-of-input", *_LAYOUT)
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> None:
@@ -79,27 +96,35 @@ def _named_records(spark: SparkSession, args: Namespace) -> None:
 
 def _clock_buckets(spark: SparkSession, args: Namespace) -> None:
     """a stream's running counts in the clock-hour folders of one or more outputs"""
-    outputs = [args.output, *args.mirror]
-    stream_counts.clock_buckets(spark, _source(args), outputs, clock=args.clock, suffix=args.suffix, run=_run(args))
+    outputs, layout = [args.output, *args.mirror], _layout(args, CLOCK_LAYOUT)
+    stream_counts.clock_buckets(spark, _source(args), outputs, clock=args.clock, layout=layout, run=_run(args))
 
 
 def _second_windows(spark: SparkSession, args: Namespace) -> None:
     """a stream's counts per second of the clock, in hour folders"""
     options = {"clock": args.clock, "window": Tumbling(args.window or 1), "end_of_input": args.end_of_input}
-    stream_counts.second_windows(spark, _source(args), args.output, run=_run(args), **options)
+    layout = _layout(args, FLAT_LAYOUT)
+    stream_counts.second_windows(spark, _source(args), args.output, layout=layout, run=_run(args), **options)
 
 
 def _event_hour_avro(spark: SparkSession, args: Namespace) -> None:
     """a stream's running counts per word and event second, as Avro in event-hour folders"""
     avro = replace(TIMED_COUNTS, codec=args.codec, level=args.level)
-    stream_counts.event_hour_avro(spark, _source(args), args.output, avro=avro, run=_run(args))
+    stream_counts.event_hour_avro(spark, _source(args), args.output, avro=avro, layout=_layout(args), run=_run(args))
 
 
 def _daily_windows(spark: SparkSession, args: Namespace) -> None:
     """a stream's counts per word and event second, written when their day closes"""
     options = {"window": Tumbling(args.window or DAY), "delay": args.delay, "end_of_input": args.end_of_input}
     outputs = [args.output, *args.mirror]
-    stream_counts.daily_windows(spark, _source(args), outputs, suffix=args.suffix, run=_run(args), **options)
+    stream_counts.daily_windows(spark, _source(args), outputs, layout=_layout(args), run=_run(args), **options)
+
+
+def _closed_windows(spark: SparkSession, args: Namespace) -> None:
+    """a record stream's count, sum, minimum or maximum per key as Avro, each window once when it closes"""
+    options = {name: getattr(args, name) for name in ("keys", "aggregates", "delay", "end_of_input")}
+    shape = {"window": Tumbling(args.window or DAY), "layout": _layout(args), "limit": _limit(args)}
+    stream_counts.closed_windows_to_avro(spark, args.input, args.output, run=_run(args), **shape, **options)
 
 
 def _compact_avro(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +132,18 @@ def _compact_avro(spark: SparkSession, args: Namespace) -> None:
     avro_archive.compact_tree(spark, args.input, args.output)
 
 
+def _compact_new_avro(spark: SparkSession, args: Namespace) -> None:
+    """the Avro files that came since the last run, merged into a compacted tree"""
+    IncrementalCompaction(spark, args.input, args.output, _layout(args).max_file_bytes).run()
+
+
+def _retire_avro(spark: SparkSession, args: Namespace) -> None:
+    """daily word totals of a tree's old Avro files, and a list of the files that may now be deleted"""
+    retirement = Retirement(spark, args.input, args.output)
+    Monitor("staying").preview(retirement.run(args.keep_from))
+    Table(spark, f"{args.output}/_deletable").replace(retirement.retired_files())
+
+
 def _salvage_avro(spark: SparkSession, args: Namespace) -> None:
     """the complete records of a tree's unfinished Avro files"""
     files = read_files(spark, args.input, is_unfinished("file_path"))
@@ -125,6 +162,15 @@ def _load_text(spark: SparkSession, args: Namespace) -> None:
     text_archive.load_counts(_as_tree(files), _TREE, args.output)
 
 
+def _hourly_counts(spark: SparkSession, args: Namespace) -> None:
+    """a table of each word's occurrences per hour, from the running counts in a text tree and its mirrors"""
+    is_output = is_committed("file_path") | is_unfinished("file_path")
+    trees = (read_files(spark, tree, is_output) for tree in (args.input, *args.mirror))
+    files = reduce(lambda so_far, more: so_far.union(more), trees)
+    columns = {"body": F.col("body").cast("string"), "run_id": F.regexp_extract("file_path", args.run_pattern, 1)}
+    text_archive.hourly_counts(_as_tree(files.withColumns(columns)), [_TREE], args.output)
+
+
 def _manifest(spark: SparkSession, args: Namespace) -> None:
     """a table of a tree's hour folders and whether they are ready to read"""
     folders = text_archive.folder_manifest(_as_tree(list_files(spark, args.input)))
@@ -143,14 +189,18 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]
     "files-to-text": (_files_to_text, ["--single-file"]),
     "stream-word-counts": (_stream_word_counts, _STREAM),
     "named-records": (_named_records, [*_STREAM, "--single-file-at"]),
-    "clock-buckets": (_clock_buckets, [*_STREAM, "--clock", "--mirror", "--suffix"]),
-    "second-windows": (_second_windows, [*_STREAM, "--clock", "--window", "--end-of-input"]),
-    "event-hour-avro": (_event_hour_avro, [*_STREAM, "--codec", "--level"]),
-    "daily-windows": (_daily_windows, [*_STREAM, "--mirror", "--suffix", "--window", "--delay", "--end-of-input"]),
+    "clock-buckets": (_clock_buckets, [*_STREAM, "--clock", "--mirror", *_LAYOUT]),
+    "second-windows": (_second_windows, [*_STREAM, "--clock", *_WINDOWS]),
+    "event-hour-avro": (_event_hour_avro, [*_STREAM, "--codec", "--level", *_LAYOUT]),
+    "daily-windows": (_daily_windows, [*_STREAM, "--mirror", "--delay", *_WINDOWS]),
+    "closed-windows": (_closed_windows, [*_RUN, "--keys", "--aggregates", "--delay", *_WINDOWS]),
     "compact-avro": (_compact_avro, []),
+    "compact-new-avro": (_compact_new_avro, ["--max-file-bytes"]),
+    "retire-avro": (_retire_avro, ["--keep-from"]),
     "salvage-avro": (_salvage_avro, []),
     "repair-avro": (_repair_avro, []),
     "load-text": (_load_text, []),
+    "hourly-counts": (_hourly_counts, ["--mirror", "--run-pattern"]),
     "manifest": (_manifest, []),
 }
 
@@ -176,7 +226,10 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print where its output lies. Progress and previews go to standard error."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if conflict := _conflict(args):
+        parser.error(conflict)
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"tallywick {args.job}")
@@ -186,12 +239,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(args.output)
 
 
+def _conflict(args: Namespace) -> str | None:
+    """Why options that are each valid make no sense together."""
+    given = vars(args)
+    if given.get("files_per_batch") and given.get("bytes_per_batch"):
+        return "give either --files-per-batch or --bytes-per-batch"
+    if given.get("format") == "text" and args.job in ("event-hour-avro", "daily-windows"):
+        return f"{args.job} needs each line's sent_iso, which --format text does not have"
+    if given.get("format") == "text" and args.job == "lines-to-buckets" and args.clock:
+        return "text files that are read as a batch have no column to serve as --clock"
+    return None
+
+
+def _limit(args: Namespace) -> BatchLimit:
+    return BatchLimit(getattr(args, "files_per_batch", None), getattr(args, "bytes_per_batch", None))
+
+
 def _source(args: Namespace) -> LineSource:
-    return LineSource(args.input, args.format, getattr(args, "files_per_batch", None))
+    return LineSource(args.input, args.format, _limit(args))
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.every) if args.checkpoint else StreamRun.inside(args.output, args.every)
+    checkpoint = args.checkpoint or StreamRun.inside(args.output).checkpoint
+    return StreamRun(checkpoint, args.every, check_order=not args.allow_overlap)
+
+
+def _layout(args: Namespace, default: TreeLayout = TreeLayout()) -> TreeLayout:
+    chosen = {field.name: getattr(args, field.name, None) for field in fields(TreeLayout)}
+    return replace(default, **{name: value for name, value in chosen.items() if value is not None})
 
 
 def _as_tree(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Word counting jobs over a stream of lines.
+"""Counting jobs over a stream of lines or timed records.
 
 Each takes an optional ``run``. Without one it works through the input that is there, with its
 checkpoint inside its output, and a later call with the same output carries on from there.
@@ -7,34 +7,66 @@ checkpoint inside its output, and a later call with the same output carries on f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.formats import TIMED_COUNTS, AvroFormat, TextFormat
-from tallywick.functions.buckets import FLAT_HOURS, HOURS, clock_bucket, time_bucket
+from tallywick.formats import TIMED_COUNTS, AvroFormat, FileFormat, TextFormat
+from tallywick.functions.buckets import COMMITTED_PREFIX, FLAT_HOURS, HOURS, clock_bucket, time_bucket
 from tallywick.functions.columns import ColumnOrName
 from tallywick.functions.records import COUNT_RECORD, TIMED_COUNT_RECORD, render_record
-from tallywick.functions.times import DAY, HOUR, epoch_seconds, format_iso
+from tallywick.functions.text import has_token
+from tallywick.functions.times import DAY, HOUR, epoch_seconds, format_iso, parse_iso, plausible
 from tallywick.jobs.batch_counts import rendered_lines
 from tallywick.jobs.timed_lines import timed_words, untimed_lines
 from tallywick.monitor import Monitor
+from tallywick.operators.running import short_ranges
 from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Tumbling
 from tallywick.sinks import Sink
 from tallywick.sinks.files import DEFAULT_FILE_BYTES, MIB, FileSink
-from tallywick.sinks.routing import caching, fan_out, previewed, quarantine_of, through
+from tallywick.sinks.routing import computed_once, fan_out, previewed, quarantine_of, through
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_in_order
 from tallywick.sources.lines import LineSource
-from tallywick.sources.tables import LINE_ORDER
-from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_counts
+from tallywick.sources.tables import LINE_ORDER, RECORD_ORDER, SCHEMAS, BatchLimit, stream_files
+from tallywick.streaming.keyed import (
+    AFTER,
+    BEFORE,
+    stream_count_ranges,
+    stream_occurrence_numbers,
+    stream_running_counts,
+)
 from tallywick.streaming.run import StreamRun
-from tallywick.streaming.windows import ByClock, ByWatermark, emit_closed_windows
+from tallywick.streaming.windows import Aggregate, ByClock, ByWatermark, emit_closed_windows
 from tallywick.workspace import new_location
 
-CLOCK_BUCKET_FILE_BYTES = 128 * MIB
+
+@dataclass(frozen=True)
+class TreeLayout:
+    """The date ``pattern`` of an output's folders, and the names and size of its files."""
+
+    pattern: str = HOURS
+    prefix: str = COMMITTED_PREFIX
+    suffix: str | None = None
+    max_file_bytes: int = DEFAULT_FILE_BYTES
+
+    def sink(
+        self, root: str, file_format: FileFormat, order: Sequence[str], bucket: ColumnOrName, **options: object
+    ) -> FileSink:
+        names = {"prefix": self.prefix, "suffix": self.suffix}
+        return FileSink(root, file_format, order, bucket, self.max_file_bytes, **names, **options)
+
+    def bucket(self, instant: ColumnOrName) -> Column:
+        return time_bucket(instant, self.pattern)
+
+
+CLOCK_LAYOUT = TreeLayout(max_file_bytes=128 * MIB)
+FLAT_LAYOUT = TreeLayout(FLAT_HOURS)
+
+WINDOW_FIELDS = {"count": "records", "sum": "total", "min": "min_cnt", "max": "max_cnt"}
 
 
 def stream_word_counts(
@@ -68,7 +100,7 @@ def named_records(
     the new folder ``single_file_at``. Returns the output location, by default new for each run.
     """
     output = output or new_location(spark, "text")
-    files = caching(FileSink(output, TextFormat(), LINE_ORDER, monitor=monitor))
+    files = computed_once(FileSink(output, TextFormat(), LINE_ORDER, monitor=monitor))
     sink = through(partial(rendered_lines, name=COUNT_RECORD), files)
     lines = source.stream(spark).select(*LINE_ORDER, "line")
     stream_running_counts(lines, "line", LINE_ORDER, sink, run or StreamRun.inside(output))
@@ -83,21 +115,17 @@ def clock_buckets(
     outputs: Sequence[str],
     *,
     clock: ColumnOrName | None = None,
-    suffix: str | None = None,
-    max_file_bytes: int = CLOCK_BUCKET_FILE_BYTES,
+    layout: TreeLayout = CLOCK_LAYOUT,
     run: StreamRun | None = None,
     monitor: Monitor = Monitor("clock-buckets"),
 ) -> None:
     """Count once, and write ``(word,n)`` for every token to each output.
 
-    A line's tokens go to the ``yyyy/MM/dd/HH`` folder of ``clock``, by default the wall clock.
+    A line's tokens go to the folder of ``clock``, by default the wall clock.
     """
-    trees = (
-        FileSink(output, TextFormat(), LINE_ORDER, "bucket", max_file_bytes, suffix=suffix, monitor=monitor)
-        for output in outputs
-    )
+    trees = (layout.sink(output, TextFormat(), LINE_ORDER, "bucket", monitor=monitor) for output in outputs)
     sink = through(rendered_lines, fan_out(*trees))
-    lines = source.stream(spark).select(*LINE_ORDER, clock_bucket(clock, HOURS).alias("bucket"), "line")
+    lines = source.stream(spark).select(*LINE_ORDER, clock_bucket(clock, layout.pattern).alias("bucket"), "line")
     stream_running_counts(lines, "line", LINE_ORDER, sink, run or StreamRun.inside(outputs[0]))
 
 
@@ -108,7 +136,7 @@ def second_windows(
     *,
     clock: ColumnOrName | None = None,
     window: Tumbling = Tumbling(1),
-    max_file_bytes: int = DEFAULT_FILE_BYTES,
+    layout: TreeLayout = FLAT_LAYOUT,
     also_to: Sink | None = None,
     end_of_input: bool = False,
     run: StreamRun | None = None,
@@ -116,20 +144,20 @@ def second_windows(
 ) -> None:
     """Write ``(word,total)`` per word and second of ``clock``, by default the wall clock.
 
-    A window goes to the ``yyyy-MM-dd--HH`` folder of its end, since that is when it is written.
+    A window goes to the folder of its end, since that is when it is written.
     The text does not say which window it is for, so ``also_to`` can take the typed rows.
     """
     text = TextFormat(render_record("word", "total"))
-    files = FileSink(output, text, ["window_start", "word"], "bucket", max_file_bytes, monitor=monitor)
+    files = layout.sink(output, text, ["window_start", "word"], "bucket", monitor=monitor)
     sink = through(
-        lambda totals: totals.withColumn("bucket", time_bucket("window_end", FLAT_HOURS)).drop("window_end"),
+        lambda totals: totals.withColumn("bucket", layout.bucket("window_end")).drop("window_end"),
         files if also_to is None else fan_out(files, also_to),
     )
     seconds = epoch_seconds(F.current_timestamp() if clock is None else clock)
-    words = tokenize(source.stream(spark), "line", [seconds.alias("clock_s")]).drop("pos")
+    lines = source.stream(spark).select(seconds.alias("clock_s"), "line")
     closing = ByClock(wall_clock=clock is None)
-    run = run or StreamRun.inside(output)
-    emit_closed_windows(words, window, "clock_s", ["word"], closing, sink, run, end_of_input=end_of_input)
+    options = {"expand": partial(tokenize, text="line", keep=["clock_s"]), "end_of_input": end_of_input}
+    emit_closed_windows(lines, window, "clock_s", ["word"], closing, sink, run or StreamRun.inside(output), **options)
 
 
 def event_hour_avro(
@@ -138,7 +166,7 @@ def event_hour_avro(
     output: str,
     *,
     avro: AvroFormat = TIMED_COUNTS,
-    max_file_bytes: int = DEFAULT_FILE_BYTES,
+    layout: TreeLayout = TreeLayout(),
     run: StreamRun | None = None,
     monitor: Monitor = Monitor("event-hour-avro"),
 ) -> None:
@@ -147,14 +175,19 @@ def event_hour_avro(
     No line is too late. Those without a valid event time go to the output's quarantine.
     """
     instant = F.timestamp_seconds("time")
-    files = FileSink(output, avro, ["time", "word", "count"], time_bucket(instant), max_file_bytes, monitor=monitor)
-    fields = {"count": F.col("running_count").cast("int"), "dt": format_iso(instant)}
-    sink = caching(through(lambda counts: counts.withColumns(fields), files))
+    order = ["time", "word", "count"]
+    files = layout.sink(output, avro, order, layout.bucket(instant), counting=("count", "last"), monitor=monitor)
+
+    def as_records(ranges: DataFrame) -> DataFrame:
+        counts = {name: F.col(name).cast("int") for name in files.counting}
+        pieces = short_ranges(ranges, BEFORE, AFTER, first="count", last="last")
+        return pieces.withColumns({**counts, "dt": format_iso(instant)})
+
     lines = source.stream(spark)
     words = timed_words(lines).withColumnRenamed("time_s", "time")
     run = run or StreamRun.inside(output)
     with run.alongside("quarantine", untimed_lines(lines), quarantine_of(spark, output)):
-        stream_occurrence_numbers(words, ["word", "time"], sink, run)
+        stream_count_ranges(words, ["word", "time"], through(as_records, files), run)
 
 
 def daily_windows(
@@ -164,8 +197,7 @@ def daily_windows(
     *,
     window: Tumbling = Tumbling(DAY),
     delay: int = HOUR,
-    suffix: str | None = None,
-    max_file_bytes: int = DEFAULT_FILE_BYTES,
+    layout: TreeLayout = TreeLayout(),
     end_of_input: bool = False,
     run: StreamRun | None = None,
     monitor: Monitor = Monitor("daily-windows"),
@@ -177,15 +209,51 @@ def daily_windows(
     """
     instant = F.timestamp_seconds("time_s")
     rendered = render_record("word", "total", "time_s", format_iso(instant), name=TIMED_COUNT_RECORD)
-    columns = "time_s", "word", time_bucket(instant).alias("bucket"), rendered.alias("rendered")
-    trees = (
-        FileSink(output, TextFormat(), ["time_s", "word"], "bucket", max_file_bytes, suffix=suffix, monitor=monitor)
-        for output in outputs
-    )
+    columns = "time_s", "word", layout.bucket(instant).alias("bucket"), rendered.alias("rendered")
+    trees = (layout.sink(output, TextFormat(), ["time_s", "word"], "bucket", monitor=monitor) for output in outputs)
     sink = through(lambda totals: totals.select(*columns), fan_out(*trees))
     lines = source.stream(spark)
-    words = timed_words(lines, LINE_ORDER).select(*LINE_ORDER, "word", "time_s")
+    # Only tokens move the watermark, but all of a line's are late together. So lines are judged, and then split.
+    sent = epoch_seconds(parse_iso("sent_iso")).alias("time_s")
+    timed = lines.where(has_token("line")).select(*LINE_ORDER, sent, "line").dropna(subset="time_s")
+    options = {"expand": partial(tokenize, text="line", keep=["time_s"]), "end_of_input": end_of_input}
     closing = ByWatermark(LINE_ORDER, delay)
     run = run or StreamRun.inside(outputs[0])
     with run.alongside("quarantine", untimed_lines(lines), quarantine_of(spark, outputs[0])):
-        emit_closed_windows(words, window, "time_s", ["word", "time_s"], closing, sink, run, end_of_input=end_of_input)
+        emit_closed_windows(timed, window, "time_s", ["word", "time_s"], closing, sink, run, **options)
+
+
+def closed_windows_to_avro(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    keys: Sequence[str] = ("word",),
+    aggregates: Sequence[str] = ("count", "min", "max"),
+    window: Tumbling = Tumbling(DAY),
+    delay: int = HOUR,
+    layout: TreeLayout = TreeLayout(),
+    limit: BatchLimit = BatchLimit(),
+    end_of_input: bool = False,
+    run: StreamRun | None = None,
+    monitor: Monitor = Monitor("closed-windows"),
+) -> None:
+    """When a window closes, write one Avro record per key with the ``aggregates`` of its ``cnt``.
+
+    ``source`` holds timed records as Parquet; those without a word, an increment or a plausible time
+    are skipped. The fields are named as in ``WINDOW_FIELDS``, and the folder is that of the window's start.
+    """
+    stream = stream_files(spark, source, SCHEMAS["word_events"], limit=limit)
+    records = stream.dropna(subset=["word", "cnt"]).where(plausible("time_s"))
+    files = layout.sink(output, AvroFormat(), ["window_start", *keys], layout.bucket("window_start"), monitor=monitor)
+    emit_closed_windows(
+        records.select(*dict.fromkeys([*RECORD_ORDER, *keys, "cnt", "time_s"])),
+        window,
+        "time_s",
+        keys,
+        ByWatermark(RECORD_ORDER, delay),
+        computed_once(files),
+        run or StreamRun.inside(output),
+        aggregates={WINDOW_FIELDS[kind]: Aggregate.of(kind, "cnt") for kind in aggregates},
+        end_of_input=end_of_input,
+    )

@@ -1,4 +1,4 @@
-"""The ten word counting jobs, each run over a table and its output read back.
+"""The counting jobs, each run over a table and its output read back.
 
 A line's ``received_at`` stands in for the wall clock, so that the results can be reproduced.
 """
@@ -7,10 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.formats import TextFormat
+from tallywick.formats import AVRO_SOURCE, TextFormat
+from tallywick.functions.buckets import DAYS, bucket_of, scanned_path
 from tallywick.jobs import batch_counts, stream_counts
 from tallywick.plans.common import read_text_sinks, read_timed_counts
-from tallywick.plans.sql import FEED_RUNNING_COUNTS, FEED_TOKENS, FILE_TOKENS, sql_hour_bucket, sql_instant, sql_iso
+from tallywick.plans.sql import (
+    FEED_RUNNING_COUNTS,
+    FEED_TOKENS,
+    FILE_TOKENS,
+    FLAGGED_EVENTS,
+    sql_hour_bucket,
+    sql_instant,
+    sql_iso,
+)
 from tallywick.plans.text import RAW_TOKENS_SQL, unpack_text_files, unpacked_file_id
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_buckets, read_in_order
@@ -160,3 +169,22 @@ SELECT row_number() OVER (ORDER BY received_at, line_id, pos) AS line_no,
     'WordCount(' || word || ',' || n || ')' AS rendered
 FROM {FEED_RUNNING_COUNTS}
 """
+
+
+def closed_window_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's number of records and their least and greatest increment per day, written when the day closes."""
+    output, layout = new_location(spark, "extremes"), stream_counts.TreeLayout(DAYS, prefix="day-")
+    source = table_path(data_dir, "word_events")
+    stream_counts.closed_windows_to_avro(spark, source, output, layout=layout, end_of_input=True)
+    fields = "word string, records bigint, min_cnt int, max_cnt int"
+    written = spark.read.schema(fields).load(output, format=AVRO_SOURCE, recursiveFileLookup=True)
+    return written.select(bucket_of(scanned_path(), depth=3).alias("bucket"), "*")
+
+
+ON_TIME_DAILY_EXTREMES_SQL = f"""
+SELECT strftime({sql_instant("time_s")}, '%Y/%m/%d') AS bucket, word, count(*) AS records, min(cnt) AS min_cnt,
+    max(cnt) AS max_cnt
+FROM {FLAGGED_EVENTS}
+WHERE NOT late
+GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ STATEMENTS = {
     whole_jobs.event_hour_avro_job: whole_jobs.COUNTS_BY_EVENT_HOUR_SQL,
     whole_jobs.daily_window_fanout_job: whole_jobs.ON_TIME_COUNTS_IN_BOTH_SINKS_SQL,
     whole_jobs.stream_named_records_job: whole_jobs.NAMED_COUNTS_IN_ORDER_SQL,
+    whole_jobs.closed_window_extremes_job: whole_jobs.ON_TIME_DAILY_EXTREMES_SQL,
     counts.word_count: counts.WORD_TOTALS_SQL,
     counts.running_count: counts.RUNNING_TOTALS_SQL,
     counts.running_count_by_time: counts.RUNNING_TOTALS_BY_TIME_SQL,
@@ -32,7 +33,7 @@ STATEMENTS = {
     counts.key_by: counts.COMPOSITE_KEY_TOTALS_SQL,
     counts.totals_upsert: counts.LOADED_TOTALS_SQL,
     text.source_text_file: text.FILE_LINES_SQL,
-    text.source_line_stream: text.STREAMED_FILE_LINES_SQL,
+    text.source_line_stream: text.FILE_LINES_SQL,
     text.text_lower: text.LOWERED_LINES_SQL,
     text.text_split: text.LINE_PIECES_SQL,
     text.tokenize_raw: text.RAW_TOKENS_SQL,
@@ -90,6 +91,7 @@ STATEMENTS = {
     archives.load_text_archive: archives.LOADED_LINES_SQL,
     archives.recover_totals: archives.RECOVERED_TOTALS_SQL,
     archives.reconcile_fanout_sinks: archives.SINK_DIFFERENCES_SQL,
+    archives.hourly_counts_from_archive: archives.HOURLY_RISES_SQL,
     archives.running_count_gaps: archives.MISSING_COUNTS_SQL,
     archives.mend_fanout_sinks: archives.LACKING_LINES_SQL,
     archives.bucket_manifest: archives.FOLDER_MANIFEST_SQL,

@@ -3,13 +3,14 @@
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywick.cli import main
-from tallywick.formats import TextFormat
+from tallywick.formats import AvroFormat, TextFormat
 from tallywick.jobs import stream_counts
 from tallywick.monitor import Monitor
 from tallywick.plans import whole_jobs
@@ -17,6 +18,7 @@ from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import read_buckets
 from tallywick.sources.lines import LineSource
+from tallywick.sources.tables import BatchLimit
 from tallywick.storage import Folder
 from tests import avro_files, odd_tables
 from tests.support import Crash, assert_matches_sql, at, forget_last_batch, visible_files, write_rows, written_lines
@@ -43,10 +45,21 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-@pytest.mark.parametrize("arguments", [[], ["stream-word-counts"], ["count-words", "in", "--format", "xml"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "",
+        "stream-word-counts",
+        "count-words in --format xml",
+        "event-hour-avro in --format text",
+        "daily-windows in --format text",
+        "lines-to-buckets in --format text --clock received_at",
+        "named-records in --files-per-batch 1 --bytes-per-batch 1",
+    ],
+)
 def test_wrong_arguments_give_a_usage_message(capsys, arguments):
     with pytest.raises(SystemExit) as stop:
-        main(arguments)
+        main(arguments.split())
     assert stop.value.code == 2 and capsys.readouterr().err.startswith("usage: tallywick")
 
 
@@ -87,7 +100,7 @@ def test_second_windows_on_the_wall_clock_count_every_token(command, inbox):
 def test_a_stream_counts_on_from_batch_to_batch_and_reports_progress(spark, inbox, tmp_path):
     (inbox / "2.txt").write_text("question question")
     messages = []
-    source = LineSource(str(inbox), "text", files_per_batch=1)
+    source = LineSource(str(inbox), "text", limit=BatchLimit(size=20))
     table = stream_counts.stream_word_counts(spark, source, monitor=Monitor("job", 1, messages.append))
     assert sorted(table.read().where("word = 'question'").collect()) == [("question", n) for n in (1, 2, 3)]
     assert [message.split()[0] for message in messages] == ["job:", "job>", "job:", "job>"]
@@ -200,13 +213,48 @@ def test_text_upkeep_works_on_a_real_tree(spark, command, left_behind):
     assert manifest.select("bucket", "committed", "unfinished", "ready").collect() == [("1970/01/01/00", 3, 1, False)]
 
 
-def test_a_job_runs_on_another_hadoop_file_system(spark, inbox, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.elsewhere.link./data", tmp_path.as_uri())
-    source = LineSource("viewfs://elsewhere/data/inbox", "text")
-    stream_counts.second_windows(spark, source, "viewfs://elsewhere/data/out", end_of_input=True)
+@pytest.fixture
+def elsewhere(spark, tmp_path):
+    """The test's folder under a scheme that only Hadoop's settings make known."""
+    name = uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
+def test_a_job_runs_on_another_hadoop_file_system(spark, inbox, tmp_path, elsewhere):
+    source = LineSource(f"{elsewhere}/inbox", "text")
+    stream_counts.second_windows(spark, source, f"{elsewhere}/out", end_of_input=True)
     assert len(written_lines(tmp_path / "out")) == 8
 
 
+def test_upkeep_runs_on_another_hadoop_file_system(spark, command, left_behind, tmp_path, elsewhere):
+    for job in ("compact-avro", "manifest", "load-text"):
+        command(job, f"{elsewhere}/tree", f"{elsewhere}/{job}")
+    command("retire-avro", f"{elsewhere}/tree", f"{elsewhere}/totals", "--keep-from", "1970/01/02")
+    (name,) = visible_files(tmp_path / "compact-avro")
+    assert avro_files.records_in((tmp_path / "compact-avro" / name).read_bytes()) == [("done", 1, 5, "x")]
+    assert spark.read.parquet(f"{tmp_path}/manifest").select("committed", "unfinished").collect() == [(3, 1)]
+    assert spark.read.parquet(f"{tmp_path}/load-text").count() == 1
+    assert Table(spark, f"{tmp_path}/totals/_deletable").read().collect() == [("1970/01/01/00/file-0.avro",)]
+
+
+def test_hourly_counts_come_from_a_real_tree(spark, command, left_behind):
+    hours = Table(spark, str(command("hourly-counts", left_behind, "--mirror", left_behind))).read()
+    assert hours.collect() == [("1970/01/01/00", "zuv", 3, 1, "1970-01-01")]
+
+
+def test_closed_windows_resume_under_a_chosen_layout(spark, command, tmp_path):
+    options = "--pattern", "yyyy/MM/dd", "--prefix", "day-", "--max-file-bytes", 100
+    for third in range(3):
+        odd_tables.deliver(tmp_path, "word_events", third)
+        ending = ["--end-of-input"] * (third == 2)
+        command("closed-windows", tmp_path / "word_events.parquet", tmp_path / "out", *options, *ending)
+    written = read_buckets(spark, f"{tmp_path}/out", AvroFormat(), depth=3).drop("window_start", "window_end")
+    assert_matches_sql(written.toArrow(), whole_jobs.ON_TIME_DAILY_EXTREMES_SQL, tmp_path)
+    folders = [name.partition("/day-part-")[0] for name in visible_files(tmp_path / "out")]
+    assert len(folders) > len(set(folders))
+
+
 def test_any_ready_made_query_can_be_run_by_name(spark, command, odd_dir):
     totals = dict(spark.read.parquet(str(command("query", "word_count", odd_dir))).collect())
     assert totals["kelvin"] == 2
