@@ -25,15 +25,14 @@ WITHOUT_PROSE = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# The open elements that a start tag ends, besides a paragraph.
+# The open elements that a start tag ends. Any other tag ends only a paragraph.
 _ENDED_BY = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"tr", "td", "th"},
-    **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
+    "li": {"p", "li"},
+    "tr": {"p", "tr", "td", "th"},
+    **dict.fromkeys(["td", "th"], {"p", "td", "th"}),
+    **dict.fromkeys(["dt", "dd"], {"p", "dt", "dd"}),
+    **dict.fromkeys(["p", *HEADINGS], {"p", *HEADINGS}),
+    **dict.fromkeys(WITHOUT_PROSE, ()),
 }
 
 # What an element's attributes suggest, as bits, and the words in its class, id or role that do.
@@ -50,7 +49,7 @@ _HINT_WORDS = {
     HEAD: re.compile(r"\b(head|header|hdr|top|logo)\b"),
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_INVISIBLE = re.compile(r"\Atrue\Z|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -143,8 +142,7 @@ class _Builder(HTMLParser):
         elif tag in VOID:
             self._run.append(" ")
         elif tag != "head":
-            ended = _ENDED_BY.get(tag, ())
-            while tag not in WITHOUT_PROSE and ((innermost := self.nodes[self._open[-1]][0]) == "p" or innermost in ended):
+            while self.nodes[self._open[-1]][0] in _ENDED_BY.get(tag, ("p",)):
                 self._pop()
             self._push(tag, hints)
 
@@ -193,6 +191,6 @@ def _hints(attributes: list[tuple[str, str | None]]) -> int:
         if name in ("class", "id", "role", "itemprop") and value:
             words = " ".join(_NAME_PARTS.findall(value)).lower()
             hints |= sum(hint for hint, pattern in _HINT_WORDS.items() if pattern.search(words))
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value or ""):
+        elif name == "hidden" or name in ("style", "aria-hidden") and _INVISIBLE.search(value or ""):
             hints |= HIDDEN
     return hints

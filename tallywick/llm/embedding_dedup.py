@@ -90,13 +90,13 @@ def embedding_groups(
 
         digested = rows.select("id", *named(digest))
         judged = attach(digested, {name: digested[name] for name in digest}, results)
-        component_id = F.coalesce("component_id", "id").alias("component_id")
-        columns = F.coalesce("n_links", F.lit(0)).alias("n_links"), component_id
-        return store(judged.select(F.col("id").alias(key), *columns, component_id.eqNullSafe(F.col("id")).alias("kept"))).rows
+        component_id = F.coalesce("component_id", "id")
+        columns = "id", F.coalesce("n_links", F.lit(0)), component_id, component_id.eqNullSafe(F.col("id"))
+        return store(judged.select(*columns).toDF(key, "n_links", "component_id", "kept")).rows
 
 
 def _build_shards(classes: DataFrame, search: GraphSearch, keep: Callable[..., Stored]) -> DataFrame:
-    """The stored index: each distinct vector with its ``shard`` of ``shards``, ``place`` and ``neighbours`` per layer."""
+    """Store each distinct vector with its ``shard`` of ``shards``, its ``place`` and its ``neighbours`` by layer."""
     sized = classes.withColumn("dimensions", F.size("vector"))
     counts = keep(sized.groupBy(*_SPACE).agg(F.ceil(F.count("*") / search.shard_rows).cast("int").alias("shards")))
     shard = F.pmod("digest_0", "shards").cast("int").alias("shard")
@@ -144,8 +144,8 @@ def _unit_vectors(table: pa.Table) -> np.ndarray:
 def _restore(vectors: np.ndarray, neighbours: pa.ChunkedArray) -> Graph:
     """The graph over the first of ``vectors``, from their neighbours per layer."""
     heights = np.asarray(pc.list_value_length(neighbours))
-    members = (neighbours[: np.count_nonzero(heights > level)] for level in range(heights[0]))
-    layers = [np.asarray(pc.list_flatten(pc.list_element(own, n))).reshape(len(own), -1) for n, own in enumerate(members)]
+    lists = (pc.list_element(neighbours[: np.count_nonzero(heights > level)], level) for level in range(heights[0]))
+    layers = [np.asarray(pc.list_flatten(own)).reshape(len(own), -1) for own in lists]
     return Graph(vectors[: len(heights)].astype(np.float32), layers)
 
 

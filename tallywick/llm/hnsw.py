@@ -49,14 +49,14 @@ class Graph:
     def _insert(self, wave: np.ndarray, degree: int, beam: int) -> None:
         """A wave's nodes are not in the graph yet, so they are also compared with each other."""
         queries = self.vectors[wave]
-        mutual = queries @ queries.T
+        mates, mutual = np.tile(wave, (len(wave), 1)), queries @ queries.T
         np.fill_diagonal(mutual, -np.inf)
         nodes = np.zeros((len(wave), 1), np.int32)
         for layer in reversed(self.layers):
             is_member = wave[0] < len(layer)
             nodes, similarities = self._search_layer(layer, queries, nodes, beam if is_member else 1)
             if is_member:
-                _, near = _best(beam, np.hstack([similarities, mutual]), np.hstack([nodes, np.tile(wave, (len(wave), 1))]))
+                _, near = _best(beam, np.hstack([similarities, mutual]), np.hstack([nodes, mates]))
                 layer[wave, :degree] = self._diverse(wave, np.where(near == wave[:, None], NO_NODE, near), degree)
                 self._link_back(layer, wave, degree)
 

@@ -8,6 +8,7 @@ extracted if its marginal probability of being content is high enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -51,7 +52,7 @@ _LENGTH_STEPS = (1, 12, 30, 80, 200, 600, 2000)
 _SHARE_STEPS = (0.001, 0.1, 0.3, 0.6, 0.9)
 
 # Words of the notices that sites put on every page.
-_NOTICE_WORDS = ("©", "cookie", "rights reserved", "subscribe", "newsletter", "advertisement", "sponsored")
+_NOTICE = re.compile("©|cookie|rights reserved|subscribe|newsletter|advertisement|sponsored")
 _NOTICE_CHARS = 300
 
 _FEATURE_VALUES = 256
@@ -163,7 +164,7 @@ def _features(forest: Forest, groups: np.ndarray) -> Iterator[np.ndarray]:
     title = _leaders(forest, is_title * (2 + 2 * forest.within(is_region) - forest.within(is_head)))
     by_prose, by_title = _relation(forest, densest), _relation(forest, title)
 
-    is_notice = [len(text) < _NOTICE_CHARS and any(map(text.lower().__contains__, _NOTICE_WORDS)) for text in forest.texts]
+    is_notice = [0 < len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())) for text in forest.texts]
     notices = forest.below(np.array(is_notice) * chars) * 2 > forest.below(chars)
     build = (parents * len(_GROUP) + groups) * 64 + np.minimum(forest.ends - nodes, 63)
     _, twin_group, twin_counts = np.unique(build, return_inverse=True, return_counts=True)
@@ -190,7 +191,7 @@ def _leaders(forest: Forest, scores: np.ndarray) -> np.ndarray:
 
 
 def _relation(forest: Forest, anchors: np.ndarray) -> np.ndarray:
-    """Whether a node has no anchor, is it, holds it, lies in it, or comes before or after it, under its parent or not."""
+    """Whether a node has no anchor, is it, holds it, lies in it, or comes before or after it, nearby or not."""
     nodes, parents = np.arange(len(forest)), forest.parents[anchors]
     is_near = (nodes > parents) & (nodes < forest.ends[parents])
     holds, is_inside = (nodes < anchors) & (forest.ends > anchors), (nodes > anchors) & (nodes < forest.ends[anchors])

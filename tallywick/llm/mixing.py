@@ -69,7 +69,7 @@ class Mix:
             self._plan = store(_select(items, sources, seed))
 
     def plan(self) -> DataFrame:
-        """For each row: its id, ``size`` in words, ``source_size``, the source's ``target``, ``taken`` and ``copies``."""
+        """Each row's id, ``size`` in words, ``source_size``, ``target``, words ``taken``, ``copies`` and source."""
         each_row = self._plan.rows.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
         taken = (F.col("size") * F.col("copies")).alias("taken")
         return each_row.select(F.col("id").alias(self._key), "size", "source_size", "target", taken, "copies", "source")

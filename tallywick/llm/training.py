@@ -115,12 +115,11 @@ class Adam:
 
     def __init__(self, parameters: Sequence[np.ndarray], rates: Sequence[float | np.ndarray], steps: int):
         self._parameters, self._rates, self._steps, self._done = parameters, rates, steps, 0
-        self._means = [np.zeros_like(parameter) for parameter in parameters]
-        self._squares = [np.zeros_like(parameter) for parameter in parameters]
+        self._moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
 
     def step(self, *gradients: np.ndarray) -> None:
         remaining = 1 - self._done / self._steps
-        for values, rate, mean, square, slope in zip(self._parameters, self._rates, self._means, self._squares, gradients):
+        for values, rate, (mean, square), slope in zip(self._parameters, self._rates, self._moments, gradients):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= rate * remaining * mean / (np.sqrt(square) + 1e-12)

@@ -55,8 +55,8 @@ class TreeModel:
             children = np.flatnonzero(trees.depths > 0)
             single[np.arange(len(states)), states] -= 1
             joint[children, states[trees.parents[children]], states[children]] -= 1
-            features, width = trees.features.ravel(), trees.features.shape[1]
-            unary = np.stack([np.bincount(features, np.repeat(own, width), len(self.unary)) for own in single.T], axis=1)
+            per_feature = np.repeat(single.T, trees.features.shape[1], axis=1)
+            unary = np.stack([np.bincount(trees.features.ravel(), own, len(self.unary)) for own in per_feature], axis=1)
             pairwise = np.stack([joint[trees.edge_kinds == kind].sum(axis=0) for kind in range(len(self.pairwise))])
             count = len(states) - len(children)
             optimizer.step(unary / count + decay * self.unary, pairwise / count + decay * self.pairwise)
