@@ -48,6 +48,8 @@ _HINT_WORDS = {
     BODY: re.compile(r"article|\b(body|content|entry|main|post|prose|story|text)\b"),
     HEAD: re.compile(r"\b(head|header|hdr|top|logo)\b"),
 }
+# Names such as has-sidebar or tag-social say something about an element, but not what it is.
+_MODIFIERS = re.compile(r"\b(category|has|no|tag|with|without)[-_]\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"\Atrue\Z|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -189,7 +191,7 @@ def _hints(attributes: list[tuple[str, str | None]]) -> int:
     hints = 0
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop") and value:
-            words = " ".join(_NAME_PARTS.findall(value)).lower()
+            words = " ".join(_NAME_PARTS.findall(_MODIFIERS.sub("", value))).lower()
             hints |= sum(hint for hint, pattern in _HINT_WORDS.items() if pattern.search(words))
         elif name == "hidden" or name in ("style", "aria-hidden") and _INVISIBLE.search(value or ""):
             hints |= HIDDEN

@@ -24,7 +24,7 @@ from tallywick.llm.tree_model import TreeModel, Trees
 
 BOILERPLATE, WRAPPER, CONTENT = range(3)
 
-SAMPLE = SampleBound(rows=2000, text_bytes=16 * 1024 * 1024)
+SAMPLE = SampleBound(rows=3000, text_bytes=16 * 1024 * 1024)
 
 # Elements that play the same part share their weights. Any other counts as the first group.
 _TAG_GROUPS = {
@@ -56,7 +56,7 @@ _NOTICE = re.compile("©|cookie|rights reserved|subscribe|newsletter|advertiseme
 _NOTICE_CHARS = 300
 
 _FEATURE_VALUES = 256
-_FEATURES = 18
+_FEATURES = 21
 _BATCH_PAGES = 128
 _CHUNK_BYTES = 1024 * 1024
 
@@ -76,7 +76,7 @@ def label_by_markup(pages: DataFrame, *, html: str = "html") -> DataFrame:
     return pages.select(pages[html].alias("html"), blocks.alias("blocks")).where(F.size("blocks") > 0)
 
 
-def train_extractor(labelled: DataFrame, sample: SampleBound = SAMPLE, steps: int = 300) -> TreeModel:
+def train_extractor(labelled: DataFrame, sample: SampleBound = SAMPLE, steps: int = 500) -> TreeModel:
     """Fit a model to a bounded ``sample`` of pages, given as ``html`` and the ``blocks`` of their main text.
 
     A block is the text between two block-level tags, with its white space reduced to single spaces.
@@ -162,7 +162,8 @@ def _features(forest: Forest, groups: np.ndarray) -> Iterator[np.ndarray]:
     is_head = (groups == _GROUP["header"]) | (forest.hints & HEAD > 0)
     is_title = (groups == _GROUP["title"]) & (forest.below(prose) > 0)
     title = _leaders(forest, is_title * (2 + 2 * forest.within(is_region) - forest.within(is_head)))
-    by_prose, by_title = _relation(forest, densest), _relation(forest, title)
+    article = _leaders(forest, (groups == _GROUP["article"]) * forest.below(prose))
+    by_prose, by_title, by_article = (_relation(forest, anchors) for anchors in (densest, title, article))
 
     is_notice = [0 < len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())) for text in forest.texts]
     notices = forest.below(np.array(is_notice) * chars) * 2 > forest.below(chars)
@@ -175,6 +176,7 @@ def _features(forest: Forest, groups: np.ndarray) -> Iterator[np.ndarray]:
     yield from (groups, forest.hints * 2 + is_furniture, notices * 8 + length, is_aside * 2 + is_text)
     yield from (groups * 8 + other for other in (length, linked, share, region, by_prose, by_title))
     yield (by_prose * 8 + by_title) * 2 + is_text
+    yield (by_article * 8 + by_title) * 2 + is_text
     yield (by_prose * 8 + region) * 4 + is_head * 2 + is_furniture
     yield (linked * 8 + length) * 2 + is_text
     yield (by_prose * 8 + linked) * 2 + is_flow
@@ -182,6 +184,8 @@ def _features(forest: Forest, groups: np.ndarray) -> Iterator[np.ndarray]:
     yield groups[parents] * 16 + groups
     yield (twins * 8 + opening) * 2 + (is_flow | is_text)
     yield (by_prose * 8 + length) * 2 + (is_flow | is_text)
+    yield (by_title * 8 + by_prose) * 4 + np.minimum(forest.below(is_text & ~is_aside & (linked > 4)), 3)
+    yield (by_prose * 8 + share) * 4 + np.minimum(forest.below((groups == _GROUP["paragraph"]) & ~is_aside), 3)
 
 
 def _leaders(forest: Forest, scores: np.ndarray) -> np.ndarray:
