@@ -54,7 +54,7 @@ class Training:
     batch_size: int = 128
     learning_rate: float = 10.0
     min_documents: int = 3
-    min_relevance: float = 0.2
+    min_relevance: float = 0.1
     seed: int = 0
 
 
