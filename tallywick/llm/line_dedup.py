@@ -55,8 +55,10 @@ def dedup_lines(
     if not 0 <= max_edits <= MAX_LIMIT or min_fuzzy_chars <= max_edits:
         raise ValueError(f"max_edits must lie in 0..{MAX_LIMIT} and below min_fuzzy_chars")
     keys = identity(documents, key, text)
+    # Selecting before exploding hashes each text once, and keeps it from travelling with every line.
     lines = (
-        documents.select(*named(keys), F.posexplode(F.split(documents[text], "\n")).alias("number", "line"))
+        documents.select(*named(keys), F.split(documents[text], "\n").alias("lines"))
+        .select(*keys, F.posexplode_outer("lines").alias("number", "line"))
         .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("node", F.xxhash64("line"))
     )
@@ -98,7 +100,7 @@ def _later_occurrences(occurrences: DataFrame, keep: Callable[..., Stored]) -> D
     contested = occurrences.join(repeated.join_side, "node", "semi")
     firsts = contested.groupBy("node").agg(F.min(position).alias("first")).select("node", "first.*")
     firsts = keep(firsts.toDF("node", "first_id", "first_hash", "first_number"))
-    later = contested.join(firsts.join_side, "node").where(position > F.struct("first_id", "first_hash", "first_number"))
+    later = contested.join(firsts.join_side, "node").where(position > F.struct(*firsts.rows.columns[1:]))
     gone = F.sort_array(F.collect_set(F.struct("number", "first_id"))).alias("gone")
     results = F.col("gone.number").alias("removed_lines"), F.col("gone.first_id").alias("first_seen_in")
     return later.groupBy("id", "text_hash").agg(gone).select("id", "text_hash", *results)
