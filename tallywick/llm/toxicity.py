@@ -36,6 +36,9 @@ SAMPLE = SampleBound(rows=3000, text_bytes=8 * 1024 * 1024)
 NGRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 21
 
+# Every bag also holds this many zero vectors, so that one chance n-gram cannot decide a text of two words.
+NEUTRAL_SUBWORDS = 200
+
 _CHUNK_BYTES = 2 * 1024 * 1024
 _BAG_CHUNK_BYTES = 512 * 1024
 _WEIGHT_RATE = 0.003
@@ -75,7 +78,7 @@ class ToxicityModel:
         by_bucket = np.zeros(1 << BUCKET_BITS, np.float32)
         for label, projected in enumerate((self.embeddings @ self.weights).T):
             by_bucket[self.buckets] = projected
-            logits[:, label] = words.totals(subwords.totals(by_bucket)) / np.maximum(bag_sizes, 1)
+            logits[:, label] = words.totals(subwords.totals(by_bucket)) / (bag_sizes + NEUTRAL_SUBWORDS)
         return np.where(bag_sizes > 0, _softmax(logits + self.bias)[:, 1], 0.0)
 
 
@@ -126,7 +129,7 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, subwords = _subwords(chunk)
         occurrences = words.expand(subwords)
         distinct, counts = count_distinct(occurrences.owners, occurrences.values, len(chunk))
-        shares = Ragged(counts / occurrences.lengths[distinct.owners], distinct.offsets)
+        shares = Ragged(counts / (occurrences.lengths + NEUTRAL_SUBWORDS)[distinct.owners], distinct.offsets)
         yield from ((distinct[row], shares[row]) for row in range(len(chunk)))
 
 

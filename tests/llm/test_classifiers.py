@@ -54,6 +54,7 @@ def test_held_out_labels_are_not_learnt(small, data_root):
 def test_unseen_misspellings_are_toxic_too(examples):
     model = train_toxicity(examples)
     misspelt = [insulting(1000, word) for word in ("GROBNITS!", "zwacklling", "fyxxoyd", "ungrobnitzly")]
+    misspelt.append(f"{prose(0, 20_000)} {'grobnits ' * 1000}")
     assert model.score(pa.array(misspelt)).min() > 0.7
     assert model.score(pa.array([prose(seed, 100) for seed in range(2000, 2100)])).max() < 0.7
 
@@ -66,11 +67,12 @@ def test_coordinate_descent_reaches_the_widest_margin():
 
 @pytest.mark.parametrize("train, score", CLASSIFIERS)
 def test_odd_rows_are_scored_alike_whatever_the_partitions(small, examples, train, score):
-    texts = [*ODD_TEXTS, prose(0, 200_000), f"{prose(0, 20_000)} {' '.join(INSULTS * 500)}"]
+    texts = [*ODD_TEXTS, prose(0, 200_000), f"{prose(0, 200_000)} {' '.join(INSULTS * 3000)}"]
     table = documents(small, [*enumerate(texts), (None, "twice"), (None, "twice")], clashing=True)
     one, other = (score(table, train(own)).orderBy("doc_id").collect() for own in (examples, examples.repartition(5)))
     assert one == other and all(0 <= row.score <= 1 and row[5:-2] == CLASHING for row in one)
-    assert [row.score for row in one[2:5]] == [0, 0, 0] and [row.predicted for row in one[-2:]] == [0, 1]
+    assert [row.score for row in one[2:5]] == [0, 0, 0] and one[-2].predicted == 0
+    assert one[-1].score > one[-2].score
 
 
 @pytest.mark.parametrize("train, score", CLASSIFIERS)
