@@ -21,7 +21,7 @@ from tallywick.functions.columns import ColumnOrName
 from tallywick.llm.arrays import map_texts
 from tallywick.llm.components import component_roots, to_roots
 from tallywick.llm.rows import attach, identity, named
-from tallywick.llm.tiles import BLOCK_ROWS, shared_buckets, spanning_links
+from tallywick.llm.tiles import shared_buckets, spanning_links
 from tallywick.session import shuffle_width
 from tallywick.workspace import Stored, scratch_tables, store
 
@@ -29,6 +29,12 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
+# Rows are only eight bytes, so blocks can be large, and a crowded cell is copied less often.
+BLOCK_ROWS = 8192
+
+# From about this many fingerprints on, the fewer candidates of a wider grid radius pay for its visits.
+WIDE_RADIUS_ROWS = 30_000_000
+
 SEGMENTS = 32
 _LOW_BITS = np.uint64(0x5555_5555_5555_5555)
 
@@ -145,9 +151,9 @@ def _grouped(
 ) -> DataFrame:
     """The identity and ``fingerprint`` of each row, and as its ``group`` the least fingerprint it is connected to."""
     fingerprint = simhash(documents[text], shingle_words).alias("fingerprint")
-    prints = keep(documents.select(*named(identity(documents, key, text)), fingerprint)).rows
-    roots = component_roots(hamming_links(prints, max_distance, keep), keep)
-    return to_roots(prints.withColumn("group", F.col("fingerprint")), "group", roots)
+    prints = keep(documents.select(*named(identity(documents, key, text)), fingerprint))
+    links = hamming_links(prints.rows, max_distance, keep, grid_radius=1 if prints.count < WIDE_RADIUS_ROWS else 2)
+    return to_roots(prints.rows.withColumn("group", F.col("fingerprint")), "group", component_roots(links, keep))
 
 
 def _forward_steps(dimensions: int, radius: int) -> np.ndarray:
