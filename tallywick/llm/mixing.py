@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import ColumnOrName, column
 from tallywick.llm.minhash import WORD
 from tallywick.llm.rows import attach, identity, named
-from tallywick.operators.running import running_aggregate, running_total
+from tallywick.operators.running import count_up, running_aggregate, running_total
 from tallywick.workspace import Stored, scratch_tables, store
 
 MAX_EPOCHS = 3
@@ -70,7 +70,7 @@ class Mix:
 
     def plan(self) -> DataFrame:
         """Each row's id, ``size`` in words, ``source_size``, ``target``, words ``taken``, ``copies`` and source."""
-        each_row = self._plan.rows.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
+        each_row = count_up(self._plan.rows.withColumn("none", F.lit(0).cast("long")), "none", "rows", into="repeat")
         taken = (F.col("size") * F.col("copies")).alias("taken")
         return each_row.select(F.col("id").alias(self._key), "size", "source_size", "target", taken, "copies", "source")
 
