@@ -96,12 +96,12 @@ def drop_near_duplicates(
         summary = grouped.groupBy("group").agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
         contested = grouped.join(keep(summary.where(F.col("members") > 1)).join_side, "group")
         leading = contested.groupBy(*keys).agg(F.count_if(rank == F.col("leader")).alias("leading"))
-        verdicts = store(leading, ties=F.count_if(F.col("leading") > 1))
+        decisions = store(leading, ties=F.count_if(F.col("leading") > 1))
 
     packed = documents.select(*named(keys), F.struct("*").alias("row"))
-    judged = attach(packed, {name: packed[name] for name in keys}, verdicts)
+    judged = attach(packed, {name: packed[name] for name in keys}, decisions)
     kept = judged.where(F.coalesce("leading", F.lit(1)) == 1).select("row")
-    if verdicts.figures["ties"]:
+    if decisions.figures["ties"]:
         one_copy = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
         kept = kept.union(judged.where(F.col("leading") > 1).groupBy(*keys).agg(one_copy).select("row"))
     return kept.select("row.*")
