@@ -175,8 +175,10 @@ def map_texts(
 ) -> Column:
     """A column of ``compute``, which maps a chunk of ``readable`` texts to one result each."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, chunks(texts, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     # The function is pure. Saying otherwise keeps Spark from running it again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(readable(text))

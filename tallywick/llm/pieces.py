@@ -21,8 +21,7 @@ from tallywick.llm.vocabularies import ship
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
-_CHUNK_BYTES = 8 * 1024 * 1024
-_REMEMBERED_PAIRS = 200_000
+_REMEMBERED_PAIRS = 100_000
 
 
 class PieceCodec:
@@ -109,7 +108,7 @@ def encode_pieces(documents: DataFrame, model_path: str, *, text: str = "text")
         ids = codec().encode(texts)
         return pa.StructArray.from_arrays([ids.to_arrow(), pc.equal(codec().decode(ids), texts)], ["ids", "round_trip"])
 
-    encoded = map_texts(text, encode, "struct<ids: array<int>, round_trip: boolean>", _CHUNK_BYTES)
+    encoded = map_texts(text, encode, "struct<ids: array<int>, round_trip: boolean>")
     ids, round_trip = F.col("ids.ids"), F.col("ids.round_trip")
     results = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     return documents.withColumn("ids", encoded).withColumns(results)
