@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import first_in_order, sort_key
 from tallywick.operators.running import running_aggregate
 from tallywick.operators.windows import Tumbling
-from tallywick.workspace import broadcast_if_small, cut_lineage
+from tallywick.workspace import Stored, broadcast_if_small, cut_lineage
 
 
 def with_greatest_earlier_time(
@@ -46,26 +46,51 @@ def watermark_advances(
 
 
 def flag_late(
-    rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int, watermark: int | None = None
+    rows: DataFrame,
+    time: str,
+    order: Sequence[str],
+    window: Tumbling,
+    delay: int,
+    watermark: int | None = None,
+    *,
+    closings: Stored | None = None,
 ) -> DataFrame:
     """Add ``late``: whether the watermark had reached the end of the record's window on its arrival.
 
-    The records are neither sorted nor shuffled. One aggregate finds the arrival that closed each
-    window, and a record is late if it came after that one.
+    The records are not shuffled. One aggregate, ``closing_arrivals``, finds the arrival that closed
+    each window, and a record is late if it came after that one.
     """
     start = window.start(time)
-    closings = _closing_arrivals(rows, time, order, window, delay)
+    closings = closings or closing_arrivals(rows, time, order, window, delay)
+    # What closes a window also closes all windows before it.
+    direct, carried = closings.rows.select("_window", "_closed_by"), {"_closed_by": F.col("_closed_by")}
+    earliest = running_aggregate(direct, [], [-F.col("_window")], carried, F.min, row_count=closings.count)
+    joined = rows.join(broadcast_if_small(earliest, closings.size), start == F.col("_window"), "left")
     closed_here = sort_key(order) > F.col("_closed_by")
     closed_before = start + window.size <= F.lit(watermark).cast("long")
     late = F.coalesce(closed_here | closed_before, F.lit(False))
-    return rows.join(closings, start == F.col("_window"), "left").select(*rows.columns, late.alias("late"))
+    return joined.select(*rows.columns, late.alias("late"))
+
+
+def closing_arrivals(
+    rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int, **figures: Column
+) -> Stored:
+    """One row per ``_window`` start, with the first arrival that it was the newest to be ``_closed_by``, if any.
+
+    The extremes of ``first_clock`` and ``last_clock`` are those of the first order column, for use in ``figures``.
+    """
+    # Every window with records gets a row, even if no arrival closed exactly that one.
+    marks = first_arrivals(rows, time, order, window, delay).withColumn("_window", F.explode(F.array("own", "closed")))
+    closing = F.min(F.when(F.col("_window") == F.col("closed"), F.col("arrival"))).alias("_closed_by")
+    clocks = F.min(F.col("arrival")[order[0]]).alias("first_clock"), F.max("last_clock").alias("last_clock")
+    return cut_lineage(marks.groupBy("_window").agg(closing, *clocks), **figures)
 
 
 def first_arrivals(rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int) -> DataFrame:
-    """The first ``arrival`` for each pair of a record's ``own`` window and the newest that it ``closed``."""
+    """The first ``arrival`` and ``last_clock`` per pair of a record's ``own`` window and the newest it ``closed``."""
     newest_closed = window.start(F.col(time) - delay) - window.size
     pairs = rows.groupBy(window.start(time).alias("own"), newest_closed.alias("closed"))
-    return pairs.agg(first_in_order(rows, order).alias("arrival"))
+    return pairs.agg(first_in_order(rows, order).alias("arrival"), F.max(order[0]).alias("last_clock"))
 
 
 def late_records(
@@ -111,17 +136,3 @@ def disorder_profile(rows: DataFrame, keys: Sequence[str], time: str, order: Seq
 
 def _first_of_each_second(rows: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(time).agg(first_in_order(rows, order).alias("_first")).select(time, "_first.*")
-
-
-def _closing_arrivals(rows: DataFrame, time: str, order: Sequence[str], window: Tumbling, delay: int) -> DataFrame:
-    """One row per ``_window`` start, with the arrival that it was ``_closed_by``, if any."""
-    firsts = first_arrivals(rows, time, order, window, delay)
-    # Every window with records gets a row, even if no arrival closed exactly that one.
-    marks = firsts.select(F.explode(F.array("own", "closed")).alias("_window"), "closed", "arrival")
-    closing = F.min(F.when(F.col("_window") == F.col("closed"), F.col("arrival")))
-    direct = cut_lineage(marks.groupBy("_window").agg(closing.alias("_closed_by")))
-    # What closes a window also closes all windows before it.
-    closings = running_aggregate(
-        direct.rows, [], [-F.col("_window")], {"_closed_by": F.col("_closed_by")}, F.min, row_count=direct.count
-    )
-    return broadcast_if_small(closings, direct.size)

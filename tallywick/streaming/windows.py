@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, with_keys
 from tallywick.operators.custom import WindowLogic, apply_per_window
-from tallywick.operators.lateness import flag_late
+from tallywick.operators.lateness import closing_arrivals, flag_late
 from tallywick.operators.windows import Sliding, Tumbling, window_aggregate
 from tallywick.sinks import Sink
 from tallywick.sinks.routing import through
@@ -91,6 +91,13 @@ class Aggregate(NamedTuple):
         return cls(column(value), {"sum": F.sum, "min": F.min, "max": F.max}[kind])
 
 
+class Admitted(NamedTuple):
+    """The ``rows`` of a batch that count, and the ``notes`` to commit with them."""
+
+    rows: DataFrame
+    notes: Mapping[str, object]
+
+
 @dataclass(frozen=True)
 class ByWatermark:
     """Close a window ``delay`` seconds of event time after its end, and drop records that come later."""
@@ -98,12 +105,12 @@ class ByWatermark:
     order: Sequence[str]
     delay: int = 3600
 
-    def clock(self, time: str) -> str | None:
-        """The column in which batches must not overlap, if any."""
-        return self.order[0]
-
-    def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
-        return flag_late(rows, time, self.order, window, self.delay, watermark).where(~F.col("late"))
+    def admit(self, rows: DataFrame, time: str, window: Tumbling, state: Table, run: StreamRun) -> Admitted:
+        check = OrderCheck(rows, self.order[0], state, run)
+        rule = time, self.order, window, self.delay
+        closings = closing_arrivals(rows, *rule, **check.figures("first_clock", "last_clock"))
+        flagged = flag_late(rows, *rule, state.notes.get("watermark"), closings=closings)
+        return Admitted(flagged.where(~F.col("late")), check.notes(closings.figures))
 
     def watermark(self, greatest_time: int) -> int | None:
         return greatest_time - self.delay
@@ -119,11 +126,10 @@ class ByClock:
 
     wall_clock: bool = False
 
-    def clock(self, time: str) -> str | None:
-        return None if self.wall_clock else time
-
-    def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
-        return rows.withColumn(time, F.greatest(time, F.lit(watermark).cast("long")))
+    def admit(self, rows: DataFrame, time: str, window: Tumbling, state: Table, run: StreamRun) -> Admitted:
+        check = OrderCheck(rows, time, state, run)
+        steady = rows.withColumn(time, F.greatest(time, F.lit(state.notes.get("watermark")).cast("long")))
+        return Admitted(steady, {} if self.wall_clock else check.notes(check.measure()))
 
     def watermark(self, greatest_time: int) -> int | None:
         return greatest_time
@@ -133,13 +139,10 @@ class ByClock:
 class AtEndOfInput:
     """Keep all windows open until the input ends, so that each is complete however late records come."""
 
-    def clock(self, time: str) -> str | None:
-        return None
-
-    def admit(self, rows: DataFrame, time: str, window: Tumbling, watermark: int | None) -> DataFrame:
-        if watermark is not None:
+    def admit(self, rows: DataFrame, time: str, window: Tumbling, state: Table, run: StreamRun) -> Admitted:
+        if state.notes.get("watermark") is not None:
             raise ValueError("more input arrived after the end of input was declared")
-        return rows
+        return Admitted(rows, {})
 
     def watermark(self, greatest_time: int) -> int | None:
         return None
@@ -177,9 +180,8 @@ def emit_closed_windows(
         with turn:
             windows.emit()
             if not state.has_batch(batch_id):
-                check = closing.clock(time) and OrderCheck(batch, closing.clock(time), state, run)
-                notes = check.notes(check.measure()) if check else {}
-                windows.add(expand(closing.admit(batch, time, window, state.notes.get("watermark"))), batch_id, notes)
+                rows, notes = closing.admit(batch, time, window, state, run)
+                windows.add(expand(rows), batch_id, notes)
             # A run that drains its input emits once for its last batch and the end of input together.
             if run.every is not None:
                 windows.emit()
