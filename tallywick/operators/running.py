@@ -26,6 +26,7 @@ def running_aggregate(
     inclusive: bool = True,
     openings: DataFrame | None = None,
     row_count: int | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, that value combined over the key's rows so far.
 
@@ -35,10 +36,11 @@ def running_aggregate(
 
     A plain window would send all rows of a key through one task. Here hot keys are cut into
     slices, and each slice is led by one seed row that sums up all slices before it. The seeds come
-    from a map-side aggregate, so the rows themselves are shuffled only once.
+    from a map-side aggregate, so the rows themselves are shuffled only once. ``row_count`` and
+    ``slices`` are those of ``plan_slices``.
     """
     rows, keys = with_keys(rows, keys)
-    slicing = plan_slices(rows, keys, order, row_count=row_count)
+    slicing = plan_slices(rows, keys, order, row_count=row_count, slices=slices)
     sliced = slicing.assign(rows).withColumns({**values, _IS_ROW: F.lit(True)})
     if openings is not None:
         # Widening a key's type would change its hash, by which hot keys are known.
@@ -70,10 +72,11 @@ def running_total(
     into: str = "running_total",
     openings: DataFrame | None = None,
     row_count: int | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add the 64-bit sum of ``value`` per key, up to and including each row. The default counts rows."""
-    increment = (F.lit(1) if value is None else column(value)).cast("long")
-    return running_aggregate(rows, keys, order, {into: increment}, openings=openings, row_count=row_count)
+    increments = {into: (F.lit(1) if value is None else column(value)).cast("long")}
+    return running_aggregate(rows, keys, order, increments, openings=openings, row_count=row_count, slices=slices)
 
 
 def count_up(ranges: DataFrame, before: str, after: str, *, into: str) -> DataFrame:
