@@ -8,8 +8,6 @@ extracted if its marginal probability of being content is high enough.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import map_texts, readable
-from tallywick.llm.dom import BODY, FURNITURE, HEAD, HEADINGS, HIDDEN, INLINE, PAGE, TEXT, Forest
+from tallywick.llm.dom import Forest
+from tallywick.llm.page_features import FEATURE_COUNT, GROUP, markup_traits, node_features
 from tallywick.llm.training import SampleBound, fit_in_task, first_by_hash
 from tallywick.llm.tree_model import TreeModel, Trees
 
@@ -26,37 +25,6 @@ BOILERPLATE, WRAPPER, CONTENT = range(3)
 
 SAMPLE = SampleBound(rows=3000, text_bytes=16 * 1024 * 1024)
 
-# Elements that play the same part share their weights. Any other counts as the first group.
-_TAG_GROUPS = {
-    "box": "div center section tbody thead",
-    "text": TEXT,
-    "page": f"{PAGE} html body",
-    "article": "article",
-    "main": "main",
-    "title": "h1",
-    "heading": " ".join(sorted(HEADINGS - {"h1"})),
-    "paragraph": "p pre blockquote figure figcaption caption address",
-    "list": "ul ol dl",
-    "item": "li dt dd",
-    "table": "table tr",
-    "cell": "td th",
-    "header": "header",
-    "furniture": "aside dialog fieldset footer label menu nav",
-    "form": "form",
-    "inline": " ".join(sorted(INLINE)),
-}
-_GROUP = {name: number for number, name in enumerate(_TAG_GROUPS)}
-_GROUP_OF_TAG = {tag: _GROUP[name] for name, tags in _TAG_GROUPS.items() for tag in tags.split()}
-
-_LENGTH_STEPS = (1, 12, 30, 80, 200, 600, 2000)
-_SHARE_STEPS = (0.001, 0.1, 0.3, 0.6, 0.9)
-
-# Words of the notices that sites put on every page.
-_NOTICE = re.compile("©|cookie|rights reserved|subscribe|newsletter|advertisement|sponsored")
-_NOTICE_CHARS = 300
-
-_FEATURE_VALUES = 256
-_FEATURES = 21
 _BATCH_PAGES = 128
 _CHUNK_BYTES = 1024 * 1024
 
@@ -66,9 +34,9 @@ def label_by_markup(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
     def label(sources: pa.Array) -> pa.Array:
         forest = Forest.parse(np.asarray(sources))
-        groups = _groups(forest)
-        is_plain = ~forest.within(_is_furniture(forest, groups))
-        is_article = is_plain & (groups == _GROUP["article"])
+        markup = markup_traits(forest)
+        is_plain = ~markup["is_aside"]
+        is_article = is_plain & (markup["group"] == GROUP["article"])
         is_single = forest.below(is_article)[forest.roots][forest.pages] == 1
         return pa.array(forest.blocks(forest.within(is_article) & is_plain & is_single), pa.list_(pa.string()))
 
@@ -109,7 +77,7 @@ def _fit(pages: pa.Array, labels: np.ndarray, steps: int) -> tuple[np.ndarray, n
         wanted = [set(blocks) for blocks in labels[start : start + _BATCH_PAGES]]
         is_content = np.array([bool(text) and text in wanted[page] for text, page in zip(forest.texts, forest.pages)])
         batches.append((_trees(forest), _states(forest, is_content)))
-    model = TreeModel(np.zeros((_FEATURES * _FEATURE_VALUES, 3)), np.zeros((2, 3, 3)))
+    model = TreeModel(np.zeros((FEATURE_COUNT, 3)), np.zeros((2, 3, 3)))
     model.fit(batches, steps, rate=0.1, decay=1e-3)
     return model.unary, model.pairwise
 
@@ -122,81 +90,5 @@ def _states(forest: Forest, is_content: np.ndarray) -> np.ndarray:
 
 
 def _trees(forest: Forest) -> Trees:
-    groups = _groups(forest)
-    features = np.stack(list(_features(forest, groups)), axis=1) + _FEATURE_VALUES * np.arange(_FEATURES)
-    return Trees(forest.parents, forest.depths, (groups == _GROUP["text"]).astype(int), features.astype(np.int32))
-
-
-def _groups(forest: Forest) -> np.ndarray:
-    return np.array([_GROUP_OF_TAG.get(tag, 0) for tag in forest.tags], int)
-
-
-def _is_furniture(forest: Forest, groups: np.ndarray) -> np.ndarray:
-    """Whether markup says so. An element with the page's first title or a main region is only named carelessly."""
-    is_marked = (forest.hints & FURNITURE > 0) | (groups == _GROUP["form"])
-    is_landmark = (groups == _GROUP["title"]) & (forest.below(forest.link_chars) == 0) | (groups == _GROUP["main"])
-    is_frame = (forest.below(is_landmark) > 0) & (forest.below(groups == _GROUP["paragraph"]) > 1)
-    return is_marked & ~is_frame | (groups == _GROUP["furniture"]) | (forest.hints & HIDDEN > 0)
-
-
-def _features(forest: Forest, groups: np.ndarray) -> Iterator[np.ndarray]:
-    """``_FEATURES`` descriptions of every node, each a number below ``_FEATURE_VALUES``."""
-    nodes, top = np.arange(len(forest)), forest.roots[forest.pages]
-    parents = np.maximum(forest.parents, top)
-    is_text = groups == _GROUP["text"]
-    chars = np.fromiter(map(len, forest.texts), int, len(forest))
-    length = np.digitize(forest.below(chars), _LENGTH_STEPS)
-    linked = np.digitize(forest.below(forest.link_chars) / np.maximum(forest.below(chars), 1), _SHARE_STEPS)
-    is_furniture = _is_furniture(forest, groups)
-    is_aside = forest.within(is_furniture)
-    prose = np.where(is_aside, 0, chars - forest.link_chars)
-    share = np.digitize(forest.below(prose) / np.maximum(forest.below(prose)[top], 1), _SHARE_STEPS)
-
-    is_region = ~is_aside & (np.isin(groups, [_GROUP["article"], _GROUP["main"]]) | (forest.hints & BODY > 0))
-    regions = forest.below(is_region)
-    in_region = forest.within(is_region & (regions == 1))
-    region = np.select([in_region, regions > 0, forest.within(is_region), regions[top] > 0], [1, 2, 3, 4])
-    is_flow = np.isin(groups, [_GROUP[name] for name in ("title", "heading", "paragraph", "inline")])
-    containers = np.where(is_flow[parents], parents[parents], parents)
-    densest = _leaders(forest, np.bincount(containers, prose * np.where(in_region, 4, 1), len(forest)))
-    is_head = (groups == _GROUP["header"]) | (forest.hints & HEAD > 0)
-    is_title = (groups == _GROUP["title"]) & (forest.below(prose) > 0)
-    title = _leaders(forest, is_title * (2 + 2 * forest.within(is_region) - forest.within(is_head)))
-    article = _leaders(forest, (groups == _GROUP["article"]) * forest.below(prose))
-    by_prose, by_title, by_article = (_relation(forest, anchors) for anchors in (densest, title, article))
-
-    is_notice = [0 < len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())) for text in forest.texts]
-    notices = forest.below(np.array(is_notice) * chars) * 2 > forest.below(chars)
-    build = (parents * len(_GROUP) + groups) * 64 + np.minimum(forest.ends - nodes, 63)
-    _, twin_group, twin_counts = np.unique(build, return_inverse=True, return_counts=True)
-    twins = np.minimum(twin_counts[twin_group], 3)
-    first_text = np.minimum.accumulate(np.where(is_text, nodes, len(forest) - 1)[::-1])[::-1]
-    opening = np.minimum(length[first_text], 3) * 2 + (linked[first_text] > 2)
-
-    yield from (groups, forest.hints * 2 + is_furniture, notices * 8 + length, is_aside * 2 + is_text)
-    yield from (groups * 8 + other for other in (length, linked, share, region, by_prose, by_title))
-    yield (by_prose * 8 + by_title) * 2 + is_text
-    yield (by_article * 8 + by_title) * 2 + is_text
-    yield (by_prose * 8 + region) * 4 + is_head * 2 + is_furniture
-    yield (linked * 8 + length) * 2 + is_text
-    yield (by_prose * 8 + linked) * 2 + is_flow
-    yield (by_title * 8 + share) * 2 + is_flow
-    yield groups[parents] * 16 + groups
-    yield (twins * 8 + opening) * 2 + (is_flow | is_text)
-    yield (by_prose * 8 + length) * 2 + (is_flow | is_text)
-    yield (by_title * 8 + by_prose) * 4 + np.minimum(forest.below(is_text & ~is_aside & (linked > 4)), 3)
-    yield (by_prose * 8 + share) * 4 + np.minimum(forest.below((groups == _GROUP["paragraph"]) & ~is_aside), 3)
-
-
-def _leaders(forest: Forest, scores: np.ndarray) -> np.ndarray:
-    """For each node, the first node of its page with the highest score, or -1 if no score is positive."""
-    best = np.lexsort((-scores, forest.pages))[forest.roots]
-    return np.where(scores[best] > 0, best, -1)[forest.pages]
-
-
-def _relation(forest: Forest, anchors: np.ndarray) -> np.ndarray:
-    """Whether a node has no anchor, is it, holds it, lies in it, or comes before or after it, nearby or not."""
-    nodes, parents = np.arange(len(forest)), forest.parents[anchors]
-    is_near = (nodes > parents) & (nodes < forest.ends[parents])
-    holds, is_inside = (nodes < anchors) & (forest.ends > anchors), (nodes > anchors) & (nodes < forest.ends[anchors])
-    return np.select([anchors < 0, nodes == anchors, holds, is_inside], range(4), 4 + 2 * is_near + (nodes > anchors))
+    """Edges to runs of text have potentials of their own."""
+    return Trees(forest.parents, forest.depths, np.array(list(map(bool, forest.texts)), int), node_features(forest))
