@@ -28,8 +28,8 @@ from tallywick.workspace import materialize, new_location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on their labels, does not reject. Null and empty texts stay."""
-    model = train_toxicity(training_examples(docs, sf_dir, "toxic"))
+    """The documents that a classifier, trained on the labelled tables, does not reject. Null and empty texts stay."""
+    model = train_toxicity(training_examples(corpus_table(spark, sf_dir, "documents"), sf_dir, "toxic"))
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("predicted") == 0).select("row.*")
 
