@@ -28,7 +28,7 @@ def after(small, tmp_path_factory):
     rows = [(key, text, f"source{key % 3}") for key, text in {**CLEAN, **TOXIC, **COPIES}.items()]
     rows += [(key, text, None) for key, text in enumerate(ODD_TEXTS, 400)] + [(None, "no id", None), rows[5]]
     labels = {key: int(key in TOXIC) for key in range(260)}
-    folder = write_tables(tmp_path_factory.mktemp("corpus"), [], labels)
+    folder = write_tables(tmp_path_factory.mktemp("corpus"), rows, labels)
     tables = {"input": documents(small, rows, clashing=True).selectExpr("*", "1 AS score", "2 AS removed_lines")}
     for name, stage in corpus_pipeline.STAGES:
         tables[name] = materialize(stage(small, list(tables.values())[-1], folder))
