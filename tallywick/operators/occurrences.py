@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.text import SEPARATOR, tokens
-from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
+from tallywick.monitor import logger
+from tallywick.operators.slices import MAX_SLICES, SLICE, plan_slices, worthwhile_slices
 from tallywick.operators.tokens import tokenize
 from tallywick.session import shuffle_width
 
-# A task holds the distinct words of one slice in memory, so a slice has about this much text.
-# Beyond ``MAX_SLICES`` times as much, slices grow; feed such input as a stream in bounded batches.
+# A task holds the distinct words of one slice in memory, so a slice has at most about this much text.
 SLICE_TEXT_BYTES = 64 * 1024 * 1024
 BYTES_PER_WORD = 6
 
@@ -40,6 +40,8 @@ def with_running_counts(
     kept = [name for name in rows.columns if name != text]
     count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
     slices = max(1, size // SLICE_TEXT_BYTES, worthwhile_slices(spark, size // BYTES_PER_WORD, shuffle_width(spark)))
+    if size // SLICE_TEXT_BYTES > MAX_SLICES:
+        logger.warning("a task will hold the words of %d bytes of text; consider bounded batches", size // MAX_SLICES)
     sliced = plan_slices(rows, [], order, row_count=count, slices=slices).assign(rows)
 
     both = sliced.unionByName(_offsets(sliced, text, openings, separator), allowMissingColumns=True)

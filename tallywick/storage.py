@@ -63,8 +63,8 @@ class Folder:
         waiting = [name] if self.exists(name) else []
         with ThreadPoolExecutor(LISTING_THREADS) as pool:
             while waiting:
-                listed, waiting = pool.map(self._entries, waiting[-LISTING_THREADS:]), waiting[:-LISTING_THREADS]
-                for entries in listed:
+                taken, waiting = waiting[-LISTING_THREADS:], waiting[:-LISTING_THREADS]
+                for entries in (pool.map if len(taken) > 1 else map)(self._entries, taken):
                     waiting += [entry.name for entry in entries if entry.is_folder]
                     yield from (entry for entry in entries if not entry.is_folder)
 

@@ -84,9 +84,9 @@ def test_the_running_counts_of_texts_equal_a_plain_loop(spark, tiny_slices, text
             seen[word] += 1
             expected[seq, pos, word, seen[word]] += 1
     rows = spark.createDataFrame(list(enumerate(texts))[::-1], "seq int, text string")
-    totals = earlier and spark.createDataFrame(list(seen.items()), "word string, total bigint")
+    openings = earlier and spark.createDataFrame(list(earlier.items()), "word string, total bigint")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
-        assert bag(one_row_per_word(with_running_counts(rows, "text", ["seq"], totals=totals))) == expected
+        assert bag(one_row_per_word(with_running_counts(rows, "text", ["seq"], openings=openings))) == expected
 
 
 def test_running_totals_take_computed_keys(spark, tiny_slices):
