@@ -80,7 +80,7 @@ def test_a_large_old_part_of_a_keyed_table_is_not_rewritten_for_small_changes(sp
     for batch_id in range(8):
         table(spark.range(2, numPartitions=1).withColumn("total", F.lit(1).cast("long")), batch_id)
         oldest.append(table.changes.folders[0])
-    assert len(set(oldest[5:])) == 1 and table.look_up(spark.range(1)).collect() == [(0, 9)]
+    assert len(set(oldest[5:])) == 1 and table.look_up(spark.range(1)).collect() == [(0, 8)]
 
 
 def test_a_folder_refuses_to_discard_what_it_did_not_make(spark, tmp_path):
