@@ -33,7 +33,7 @@ def read_buckets_in_order(spark: SparkSession, root: str, file_format: FileForma
     records = read_buckets(spark, root, file_format, depth)
     located = records.withColumn("_file", F.col("_metadata.file_name"))
     files = located.groupBy("bucket", "_file").agg(F.count("*").alias("_rows"))
-    file_count = len(records.inputFiles())
+    file_count = len(records._jdf.inputFiles())
     through = running_total(files, ["bucket"], ["_file"], "_rows", into="_through", row_count=file_count)
     shifts = through.select("bucket", "_file", (F.col("_through") - F.col("_rows") - 1).alias("_shift"))
 
