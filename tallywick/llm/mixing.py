@@ -11,6 +11,8 @@ from tallywick.functions.columns import ColumnOrName, column
 from tallywick.llm.minhash import WORD
 from tallywick.llm.rows import attach, identity, named
 from tallywick.operators.running import count_up, running_aggregate, running_total
+from tallywick.operators.slices import SLICES_PER_TASK
+from tallywick.session import shuffle_width
 from tallywick.workspace import Stored, scratch_tables, store
 
 MAX_EPOCHS = 3
@@ -128,7 +130,9 @@ def _select(items: Stored, sources: Stored, seed: int) -> DataFrame:
     quality = F.greatest(F.nanvl("quality", F.lit(0.0)), F.lit(MIN_QUALITY))
     words = F.col("size") * F.col("rows")
     drawn = items.rows.withColumn("draw", -F.log(uniform) / quality).drop("quality")
-    summed = running_total(drawn, ["source"], ["draw", "id", "text_hash"], words, into="so_far", row_count=items.count)
+    # A source is cut into consecutive slices as soon as it holds more than a task's share, however small the corpus.
+    sizing = {"row_count": items.count, "slices": SLICES_PER_TASK * shuffle_width(drawn.sparkSession)}
+    summed = running_total(drawn, ["source"], ["draw", "id", "text_hash"], words, into="so_far", **sizing)
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     is_sampled = F.col("so_far") - words / 2 < F.col("target") - epochs * F.col("source_size")
