@@ -2,7 +2,8 @@
 
 A similarity join files each item, a ``node``, under several ``bucket`` keys, either as at ``home``
 there or as a visitor. Two items are candidates if they share a bucket in which one is at home. A
-large bucket is dealt into blocks, and each pair of blocks is a *tile* that any task can take.
+large bucket is dealt into blocks of residents and blocks of visitors. Each pair of blocks that
+includes residents is a *tile* that any task can take.
 """
 
 from __future__ import annotations
@@ -26,16 +27,19 @@ Matcher = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def shared_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Each ``bucket`` that holds a candidate pair, with the number of ``blocks`` it needs."""
+    """Each ``bucket`` that holds a candidate pair, with its ``blocks``, of which the first are ``home_blocks``."""
     resident = F.when(F.col("home"), F.col("node"))
     summary = entries.groupBy("bucket").agg(
         F.min(resident).alias("least"),
         F.max(resident).alias("greatest"),
-        F.bool_or(~F.col("home")).alias("visited"),
-        F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"),
+        F.count_if("home").alias("residents"),
+        F.count_if(~F.col("home")).alias("visitors"),
     )
-    has_pair = F.col("least").isNotNull() & (F.col("visited") | (F.col("least") != F.col("greatest")))
-    return summary.where(has_pair).select("bucket", "blocks")
+    residents, visitors = F.col("residents"), F.col("visitors")
+    has_pair = (residents > 0) & ((visitors > 0) | (F.col("least") != F.col("greatest")))
+    home_blocks, visiting_blocks = (F.ceil(rows / block_rows).cast("int") for rows in (residents, visitors))
+    blocks = F.when(residents + visitors <= block_rows, 1).otherwise(home_blocks + visiting_blocks)
+    return summary.where(has_pair).select("bucket", home_blocks.alias("home_blocks"), blocks.alias("blocks"))
 
 
 def meet_every_block(rows: DataFrame, block: Column, blocks: Column) -> DataFrame:
@@ -44,21 +48,30 @@ def meet_every_block(rows: DataFrame, block: Column, blocks: Column) -> DataFram
     return copies.withColumns({"low": F.least(block, "high"), "high": F.greatest(block, "high")})
 
 
+def into_tiles(members: DataFrame) -> DataFrame:
+    """Copy ``members`` so that each candidate pair shares one ``tile``, in which they have no ``side`` bit in common.
+
+    A visitor goes only to the blocks of residents, so a crowd that visits a few is not multiplied.
+    """
+    home, home_blocks, blocks, lot = F.col("home"), F.col("home_blocks"), F.col("blocks"), F.xxhash64("node")
+    among_visitors = home_blocks + F.pmod(lot, F.greatest(blocks - home_blocks, F.lit(1)))
+    block = F.when(home | (blocks == 1), F.pmod(lot, home_blocks)).otherwise(among_visitors).cast("int")
+    side = F.when(F.col("low") == F.col("high"), 0).when(block == F.col("low"), 1).otherwise(2).cast("byte")
+    return (
+        meet_every_block(members, block, F.when(home, blocks).otherwise(home_blocks))
+        .withColumns({"tile": F.xxhash64("bucket", "low", "high"), "side": side})
+        .drop("bucket", "home_blocks", "blocks", "low", "high")
+    )
+
+
 def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
     """Links of a ``source`` and a ``target`` that connect exactly what the matching candidates connect.
 
     ``members`` are entries joined with ``shared_buckets``, with any further columns that ``matcher``
     needs. There are fewer links than tile rows, however many pairs match.
     """
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    side = F.when(F.col("low") == F.col("high"), 0).when(block == F.col("low"), 1).otherwise(2).cast("byte")
-    tiles = (
-        meet_every_block(members, block, F.col("blocks"))
-        .withColumns({"tile": F.xxhash64("bucket", "low", "high"), "side": side})
-        .drop("bucket", "blocks", "low", "high")
-        .repartition(shuffle_width(members.sparkSession), "tile")
-        .sortWithinPartitions("tile", F.desc("home"))
-    )
+    dealt = into_tiles(members).repartition(shuffle_width(members.sparkSession), "tile")
+    tiles = dealt.sortWithinPartitions("tile", F.desc("home"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_link_tiles(table, matcher) for table in _whole_tiles(batches))
