@@ -1,14 +1,14 @@
 """Removing lines that occurred before, exactly or within a few edits.
 
-Near copies come from a segment-partition join (Li et al., "Pass-Join", 2011). A line is indexed by
-``max_edits + 1`` segments. That many edits leave one of them untouched, so a near copy finds the
-line by probing a few of its own substrings. Only hashes of segments are shuffled, and then the text
-of the lines that met another.
+Near copies come from a segment-partition join; see ``segments``. Only hashes of segments are
+shuffled, and then the text of the lines that met another. Lines of one template all meet under its
+fixed part, so such a crowd is indexed once more, by segments that each take a share of its fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import Ragged, SubstringHashes, code_points, map_texts, offsets_of, readable, scramble
+from tallywick.llm.arrays import chunks, code_points, map_texts, readable
 from tallywick.llm.components import component_roots, to_roots
 from tallywick.llm.edit_distance import MAX_LIMIT, within_edits
 from tallywick.llm.rows import attach, identity, named
+from tallywick.llm.segments import segment_keys, telling_cuts
 from tallywick.llm.tiles import BLOCK_ROWS, shared_buckets, spanning_links
 from tallywick.workspace import Stored, scratch_tables, store
 
 MAX_EDITS = 3
 MIN_FUZZY_CHARS = 32
 
-# Lengths that agree in this many leading bits share one index, which about halves the probes.
-_LENGTH_BITS = 4
+# From this many blocks of residents on, a second index costs less than comparing a bucket's lines.
+CROWDED_BLOCKS = 8
 
 _HISTOGRAM_BINS = 32
 _CHUNK_BYTES = 512 * 1024
@@ -62,11 +63,11 @@ def dedup_lines(
         .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("node", F.xxhash64("line"))
     )
-    find_keys = partial(_segment_keys, max_edits=max_edits, min_chars=min_fuzzy_chars)
+    find_keys = partial(segment_keys, max_edits=max_edits, min_chars=min_fuzzy_chars)
     index_keys = map_texts("line", find_keys, "struct<segments: array<long>, probes: array<long>>", _CHUNK_BYTES)
     with scratch_tables(documents.sparkSession) as keep:
         indexed = keep(lines.withColumn("line", index_keys).select(*keys, "number", "node", "line.*")).rows
-        roots = component_roots(_edit_links(lines, indexed, max_edits, block_rows, keep), keep)
+        roots = component_roots(_EditJoin(lines, max_edits, min_fuzzy_chars, block_rows, keep).links(indexed), keep)
         removals = store(_later_occurrences(to_roots(indexed.drop("segments", "probes"), "node", roots), keep))
 
     removed = F.col("removed_lines")
@@ -81,16 +82,82 @@ def _join_without(lines: Column, removed: Column) -> Column:
     return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
 
-def _edit_links(
-    lines: DataFrame, indexed: DataFrame, max_edits: int, block_rows: int, keep: Callable[..., Stored]
-) -> DataFrame:
-    """Links that connect all distinct lines within ``max_edits`` of each other."""
-    placed = indexed.select("node", F.posexplode(F.concat("segments", "probes")).alias("place", "bucket"))
-    entries = placed.select("bucket", "node", (F.col("place") <= max_edits).alias("home"))
-    meetings = keep(entries.join(keep(shared_buckets(entries, block_rows)).join_side, "bucket").distinct()).rows
-    involved = keep(meetings.select("node").distinct())
-    texts = lines.join(involved.join_side, "node", "semi").select("node", readable("line").alias("line")).distinct()
-    return spanning_links(meetings.join(texts, "node"), partial(_within_distance, max_edits=max_edits))
+@dataclass(frozen=True)
+class _EditJoin:
+    """The search among ``lines``, each with the hash of its text as its ``node``. ``keep`` stores a table."""
+
+    lines: DataFrame
+    max_edits: int
+    min_chars: int
+    block_rows: int
+    keep: Callable[..., Stored]
+
+    def links(self, indexed: DataFrame) -> DataFrame:
+        """Links that connect all distinct lines within ``max_edits`` of each other."""
+        members, has_crowds = self._members(self._entries(indexed.withColumn("home", F.lit(True))))
+        if has_crowds:
+            members = self._cut_again(members)
+        return spanning_links(self._with_texts(members), partial(_within_distance, max_edits=self.max_edits))
+
+    def _entries(self, indexed: DataFrame) -> DataFrame:
+        """A row per key, as its ``bucket``. A line that may be at ``home`` is so under its own segments."""
+        placed = indexed.select("*", F.posexplode(F.concat("segments", "probes")).alias("place", "bucket"))
+        return placed.withColumn("home", F.col("home") & (F.col("place") <= self.max_edits))
+
+    def _members(self, entries: DataFrame) -> tuple[DataFrame, bool]:
+        """The distinct entries of shared buckets with their blocks, and whether any bucket is crowded.
+
+        Blocks are counted only once the copies of a line are merged, since those need no room.
+        """
+        shared = self.keep(shared_buckets(entries, self.block_rows).select("bucket"))
+        met = self.keep(entries.join(shared.join_side, "bucket").select("bucket", "node", "home").distinct()).rows
+        sizes = self.keep(shared_buckets(met, self.block_rows), crowds=F.count_if(_is_crowded()))
+        return met.join(sizes.join_side, "bucket"), sizes.figures["crowds"] > 0
+
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        involved = self.keep(members.select("node").distinct())
+        texts = self.lines.join(involved.join_side, "node", "semi").select("node", readable("line").alias("line"))
+        return members.join(texts.distinct(), "node")
+
+    def _cut_again(self, members: DataFrame) -> DataFrame:
+        """Replace crowded buckets by those of a second index, cut where their lines differ.
+
+        One block of residents chooses the cuts, and no link depends on them. A bucket that no
+        cuts would thin out stays as it is.
+        """
+        crowds = self.keep(self._with_texts(members.where(_is_crowded()))).rows
+        first_block = crowds.where(F.col("home") & (F.pmod(F.xxhash64("node"), "home_blocks") == 0))
+        max_edits = self.max_edits
+
+        def choose(block: pa.Table) -> pa.Table:
+            cuts = telling_cuts(_texts(block.sort_by("node")), max_edits)
+            return pa.table({"bucket": block["bucket"][:1], "cuts": pa.array([cuts], pa.list_(pa.int32()))})
+
+        cuts = self.keep(first_block.groupBy("bucket").applyInArrow(choose, "bucket long, cuts array<int>").dropna())
+        if not cuts.count:
+            return members
+        index = partial(_index_at_cuts, max_edits=max_edits, min_chars=self.min_chars)
+        columns = "crowd long, node long, home boolean, segments array<long>, probes array<long>"
+        entries = self._entries(self.keep(crowds.join(cuts.join_side, "bucket").mapInArrow(index, columns)).rows)
+        finer, _ = self._members(entries.withColumn("bucket", F.xxhash64("crowd", "bucket")))
+        return members.join(cuts.join_side, "bucket", "anti").unionByName(finer)
+
+
+def _is_crowded() -> Column:
+    return F.col("home_blocks") >= CROWDED_BLOCKS
+
+
+def _index_at_cuts(batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lines in chunks(batch["line"], _CHUNK_BYTES):
+            rows, batch = batch[: len(lines)], batch[len(lines) :]
+            keys = segment_keys(lines, max_edits, min_chars, np.asarray(rows["cuts"].flatten()).reshape(len(rows), -1))
+            columns = [rows["bucket"], rows["node"], rows["home"], *keys.flatten()]
+            yield pa.record_batch(columns, ["crowd", "node", "home", "segments", "probes"])
+
+
+def _texts(members: pa.Table) -> pa.Array:
+    return members["line"].cast(pa.large_string()).combine_chunks()
 
 
 def _later_occurrences(occurrences: DataFrame, keep: Callable[..., Stored]) -> DataFrame:
@@ -106,47 +173,8 @@ def _later_occurrences(occurrences: DataFrame, keep: Callable[..., Stored]) -> D
     return later.groupBy("id", "text_hash").agg(gone).select("id", "text_hash", *results)
 
 
-def _segment_keys(lines: pa.Array, max_edits: int, min_chars: int) -> pa.StructArray:
-    """The keys of each line's own ``segments``, and its ``probes`` for lines of its length or shorter.
-
-    If any segment survives the edits, then so does one, number ``i``, with at most ``i`` edits
-    before it and ``max_edits - i`` after it. That limits how far it can have shifted.
-    """
-    parts = max_edits + 1
-    own = [(0, part, 0) for part in range(parts)]
-    probes = [
-        (shorter_by, part, shift)
-        for shorter_by in range(parts)
-        for part in range(parts)
-        for shift in range(-part, part + 1)
-        if abs(shorter_by - shift) <= max_edits - part
-    ]
-    shorter_by, part, shift = np.array(own + probes).T
-
-    symbols = code_points(lines)
-    is_long = symbols.lengths >= min_chars
-    other_length = symbols.lengths[is_long, None] - shorter_by
-    coarse_bits = np.maximum(np.frexp(other_length)[1] - _LENGTH_BITS, 0)
-    covered = other_length >> coarse_bits << coarse_bits
-    width = covered // parts
-    start = part * width + shift
-    possible = (other_length >= min_chars) & (start >= 0) & (start + width <= symbols.lengths[is_long, None])
-    start = symbols.offsets[:-1][is_long, None] + np.where(possible, start, 0)
-    index = scramble((covered * parts + part).astype(np.uint64))
-    keys = scramble(SubstringHashes(symbols.values).of(start, start + width) + index).view(np.int64)
-
-    segments = keys[:, :parts]
-    tried = np.sort(np.where(possible, keys, keys[:, :1])[:, parts:], axis=1)
-    is_new = (tried[:, :, None] != segments[:, None, :]).all(axis=2)
-    is_new[:, 1:] &= tried[:, 1:] != tried[:, :-1]
-    probe_counts = np.zeros(len(symbols), np.int64)
-    probe_counts[is_long] = is_new.sum(axis=1)
-    lists = Ragged(segments.ravel(), offsets_of(is_long * parts)), Ragged(tried[is_new], offsets_of(probe_counts))
-    return pa.StructArray.from_arrays([each.to_arrow() for each in lists], ["segments", "probes"])
-
-
 def _within_distance(members: pa.Table, max_edits: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    symbols = code_points(members["line"].cast(pa.large_string()).combine_chunks())
+    symbols = code_points(_texts(members))
     lengths = symbols.lengths
     cells = symbols.owners * _HISTOGRAM_BINS + symbols.values % _HISTOGRAM_BINS
     # Counts may wrap around: that only makes a difference look smaller.

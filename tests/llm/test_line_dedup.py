@@ -4,10 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallywick.llm import line_dedup
 from tallywick.llm.arrays import code_points
 from tallywick.llm.edit_distance import within_edits
 from tallywick.llm.line_dedup import dedup_lines
 from tallywick.llm.queries import deduplicated_lines
+from tallywick.llm.segments import segment_keys, telling_cuts
+from tallywick.llm.tiles import into_tiles, spanning_links
 from tests.llm.corpus import CLASHING, documents, least_reachable, levenshtein, misspelt, prose
 from tests.support import table_rows
 
@@ -53,6 +56,62 @@ def test_three_edits_are_found_wherever_they_lie_and_whatever_the_length(small):
     assert [row.text for row in dedup_lines(table).orderBy("doc_id").collect()] == lines
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 3])
+def test_a_near_copy_finds_a_line_wherever_that_is_cut(max_edits):
+    random = Random(max_edits)
+    lines = [prose(seed, 20)[: random.randint(12, 40)] for seed in range(3000)]
+    shorter, longer = zip(*(sorted([line, misspelt(random, line, max_edits)], key=len) for line in lines))
+    cuts = np.array([[0, *sorted(random.choices(range(45), k=max_edits)), 1000] for _ in lines])
+    indexed, probing = (segment_keys(pa.array(own), max_edits, 4, cuts).to_pylist() for own in (shorter, longer))
+    assert all({*one["segments"]} & {*other["segments"], *other["probes"]} for one, other in zip(indexed, probing))
+
+
+def order_notice(random):
+    """A made-up line of a template with one field."""
+    return f"Thank you for shopping with us, we have packed your order {random.getrandbits(64):016x} and sent it."
+
+
+def test_cuts_share_out_the_fields_of_a_template_and_are_not_made_in_vain():
+    random = Random(0)
+    notices = [order_notice(random) for _ in range(500)]
+    field = notices[0].index("order ") + len("order ")
+    assert telling_cuts(pa.array(notices), 3)[1:-1].tolist() == [field + 4, field + 8, field + 12]
+    assert telling_cuts(pa.array([misspelt(random, notices[0], 1) for _ in range(500)]), 3) is None
+    assert telling_cuts(pa.array(["one", "three"]), 3) is None
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each search has sent into tiles."""
+    counts = []
+
+    def counting(members, matcher):
+        counts.append(into_tiles(members).count())
+        return spanning_links(members, matcher)
+
+    monkeypatch.setattr(line_dedup, "spanning_links", counting)
+    return counts
+
+
+@pytest.mark.parametrize("session", ["small", "large"])
+def test_lines_of_one_template_are_not_all_compared_and_lose_no_near_copy(request, session, tile_rows):
+    random = Random(0)
+    notices = [order_notice(random) for _ in range(3000)]
+    copies = [misspelt(random, line, 1 + key % 3) for key, line in enumerate(notices[:600])]
+    result = dedup_lines(documents(request.getfixturevalue(session), enumerate(notices + copies)), block_rows=32)
+    first_seen = {row.doc_id: row.first_seen_in for row in result.collect() if row.removed_lines}
+    assert first_seen == {len(notices) + key: [key] for key in range(len(copies))}
+    assert tile_rows[0] < 20 * len(notices)
+
+
+def test_copies_of_a_line_add_no_comparisons(small, tile_rows):
+    line = prose(0, 12)
+    for copies in (1, 2000):
+        table = documents(small, [(0, f"{line}!"), (1, "\n".join([line] * copies))])
+        assert [row.text for row in dedup_lines(table, block_rows=8).orderBy("doc_id").collect()] == [f"{line}!", ""]
+    assert tile_rows[0] == tile_rows[1]
+
+
 def test_odd_rows_get_defined_results(small):
     long = prose(1, 40_000)
     cases = [
