@@ -24,6 +24,9 @@ from tallywick.sinks.table import KeyedTable, Table
 from tallywick.storage import Folder
 from tallywick.workspace import cached
 
+# State cannot be divided anew later, and a cluster may start with few of its executors.
+MIN_CLUSTER_STATE_PARTITIONS = 64
+
 _MAIN = "main"
 _IDENTITY = "identity.json"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -39,6 +42,13 @@ _OFF_HEAP_STATE = {
 }
 
 
+def state_width(spark: SparkSession) -> int:
+    """The partitions of a new stream's state: as configured, or else the task slots, with room to grow on a cluster."""
+    if is_single_machine(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return shuffle_width(spark)
+    return max(MIN_CLUSTER_STATE_PARTITIONS, shuffle_width(spark))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress and state, and how long it runs.
@@ -81,17 +91,15 @@ class StreamRun:
         and cached, whether ``sink`` then reads it many times, in part or not at all. ``summarise``
         can make it smaller first, in one pass over all its rows.
 
-        The state keeps its number of partitions for the life of the checkpoint, so on a cluster it must be set.
+        The state keeps its number of partitions for the life of the checkpoint; see ``state_width``.
         """
-        if not (is_single_machine(stream.sparkSession) or stream.sparkSession.conf.get(SHUFFLE_PARTITIONS, None)):
-            raise ValueError(f"set {SHUFFLE_PARTITIONS} to the number of partitions that the stream's state shall have")
 
         def computed_once(batch: DataFrame, batch_id: int) -> None:
             with cached(batch if summarise is None else summarise(batch)) as rows:
                 rows.write.format("noop").mode("append").save()
                 sink(rows, batch_id)
 
-        self._run(stream, computed_once, output_mode)
+        self._run(stream, computed_once, output_mode, width=state_width(stream.sparkSession))
 
     @contextmanager
     def alongside(self, name: str, stream: DataFrame, sink: Sink) -> Iterator[None]:
@@ -129,10 +137,15 @@ class StreamRun:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
     def _run(
-        self, stream: DataFrame, sink: Sink, output_mode: str, when_idle: Callable[[float], None] | None = None
+        self,
+        stream: DataFrame,
+        sink: Sink,
+        output_mode: str,
+        when_idle: Callable[[float], None] | None = None,
+        width: int | None = None,
     ) -> None:
         with few_listing_tasks(stream.sparkSession):
-            query = self._start(_MAIN, stream, sink, output_mode)
+            query = self._start(_MAIN, stream, sink, output_mode, width)
             try:
                 while not query.awaitTermination(1):
                     for side_stream in self._side_streams:
@@ -144,8 +157,11 @@ class StreamRun:
             finally:
                 query.stop()
 
-    def _start(self, name: str, stream: DataFrame, sink: Sink, output_mode: str = "append") -> StreamingQuery:
+    def _start(
+        self, name: str, stream: DataFrame, sink: Sink, output_mode: str = "append", width: int | None = None
+    ) -> StreamingQuery:
         spark = stream.sparkSession
+        width = width or shuffle_width(spark)
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -156,6 +172,6 @@ class StreamRun:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         state = {} if spark.conf.get(_STATE_PROVIDER, None) else _OFF_HEAP_STATE
-        sizing = {SHUFFLE_PARTITIONS: str(shuffle_width(spark)), _OPEN_COST: spark.conf.get(_OPEN_COST, "256k")}
+        sizing = {SHUFFLE_PARTITIONS: str(width), _OPEN_COST: spark.conf.get(_OPEN_COST, "256k")}
         with settings(spark, {**state, **sizing}), self.writing(spark):
             return writer.start(checkpointLocation=self._location(name))

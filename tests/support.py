@@ -104,6 +104,13 @@ def own_session(spark, overrides=None):
     return session
 
 
+def unsized_session(spark):
+    """A session that sets no number of shuffle partitions."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    return session
+
+
 def run_cases_together(request, work):
     """The body of a fixture that starts ``work(**parameters)`` for all selected tests that use it.
 

@@ -1,5 +1,4 @@
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,15 +9,16 @@ from tallywick.jobs.live_words import count_distinct_messages, resume_counts
 from tallywick.monitor import Monitor
 from tallywick.operators.tokens import tokenize
 from tallywick.operators.windows import Tumbling
+from tallywick.session import task_slots
 from tallywick.sinks.files import FileSink
 from tallywick.sinks.routing import Figure, Tap, fan_out, previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import LINE_ORDER, stream_table
 from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_total
 from tallywick.streaming.leaders import keep_leaderboard
-from tallywick.streaming.run import StreamRun
+from tallywick.streaming.run import StreamRun, state_width
 from tallywick.streaming.watermarks import divert_late_records
-from tests.support import Crash, at, bag, own_session, write_rows
+from tests.support import Crash, at, bag, own_session, unsized_session, write_rows
 
 
 def deliveries(spark, folder, *batches):
@@ -71,10 +71,13 @@ def test_a_new_checkpoint_on_an_old_output_is_refused(spark, tmp_path, kind):
         StreamRun(f"{tmp_path}/other").process(lines, fan_out(sink))
 
 
-def test_a_cluster_must_choose_the_width_of_its_state(tmp_path):
-    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
-    with pytest.raises(ValueError, match="spark.sql.shuffle.partitions"):
-        StreamRun(str(tmp_path)).process_stateful(SimpleNamespace(sparkSession=session), print)
+def test_a_cluster_must_choose_the_width_of_its_state(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallywick.streaming.run.is_single_machine", lambda spark: False)
+    session = unsized_session(spark)
+    StreamRun(str(tmp_path)).process_stateful(stream_table(session, odd_dir, "feeds").groupBy("site").count(), print)
+    assert len(list(tmp_path.glob("main/state/0/[0-9]*"))) == max(64, task_slots(spark))
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+    assert state_width(own_session(spark)) == 3
 
 
 def test_only_a_messages_first_arrival_counts_and_repeats_are_reported(spark, tmp_path):
