@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, run_cases_together, unsized_sessio
 QUERIES = [
     "event_hour_avro_job",
     "stream_dedup_word_count",
+    "ingestion_time",
 ]
 
 
