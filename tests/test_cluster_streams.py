@@ -10,6 +10,7 @@ QUERIES = [
     "event_hour_avro_job",
     "stream_dedup_word_count",
     "ingestion_time",
+    "stream_site_local_days",
 ]
 
 
