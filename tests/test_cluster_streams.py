@@ -12,6 +12,7 @@ QUERIES = [
     "ingestion_time",
     "stream_site_local_days",
     "stream_top_words",
+    "window_all",
 ]
 
 
