@@ -13,6 +13,7 @@ QUERIES = [
     "stream_site_local_days",
     "stream_top_words",
     "window_all",
+    "stream_word_count_job",
 ]
 
 
