@@ -14,6 +14,7 @@ QUERIES = [
     "stream_top_words",
     "window_all",
     "stream_word_count_job",
+    "window_min_max",
 ]
 
 
