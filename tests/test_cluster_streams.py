@@ -15,6 +15,7 @@ QUERIES = [
     "window_all",
     "stream_word_count_job",
     "window_min_max",
+    "window_offset",
 ]
 
 
