@@ -35,3 +35,11 @@ def cluster_results(request, spark, odd_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_with_state_needs_no_sizing(request, cluster_results, odd_dir, name):
     assert_matches_sql(cluster_results[request.node.nodeid].result(), STATEMENTS[all_queries()[name]], odd_dir)
+
+
+def test_wall_clock_windows_need_no_sizing(spark, odd_dir):
+    windows = all_queries()["window_processing_time"](unsized_session(spark), odd_dir)
+    sql = """
+    SELECT word, sum(cnt)::BIGINT AS total FROM word_events WHERE word IS NOT NULL AND cnt IS NOT NULL GROUP BY word
+    """
+    assert_matches_sql(windows.select("word", "total").toArrow(), sql, odd_dir)
