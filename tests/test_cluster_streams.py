@@ -16,6 +16,7 @@ QUERIES = [
     "stream_word_count_job",
     "window_min_max",
     "window_offset",
+    "window_sliding",
 ]
 
 
