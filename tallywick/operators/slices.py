@@ -43,13 +43,15 @@ class Slicing:
     """Fixed cut points in the order of (hash of the key, order columns).
 
     They are constants of the plan, so every pass and every retried task puts a row into the same
-    slice. Where they lie decides only how even the tasks are, never a result.
+    slice. Where they lie decides only how even the tasks are, never a result. ``edges`` are the
+    hashes of the keys that stay whole although an even share of the rows ends inside them.
     """
 
     position: Column
     position_type: T.DataType
     cuts: Sequence[dict] = ()
     tasks: int = 1
+    edges: Sequence[int] = ()
 
     @property
     def is_hot(self) -> Column:
@@ -60,15 +62,17 @@ class Slicing:
         """Add ``SLICE``: 0 for keys that stay whole, and from 1 upwards along a hot key's order."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), T.ArrayType(self.position_type), EXACT_TIMES))
-        # Parsed cuts have nullable fields. Matching that here saves a cast in every comparison.
-        position = self.position.cast(self.position_type.simpleString())
-        rows = rows.withColumns({"_cuts": cuts, "_position": position, SLICE: F.when(self.is_hot, 0)})
-        # A binary search for the number of cuts before a hot key's row, one bit per projection.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"{SLICE} + {1 << bit}"
-            rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})"))
-        return rows.withColumn(SLICE, F.coalesce(F.col(SLICE) + 1, F.lit(0))).drop("_cuts", "_position")
+        counted = self._count_earlier(rows, self.cuts, F.when(self.is_hot, 0))
+        return counted.withColumn(SLICE, F.coalesce(F.col(SLICE) + 1, F.lit(0)))
+
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        """Give every even share of the rows a task of its own, and number the shares as ``SLICE``.
+
+        A share holds whole keys, and slices of hot ones, whose numbers rise along their order.
+        A window or aggregate by the keys and ``SLICE`` needs no further shuffle.
+        """
+        points = [*self.cuts, *({"c0": edge} for edge in self.edges)]
+        return self._count_earlier(rows, points, F.lit(0)).repartitionById(len(points) + 1, SLICE)
 
     def deal(self, sliced: DataFrame) -> DataFrame:
         """Add ``TURN``, and deal slices to the tasks by it. Hashing would often give one task several.
@@ -80,6 +84,18 @@ class Slicing:
         turn = F.when(F.col(SLICE) > 0, F.col(SLICE)).otherwise(F.hash(self.position["c0"]))
         return sliced.withColumn(TURN, turn).repartitionById(self.tasks, TURN)
 
+    def _count_earlier(self, rows: DataFrame, points: Sequence[dict], zero: Column) -> DataFrame:
+        """Add the number of ``points`` before each row as ``SLICE``, or null where ``zero`` is null."""
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(points)), T.ArrayType(self.position_type), EXACT_TIMES))
+        # Parsed cuts have nullable fields. Matching that here saves a cast in every comparison.
+        position = self.position.cast(self.position_type.simpleString())
+        rows = rows.withColumns({"_cuts": cuts, "_position": position, SLICE: zero})
+        # A binary search, one bit per projection.
+        for bit in reversed(range(len(points).bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})"))
+        return rows.drop("_cuts", "_position")
+
 
 def worthwhile_slices(spark: SparkSession, row_count: int, tasks: int) -> int:
     """Enough slices to even out ``tasks``, or fewer where they would be too small to pay off."""
@@ -115,10 +131,17 @@ def plan_slices(
     probes = positions.sample(fraction=stride * slices / row_count, seed=0)
     ordered = probes.agg(F.sort_array(F.collect_list("position")).alias("probes"))
 
+    def ends_stride(place: Column) -> Column:
+        return F.pmod(place + 1, F.lit(stride)) == 0
+
     def is_cut(probe: Column, place: Column) -> Column:
         # A key is worth cutting only if it also holds the stride before or the stride after.
         before, after = (F.get("probes", place + step)["c0"] for step in (1 - stride, stride))
-        return (F.pmod(place + 1, F.lit(stride)) == 0) & probe["c0"].isin(before, after)
+        return ends_stride(place) & probe["c0"].isin(before, after)
+
+    def is_edge(probe: Column, place: Column) -> Column:
+        return ends_stride(place) & ~is_cut(probe, place).eqNullSafe(True)
 
-    cuts = ordered.select(F.to_json(F.filter("probes", is_cut), EXACT_TIMES)).first()[0]
-    return Slicing(position, position_type, json.loads(cuts), tasks=min(slices, shuffle_width(spark)))
+    chosen = F.to_json(F.filter("probes", is_cut), EXACT_TIMES), F.filter("probes", is_edge)["c0"]
+    cuts, edges = ordered.select(*chosen).first()
+    return Slicing(position, position_type, json.loads(cuts), min(slices, shuffle_width(spark)), edges)

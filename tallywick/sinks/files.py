@@ -33,8 +33,11 @@ DEFAULT_FILE_BYTES = 400 * MIB
 # A slice of a large bucket fills about this many files, of which only the last is short.
 FILES_PER_SLICE = 4
 
-# Idle tasks get slices too, but however large the cluster, only a few slices may be this small.
-SMALL_SLICE_BYTES = 64 * MIB
+# A task sorts about this much, where a record takes its stored bytes plus its folder, order and row header.
+TASK_SORT_BYTES = 64 * MIB
+SORT_BYTES_PER_RECORD = 128
+
+# Idle tasks get slices too, but however large the cluster, only a few slices may be smaller than that.
 MAX_SMALL_SLICES = 32
 
 MAX_RENAME_THREADS = 128
@@ -71,6 +74,11 @@ class _Batch:
     total_bytes: int
     digest: str
 
+    @property
+    def sort_tasks(self) -> int:
+        """How many tasks it takes to sort the records in bounded memory."""
+        return math.ceil((self.total_bytes + self.count * SORT_BYTES_PER_RECORD) / TASK_SORT_BYTES)
+
 
 @dataclass(frozen=True)
 class FileSink:
@@ -214,13 +222,16 @@ class FileSink:
     def _balanced_parts(self, batch: _Batch) -> DataFrame:
         spark = batch.records.sparkSession
         by_size = math.ceil(batch.total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
-        allowed = max(MAX_SMALL_SLICES, batch.total_bytes // SMALL_SLICE_BYTES)
-        slices = max(by_size, min(allowed, worthwhile_slices(spark, batch.count, task_slots(spark))))
+        by_slots = min(MAX_SMALL_SLICES, worthwhile_slices(spark, batch.count, task_slots(spark)))
+        slices = max(by_size, batch.sort_tasks, by_slots)
         slicing = plan_slices(batch.records, [_BUCKET], batch.order, row_count=batch.count, slices=slices)
         part = F.shiftleft(F.col(SLICE).cast("long"), 32)
         if batch.total_bytes > self.max_file_bytes:
             so_far = Window.partitionBy(_BUCKET, SLICE).orderBy(*batch.order).rowsBetween(Window.unboundedPreceding, 0)
             part += self._file_number(F.sum(batch.size).over(so_far) - batch.size)
+        if batch.sort_tasks > 1 and slices >= task_slots(spark):
+            return slicing.share_out(batch.records).withColumn(_PART, part)
+        # In a small batch, opening files costs more than sorting, so the buckets are spread over all slots.
         tasks = max(slices, task_slots(spark))
         return slicing.assign(batch.records).repartition(tasks, _BUCKET, SLICE).withColumn(_PART, part)
 
@@ -230,7 +241,7 @@ class FileSink:
             summed = running_total(parts, [_BUCKET], batch.order, batch.size, into="_bytes", row_count=batch.count)
             parts = summed.withColumn(_PART, self._file_number(F.col("_bytes") - batch.size))
         by_size = batch.total_bytes // max(self.max_file_bytes, DEFAULT_FILE_BYTES)
-        return parts.repartition(max(by_size, task_slots(parts.sparkSession)), _BUCKET, _PART)
+        return parts.repartition(max(by_size, batch.sort_tasks, task_slots(parts.sparkSession)), _BUCKET, _PART)
 
     def _file_number(self, bytes_before: Column) -> Column:
         return F.call_function("div", bytes_before, F.lit(self.max_file_bytes))

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import re
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
@@ -111,6 +112,20 @@ def unsized_session(spark):
     return session
 
 
+def widest_stage(spark, action):
+    """Call ``action``, and return the most tasks that any of its stages had."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def run_cases_together(request, work):
     """The body of a fixture that starts ``work(**parameters)`` for all selected tests that use it.
 

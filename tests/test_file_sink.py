@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallywick.formats import ParquetFormat, TextFormat
 from tallywick.functions.buckets import clock_bucket
 from tallywick.monitor import Monitor
+from tallywick.operators.slices import plan_slices
 from tallywick.plans.outputs import sink_rolling
 from tallywick.sinks.files import FileSink
 from tallywick.sinks.routing import fan_out
 from tallywick.storage import Folder
-from tests.support import Crash, table_rows, visible_files, written_lines
+from tests.support import Crash, table_rows, visible_files, widest_stage, written_lines
 
 NUMBERS = TextFormat("id")
 
@@ -153,3 +154,25 @@ def test_progress_and_a_bounded_preview_are_reported(spark, tmp_path):
     FileSink(str(tmp_path), NUMBERS, ["id"], monitor=Monitor("job", 2, messages.append))(spark.range(50), 3)
     assert messages == [f"job: batch 3: records=50 files=1 output={tmp_path}", "job> 0", "job> 1"]
     assert written_lines(tmp_path) == numbers(0, 50)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes about a hundred records as much as a task may sort."""
+    monkeypatch.setattr("tallywick.sinks.files.TASK_SORT_BYTES", 13_000)
+
+
+@pytest.mark.parametrize("fill_files", [False, True])
+def test_a_larger_batch_is_sorted_by_more_tasks(spark, small_tasks, tmp_path, fill_files):
+    bucket = F.floor(F.col("id") / 100).cast("string")
+    sink = FileSink(str(tmp_path), NUMBERS, ["id"], bucket, fill_files=fill_files)
+    assert widest_stage(spark, lambda: sink(spark.range(1000, 7000))) > 50
+    assert written_lines(tmp_path) == numbers(1000, 7000)
+
+
+def test_shares_are_even_and_keep_small_buckets_whole(spark):
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000))
+    shared = plan_slices(rows, ["key"], ["id"], slices=60).share_out(rows)
+    tasks = shared.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.collect_set("key")).collect()
+    assert sum(task.size for task in tasks) == 60_000 and max(task.size for task in tasks) < 2000
+    assert [key for key, count in Counter(key for *_, keys in tasks for key in keys).items() if count > 1] == [-1]
