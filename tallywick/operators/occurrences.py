@@ -45,7 +45,8 @@ def with_running_counts(
     sliced = plan_slices(rows, [], order, row_count=count, slices=slices).assign(rows)
 
     both = sliced.unionByName(_offsets(sliced, text, openings, separator), allowMissingColumns=True)
-    by_slice = both.repartitionById(min(slices, shuffle_width(spark)), SLICE)
+    tasks = max(shuffle_width(spark), min(size // SLICE_TEXT_BYTES, MAX_SLICES))
+    by_slice = both.repartitionById(min(slices, tasks), SLICE)
     in_order = by_slice.sortWithinPartitions(SLICE, F.col("_word").isNull(), *order)
     words = F.coalesce(tokens(text, separator), F.array()).alias("words")
     laid_out = in_order.select(*kept, words, SLICE, "_word", "_offset")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallywick.formats import ParquetFormat, TextFormat
 from tallywick.functions.buckets import clock_bucket
 from tallywick.monitor import Monitor
+from tallywick.operators.occurrences import with_running_counts
 from tallywick.operators.slices import plan_slices
 from tallywick.plans.outputs import sink_rolling
 from tallywick.sinks.files import FileSink
@@ -176,3 +177,12 @@ def test_shares_are_even_and_keep_small_buckets_whole(spark):
     tasks = shared.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.collect_set("key")).collect()
     assert sum(task.size for task in tasks) == 60_000 and max(task.size for task in tasks) < 2000
     assert [key for key, count in Counter(key for *_, keys in tasks for key in keys).items() if count > 1] == [-1]
+
+
+def test_one_ordered_output_is_counted_and_sorted_in_bounded_shares(spark, small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallywick.operators.occurrences.SLICE_TEXT_BYTES", 600)
+    counted = with_running_counts(spark.range(6000).withColumn("line", F.lit("zuv")), "line", ["id"])
+    assert counted.rdd.getNumPartitions() == 30
+    sink = FileSink(str(tmp_path), TextFormat(F.col("counts")[0]), ["id"], max_file_bytes=1000)
+    assert widest_stage(spark, lambda: sink(counted)) > 50
+    assert written_lines(tmp_path) == numbers(1, 6001)
