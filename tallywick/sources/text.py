@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.buckets import scanned_path
@@ -29,8 +29,7 @@ def read_lines(spark: SparkSession, path: str | list[str], *, whole_file_bytes:
     mark, except in a compressed file. Small files are split where they are read, without a shuffle.
     Those above ``whole_file_bytes`` are shared among tasks, which gives the same lines.
     """
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    is_small = (F.col("_metadata.file_size") <= max(whole_file_bytes, len(BYTE_ORDER_MARK.encode()))) & ~is_compressed
+    is_compressed, is_small = _is_compressed(), _is_small(whole_file_bytes)
     file_path = scanned_path().alias("file_path")
     with few_listing_tasks(spark):
         whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
@@ -45,14 +44,22 @@ def read_lines(spark: SparkSession, path: str | list[str], *, whole_file_bytes:
 
 
 def arriving_files(spark: SparkSession, path: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
-    """A stream with the ``file_path`` of each file that arrives. ``lines_of`` reads a batch of them."""
+    """A stream with the ``file_path`` of each file that arrives. ``lines_of`` reads a batch of them.
+
+    Small files bring their ``content``, so that they need not be looked up again one by one.
+    """
     files = stream_files(spark, path, _FILE_SCHEMA, "binaryFile", limit=limit, recursiveFileLookup=True)
-    return files.select(scanned_path().alias("file_path"))
+    file_path, is_small = scanned_path().alias("file_path"), _is_small(WHOLE_FILE_BYTES)
+    small = files.where(is_small).select(file_path, F.col("content").cast("string"))
+    return small.unionByName(files.where(~is_small).select(file_path), allowMissingColumns=True)
 
 
 def lines_of(files: DataFrame) -> DataFrame:
-    """``read_lines`` for a batch of ``arriving_files``. Only names are collected, which the stream holds anyway."""
-    return read_lines(files.sparkSession, [glob_escape(path) for path in files.toArrow()["file_path"].to_pylist()])
+    """``read_lines`` for a batch of ``arriving_files``. Only the names of large or compressed ones are collected."""
+    lines = explode_lines(files.dropna(subset="content"), "content", ["file_path"]).drop("ended")
+    lines = lines.withColumn("line", without_final_cr("line"))
+    others = [glob_escape(path) for (path,) in files.where(F.isnull("content")).select("file_path").collect()]
+    return lines.unionByName(read_lines(files.sparkSession, others)) if others else lines
 
 
 def stream_lines_for_words(spark: SparkSession, path: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
@@ -71,6 +78,14 @@ def stream_lines_for_words(spark: SparkSession, path: str, limit: BatchLimit = B
     )
 
 
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _is_small(whole_file_bytes: int) -> Column:
+    return (F.col("_metadata.file_size") <= max(whole_file_bytes, len(BYTE_ORDER_MARK.encode()))) & ~_is_compressed()
+
+
 def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
     """Put back the marks that Spark's line reader skips. A file had one if it is larger than its lines and LFs."""
     files = lines.groupBy("file_path").agg((F.max("size") > F.sum(F.octet_length("line") + 1)).alias("is_marked"))

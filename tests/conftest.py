@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tallywick.operators.slices import MIN_SLICE_ROWS_SETTING
 from tallywick.session import build_session, settings
@@ -52,3 +53,16 @@ def table_dirs(data_root, odd_dir):
 @pytest.fixture(params=["generated", "odd"])
 def data_dir(request, table_dirs):
     return table_dirs[request.param]
+
+
+@pytest.fixture
+def loaded_paths(monkeypatch):
+    """Gathers the paths that batch readers are asked to look up."""
+    paths, load = [], DataFrameReader.load
+
+    def note_and_load(reader, path, **options):
+        paths.extend([path] if isinstance(path, str) else path)
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", note_and_load)
+    return paths

@@ -155,3 +155,14 @@ def test_a_sound_file_that_comes_up_short_is_an_error(spark, damaged_tree, monke
     monkeypatch.setattr(AvroFormat, "load", lose_records_once)
     with pytest.raises(OSError, match="file-sound"):
         read_avro_tree(spark, damaged_tree)
+
+
+def test_small_arriving_files_are_not_looked_up_again(spark, tmp_path, loaded_paths):
+    (tmp_path / "in").mkdir()
+    for name, body in {"a.txt": b"a\r\n\nb", "empty.txt": b"", "c.gz": gzip.compress(b"c\r\r\n")}.items():
+        (tmp_path / "in" / name).write_bytes(body)
+    table = Table(spark, f"{tmp_path}/out")
+    StreamRun(f"{tmp_path}/checkpoint").process(arriving_files(spark, f"{tmp_path}/in"), through(lines_of, table))
+    assert [os.path.basename(path) for path in loaded_paths] == ["c.gz"]
+    expected = [("a.txt", 1, "a"), ("a.txt", 2, ""), ("a.txt", 3, "b"), ("c.gz", 1, "c\r")]
+    assert bag(table.read().withColumn("file_path", file_name("file_path"))) == Counter(expected)
