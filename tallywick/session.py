@@ -82,6 +82,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {key: spark.conf.get(key, None) or str(task_slots(spark))})
 
 
+def no_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """During a block, list each folder by one direct call, instead of having tasks send back all its entries."""
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)})
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group, and wait for all of them."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,7 +8,7 @@ of them count.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallywick.formats import TIMED_COUNT_SCHEMA, AvroFormat
 from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, is_committed_in_hour, scanned_path
 from tallywick.operators.custom import flat_map
-from tallywick.session import few_listing_tasks
+from tallywick.session import few_listing_tasks, no_listing_tasks
 from tallywick.sources.buckets import buckets_between
 from tallywick.sources.files import list_files, relative_path, scan_files
 from tallywick.sources.tables import pack_small_files
@@ -61,6 +61,21 @@ class AvroTree(NamedTuple):
         return self.files.dropna(subset="problem")
 
 
+class _Selection(NamedTuple):
+    """Whole ``folders`` and single ``files`` of a tree."""
+
+    folders: Sequence[str] = ()
+    files: Sequence[str] = ()
+
+    def scan(self, spark: SparkSession, read: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+        """``read`` both kinds. Single files take a call each to look up, so only they are left to tasks."""
+        if not self.folders:
+            return read(self.files)
+        with no_listing_tasks(spark):
+            rows = read(self.folders)
+        return rows.union(read(self.files)) if self.files else rows
+
+
 def read_avro_tree(
     spark: SparkSession, root: str, schema: str = TIMED_COUNT_SCHEMA, *, hours: tuple[str, str] | None = None
 ) -> AvroTree:
@@ -69,12 +84,21 @@ def read_avro_tree(
     With ``hours``, a first and a last bucket, no file outside that range is listed or opened.
     """
     folders = [""] if hours is None else buckets_between(spark, root, *hours)
-    return _read(list_files(spark, root, folders).where(is_committed_in_hour("file_path")), root, folders, schema)
+    listed = list_files(spark, root, folders).where(is_committed_in_hour("file_path"))
+    return _read(listed, root, _Selection(folders), schema)
 
 
 def read_avro_files(listed: DataFrame, root: str, schema: str = TIMED_COUNT_SCHEMA) -> AvroTree:
-    """Decode just the ``listed`` committed files of ``root``. Their names are collected, as for any scan."""
-    return _read(listed, root, _names(listed), schema)
+    """Decode just the ``listed`` committed files of ``root``.
+
+    A folder that holds no other committed file is read as a whole. Only in the remaining folders
+    are the listed files' names collected and looked up one by one.
+    """
+    folders = _buckets(listed)
+    present = list_files(listed.sparkSession, root, sorted(folders)).where(is_committed_in_hour("file_path"))
+    mixed = _buckets(present.join(listed, "file_path", "anti"))
+    single = _names(listed.where(bucket_of("file_path").isin(sorted(mixed)))) if mixed else []
+    return _read(listed, root, _Selection(sorted(folders - mixed), single), schema)
 
 
 def avro_layouts(files: DataFrame) -> DataFrame:
@@ -121,13 +145,13 @@ def read_layout(file: BinaryIO, size: int) -> Layout:
     return Layout(codec, blocks, records, payload_bytes, None)
 
 
-def _read(listed: DataFrame, root: str, names: Sequence[str], schema: str) -> AvroTree:
+def _read(listed: DataFrame, root: str, selection: _Selection, schema: str) -> AvroTree:
     """Spark skips read errors like damage. So files that come up short are read again, and must give the same."""
     spark = listed.sparkSession
-    scanned, files = _decode(spark, root, names, schema)
+    scanned, files = _decode(spark, root, selection, schema)
     if files.figures["short"]:
         short = files.rows.where(_is_short()).select("file_path", "records_read")
-        _, again = _decode(spark, root, _names(short), schema)
+        _, again = _decode(spark, root, _Selection(files=_names(short)), schema)
         if unsteady := short.subtract(again.rows.select(short.columns)).first():
             raise OSError(f"two reads of {root}/{unsteady.file_path} gave different records; try again")
     if files.figures["overread"]:
@@ -135,35 +159,45 @@ def _read(listed: DataFrame, root: str, names: Sequence[str], schema: str) -> Av
         end = (F.col("first_no") + F.col("records_read") - F.col("before")).alias("_end")
         ends = broadcast_if_small(splits.select("file_path", "_split", end))
         scanned = scanned.join(ends, ["file_path", "_split"], "left").where("_end IS NULL OR record_no < _end")
+    arrived_since = files.rows.select("file_path").join(listed, "file_path", "anti")
+    if not arrived_since.isEmpty():
+        scanned = scanned.join(broadcast_if_small(arrived_since), "file_path", "anti")
     reported = listed.select("file_path").join(files.rows, "file_path", "left").fillna(0, "records_read")
     problem = F.coalesce("problem", F.when(F.isnull("records"), "empty").when(_is_short(), "records not decoded"))
     report = reported.select("file_path", problem.alias("problem"), "records_read")
     return AvroTree(scanned.drop("_split", "_end"), report)
 
 
-def _decode(spark: SparkSession, root: str, names: Sequence[str], schema: str) -> tuple[DataFrame, Stored]:
+def _decode(spark: SparkSession, root: str, selection: _Selection, schema: str) -> tuple[DataFrame, Stored]:
     """Whatever each split could decode, and per file how many of those ``scanned`` count as ``records_read``.
 
     A split stops at damage, but the next one starts afresh. So the records are unbroken only up to
     the first split before which fewer were decoded than the framing promises.
     """
     committed = f"{COMMITTED_PREFIX}*"
-    paths = [glob_escape(f"{root.rstrip('/')}/{name}") for name in names]
-    with few_listing_tasks(spark):
-        scan = AvroFormat(schema).load(
-            spark, paths, recursiveFileLookup=True, pathGlobFilter=committed, ignoreCorruptFiles=True
-        )
     file_path, split = F.substring_index(scanned_path(), "/", -5), F.col("_metadata.file_block_start").alias("_split")
-    wanted = scan.where(is_committed_in_hour(relative_path(spark, root)))
-    located = wanted.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), split, "*")
-    scanned = materialize(pack_small_files(located, scan).withColumn("record_no", F.monotonically_increasing_id()))
+
+    def records(names: Sequence[str]) -> DataFrame:
+        paths = [glob_escape(f"{root.rstrip('/')}/{name}") for name in names]
+        with few_listing_tasks(spark):
+            scan = AvroFormat(schema).load(
+                spark, paths, recursiveFileLookup=True, pathGlobFilter=committed, ignoreCorruptFiles=True
+            )
+        wanted = scan.where(is_committed_in_hour(relative_path(spark, root)))
+        located = wanted.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), split, "*")
+        return pack_small_files(located, scan)
+
+    def bodies(names: Sequence[str]) -> DataFrame:
+        return scan_files(spark, root, names, is_committed_in_hour("file_path"), pathGlobFilter=committed)
+
+    scanned = materialize(selection.scan(spark, records).withColumn("record_no", F.monotonically_increasing_id()))
 
     extent = F.count("*").alias("rows"), F.min("record_no").alias("first_no")
     counted = scanned.groupBy("file_path", "_split").agg(*extent)
     before = F.sum("rows").over(Window.partitionBy("file_path").orderBy("_split")) - F.col("rows")
     splits = F.sort_array(F.collect_list(F.struct("_split", "before", "first_no"))).alias("splits")
     decoded = counted.withColumn("before", before).groupBy("file_path").agg(splits, F.sum("rows").alias("scanned"))
-    layouts = avro_layouts(scan_files(spark, root, names, is_committed_in_hour("file_path"), pathGlobFilter=committed))
+    layouts = avro_layouts(selection.scan(spark, bodies))
 
     def follows_a_loss(own: Column) -> Column:
         return own["before"] != _records_of(F.filter("blocks", lambda block: block["start"] < own["_split"]))
@@ -192,6 +226,10 @@ def _names(files: DataFrame) -> list[str]:
     return files.select("file_path").toArrow()["file_path"].to_pylist()
 
 
+def _buckets(files: DataFrame) -> set[str]:
+    return {bucket for (bucket,) in files.select(bucket_of("file_path")).distinct().collect()}
+
+
 def _read_long(file: BinaryIO) -> int:
     """Avro's zigzag integer of up to ten bytes."""
     zigzag = 0

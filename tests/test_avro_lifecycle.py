@@ -6,7 +6,8 @@ import pytest
 from tallywick.jobs.avro_lifecycle import REPLACED, IncrementalCompaction, Retirement
 from tallywick.plans import archives
 from tallywick.sinks.routing import quarantine_of
-from tallywick.sources.avro import read_layout
+from tallywick.sources.avro import read_avro_files, read_layout
+from tallywick.sources.files import list_files
 from tallywick.storage import Folder
 from tests import avro_files
 from tests.support import Crash, at, bag, table_rows, visible_files
@@ -92,3 +93,29 @@ def test_retiring_again_or_further_counts_no_record_twice(spark, tmp_path):
     retirement.run("1970/01/03")
     assert sorted(retirement.summary().collect()) == [("1970/01/01", "a", 2, 2), ("1970/01/02", "a", 1, 1)]
     assert sorted(retirement.remainder().collect()) == [("1970/01/01", "a", 1, 1), ("1970/01/03", "a", 1, 1)]
+
+
+def test_retiring_reads_whole_folders_and_names_only_the_files_beside_retired_ones(spark, tmp_path, loaded_paths):
+    source = tmp_path / "in"
+    for name in ("01/00/file-a", "01/00/file-cut", "01/01/file-b", "02/00/file-c", "02/00/file-d"):
+        arrive(source, f"1970/01/{name}", ("a", 0), cut=name.endswith("cut"))
+    retirement = Retirement(spark, str(source), f"{tmp_path}/out")
+    retirement.run("1970/01/02")
+    assert set(loaded_paths) == {f"{source}/1970/01/01/00", f"{source}/1970/01/01/01"}
+    loaded_paths.clear()
+    assert sorted(retirement.remainder().collect()) == [("1970/01/01", "a", 1, 1), ("1970/01/02", "a", 2, 2)]
+    assert set(loaded_paths) == {f"{source}/1970/01/01/00/file-cut", f"{source}/1970/01/02/00"}
+
+
+def test_a_file_that_arrives_while_its_folder_is_read_is_left_for_later(spark, tmp_path, monkeypatch):
+    arrive(tmp_path, "1970/01/01/00/file-0", ("listed", 0))
+
+    def list_then_arrive(*arguments):
+        listed = list_files(*arguments)
+        arrive(tmp_path, "1970/01/01/00/file-1", ("later", 0))
+        return listed
+
+    monkeypatch.setattr("tallywick.sources.avro.list_files", list_then_arrive)
+    tree = read_avro_files(list_files(spark, str(tmp_path)), str(tmp_path))
+    assert tree.records.select("word").collect() == [("listed",)]
+    assert tree.files.collect() == [("1970/01/01/00/file-0", None, 1)]
