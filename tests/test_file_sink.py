@@ -11,11 +11,12 @@ from tallywick.functions.buckets import clock_bucket
 from tallywick.monitor import Monitor
 from tallywick.operators.occurrences import with_running_counts
 from tallywick.operators.slices import plan_slices
+from tallywick.plans.extensions import udf_bucketer
 from tallywick.plans.outputs import sink_rolling
 from tallywick.sinks.files import FileSink
 from tallywick.sinks.routing import fan_out
 from tallywick.storage import Folder
-from tests.support import Crash, table_rows, visible_files, widest_stage, written_lines
+from tests.support import Crash, at, bag, table_rows, visible_files, widest_stage, write_rows, written_lines
 
 NUMBERS = TextFormat("id")
 
@@ -186,3 +187,12 @@ def test_one_ordered_output_is_counted_and_sorted_in_bounded_shares(spark, small
     sink = FileSink(str(tmp_path), TextFormat(F.col("counts")[0]), ["id"], max_file_bytes=1000)
     assert widest_stage(spark, lambda: sink(counted)) > 50
     assert written_lines(tmp_path) == numbers(1, 6001)
+
+
+def test_a_callers_hot_folder_is_sorted_in_bounded_shares(spark, small_tasks, tmp_path):
+    feeds = {number: 1 if number % 10 else number % 7 for number in range(5000)}
+    records = [(number, at(0), feed, "zuv", 1, 0, at(0)) for number, feed in feeds.items()]
+    write_rows(tmp_path / "word_events.parquet", "word_events", records)
+    found = Counter()
+    assert widest_stage(spark, lambda: found.update(bag(udf_bucketer(spark, str(tmp_path))))) > 50
+    assert found == Counter((number, f"feed-{feed}/1970-W01") for number, feed in feeds.items())
