@@ -119,3 +119,14 @@ def test_a_file_that_arrives_while_its_folder_is_read_is_left_for_later(spark, t
     tree = read_avro_files(list_files(spark, str(tmp_path)), str(tmp_path))
     assert tree.records.select("word").collect() == [("listed",)]
     assert tree.files.collect() == [("1970/01/01/00/file-0", None, 1)]
+
+
+def test_compaction_names_only_the_files_that_arrive_beside_taken_ones(spark, tmp_path, loaded_paths):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for names in (["00/file-0", "00/file-1"], ["00/file-late", "01/file-0", "01/file-1"]):
+        for name in names:
+            arrive(source, f"1970/01/01/{name}", ("a", 0))
+        IncrementalCompaction(spark, str(source), str(output)).run()
+    looked_up = {path for path in loaded_paths if path.startswith(str(source))}
+    assert looked_up == {f"{source}/1970/01/01/{name}" for name in ("00", "00/file-late", "01")}
+    assert records_below(output) == {("1970/01/01/00", "a", 1, 0, ""): 5}
