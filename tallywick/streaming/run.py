@@ -27,9 +27,13 @@ from tallywick.workspace import cached
 # State cannot be divided anew later, and a cluster may start with few of its executors.
 MIN_CLUSTER_STATE_PARTITIONS = 64
 
+# Without a setting, the shuffles of a batch start this wide, and adaptive execution merges the small partitions.
+INITIAL_BATCH_PARTITIONS = 200
+
 _MAIN = "main"
 _IDENTITY = "identity.json"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # By default Spark reckons 4 MB for opening a file, and so starts a task for every 32 small ones.
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -163,6 +167,8 @@ class StreamRun:
         spark = stream.sparkSession
         width = width or shuffle_width(spark)
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+        if not (spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.conf.get(_INITIAL_PARTITIONS, None)):
+            adaptive[_INITIAL_PARTITIONS] = str(max(INITIAL_BATCH_PARTITIONS, width))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Stateful streams switch adaptive execution off, but a sink runs plain batch queries.

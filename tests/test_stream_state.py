@@ -135,3 +135,17 @@ def test_a_failing_side_output_stops_a_running_stream(spark, odd_dir, tmp_path):
     with pytest.raises(StreamingQueryException, match="Crash"), run.alongside("side", feeds, fail):
         run.process(feeds, Table(spark, f"{tmp_path}/out"))
     assert feeds.sparkSession.streams.active == []
+
+
+def test_a_large_batch_is_aggregated_by_more_tasks_than_there_are_slots(spark, tmp_path):
+    lines = [(number, at(0), 1, 1, None, "a") for number in range(20_000)]
+    write_rows(tmp_path / "feed_lines.parquet", "feed_lines", lines)
+    session, tasks = unsized_session(spark), []
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+    def count_tasks(batch, batch_id):
+        tasks.append(batch.groupBy("line_id").count().rdd.getNumPartitions())
+
+    StreamRun(f"{tmp_path}/checkpoint").process(stream_table(session, str(tmp_path), "feed_lines"), count_tasks)
+    assert tasks == [max(200, task_slots(spark))]
