@@ -22,13 +22,18 @@ from tallywick.llm.queries import PIECE_VOCABULARY, SOURCE_WEIGHTS, corpus_table
 from tallywick.llm.simhash import drop_near_duplicates
 from tallywick.llm.toxicity import score_toxicity, train_toxicity
 from tallywick.llm.vocabularies import vocabulary_path
-from tallywick.session import build_session
+from tallywick.session import build_session, settings
 from tallywick.storage import Folder
 from tallywick.workspace import materialize, new_location
 
+# A batch of texts for Python lies outside the heap three times: as vectors, as bytes to send, and in the worker.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, trained on the labelled tables, does not reject. Null and empty texts stay."""
+    _limit_arrow_batches(spark)
     model = train_toxicity(training_examples(corpus_table(spark, sf_dir, "documents"), sf_dir, "toxic"))
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("predicted") == 0).select("row.*")
@@ -46,6 +51,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates by SimHash. All texts without words are one group."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -56,9 +62,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row with its SentencePiece ``ids``, ``n_tokens`` and ``round_trip`` in place of its text."""
+    _limit_arrow_batches(spark)
     return encode_pieces(docs, vocabulary_path(PIECE_VOCABULARY)).drop("text")
 
 
+def _arrow_batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(ARROW_BATCH_SETTING, None) or str(ARROW_BATCH_BYTES)
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a limit if it has none. That outlasts the stage, whose rows are computed only later."""
+    spark.conf.set(ARROW_BATCH_SETTING, _arrow_batch_bytes(spark))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),
@@ -74,7 +90,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         table = folder.fresh_name(f"{name}-")
-        docs = materialize(stage(spark, docs, sf_dir), folder.child(table))
+        with settings(spark, {ARROW_BATCH_SETTING: _arrow_batch_bytes(spark)}):
+            docs = materialize(stage(spark, docs, sf_dir), folder.child(table))
         if previous:
             folder.discard(previous)
         previous = table

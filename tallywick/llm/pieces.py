@@ -22,6 +22,8 @@ SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
 _REMEMBERED_PAIRS = 100_000
+# Encoding and decoding a chunk takes some forty times its bytes.
+_CHUNK_BYTES = 1024 * 1024
 
 
 class PieceCodec:
@@ -108,7 +110,7 @@ def encode_pieces(documents: DataFrame, model_path: str, *, text: str = "text")
         ids = codec().encode(texts)
         return pa.StructArray.from_arrays([ids.to_arrow(), pc.equal(codec().decode(ids), texts)], ["ids", "round_trip"])
 
-    encoded = map_texts(text, encode, "struct<ids: array<int>, round_trip: boolean>")
+    encoded = map_texts(text, encode, "struct<ids: array<int>, round_trip: boolean>", _CHUNK_BYTES)
     ids, round_trip = F.col("ids.ids"), F.col("ids.round_trip")
     results = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     return documents.withColumn("ids", encoded).withColumns(results)

@@ -8,6 +8,9 @@ from typing import NamedTuple
 # The pieces that cover a stretch of text.
 Pieces = tuple[str, ...]
 
+# The pieces that reading a character commits, and how many characters they cover.
+Step = tuple[Pieces, int]
+
 MAX_REMEMBERED_STEPS = 400_000
 
 
@@ -40,7 +43,8 @@ class StreamingViterbi:
         self._pieces: Mapping[str, str] = {piece: piece for piece in pieces}
         self._beginnings = {piece[:end] for piece in self._pieces for end in range(1, len(piece))}
         self._longest = max(map(len, self._pieces), default=1)
-        self._steps: dict[str, tuple[Pieces, str]] = {}
+        self._steps: dict[str, Step] = {}
+        self._distinct_steps: dict[Step, Step] = {}
         self._endings: dict[str, Pieces] = {"": ()}
 
     def segment(self, text: Iterable[str]) -> list[str]:
@@ -50,13 +54,17 @@ class StreamingViterbi:
             step = steps.get(read := pending + char)
             if step is None:
                 committed, window = self.advance(window or self._replay(pending), char)
-                step = committed, read[sum(map(len, committed)) :]
+                step = committed, sum(map(len, committed))
                 if len(read) <= 2 * self._longest:
                     self._remember(read, step, window[-1].pieces)
             else:
                 window = None
-            committed, pending = step
-            result += committed
+            committed, covered = step
+            if covered:
+                pending = read[covered:]
+                result += committed
+            else:
+                pending = read
         result += window[-1].pieces if window else self._endings[pending]
         return result
 
@@ -88,9 +96,11 @@ class StreamingViterbi:
             _, window = self.advance(window, char)
         return window
 
-    def _remember(self, read: str, step: tuple[Pieces, str], ending: Pieces) -> None:
+    def _remember(self, read: str, step: Step, ending: Pieces) -> None:
         if len(self._steps) >= MAX_REMEMBERED_STEPS:
             self._steps.clear()
+            self._distinct_steps.clear()
             self._endings.clear()
-        self._steps[read] = step
-        self._endings[step[1]] = ending
+        # Many texts commit the same pieces, and so share one step in memory.
+        self._steps[read] = self._distinct_steps.setdefault(step, step)
+        self._endings[read[step[1] :]] = ending

@@ -3,11 +3,13 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallywick.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose
 from tests.llm.test_classifiers import INSULTS, insulting
+from tests.support import own_session
 
 CLEAN = {key: f"{prose(key, 60)}\n{prose(-key - 0.5, 40)}" for key in range(200)}
 TOXIC = {key: insulting(key, INSULTS[key % 3]) for key in range(200, 270)}
@@ -68,3 +70,22 @@ def test_the_mix_repeats_and_omits_documents_and_all_of_it_is_encoded(after):
 def test_a_run_needs_neither_documents_nor_labels(small, tmp_path, rows):
     result = corpus_pipeline.run(small, write_tables(tmp_path, rows, {}))
     assert [(row.doc_id, row.n_tokens) for row in result.collect()] == [(1, 2)] * len(rows)
+
+
+def test_texts_to_encode_reach_python_in_small_batches(spark):
+    session = own_session(spark)
+    texts = session.range(0, 1000, 1, 1).select(F.rpad(F.col("id").cast("string"), 10_000, "a").alias("text"))
+    corpus_pipeline.encode(session, texts, "")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    assert max(size for (size,) in texts.mapInArrow(sizes, "size bigint").collect()) < 3_000_000
+
+
+@pytest.mark.parametrize("limit", [None, "12345"])
+def test_a_run_leaves_the_callers_batch_limit_as_it_was(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session = own_session(spark, limit and {corpus_pipeline.ARROW_BATCH_SETTING: limit})
+    corpus_pipeline.run(session, write_tables(tmp_path, [(1, "only one")], {}))
+    assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) == limit
