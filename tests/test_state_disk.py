@@ -12,6 +12,7 @@ from tests.support import own_session
 QUERIES = [
     "window_all",
     "stream_dedup_word_count",
+    "ingestion_time",
 ]
 
 
