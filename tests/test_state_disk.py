@@ -14,6 +14,7 @@ QUERIES = [
     "stream_dedup_word_count",
     "ingestion_time",
     "stream_site_local_days",
+    "stream_top_words",
 ]
 
 
