@@ -16,6 +16,7 @@ QUERIES = [
     "stream_site_local_days",
     "stream_top_words",
     "stream_word_count_job",
+    "window_min_max",
 ]
 
 
