@@ -17,6 +17,7 @@ QUERIES = [
     "stream_top_words",
     "stream_word_count_job",
     "window_min_max",
+    "window_offset",
 ]
 
 
