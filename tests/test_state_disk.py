@@ -18,6 +18,7 @@ QUERIES = [
     "stream_word_count_job",
     "window_min_max",
     "window_offset",
+    "window_processing_time",
 ]
 
 
