@@ -19,6 +19,7 @@ QUERIES = [
     "window_min_max",
     "window_offset",
     "window_processing_time",
+    "window_sliding",
 ]
 
 
