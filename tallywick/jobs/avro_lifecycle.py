@@ -23,7 +23,7 @@ from tallywick.sinks.routing import previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.avro import read_avro_files
 from tallywick.sources.buckets import buckets_between
-from tallywick.sources.files import list_files
+from tallywick.sources.files import join_files, list_files
 from tallywick.storage import Folder, glob_escape
 from tallywick.workspace import materialize, store
 
@@ -53,7 +53,7 @@ class IncrementalCompaction:
         taken = Table(self.spark, f"{self.output}/_taken", schema="file_path string")
         self._finish(taken)
         committed = list_files(self.spark, self.root).where(is_committed_in_hour("file_path"))
-        new = store(committed.join(taken.read(), "file_path", "anti").select("file_path"))
+        new = store(join_files(committed, taken.read(), "anti").select("file_path"))
         if new.count:
             taken.append(new.rows, run=len(taken.folders), step="write")
             self._finish(taken)
@@ -121,7 +121,7 @@ class Retirement:
         Returns the ``file_path`` and ``problem`` of the old files that stay, which ``_staying`` holds too.
         """
         days = sorted(set(buckets_between(self.spark, self.root, "0000/00/00", first_day_kept)) - {first_day_kept})
-        old = materialize(list_files(self.spark, self.root, days).join(self.retired_files(), "file_path", "anti"))
+        old = materialize(join_files(list_files(self.spark, self.root, days), self.retired_files(), "anti"))
         tree = read_avro_files(old.where(is_committed_in_hour("file_path")), self.root)
         sound = store(tree.files.where(F.isnull("problem")).select("file_path"))
         if sound.count:
@@ -147,7 +147,7 @@ class Retirement:
     def remainder(self) -> DataFrame:
         """The same over the other committed files."""
         committed = list_files(self.spark, self.root).where(is_committed_in_hour("file_path"))
-        remaining = committed.join(self.retired_files(), "file_path", "anti")
+        remaining = join_files(committed, self.retired_files(), "anti")
         return _daily_totals(read_avro_files(remaining, self.root).records)
 
     def _totals(self) -> Table:

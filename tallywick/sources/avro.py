@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from tallywick.functions.buckets import COMMITTED_PREFIX, bucket_of, is_committe
 from tallywick.operators.custom import flat_map
 from tallywick.session import few_listing_tasks, no_listing_tasks
 from tallywick.sources.buckets import buckets_between
-from tallywick.sources.files import list_files, relative_path, scan_files
+from tallywick.sources.files import join_files, list_files, relative_path, scan_files
 from tallywick.sources.tables import pack_small_files
 from tallywick.storage import glob_escape
 from tallywick.workspace import Stored, broadcast_if_small, materialize, store
@@ -27,6 +28,9 @@ from tallywick.workspace import Stored, broadcast_if_small, materialize, store
 SIGNATURE = b"Obj\x01"
 MARKER_BYTES = 16
 
+# Up to this many files are quicker to look up by name than to find by listing their folders.
+FEW_FILES = 32
+
 _LAYOUT_SCHEMA = (
     "file_path string, size bigint, codec string, blocks array<struct<start: bigint, through: bigint>>, "
     "records bigint, payload_bytes bigint, problem string"
@@ -62,18 +66,20 @@ class AvroTree(NamedTuple):
 
 
 class _Selection(NamedTuple):
-    """Whole ``folders`` and single ``files`` of a tree."""
+    """Whole ``folders`` and single ``files`` of a tree, and what ``grown`` folders got ``after`` some epoch millis."""
 
     folders: Sequence[str] = ()
     files: Sequence[str] = ()
+    grown: Sequence[str] = ()
+    after: int | None = None
 
-    def scan(self, spark: SparkSession, read: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
-        """``read`` both kinds. Single files take a call each to look up, so only they are left to tasks."""
-        if not self.folders:
-            return read(self.files)
+    def scan(self, spark: SparkSession, read: Callable[[Sequence[str], int | None], DataFrame]) -> DataFrame:
+        """``read`` all kinds. Single files take a call each to look up, so only they are left to tasks."""
         with no_listing_tasks(spark):
-            rows = read(self.folders)
-        return rows.union(read(self.files)) if self.files else rows
+            scans = [read(names, after) for names, after in ((self.folders, None), (self.grown, self.after)) if names]
+        if self.files or not scans:
+            scans.append(read(self.files, None))
+        return reduce(DataFrame.union, scans)
 
 
 def read_avro_tree(
@@ -91,14 +97,23 @@ def read_avro_tree(
 def read_avro_files(listed: DataFrame, root: str, schema: str = TIMED_COUNT_SCHEMA) -> AvroTree:
     """Decode just the ``listed`` committed files of ``root``.
 
-    A folder that holds no other committed file is read as a whole. Only in the remaining folders
-    are the listed files' names collected and looked up one by one.
+    A folder that holds no other committed file is read as a whole. In the remaining folders, files
+    that are newer than all unlisted ones are picked by their time. Only the names of the rest are
+    collected and looked up one by one.
     """
     folders = _buckets(listed)
     present = list_files(listed.sparkSession, root, sorted(folders)).where(is_committed_in_hour("file_path"))
-    mixed = _buckets(present.join(listed, "file_path", "anti"))
-    single = _names(listed.where(bucket_of("file_path").isin(sorted(mixed)))) if mixed else []
-    return _read(listed, root, _Selection(sorted(folders - mixed), single), schema)
+    others = join_files(present, listed, "anti")
+    mixed = _buckets(others)
+    if not mixed:
+        return _read(listed, root, _Selection(sorted(folders)), schema)
+    in_mixed = bucket_of("file_path").isin(sorted(mixed))
+    single, grown, after = listed.where(in_mixed), set(), None
+    if single.count() > FEW_FILES:
+        after = others.agg(F.max(F.unix_millis("modified_at"))).first()[0]
+        newer = present.where(in_mixed & _is_newer("modified_at", after))
+        single, grown = join_files(single, newer, "anti"), _buckets(newer)
+    return _read(listed, root, _Selection(sorted(folders - mixed), _names(single), sorted(grown), after), schema)
 
 
 def avro_layouts(files: DataFrame) -> DataFrame:
@@ -159,10 +174,10 @@ def _read(listed: DataFrame, root: str, selection: _Selection, schema: str) -> A
         end = (F.col("first_no") + F.col("records_read") - F.col("before")).alias("_end")
         ends = broadcast_if_small(splits.select("file_path", "_split", end))
         scanned = scanned.join(ends, ["file_path", "_split"], "left").where("_end IS NULL OR record_no < _end")
-    arrived_since = files.rows.select("file_path").join(listed, "file_path", "anti")
+    arrived_since = join_files(files.rows.select("file_path"), listed, "anti")
     if not arrived_since.isEmpty():
         scanned = scanned.join(broadcast_if_small(arrived_since), "file_path", "anti")
-    reported = listed.select("file_path").join(files.rows, "file_path", "left").fillna(0, "records_read")
+    reported = join_files(listed.select("file_path"), files.rows, "left").fillna(0, "records_read")
     problem = F.coalesce("problem", F.when(F.isnull("records"), "empty").when(_is_short(), "records not decoded"))
     report = reported.select("file_path", problem.alias("problem"), "records_read")
     return AvroTree(scanned.drop("_split", "_end"), report)
@@ -177,18 +192,20 @@ def _decode(spark: SparkSession, root: str, selection: _Selection, schema: str)
     committed = f"{COMMITTED_PREFIX}*"
     file_path, split = F.substring_index(scanned_path(), "/", -5), F.col("_metadata.file_block_start").alias("_split")
 
-    def records(names: Sequence[str]) -> DataFrame:
+    def records(names: Sequence[str], after: int | None) -> DataFrame:
         paths = [glob_escape(f"{root.rstrip('/')}/{name}") for name in names]
         with few_listing_tasks(spark):
             scan = AvroFormat(schema).load(
                 spark, paths, recursiveFileLookup=True, pathGlobFilter=committed, ignoreCorruptFiles=True
             )
-        wanted = scan.where(is_committed_in_hour(relative_path(spark, root)))
+        is_new = _is_newer("_metadata.file_modification_time", after)
+        wanted = scan.where(is_committed_in_hour(relative_path(spark, root)) & is_new)
         located = wanted.select(file_path.alias("file_path"), bucket_of(file_path).alias("bucket"), split, "*")
         return pack_small_files(located, scan)
 
-    def bodies(names: Sequence[str]) -> DataFrame:
-        return scan_files(spark, root, names, is_committed_in_hour("file_path"), pathGlobFilter=committed)
+    def bodies(names: Sequence[str], after: int | None) -> DataFrame:
+        wanted = is_committed_in_hour("file_path") & _is_newer("modified_at", after)
+        return scan_files(spark, root, names, wanted, pathGlobFilter=committed)
 
     scanned = materialize(selection.scan(spark, records).withColumn("record_no", F.monotonically_increasing_id()))
 
@@ -206,10 +223,14 @@ def _decode(spark: SparkSession, root: str, selection: _Selection, schema: str)
     in_whole_blocks = F.transform(
         F.array(unbroken), lambda most: _records_of(F.filter("blocks", lambda block: block["through"] <= most))
     )
-    files = layouts.join(decoded, "file_path", "left").withColumn("records_read", in_whole_blocks[0]).drop("blocks")
+    files = join_files(layouts, decoded, "left").withColumn("records_read", in_whole_blocks[0]).drop("blocks")
     return scanned, store(files, short=F.count_if(_is_short()), overread=F.count_if(_is_overread()))
 
 
+def _is_newer(modified_at: str, after: int | None) -> Column:
+    return F.lit(True) if after is None else F.unix_millis(modified_at) > after
+
+
 def _is_short() -> Column:
     return F.col("records_read") < F.col("records")
 

@@ -40,6 +40,11 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     return spark.read.schema(_LISTING_SCHEMA).parquet(*pieces)
 
 
+def join_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join on ``file_path`` by shuffle. Names compress so well that Spark would broadcast even very long lists."""
+    return rows.join(files.hint("merge"), "file_path", how)
+
+
 def relative_path(spark: SparkSession, root: str) -> Column:
     """The path of a scanned row's file, relative to ``root``."""
     depth = len(Folder(spark, root).qualified().partition(":")[2].strip("/").split("/"))

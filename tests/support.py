@@ -112,8 +112,8 @@ def unsized_session(spark):
     return session
 
 
-def widest_stage(spark, action):
-    """Call ``action``, and return the most tasks that any of its stages had."""
+def jobs_of(spark, action):
+    """Call ``action``, and return the ids of the jobs that it ran."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -121,11 +121,22 @@ def widest_stage(spark, action):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def widest_stage(spark, action):
+    """Call ``action``, and return the most tasks that any of its stages had."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = (stage for job in jobs_of(spark, action) for stage in tracker.getJobInfo(job).stageIds)
     return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def broadcast_jobs(spark, action):
+    """Call ``action``, and return how many of its jobs gathered rows for a broadcast."""
+    status = spark.sparkContext._jsc.sc().statusStore()
+    return sum("broadcast exchange" in status.job(job).jobTags().mkString(",") for job in jobs_of(spark, action))
+
+
 def run_cases_together(request, work):
     """The body of a fixture that starts ``work(**parameters)`` for all selected tests that use it.
 

@@ -1,4 +1,5 @@
 import io
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from tallywick.sources.avro import read_avro_files, read_layout
 from tallywick.sources.files import list_files
 from tallywick.storage import Folder
 from tests import avro_files
-from tests.support import Crash, at, bag, table_rows, visible_files
+from tests.support import Crash, at, bag, broadcast_jobs, table_rows, visible_files
 from tests.test_archives import archived, committed_records, records_below
 
 
@@ -130,3 +131,29 @@ def test_compaction_names_only_the_files_that_arrive_beside_taken_ones(spark, tm
     looked_up = {path for path in loaded_paths if path.startswith(str(source))}
     assert looked_up == {f"{source}/1970/01/01/{name}" for name in ("00", "00/file-late", "01")}
     assert records_below(output) == {("1970/01/01/00", "a", 1, 0, ""): 5}
+
+
+def test_many_files_beside_others_are_picked_by_time_and_only_backdated_ones_by_name(spark, tmp_path, loaded_paths):
+    times = {f"1970/01/01/0{number % 2}/file-{number}": 1_000_002 + number for number in range(40)}
+    backdated = {"1970/01/01/00/file-older": 5, "1970/01/01/01/file-tied": 1_000_001}
+    others = {"1970/01/01/00/file-other": 1_000_000, "1970/01/01/01/file-other": 1_000_001}
+    wanted = {**times, **backdated, "1970/01/01/02/file-alone": 5}
+    for name, millis in {**wanted, **others}.items():
+        arrive(tmp_path, name, (name, 0))
+        os.utime(tmp_path / name, ns=(0, millis * 1_000_000))
+    for name in others:
+        # A checksum that is made up for the test, so that opening the file fails.
+        (tmp_path / name).with_name(".file-other.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    tree = read_avro_files(spark.createDataFrame([(name,) for name in wanted], "file_path string"), str(tmp_path))
+    assert bag(tree.records.select("file_path", "word")) == Counter((name, name) for name in wanted)
+    assert bag(tree.files) == Counter((name, None, 1) for name in wanted)
+    folders = [f"1970/01/01/0{hour}" for hour in range(3)]
+    assert set(loaded_paths) == {f"{tmp_path}/{name}" for name in (*folders, *backdated)}
+
+
+def test_compaction_broadcasts_no_list_of_files(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for name in ("00/file-0", "01/file-0"):
+        arrive(source, f"1970/01/01/{name}", ("a", 0))
+        assert broadcast_jobs(spark, IncrementalCompaction(spark, str(source), str(output)).run) == 0
+    assert records_below(output) == {("1970/01/01/00", "a", 1, 0, ""): 2}
