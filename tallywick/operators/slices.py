@@ -65,14 +65,17 @@ class Slicing:
         counted = self._count_earlier(rows, self.cuts, F.when(self.is_hot, 0))
         return counted.withColumn(SLICE, F.coalesce(F.col(SLICE) + 1, F.lit(0)))
 
+    def number_shares(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SLICE`` of ``share_out``, without moving any row."""
+        return self._count_earlier(rows, [*self.cuts, *({"c0": edge} for edge in self.edges)], F.lit(0))
+
     def share_out(self, rows: DataFrame) -> DataFrame:
         """Give every even share of the rows a task of its own, and number the shares as ``SLICE``.
 
         A share holds whole keys, and slices of hot ones, whose numbers rise along their order.
         A window or aggregate by the keys and ``SLICE`` needs no further shuffle.
         """
-        points = [*self.cuts, *({"c0": edge} for edge in self.edges)]
-        return self._count_earlier(rows, points, F.lit(0)).repartitionById(len(points) + 1, SLICE)
+        return self.number_shares(rows).repartitionById(len(self.cuts) + len(self.edges) + 1, SLICE)
 
     def deal(self, sliced: DataFrame) -> DataFrame:
         """Add ``TURN``, and deal slices to the tasks by it. Hashing would often give one task several.

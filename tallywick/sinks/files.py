@@ -205,10 +205,10 @@ class FileSink:
         """Write each bucket and part into a folder of its own, and return the files' names relative to the root."""
         spark = batch.records.sparkSession
         if batch.order:
-            parts = self._full_parts(batch) if self.fill_files else self._balanced_parts(batch)
+            parts, records_per_file = (self._full_parts(batch), 0) if self.fill_files else self._balanced_parts(batch)
             targets = self._counted_out(parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART)))
             order = [*batch.order, *(self.counting or ())[:1]]
-            targets, records_per_file = targets.sortWithinPartitions(_TARGET, *order), 0
+            targets = targets.sortWithinPartitions(_TARGET, *order)
         else:
             targets = self._counted_out(batch.records.withColumn(_TARGET, F.lit("//0")))
             records_per_file = math.ceil(self.max_file_bytes * batch.count / batch.total_bytes)
@@ -219,21 +219,34 @@ class FileSink:
     def _counted_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.counting[0], F.explode(F.sequence(*self.counting))) if self.counting else rows
 
-    def _balanced_parts(self, batch: _Batch) -> DataFrame:
+    def _balanced_parts(self, batch: _Batch) -> tuple[DataFrame, int]:
+        """The records with their part, and the most that a file may hold, or 0 if the parts alone ensure that."""
         spark = batch.records.sparkSession
         by_size = math.ceil(batch.total_bytes / (FILES_PER_SLICE * self.max_file_bytes))
         by_slots = min(MAX_SMALL_SLICES, worthwhile_slices(spark, batch.count, task_slots(spark)))
         slices = max(by_size, batch.sort_tasks, by_slots)
         slicing = plan_slices(batch.records, [_BUCKET], batch.order, row_count=batch.count, slices=slices)
+        if batch.sort_tasks > 1 and slices >= task_slots(spark):
+            sliced, dealt = slicing.number_shares(batch.records), slicing.share_out(batch.records)
+        else:
+            # In a small batch, opening files costs more than sorting, so the buckets are spread over all slots.
+            sliced = slicing.assign(batch.records)
+            dealt = sliced.repartition(max(slices, task_slots(spark)), _BUCKET, SLICE)
         part = F.shiftleft(F.col(SLICE).cast("long"), 32)
         if batch.total_bytes > self.max_file_bytes:
+            # Cutting by bytes makes every task hold its rows three times, so first see whether any slice needs it.
+            most_bytes, most_records = self._largest_slice(batch, sliced)
+            if most_bytes <= self.max_file_bytes:
+                # A bucket that goes by the clock can still change, and its slices would then run together.
+                return dealt.withColumn(_PART, part), most_records
             so_far = Window.partitionBy(_BUCKET, SLICE).orderBy(*batch.order).rowsBetween(Window.unboundedPreceding, 0)
             part += self._file_number(F.sum(batch.size).over(so_far) - batch.size)
-        if batch.sort_tasks > 1 and slices >= task_slots(spark):
-            return slicing.share_out(batch.records).withColumn(_PART, part)
-        # In a small batch, opening files costs more than sorting, so the buckets are spread over all slots.
-        tasks = max(slices, task_slots(spark))
-        return slicing.assign(batch.records).repartition(tasks, _BUCKET, SLICE).withColumn(_PART, part)
+        return dealt.withColumn(_PART, part), 0
+
+    def _largest_slice(self, batch: _Batch, sliced: DataFrame) -> tuple[int, int]:
+        """The most bytes and the most records in any slice of a bucket."""
+        sums = F.sum(batch.size).alias("bytes"), F.sum(self._records_per_row()).alias("records")
+        return sliced.groupBy(_BUCKET, SLICE).agg(*sums).agg(F.max("bytes"), F.max("records")).first()
 
     def _full_parts(self, batch: _Batch) -> DataFrame:
         parts = batch.records.withColumn(_PART, F.lit(0))

@@ -196,3 +196,39 @@ def test_a_callers_hot_folder_is_sorted_in_bounded_shares(spark, small_tasks, tm
     found = Counter()
     assert widest_stage(spark, lambda: found.update(bag(udf_bucketer(spark, str(tmp_path))))) > 50
     assert found == Counter((number, f"feed-{feed}/1970-W01") for number, feed in feeds.items())
+
+
+def test_shares_that_each_fit_a_file_are_sorted_only_once(spark, small_tasks, tmp_path, monkeypatch):
+    plans, save = [], TextFormat.save
+
+    def note_and_save(file_format, session, writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(file_format, session, writer, path)
+
+    monkeypatch.setattr(TextFormat, "save", note_and_save)
+    FileSink(str(tmp_path), NUMBERS, ["id"], max_file_bytes=2000)(spark.range(1000, 3000))
+    assert [(plan.count("Sort ["), plan.count("Window [")) for plan in plans] == [(1, 0)]
+    assert written_lines(tmp_path) == numbers(1000, 3000)
+
+
+def test_one_share_of_long_records_is_still_cut_at_the_limit(spark, small_tasks, tmp_path):
+    line = F.rpad(F.col("id").cast("string"), F.when(F.col("id") < 1020, 499).otherwise(4), F.lit("x"))
+    FileSink(str(tmp_path), TextFormat(line), ["id"], max_file_bytes=2000)(spark.range(1000, 3000))
+    sizes = [(tmp_path / name).stat().st_size for name in visible_files(tmp_path)]
+    assert sizes[:5] == [2000] * 5 and max(sizes) == 2000
+    assert [line[:4] for line in written_lines(tmp_path)] == numbers(1000, 3000)
+
+
+def test_files_stay_limited_when_the_clock_moves_on_just_before_writing(spark, small_tasks, tmp_path, monkeypatch):
+    set_property, save = spark._jvm.System.setProperty, TextFormat.save
+
+    def move_on_and_save(*arguments):
+        set_property("tests.hour", "01")
+        save(*arguments)
+
+    set_property("tests.hour", "00")
+    monkeypatch.setattr(TextFormat, "save", move_on_and_save)
+    hour = F.expr("reflect('java.lang.System', 'getProperty', 'tests.hour')")
+    FileSink(str(tmp_path), NUMBERS, ["id"], hour, max_file_bytes=2000)(spark.range(1000, 3000))
+    assert max((tmp_path / name).stat().st_size for name in visible_files(tmp_path)) <= 2000
+    assert written_lines(tmp_path / "01") == numbers(1000, 3000)
