Share one shuffle between the sinks of daily_window_fanout_job

Symptom: daily_window_fanout_job read 38.1 million rows and shuffled 325 MB to write the counts of 600,000 lines to two outputs.
Evidence: The stage profile shows each file sink scanning the same 4,036,655 stored rows three times (to measure, probe and shuffle them) and writing a 124 MB shuffle of its own.
Fix: For file sinks that differ only in location, file names and monitor, fan_out measures the batch while storing it, then slices and shuffles it once. Each sink still writes and commits by itself, and nothing is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 996 s, shuffle 3.30 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 7.70 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4969 -> 4881 s, shuffle 15.45 -> 9.67 GB, spill 2.72 -> 2.72 GB, read 54.55 -> 37.35 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1060 -> 1068 s, shuffle 3.30 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 7.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ import sys
 from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, is_dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,10 +22,11 @@ from tallywick.monitor import Monitor
 from tallywick.operators.running import running_total
 from tallywick.operators.slices import SLICE, plan_slices, worthwhile_slices
 from tallywick.session import current_stream, task_slots
+from tallywick.sinks import Sink
 from tallywick.sinks.table import Table
 from tallywick.sources.buckets import stored_files
 from tallywick.storage import Folder, glob_escape
-from tallywick.workspace import observed
+from tallywick.workspace import observed, shuffled_once
 
 MIB = 1024 * 1024
 DEFAULT_FILE_BYTES = 400 * MIB
@@ -64,7 +65,10 @@ class Delivery:
 
 @dataclass(frozen=True)
 class _Batch:
-    """Measured ``records``, with the names of their ``order`` and ``stored`` columns and the ``size`` of each."""
+    """Measured ``records``, with the names of their ``order`` and ``stored`` columns and the ``size`` of each.
+
+    A batch for several sinks may come already divided into its ``parts``.
+    """
 
     records: DataFrame
     order: list[str]
@@ -73,6 +77,7 @@ class _Batch:
     count: int
     total_bytes: int
     digest: str
+    parts: tuple[DataFrame, int] | None = None
 
     @property
     def sort_tasks(self) -> int:
@@ -134,9 +139,16 @@ class FileSink:
         suffix = self.file_format.suffix if self.suffix is None else self.suffix
         return f"{self.prefix}{series}part-{batch_id:010d}-{number:07d}{suffix}"
 
-    def __call__(self, rows: DataFrame, batch_id: int = 0) -> Delivery:
-        figures = (figure.alias(name) for name, figure in self._figures(rows, F.lit(True)).items())
-        return self._deliver(self._batch(rows, rows.agg(*figures).first().asDict()), batch_id)
+    def figures(self, rows: DataFrame) -> dict[str, Column]:
+        """The aggregates that have to be known before ``rows`` are written."""
+        return self._figures(rows, F.lit(True))
+
+    def __call__(self, rows: DataFrame, batch_id: int = 0, *, batch: _Batch | None = None) -> Delivery:
+        """Write ``rows``. They are measured first, unless their ``batch`` comes from ``shared_batch``."""
+        if batch is None:
+            figures = (figure.alias(name) for name, figure in self.figures(rows).items())
+            batch = self._batch(rows, rows.agg(*figures).first().asDict())
+        return self._deliver(batch, batch_id)
 
     def write_valid(self, rows: DataFrame, reason: Column, quarantine: Table, batch_id: int = 0) -> Delivery:
         """Write the rows whose ``reason`` is null. The pass that sets the others aside also measures these."""
@@ -151,7 +163,7 @@ class FileSink:
         spark = batch.records.sparkSession
         folder = Folder(spark, self.root)
         _claim(folder, current_stream(spark))
-        receipt = f"_commits/{batch_id}.json"
+        receipt = _receipt(batch_id)
         if folder.exists(receipt):
             return _complete(folder, Delivery(**folder.read_json(receipt)), batch, batch_id)
 
@@ -174,7 +186,7 @@ class FileSink:
         size, records = approximate_bytes(payload, rows.select(*payload).schema), self._records_per_row()
         content = F.when(is_valid, F.xxhash64(*payload, records))
         return {
-            "count": F.sum(F.when(is_valid, records)),
+            "records": F.sum(F.when(is_valid, records)),
             "bytes": F.sum(F.when(is_valid, size * records)),
             "parity": F.bit_xor(content),
             # Equal rows cancel out in the parity. A sum of 24 bits of each counts them and cannot overflow.
@@ -188,7 +200,7 @@ class FileSink:
         ordering = (value.alias(name) for name, value in order.items())
         records = rows.select(self._bucket(), *ordering, *payload, *(self.counting or ())[1:])
         size = approximate_bytes(stored.names, stored) * self._records_per_row()
-        measured = figures["count"] or 0, figures["bytes"] or 0, f"{figures['parity']}/{figures['sum']}"
+        measured = figures["records"] or 0, figures["bytes"] or 0, f"{figures['parity']}/{figures['sum']}"
         return _Batch(records, list(order), stored.names, size, *measured)
 
     def _records_per_row(self) -> Column:
@@ -205,7 +217,7 @@ class FileSink:
         """Write each bucket and part into a folder of its own, and return the files' names relative to the root."""
         spark = batch.records.sparkSession
         if batch.order:
-            parts, records_per_file = (self._full_parts(batch), 0) if self.fill_files else self._balanced_parts(batch)
+            parts, records_per_file = batch.parts or self._parts(batch)
             targets = self._counted_out(parts.withColumn(_TARGET, F.concat_ws("/", _BUCKET, _PART)))
             order = [*batch.order, *(self.counting or ())[:1]]
             targets = targets.sortWithinPartitions(_TARGET, *order)
@@ -219,6 +231,9 @@ class FileSink:
     def _counted_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.counting[0], F.explode(F.sequence(*self.counting))) if self.counting else rows
 
+    def _parts(self, batch: _Batch) -> tuple[DataFrame, int]:
+        return (self._full_parts(batch), 0) if self.fill_files else self._balanced_parts(batch)
+
     def _balanced_parts(self, batch: _Batch) -> tuple[DataFrame, int]:
         """The records with their part, and the most that a file may hold, or 0 if the parts alone ensure that."""
         spark = batch.records.sparkSession
@@ -269,6 +284,37 @@ class FileSink:
         return files
 
 
+def are_mirrors(sinks: Sequence[Sink]) -> bool:
+    """Whether all ``sinks`` are file sinks that differ only in their roots, file names and monitors."""
+    if not sinks or any(type(sink) is not FileSink for sink in sinks):
+        return False
+    first, *others = (_comparable(replace(sink, root="", prefix="", suffix=None, monitor=None)) for sink in sinks)
+    return all(other == first for other in others)
+
+
+def shared_batch(mirrors: Sequence[FileSink], rows: DataFrame, batch_id: int, figures: dict[str, Any]) -> _Batch:
+    """``rows`` of known ``figures``, sliced and shuffled once for all ``mirrors`` that have yet to write them."""
+    batch = mirrors[0]._batch(rows, figures)
+    waiting = sum(not Folder(rows.sparkSession, sink.root).exists(_receipt(batch_id)) for sink in mirrors)
+    if waiting < 2 or not batch.order or batch.count == 0:
+        return batch
+    parts, records_per_file = mirrors[0]._parts(batch)
+    return replace(batch, parts=(shuffled_once(parts), records_per_file))
+
+
+def _comparable(setting: object) -> object:
+    """``==`` on a column builds an expression, so a computed column counts as equal only to itself."""
+    if isinstance(setting, Column):
+        return id(setting)
+    if is_dataclass(setting):
+        return type(setting), [_comparable(getattr(setting, field.name)) for field in fields(setting)]
+    return [_comparable(item) for item in setting] if isinstance(setting, (list, tuple)) else setting
+
+
+def _receipt(batch_id: int) -> str:
+    return f"_commits/{batch_id}.json"
+
+
 def _parse_target(staged: str) -> tuple[str, str, int]:
     """The bucket, series and part that a staged file's folder names. Buckets come from data, so they are checked."""
     bucket, series, part = unquote(staged.split("/")[-2].removeprefix(f"{_TARGET}=")).rsplit("/", 2)

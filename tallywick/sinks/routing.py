@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from tallywick.monitor import Monitor
 from tallywick.session import side_by_side
 from tallywick.sinks import Sink
+from tallywick.sinks.files import are_mirrors, shared_batch
 from tallywick.sinks.table import Table
 from tallywick.workspace import observed, scratch_tables
 
 
-def computed_once(sink: Sink) -> Sink:
+def computed_once(sink: Sink, figures: Callable[[DataFrame], Mapping[str, Column]] = lambda rows: {}) -> Sink:
     """A sink that computes each batch once, however often ``sink`` reads it.
 
     The batch waits in the shared folder, where it neither fills the executors' disks nor is lost with them.
+    The pass that stores it also computes the aggregates that ``figures`` names, and ``sink`` gets them as keywords.
     """
 
     def write(rows: DataFrame, batch_id: int = 0) -> object:
         with scratch_tables(rows.sparkSession) as keep:
-            return sink(keep(rows).rows, batch_id)
+            stored = keep(rows, **figures(rows))
+            return sink(stored.rows, batch_id, **stored.figures)
 
     return write
 
@@ -34,12 +37,16 @@ def fan_out(*sinks: Sink) -> Sink:
     """A sink that computes each batch once and writes it to all ``sinks``.
 
     After a stop between two of the writes, each sink takes care not to repeat the batch.
+    For file sinks that mirror each other, the batch is also measured, sliced and shuffled only once.
     """
 
-    def write(rows: DataFrame, batch_id: int = 0) -> None:
-        side_by_side(rows.sparkSession, [partial(sink, rows, batch_id) for sink in sinks])
+    def write(rows: DataFrame, batch_id: int = 0, **shared: object) -> None:
+        side_by_side(rows.sparkSession, [partial(sink, rows, batch_id, **shared) for sink in sinks])
 
-    return computed_once(write)
+    def write_mirrors(rows: DataFrame, batch_id: int = 0, **figures: Any) -> None:
+        write(rows, batch_id, batch=shared_batch(sinks, rows, batch_id, figures))
+
+    return computed_once(write_mirrors, sinks[0].figures) if are_mirrors(sinks) else computed_once(write)
 
 
 def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

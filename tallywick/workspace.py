@@ -116,6 +116,17 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return cut_lineage(rows).join_side
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form whose actions all read the same shuffle files, where each would otherwise shuffle anew.
+
+    Nothing is cached, and lost files are recomputed from lineage.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    # Spark reuses a shuffle only among the actions of one RDD, and ``rows.rdd`` would pass every row through Python.
+    shuffled = frame.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(shuffled, frame.schema(), False), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost blocks are recomputed from lineage."""

@@ -131,6 +131,15 @@ def widest_stage(spark, action):
     return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def rows_moved(spark, jobs):
+    """For each stage of ``jobs``, the rows that it read from files or a cache, and the rows that it shuffled."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    return [stage.inputRecords() for stage in stages], [stage.shuffleWriteRecords() for stage in stages]
+
+
 def broadcast_jobs(spark, action):
     """Call ``action``, and return how many of its jobs gathered rows for a broadcast."""
     status = spark.sparkContext._jsc.sc().statusStore()
