Drop the sizing scan from clock_buckets_fanout_job

Symptom: clock_buckets_fanout_job scanned its input five times in every batch.
Evidence: In the stage profile, one full scan and its final stage only return the number and bytes of the lines, right after the pass that sums the words has read the same lines.
Fix: Streams of running counts now observe both figures in that pass and hand them to with_running_counts. A batch without any word is measured separately, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 770 s, shuffle 1.77 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.56 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3173 -> 3140 s, shuffle 10.43 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 35.30 -> 22.07 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 726 -> 775 s, shuffle 1.78 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.56 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,13 +8,13 @@ slice in one pass. A hot word is one row per slice, like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.text import SEPARATOR, tokens
@@ -28,17 +28,30 @@ SLICE_TEXT_BYTES = 64 * 1024 * 1024
 BYTES_PER_WORD = 6
 
 
+def text_extent(text: str) -> dict[str, Column]:
+    """The aggregates by which slices are sized: the number of ``texts`` and their ``bytes``."""
+    return {"texts": F.count("*"), "bytes": F.coalesce(F.sum(F.octet_length(text)), F.lit(0))}
+
+
 def with_running_counts(
-    rows: DataFrame, text: str, order: Sequence[str], *, openings: DataFrame | None = None, separator: str = SEPARATOR
+    rows: DataFrame,
+    text: str,
+    order: Sequence[str],
+    *,
+    openings: DataFrame | None = None,
+    separator: str = SEPARATOR,
+    extent: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Replace ``text`` by the array of its ``words`` and the array of their ``counts`` so far.
 
     Words are counted by ``order`` and from left to right. If earlier texts were counted before,
-    ``openings`` gives each ``word`` its ``total`` in those.
+    ``openings`` gives each ``word`` its ``total`` in those. Passing the values of ``text_extent``
+    as ``extent`` saves a pass over the input.
     """
     spark = rows.sparkSession
     kept = [name for name in rows.columns if name != text]
-    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    extent = extent or rows.agg(*(figure.alias(name) for name, figure in text_extent(text).items())).first()
+    count, size = extent["texts"], extent["bytes"]
     slices = max(1, size // SLICE_TEXT_BYTES, worthwhile_slices(spark, size // BYTES_PER_WORD, shuffle_width(spark)))
     if size // SLICE_TEXT_BYTES > MAX_SLICES:
         logger.warning("a task will hold the words of %d bytes of text; consider bounded batches", size // MAX_SLICES)

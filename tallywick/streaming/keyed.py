@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, column, sort_key, with_keys
 from tallywick.functions.records import memory_bytes
-from tallywick.operators.occurrences import with_running_counts
+from tallywick.operators.occurrences import text_extent, with_running_counts
 from tallywick.operators.running import count_up, running_total
 from tallywick.operators.tokens import tokenize
 from tallywick.sinks import Sink
@@ -61,14 +61,14 @@ def stream_running_total(
 def stream_running_counts(stream: DataFrame, text: str, order: Sequence[str], sink: Sink, run: StreamRun) -> None:
     """Send every row to ``sink`` with the ``words`` of its ``text`` and their ``counts`` in the stream so far."""
 
-    def emit(batch: DataFrame, batch_id: int, earlier: DataFrame | None, _: int) -> None:
+    def emit(batch: DataFrame, batch_id: int, earlier: DataFrame | None, _: int, **extent: int) -> None:
         openings = None if earlier is None else earlier.withColumnRenamed(_STEP, "total")
-        sink(with_running_counts(batch, text, order, openings=openings), batch_id)
+        sink(with_running_counts(batch, text, order, openings=openings, extent=extent), batch_id)
 
     def words(batch: DataFrame) -> DataFrame:
         return tokenize(batch, text, [order[0], F.lit(1).alias(_STEP)])
 
-    _with_totals(stream, ["word"], order[0], words, emit, run)
+    _with_totals(stream, ["word"], order[0], words, emit, run, **text_extent(text))
 
 
 def stream_count_ranges(stream: DataFrame, keys: Sequence[str], sink: Sink, run: StreamRun) -> None:
@@ -122,11 +122,15 @@ def _with_totals(
     keys: Sequence[str],
     clock: str,
     steps_of: Callable[[DataFrame], DataFrame],
-    emit: Callable[[DataFrame, int, DataFrame | None, int], None],
+    emit: Callable[..., None],
     run: StreamRun,
+    **figures: Column,
 ) -> None:
     """Call ``emit`` with each batch, its number, its keys' earlier sums of ``_STEP``, and its number of steps.
 
+    The pass that sums the steps also computes ``figures`` over the batch's rows. ``emit`` gets
+    their values as keywords, unless the batch has no steps.
+
     The batch's own sums are committed afterwards, so after a stop it is emitted again just as before.
     """
     totals = run.keyed_state(stream.sparkSession, "totals", keys, F.sum)
@@ -136,7 +140,8 @@ def _with_totals(
             return
         check = OrderCheck(batch, clock, totals.changes, run)
         spans = F.count("*").alias("_steps"), F.min(clock).alias("_first"), F.max(clock).alias("_last")
-        sums = steps_of(batch).groupBy(*keys).agg(F.sum(_STEP).alias(_STEP), *spans)
+        rows, of_rows = observed(batch, **figures) if figures else (batch, None)
+        sums = steps_of(rows).groupBy(*keys).agg(F.sum(_STEP).alias(_STEP), *spans)
         size = F.sum(memory_bytes(sums.select(*keys).schema))
         watched, observation = observed(sums, steps=F.sum("_steps"), size=size, **check.figures("_first", "_last"))
         staged = totals.stage(watched.select(*keys, _STEP))
@@ -145,7 +150,9 @@ def _with_totals(
         touched = totals.changes.read(staged).select(*keys)
         if fits_broadcast(batch.sparkSession, seen["size"] or 0):
             touched = F.broadcast(touched)
-        emit(batch, batch_id, totals.look_up(touched), seen["steps"] or 0)
+        # Adaptive execution drops what lies below an empty shuffle from the plan, and its observations too.
+        measured = of_rows.get if figures and seen["steps"] else {}
+        emit(batch, batch_id, totals.look_up(touched), seen["steps"] or 0, **measured)
         totals.commit(staged, batch_id=batch_id, **notes)
 
     run.process(stream, take)

@@ -14,11 +14,11 @@ from tallywick.sinks.files import FileSink
 from tallywick.sinks.routing import Figure, Tap, fan_out, previewed
 from tallywick.sinks.table import Table
 from tallywick.sources.tables import LINE_ORDER, stream_table
-from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_total
+from tallywick.streaming.keyed import stream_occurrence_numbers, stream_running_counts, stream_running_total
 from tallywick.streaming.leaders import keep_leaderboard
 from tallywick.streaming.run import StreamRun, state_width
 from tallywick.streaming.watermarks import divert_late_records
-from tests.support import Crash, at, bag, own_session, unsized_session, write_rows
+from tests.support import Crash, at, bag, own_session, rows_moved, unsized_session, write_rows
 
 
 def deliveries(spark, folder, *batches):
@@ -54,6 +54,31 @@ def test_running_totals_carry_on_without_caching_the_records(spark, tmp_path):
     assert dict(table.read().collect()) == {1: 5, 2: 5, 3: 3, 4: 4}
 
 
+def test_running_counts_size_their_slices_without_a_scan_of_their_own(spark, tmp_path):
+    context, jobs = spark.sparkContext, []
+
+    def count_and_note_jobs(rows, batch_id):
+        assert sorted(row.counts for row in rows.collect()) == [[n, n] for n in range(1, 101)]
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.extend(context.statusTracker().getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+
+    ((lines, _, run),) = deliveries(spark, tmp_path, [(number, 1, "a b") for number in range(100)])
+    stream_running_counts(lines, "line", LINE_ORDER, count_and_note_jobs, run)
+    read, _ = rows_moved(spark, jobs)
+    # So few lines need no probe, which leaves the scans for the totals, the offsets and the texts.
+    assert 100 < sum(read) <= 3 * 100
+
+
+def test_running_counts_carry_on_over_odd_and_empty_batches(spark, tmp_path):
+    # Made up for the test: batches without words or without rows, a null text and a row that comes twice.
+    batches = [(1, 1, "--")], [(2, 1, "a"), (2, 1, "a"), (3, 1, None)], [], [(4, 1, None), (5, 1, "")], [(6, 1, "b a")]
+    table = Table(spark, f"{tmp_path}/out")
+    for lines, _, run in deliveries(spark, tmp_path, *batches):
+        stream_running_counts(lines, "line", LINE_ORDER, table, run)
+    counts = sorted(table.read().select("line_id", "counts").collect())
+    assert counts == [(1, []), (2, [1]), (2, [2]), (3, []), (4, []), (5, []), (6, [1, 3])]
+
+
 def test_a_batch_that_overlaps_the_last_is_refused_before_any_output(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="overlaps"):
         for lines, output, run in deliveries(spark, tmp_path, [(1, 1, "a"), (5, 1, "b")], [], [(3, 1, "a")]):
