@@ -180,7 +180,8 @@ def event_hour_avro(
 
     def as_records(ranges: DataFrame) -> DataFrame:
         counts = {name: F.col(name).cast("int") for name in files.counting}
-        pieces = short_ranges(ranges, BEFORE, AFTER, first="count", last="last")
+        # The sink deals the pieces out by folder before it expands them.
+        pieces = short_ranges(ranges, BEFORE, AFTER, first="count", last="last", spread=False)
         return pieces.withColumns({**counts, "dt": format_iso(instant)})
 
     lines = source.stream(spark)

@@ -89,10 +89,14 @@ def count_up(ranges: DataFrame, before: str, after: str, *, into: str) -> DataFr
     return pieces.withColumn(into, F.explode(F.sequence(into, "_last"))).drop("_last")
 
 
-def short_ranges(ranges: DataFrame, before: str, after: str, *, first: str, last: str) -> DataFrame:
+def short_ranges(
+    ranges: DataFrame, before: str, after: str, *, first: str, last: str, spread: bool = True
+) -> DataFrame:
     """Cut the numbers from ``before + 1`` to ``after`` into pieces from ``first`` to ``last`` that fit an array.
 
     A long range is spread over all tasks before it is cut finely. The others stay where they are.
+    That takes a second scan and a shuffle, so switch ``spread`` off if the pieces are shuffled anyway
+    before they are counted out.
     """
     keys = [name for name in ranges.columns if name not in (before, after)]
     width = shuffle_width(ranges.sparkSession)
@@ -104,6 +108,8 @@ def short_ranges(ranges: DataFrame, before: str, after: str, *, first: str, last
         return starts.withColumns(ends).drop("_start")
 
     whole = ranges.select(*keys, (F.col(before) + 1).alias(first), F.col(after).alias(last))
+    if not spread:
+        return cut(whole.where(length > 0), F.lit(NUMBERS_PER_CHUNK))
     even_share = F.greatest(F.ceil(length / (SLICES_PER_TASK * width)), F.lit(NUMBERS_PER_CHUNK))
-    spread = cut(whole.where(length > NUMBERS_PER_CHUNK), even_share).repartition(width, *keys, first)
-    return whole.where(length.between(1, NUMBERS_PER_CHUNK)).union(cut(spread, F.lit(NUMBERS_PER_CHUNK)))
+    shares = cut(whole.where(length > NUMBERS_PER_CHUNK), even_share).repartition(width, *keys, first)
+    return whole.where(length.between(1, NUMBERS_PER_CHUNK)).union(cut(shares, F.lit(NUMBERS_PER_CHUNK)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.counts import merge_records, with_key_total, word_totals
 from tallywick.operators.occurrences import one_row_per_word, with_running_counts
-from tallywick.operators.running import NUMBERS_PER_CHUNK, count_up, running_aggregate, running_total
+from tallywick.operators.running import NUMBERS_PER_CHUNK, count_up, running_aggregate, running_total, short_ranges
 from tallywick.operators.slices import SLICE, plan_slices
 from tallywick.operators.tokens import explode_lines, neighbour_pairs
 from tallywick.session import settings
@@ -130,6 +130,17 @@ def test_counting_up_gives_each_number_once(spark, added):
     assert bag(count_up(ranges, "before", "after", into="n")) == Counter(("a", n) for n in range(6, 6 + added))
 
 
+@pytest.mark.parametrize("spread", [True, False])
+def test_short_ranges_cover_odd_ranges_exactly(spark, spread):
+    # Made up for the test: a null key, a repeated row, and long, empty, backward and open ranges.
+    rows = [(None, 0, 2), ("a", 3, 4), ("a", 3, 4), ("hot", 7, 3 * NUMBERS_PER_CHUNK), ("b", 5, 5), ("c", 5, 2)]
+    ranges = spark.createDataFrame([*rows, ("d", None, 1), ("e", 1, None)], "word string, before bigint, after bigint")
+    pieces = short_ranges(ranges, "before", "after", first="first", last="last", spread=spread).collect()
+    covered = Counter((word, n) for word, first, last in pieces for n in range(first, last + 1))
+    assert covered == Counter((word, n) for word, before, after in rows for n in range(before + 1, after + 1))
+    assert all(0 <= last - first < NUMBERS_PER_CHUNK for _, first, last in pieces)
+
+
 def test_counting_up_spreads_a_long_range_over_the_tasks(spark):
     total = 5_000_001
     numbers = count_up(spark.createDataFrame([(0, total)], "before bigint, after bigint"), "before", "after", into="n")

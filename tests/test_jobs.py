@@ -13,6 +13,7 @@ from tallywick.cli import main
 from tallywick.formats import AvroFormat, TextFormat
 from tallywick.jobs import stream_counts
 from tallywick.monitor import Monitor
+from tallywick.operators.running import NUMBERS_PER_CHUNK
 from tallywick.plans import whole_jobs
 from tallywick.sinks.routing import quarantine_of
 from tallywick.sinks.table import Table
@@ -146,6 +147,24 @@ def test_the_avro_job_shares_counts_among_spellings_and_quarantines_untimed_line
     assert dict(rejected.collect()) == {2: "invalid event time", 3: "no event time"}
 
 
+def test_the_avro_job_writes_even_a_hot_word_from_one_scan_of_its_counts(command, tmp_path, monkeypatch):
+    scans, save = [], AvroFormat.save
+
+    def note_and_save(file_format, session, writer, path):
+        scans.append(writer._df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        save(file_format, session, writer, path)
+
+    monkeypatch.setattr(AvroFormat, "save", note_and_save)
+    # Made up for the test: one word that fills several pieces, a null and an empty text, all under one id.
+    texts = ["zuv " * NUMBERS_PER_CHUNK, "zuv " * NUMBERS_PER_CHUNK, "a zuv", None, ""]
+    write_rows(tmp_path / "in.parquet", "feed_lines", [(1, at(0), 1, 1, "1970-01-01T0:0:05Z", text) for text in texts])
+    output = command("event-hour-avro", tmp_path / "in.parquet")
+    files = [avro_files.records_in((output / name).read_bytes()) for name in visible_files(output)]
+    counts = [record[:2] for records in files for record in records]
+    assert counts == [("a", 1), *(("zuv", n + 1) for n in range(2 * NUMBERS_PER_CHUNK + 1))]
+    assert scans == [1]
+
+
 def deliver_and_run(tmp_path, job):
     """Run ``job(source, end_of_input)`` after each third of the odd lines, replaying one batch on the way."""
     for third in range(3):
